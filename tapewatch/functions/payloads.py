@@ -6,8 +6,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tapewatch.schemas import LONG, PRICE, TEXT, TIME, columns
 
-# What a message may write as a price and as a time, and how times are written.
+# What counts as a price, as a number in JSON and as a time, and how times are written.
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})?\z"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _ZONELESS_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 _LENGTH_TO_MILLISECONDS = len("2000-01-01T00:00:00.000")
@@ -19,6 +20,12 @@ _STRICT_JSON = {
 }
 
 
+def quote_numbers(text: Column, fields: list[str]) -> Column:
+    """Put the numbers of these fields in quotes, or parsing would pass them through a double."""
+    after_name = rf'("(?:{"|".join(fields)})"\s*:\s*)'
+    return F.regexp_replace(text, rf"{after_name}({_JSON_NUMBER})(?=\s*[,}}])", '$1"$2"')
+
+
 def parse_object(text: Column, fields: StructType) -> Column:
     """The top-level ``fields`` of ``text``, or null unless all of it is one JSON object.
 

@@ -84,8 +84,8 @@ def _weighted(examples: DataFrame) -> DataFrame:
     return patterns.agg(F.count("*").cast("double").alias("weight"))
 
 
-def train(examples: DataFrame, model_path: str) -> None:
-    """Fit on the rows with a ``label``, and save the model to a new path."""
+def train(examples: DataFrame, folder: str) -> None:
+    """Fit on the rows with a ``label``, and save the model in a new folder."""
     # Half a verdict of each kind keeps the fit defined while the real ones are all alike or absent.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *[F.lit(0.0).alias(name) for name in FEATURES],
@@ -95,12 +95,12 @@ def train(examples: DataFrame, model_path: str) -> None:
     # In one fixed order, the same verdicts give the same model to the last bit.
     table = _weighted(examples).unionByName(prior).coalesce(1).sortWithinPartitions(*FEATURES, "label")
     learner = LogisticRegression(weightCol="weight", regParam=0.001)
-    learner.fit(_vectorized(checkpointed(table))).save(model_path)
+    learner.fit(_vectorized(checkpointed(table))).save(f"{folder}/model")
 
 
-def score(rows: DataFrame, model_path: str) -> DataFrame:
+def score(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``score``, the saved model's probability of abuse."""
-    predicted = LogisticRegressionModel.load(model_path).transform(_vectorized(rows))
+    predicted = LogisticRegressionModel.load(f"{folder}/model").transform(_vectorized(rows))
     return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
@@ -127,8 +127,8 @@ def train_and_score(
         .join(labels(reviews), "execution_offset", "left")
         .select("execution_offset", held_out.alias("held_out"), "label", *FEATURES)
     )
-    train(examples.where(~F.col("held_out")), f"{folder}/model")
-    scored = score(examples, f"{folder}/model").drop(*FEATURES)
+    train(examples.where(~F.col("held_out")), folder)
+    scored = score(examples, folder).drop(*FEATURES)
     quality = evaluate(scored.where("held_out"))
     files.create_json(executions.sparkSession, f"{folder}/quality.json", quality._asdict())
     log.info("held-out quality: %s", quality)

@@ -1,19 +1,20 @@
 """How far each security normally trades from its quotes, as a check on the fixed price limits."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
 
 from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_quotes
 from tapewatch.plans.alert_reports import QUANTILE_ACCURACY
-from tapewatch.schemas import LONG, TEXT, columns
+from tapewatch.schemas import DOUBLE, INT, LONG, TEXT, columns
 from tapewatch.sources.tables import load_market
 from tapewatch.workspace import broadcast_if_small, checkpointed
 
 _THRESHOLD = columns(
-    security_id=TEXT, pairs=LONG, kept_pairs=LONG, rounds=IntegerType(), threshold=DoubleType()
+    security_id=TEXT, pairs=LONG, kept_pairs=LONG, rounds=INT, threshold=DOUBLE
 )
 # Keeps rounding errors from clipping values that are all equal.
 _SLACK = 1e-12
@@ -46,12 +47,12 @@ def clipped_thresholds(
 ) -> DataFrame:
     """Per security, the mean plus ``sigmas`` standard deviations after repeatedly clipping there.
 
-    A security with at most ``task_limit`` values is clipped within one task, in one go. The few
-    larger ones stay spread over the cluster and take one aggregation per pass.
+    Equal values are counted first. A security with at most ``task_limit`` distinct ones is clipped
+    within one task. Larger ones stay spread over the cluster and take one aggregation per pass.
     """
-    values = checkpointed(deviations)
-    sizes = values.groupBy("security_id").count()
-    large = broadcast_if_small(sizes.where(F.col("count") > task_limit).select("security_id"))
+    values = checkpointed(deviations.groupBy("security_id", "deviation").count())
+    sizes = values.groupBy("security_id").agg(F.count("*").alias("size"))
+    large = broadcast_if_small(sizes.where(F.col("size") > task_limit).select("security_id"))
 
     def clip(group: pa.Table) -> pa.Table:
         return _clip_in_task(group, sigmas, max_passes)
@@ -65,17 +66,21 @@ def clipped_thresholds(
 
 
 def _clip_in_task(group: pa.Table, sigmas: float, max_passes: int) -> pa.Table:
-    kept = np.sort(group["deviation"].to_numpy())
+    group = group.sort_by("deviation")
+    values, counts = group["deviation"].to_numpy(), group["count"].to_numpy()
+    pairs = counts.sum()
     for passes in range(max_passes + 1):
-        threshold = kept.mean() + sigmas * kept.std()
-        if passes == max_passes or kept[-1] <= threshold + _SLACK:
+        mean = np.average(values, weights=counts)
+        threshold = mean + sigmas * np.sqrt(np.average((values - mean) ** 2, weights=counts))
+        kept = values <= threshold + _SLACK
+        if passes == max_passes or kept.all():
             break
-        kept = kept[kept <= threshold + _SLACK]
+        values, counts = values[kept], counts[kept]
     return pa.table(
         {
             "security_id": group["security_id"][:1],
-            "pairs": [len(group)],
-            "kept_pairs": [len(kept)],
+            "pairs": [pairs],
+            "kept_pairs": [counts.sum()],
             "rounds": pa.array([passes], pa.int32()),
             "threshold": [threshold],
         }
@@ -84,28 +89,35 @@ def _clip_in_task(group: pa.Table, sigmas: float, max_passes: int) -> pa.Table:
 
 def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """The values never move: each pass only lowers a per-security ceiling over them."""
-    value = F.col("deviation")
-    measures = [
-        F.count("*").alias("kept_pairs"),
-        F.max(value).alias("largest"),
-        (F.avg(value) + sigmas * F.stddev_pop(value)).alias("threshold"),
-    ]
-    unclipped = values.groupBy("security_id").agg(*measures)
-    state = checkpointed(unclipped.withColumns({"pairs": F.col("kept_pairs"), "rounds": F.lit(0)}))
-    ceiling = F.col("threshold") + _SLACK
-    for passes in range(1, max_passes + 1):
-        unsettled = state.where(F.col("largest") > ceiling)
+    value, count, ceiling = F.col("deviation"), F.col("count"), F.col("threshold") + _SLACK
+    # Moments about the least value keep the variance from drowning in rounding errors.
+    excess = value - F.col("least")
+    mean_excess = F.sum(count * excess) / F.sum(count)
+    variance = F.sum(count * excess * excess) / F.sum(count) - mean_excess * mean_excess
+    threshold = F.col("least") + mean_excess + sigmas * F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+    unsettled = values.groupBy("security_id").agg(
+        F.sum(count).alias("pairs"), F.min(value).alias("least"), F.max(value).alias("threshold")
+    )
+    settled = []
+    for passes in range(max_passes + 1):
+        fitted = checkpointed(
+            values.join(broadcast_if_small(unsettled), "security_id")
+            .where(value <= ceiling)
+            .groupBy("security_id", "pairs", "least")
+            .agg(
+                F.sum(count).alias("kept_pairs"),
+                F.lit(passes).alias("rounds"),
+                threshold.alias("threshold"),
+                F.max(value).alias("largest"),
+            )
+        )
+        done = (F.col("largest") <= ceiling) | F.lit(passes == max_passes)
+        settled.append(fitted.where(done).select(*_THRESHOLD.fieldNames()))
+        unsettled = fitted.where(~done)
         if unsettled.isEmpty():
             break
-        ceilings = unsettled.select("security_id", "pairs", ceiling.alias("ceiling"))
-        clipped = (
-            values.join(broadcast_if_small(ceilings), "security_id")
-            .where(value <= F.col("ceiling"))
-            .groupBy("security_id", "pairs")
-            .agg(*measures, F.lit(passes).alias("rounds"))
-        )
-        state = checkpointed(state.where(F.col("largest") <= ceiling).unionByName(clipped))
-    return state.select(*_THRESHOLD.fieldNames())
+    return reduce(DataFrame.union, settled)
 
 
 def clipped_deviation_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from tapewatch.functions.times import DAY, MINUTE, SECOND, floor_div, from_micros, period_no
 from tapewatch.operators.rules import window_counts
 from tapewatch.plans.activity import placed_executions
-from tapewatch.schemas import EXECUTION, LONG, TEXT, TIME, columns
+from tapewatch.schemas import DOUBLE, EXECUTION, LONG, TEXT, TIME, columns
 from tapewatch.sources.tables import load, no_rows
 from tapewatch.workspace import checkpointed
 
-_FORECAST = columns(security_id=TEXT, slot_start=TIME, actual_count=LONG, forecast=DoubleType())
+_FORECAST = columns(security_id=TEXT, slot_start=TIME, actual_count=LONG, forecast=DOUBLE)
 
 
 def smoothed_baselines(
@@ -42,7 +42,7 @@ def smoothed_baselines(
     return (
         counts.repartition("security_id")
         .sortWithinPartitions("security_id", "window_no")
-        .mapInArrow(smooth, StructType([*counts.schema, *columns(baseline=DoubleType())]))
+        .mapInArrow(smooth, StructType([*counts.schema, *columns(baseline=DOUBLE)]))
         .select(
             "security_id",
             from_micros(F.col("window_no") * length).alias("window_start"),

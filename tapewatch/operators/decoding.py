@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from tapewatch.functions.payloads import parse_object, parse_price, parse_time, to_payload
+from tapewatch.functions.payloads import (
+    parse_object,
+    parse_price,
+    parse_time,
+    quote_numbers,
+    to_payload,
+)
 from tapewatch.schemas import ALERT, NOTIFICATION, TEXT, Record, columns
 
 
@@ -25,13 +31,13 @@ def decode(messages: DataFrame, record: Record, key: Sequence[str] = ()) -> Data
     ``missing_key``. Absent and null fields are fine unless they belong to ``key``. An alert with a
     bad time is still worth delivering, so it stays readable and only loses the time.
     """
-    # A variant keeps a number's written digits; read as text it would pass through a double.
-    kinds = {
-        name: VariantType() if name in record.price_columns else TEXT for name in record.fields
-    }
-    parsed = _with_computed_once(messages, _object=parse_object(F.col("payload"), columns(**kinds)))
+    text = quote_numbers(F.col("payload"), record.fields)
+    layout = columns(**dict.fromkeys(record.fields, TEXT))
+    parsed = _with_computed_once(
+        messages.withColumn("_text", text), _object=parse_object(F.col("_text"), layout)
+    )
 
-    written = {name: F.col("_object")[name].cast(TEXT) for name in record.fields}
+    written = {name: F.col(f"_object.{name}") for name in record.fields}
     values = written | {name: parse_price(written[name]) for name in record.price_columns}
     values[record.time_column] = parse_time(written[record.time_column])
 
@@ -46,8 +52,10 @@ def decode(messages: DataFrame, record: Record, key: Sequence[str] = ()) -> Data
         reason = reason.when(F.col(name).isNull(), "missing_key")
 
     judged = _with_computed_once(parsed, **values).withColumn("reason", reason)
-    evidence = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    return judged.select("msg_offset", *record.fields, "arrived_at", "reason", evidence)
+    fine = F.col("reason").isNull()
+    content = [F.when(fine, F.col(name)).alias(name) for name in record.fields]
+    evidence = F.when(~fine, F.col("payload")).alias("payload")
+    return judged.select("msg_offset", *content, "arrived_at", "reason", evidence)
 
 
 def readable(decoded: DataFrame, record: Record) -> DataFrame:

@@ -1,20 +1,14 @@
-"""Join on a key and a short range of time, for tables and for watermarked streams."""
+"""Join on a key and a short range of time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from tapewatch.functions.times import MILLISECOND, floor_div, interval, micros
+from tapewatch.functions.times import MILLISECOND, floor_div, micros
 
 # With buckets four ranges wide, one right row in four is shuffled twice.
 _RANGES_PER_BUCKET = 4
 
 
-def _instant(rows: DataFrame, time: str) -> Column:
-    zoned = isinstance(rows.schema[time].dataType, TimestampType)
-    return F.unix_micros(time) if zoned else micros(time)
-
-
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -39,25 +33,18 @@ def interval_join(
     left_at, right_at = F.col("_left_at"), F.col("_right_at")
 
     # Untimed left rows only pass through, so any bucket will do that keeps them apart.
-    probes = left.withColumn("_left_at", _instant(left, left_time)).withColumn(
+    probes = left.withColumn("_left_at", micros(left_time)).withColumn(
         "_left_bucket", F.coalesce(floor_div(left_at, width), F.xxhash64(*left.columns))
     )
     reach = F.sequence(floor_div(right_at - after, width), floor_div(right_at + before, width))
     candidates = (
         right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
         .withColumnRenamed(key, "_right_key")
-        .withColumn("_right_at", _instant(right, right_time))
+        .withColumn("_right_at", micros(right_time))
         .withColumn("_right_bucket", F.explode(reach))
     )
 
-    if left.isStreaming:
-        # Spark expires join state only by bounds on the watermarked columns themselves, and it
-        # releases a left row at once only if a condition on that row alone fails.
-        time = F.col(left_time)
-        in_range = F.col(right_time).between(time - interval(before), time + interval(after))
-        in_range &= F.col(key).isNotNull() & left_at.isNotNull()
-    else:
-        in_range = right_at.between(left_at - before, left_at + after)
+    in_range = right_at.between(left_at - before, left_at + after)
     same_bucket = (F.col(key) == F.col("_right_key")) & (
         F.col("_left_bucket") == F.col("_right_bucket")
     )

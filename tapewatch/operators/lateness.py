@@ -1,7 +1,5 @@
 """How far each row of a log lies behind the rows that arrived before it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +8,10 @@ from tapewatch.operators.ordered import offset_blocks, over_earlier, running
 from tapewatch.schemas import Record
 
 
-def with_lateness(rows: DataFrame, time: str, logs: Sequence[str] = ()) -> DataFrame:
-    """Add ``lateness``: microseconds behind the newest time at a lower offset, or else 0.
-
-    ``logs`` names the columns that tell several logs apart.
-    """
+def with_lateness(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``lateness``: microseconds behind the newest time at a lower offset, or else 0."""
     scanned = running(
         rows,
-        keys=logs,
         blocks=offset_blocks("msg_offset"),
         order=["msg_offset"],
         newest_earlier=over_earlier(F.max, F.col(time)),

@@ -115,7 +115,7 @@ def failure_runs(attempts: DataFrame, min_length: int = 3) -> DataFrame:
     sequence, _ = numbered(distinct, ["sent_at", "attempt_id"], "place")
     with_recovery = running(
         sequence,
-        blocks=[F.shiftright("place", 20)],
+        blocks=[F.shiftright("place", 17)],
         order=["place"],
         recovery=over_later(F.min, F.when(F.col("succeeded"), F.struct("place", "sent_at"))),
     )

@@ -70,7 +70,7 @@ def read_delays(alerts: DataFrame, page_size: int = PAGE_SIZE, cycle: int = CYCL
     first_seat = (period_no("arrived_at", cycle) + 1) * page_size
     seated = running(
         queue,
-        blocks=[F.shiftright("place", 20)],
+        blocks=[F.shiftright("place", 17)],
         order=["place"],
         lead=so_far(F.max, first_seat - F.col("place")),
     )

@@ -7,8 +7,10 @@ place in that log, and ``arrived_at``, the moment the log took it. Any content f
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -18,7 +20,10 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
+INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 PRICE = DecimalType(10, 2)
 TIME = TimestampNTZType()
 
@@ -85,12 +90,11 @@ ALERT = Record(
 MARKET_FEEDS = (QUOTE, EXECUTION)
 
 MESSAGE = logged(columns(msg_key=TEXT, payload=TEXT))
-REJECT = columns(log_name=TEXT, msg_offset=LONG, reason=TEXT, payload=TEXT)
 NOTIFICATION = columns(alert_id=TEXT, severity=TEXT, message=TEXT, security_id=TEXT)
 CYCLE_NOTIFICATION = StructType([*columns(cycle_end=TIME), *NOTIFICATION])
 LEDGER_ENTRY = StructType([*NOTIFICATION, *columns(received_at=TIME)])
 REQUEST = columns(request_id=LONG, body=TEXT, received_at=TIME)
-ANSWER = columns(status_code=IntegerType(), error_text=TEXT)
+ANSWER = columns(status_code=INT, error_text=TEXT)
 COMMIT = columns(commit_id=LONG, reader_group=TEXT, last_offset=LONG, committed_at=TIME)
 
 TABLES = {

@@ -16,6 +16,8 @@ from tapewatch.sources import files
 from tapewatch.sources.replay import offset_ranges
 from tapewatch.sources.tables import append_once
 
+_MAX_WRITERS = 2**14
+
 
 class MessageLog(Protocol):
     def stream(self, spark: SparkSession, schema: StructType, end_note: str | None) -> DataFrame:
@@ -55,12 +57,14 @@ class FolderLog:
     def append(self, messages: DataFrame, part: str) -> None:
         if self._last_offset is None:
             self._last_offset = _greatest_offset(self.read(messages.sparkSession), 0)
-        # The tasks take turns, so that offsets are unique without the tasks knowing of each other.
+        # Each task numbers its own rows, and tasks take turns, so they needn't know of each other.
         task = F.spark_partition_id()
         turn = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
-        offset = turn * messages.rdd.getNumPartitions() + task + (self._last_offset + 1)
+        offset = turn * _MAX_WRITERS + task + (self._last_offset + 1)
         now = from_micros(F.lit(int(time.time() * 1000) * MILLISECOND))
-        stamped = messages.withColumns({"msg_offset": offset, "arrived_at": now})
+        stamped = messages.coalesce(_MAX_WRITERS).withColumns(
+            {"msg_offset": offset, "arrived_at": now}
+        )
         stored = append_once(stamped.select(*MESSAGE.fieldNames()), self.path, part)
         self._last_offset = _greatest_offset(stored, self._last_offset)
 
@@ -91,12 +95,14 @@ def _greatest_offset(messages: DataFrame, at_least: int) -> int:
 class KafkaLog:
     """A Kafka topic. It needs Spark's Kafka connector, and a retried write can repeat messages.
 
-    ``options`` go to the connector, for example for authentication.
+    ``options`` go to the connector, for example for authentication. ``msg_offset`` interleaves the
+    offsets of up to ``max_partitions`` partitions, so it is in arrival order within each of them.
     """
 
     servers: str
     topic: str
     options: dict[str, str] = field(default_factory=dict)
+    max_partitions: int = 1024
     rows_per_wave: int = 50_000_000
     connector: str = "kafka"
 
@@ -105,8 +111,11 @@ class KafkaLog:
         reader = spark.readStream.format(self.connector).options(**self._connection())
         start = "latest" if end_note else "earliest"
         records = reader.options(subscribe=self.topic, startingOffsets=start).load()
+        partition = F.when(F.col("partition") < self.max_partitions, F.col("partition")).otherwise(
+            F.raise_error(f"{self.topic} has more than {self.max_partitions} partitions")
+        )
         messages = records.select(
-            (F.shiftleft("offset", 16) + F.col("partition")).alias("msg_offset"),
+            (F.col("offset") * self.max_partitions + partition).alias("msg_offset"),
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("payload"),
             from_micros(F.unix_micros("timestamp")).alias("arrived_at"),

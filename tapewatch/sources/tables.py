@@ -54,6 +54,12 @@ def append_once(rows: DataFrame, table: str, part: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target)
 
 
+def append_any(rows: DataFrame, table: str, part: str) -> None:
+    """``append_once`` for rows that are cheap to compute and often none, so no empty parts pile up."""
+    if not rows.isEmpty():
+        append_once(rows, table, part)
+
+
 def replace_partitions(rows: DataFrame, table: str, partition: str) -> None:
     """Write ``rows`` in place of the partitions they fall in, leaving the others untouched."""
     writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")

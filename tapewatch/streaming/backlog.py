@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapewatch.schemas import TABLES
 from tapewatch.sources import files
@@ -33,3 +34,14 @@ def over_backlog(
         rows = query(job, *[stored_stream(job, data_dir, table) for table in tables])
         job.append(query.__name__, rows, f"{workspace}/output")
     return read_output(spark, f"{workspace}/output", rows.schema)
+
+
+def into_table(
+    spark: SparkSession, data_dir: str, start: Callable[..., None], schema: StructType, *tables: str
+) -> DataFrame:
+    """The same for a job that writes by itself, started by ``start(job, *streams, output)``."""
+    workspace = new_workspace(spark, start.__name__.removeprefix("start_"))
+    with StreamJob(spark, f"{workspace}/job", Mode.BACKLOG) as job:
+        streams = [stored_stream(job, data_dir, table) for table in tables]
+        start(job, *streams, f"{workspace}/output")
+    return read_output(spark, f"{workspace}/output", schema)

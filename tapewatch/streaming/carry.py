@@ -21,7 +21,10 @@ class Carry:
         self._written: deque[files.ScratchFolder] = deque()
 
     def received_by(self, batch: Batch) -> DataFrame:
-        return self._read(batch.number - 1) if batch.number else no_rows(self._spark, self._schema)
+        """What the last earlier micro-batch to hand anything over left; no rows if none did."""
+        versions = [int(name) for name in files.names_in(self._spark, self._folder) if name.isdigit()]
+        earlier = [number for number in versions if number < batch.number]
+        return self._read(max(earlier)) if earlier else no_rows(self._spark, self._schema)
 
     def hand_over(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Store what the next micro-batch will receive, and return it as stored."""

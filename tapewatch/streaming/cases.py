@@ -2,14 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tapewatch.operators.decoding import readable, rejects, unkeyed
 from tapewatch.operators.rules import is_high
-from tapewatch.schemas import ALERT, LONG, TEXT, TIME, columns
+from tapewatch.schemas import ALERT, FLAG, LONG, TEXT, TIME, columns
 from tapewatch.sources import files
 from tapewatch.sources.logs import MessageLog
-from tapewatch.sources.tables import append_once, load, read_output, upsert
+from tapewatch.sources.tables import append_any, append_once, load, read_output, upsert
 from tapewatch.streaming.backlog import stored_log
 from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, StreamJob
@@ -20,7 +19,7 @@ CASE = columns(
     security_id=TEXT,
     last_severity=TEXT,
     alerts=LONG,
-    ever_high=BooleanType(),
+    ever_high=FLAG,
     first_seen=TIME,
     last_seen=TIME,
 )
@@ -75,7 +74,7 @@ def start_cases(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            append_once(rejects(rows, ALERT), quarantine, batch.part)
+            append_any(rejects(rows, ALERT), quarantine, batch.part)
             upsert(_summarize(readable(rows, ALERT), _LOG, batch.part), table, "event_id", _merge)
 
     files.remembered(job.spark, f"{job.folder}/history-loaded", open_table)

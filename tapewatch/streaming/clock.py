@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import DAY, from_micros, micros
 from tapewatch.sources import files
 
-END_OF_TIME = 9_000 * 365 * DAY
+_END_OF_TIME = 9_000 * 365 * DAY
 
 # Spark's first watermark is the epoch, and rows at or before it would be dropped as late. Watermark
 # columns therefore run two thousand years ahead of the times they stand for.
@@ -29,9 +29,10 @@ def from_stream_time(stream_time: Column | str) -> Column:
     return from_micros(F.unix_micros(stream_time) - _LEAD)
 
 
-def tumbling(length: int, stream_time: str = "stream_time") -> Column:
-    """Epoch-aligned windows. Their bounds are in stream time."""
-    return F.window(stream_time, f"{length} microseconds", startTime=f"{_LEAD % length} microseconds")
+def windows(length: int, margin: int = 0) -> Column:
+    """Epoch-aligned windows of ``stream_time``, each reaching ``margin`` into the one before."""
+    spans = (length + margin, length, (_LEAD - margin) % length)
+    return F.window("stream_time", *[f"{span} microseconds" for span in spans])
 
 
 class Clock:
@@ -88,8 +89,18 @@ class Clock:
         """Keep the notes for the next run, so that a silence can span scheduled runs."""
         files.save_json(self._spark, self._activity, [self.newest, self.heard_at, self._ticked_to])
 
+    @property
+    def position(self) -> int | None:
+        """How far rows and ticks have taken this input."""
+        return max((at for at in (self.newest, self._ticked_to) if at is not None), default=None)
+
     def is_before(self, instant: int) -> bool:
-        return all(known is None or known < instant for known in (self.newest, self._ticked_to))
+        return self.position is None or self.position < instant
+
+    def resume(self) -> None:
+        """Repeat the position for a restarted query. Spark keeps only the least of all inputs."""
+        if self.position is not None:
+            self.advance(self.position)
 
     def advance(self, instant: int) -> None:
         files.create_json(self._spark, f"{self._ticks}/{uuid.uuid4().hex}", {"instant": instant})
@@ -97,4 +108,4 @@ class Clock:
 
     def close(self) -> None:
         """Declare that no row will follow those that have arrived."""
-        files.remembered(self._spark, f"{self._ticks}/end", lambda: {"instant": END_OF_TIME})
+        files.remembered(self._spark, f"{self._ticks}/end", lambda: {"instant": _END_OF_TIME})

@@ -2,76 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewatch.functions.payloads import to_payload
+from tapewatch.functions.times import SECOND, micros
 from tapewatch.operators.decoding import decode, readable, rejects
 from tapewatch.operators.interval_join import interval_join
-from tapewatch.operators.rules import (
-    STANDARD_RULES,
-    Rules,
-    quote_alerts,
-    quote_terms,
-    volume_alerts,
-    with_deviation,
-)
-from tapewatch.schemas import ALERT, EXECUTION, QUOTE
+from tapewatch.operators.rules import STANDARD_RULES, Rules, detect
+from tapewatch.schemas import ALERT, EXECUTION, LONG, QUOTE, TEXT, columns
 from tapewatch.sources.logs import FolderLog, MessageLog
-from tapewatch.streaming.backlog import over_backlog, stored_log
-from tapewatch.streaming.clock import from_stream_time, tumbling
-from tapewatch.streaming.ingest import decoded_stream, start_quarantine
-from tapewatch.streaming.job import Mode, StreamJob
+from tapewatch.sources.tables import append_once
+from tapewatch.streaming.backlog import into_table, stored_log
+from tapewatch.streaming.ingest import decoded_stream
+from tapewatch.streaming.job import Batch, Mode, StreamJob
+from tapewatch.streaming.settled import Settled, parcel_no, when_settled
 from tapewatch.workspace import new_workspace
 
+MATCH = StructType(
+    [
+        *columns(execution_offset=LONG, quote_offset=LONG),
+        *EXECUTION.schema,
+        *[field for field in QUOTE.schema if field.name != "security_id"],
+    ]
+)
+
 
-def in_market_time(
-    job: StreamJob, executions: DataFrame, quotes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def in_market_time(job: StreamJob, executions: DataFrame, quotes: DataFrame) -> dict[str, DataFrame]:
     """Watermark both feeds. Results wait for the slower one, unless it has fallen silent."""
-    return (
-        job.in_event_time("executions", executions, "execution_time", group="market"),
-        job.in_event_time("quotes", quotes, "quote_time", group="market"),
-    )
-
-
-def _with_recent_quotes(executions: DataFrame, quotes: DataFrame, rules: Rules) -> DataFrame:
-    pairs = interval_join(
-        executions,
-        quotes.withColumnRenamed("stream_time", "quote_stream_time"),
-        key="security_id",
-        left_time="stream_time",
-        right_time="quote_stream_time",
-        before=rules.lookback,
-        how="left",
-    )
-    return pairs.drop("stream_time", "quote_stream_time")
-
-
-def alert_stream(
-    job: StreamJob, executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """The alerts of all three rules.
-
-    A price alert appears as soon as its pair has met. No-quote and volume alerts appear once the
-    watermark shows that no row can change them.
-    """
-    executions, quotes = in_market_time(
-        job, executions.select(*EXECUTION.fields), quotes.select(*quote_terms(), "quote_time")
-    )
-    pairs = with_deviation(_with_recent_quotes(executions, quotes.drop("quote_time"), rules))
-    counts = (
-        executions.groupBy(tumbling(rules.window), "security_id")
-        .agg(F.count("*").alias("execution_count"))
-        .withColumn("window_end", from_stream_time("window.end"))
-    )
-    return quote_alerts(pairs, rules).unionByName(volume_alerts(counts, rules))
-
-
-def start_alert_log(job: StreamJob, alerts: DataFrame, alert_log: MessageLog) -> None:
-    """Append a stream of alerts to a log, as unkeyed JSON."""
-    messages = alerts.select(
-        F.lit(None).cast("string").alias("msg_key"), to_payload(ALERT.fields).alias("payload")
-    )
-    job.each_batch("detection", messages, lambda rows, batch: alert_log.append(rows, batch.part))
+    return {
+        "executions": job.in_event_time("executions", executions, "execution_time", group="market"),
+        "quotes": job.in_event_time("quotes", quotes, "quote_time", group="market"),
+    }
+
+
+def _due(settled: Settled) -> tuple[DataFrame, DataFrame]:
+    """The executions to judge now, and all quotes that can match them."""
+    instant = micros("execution_time")
+    executions = settled.rows["executions"].where(instant.isNull() | settled.holds(instant))
+    return executions, settled.rows["quotes"]
+
+
+def _as_messages(alerts: DataFrame) -> DataFrame:
+    no_key = F.lit(None).cast(TEXT).alias("msg_key")
+    return alerts.select(no_key, to_payload(ALERT.fields).alias("payload"))
+
+
+def start_rules(
+    job: StreamJob,
+    executions: DataFrame,
+    quotes: DataFrame,
+    alert_log: MessageLog,
+    rules: Rules = STANDARD_RULES,
+) -> None:
+    """Run all three rules over typed streams. A window's alerts are appended when it closes."""
+
+    def handle(settled: Settled, batch: Batch) -> None:
+        alert_log.append(_as_messages(detect(*_due(settled), rules)), batch.part)
+
+    feeds = in_market_time(job, executions.drop("arrived_at"), quotes.drop("arrived_at"))
+    when_settled(job, "detection", feeds, handle, step=rules.window, margin=rules.lookback)
 
 
 def start_detection(
@@ -82,13 +71,23 @@ def start_detection(
     quarantine: str,
     rules: Rules = STANDARD_RULES,
 ) -> None:
-    """Run the rules over two raw feeds, setting unreadable messages aside."""
-    executions = decoded_stream(job, execution_log, EXECUTION)
-    quotes = decoded_stream(job, quote_log, QUOTE)
-    unreadable = rejects(executions, EXECUTION).unionByName(rejects(quotes, QUOTE))
-    start_quarantine(job, unreadable, quarantine)
-    alerts = alert_stream(job, readable(executions, EXECUTION), readable(quotes, QUOTE), rules)
-    start_alert_log(job, alerts, alert_log)
+    """``start_rules`` for two raw feeds, with unreadable messages set aside as they come."""
+
+    def handle(settled: Settled, batch: Batch) -> None:
+        executions, quotes = _due(settled)
+        if settled.has_untimed:
+            unreadable = rejects(executions, EXECUTION).unionByName(rejects(quotes, QUOTE))
+            append_once(unreadable, quarantine, batch.part)
+        alerts = detect(readable(executions, EXECUTION), readable(quotes, QUOTE), rules)
+        alert_log.append(_as_messages(alerts), batch.part)
+
+    # Timed and untimed rows part ways further on. Behind a shuffle they share one decoding.
+    decoded = [
+        decoded_stream(job, log, record).repartition(parcel_no())
+        for log, record in ((execution_log, EXECUTION), (quote_log, QUOTE))
+    ]
+    feeds = in_market_time(job, *decoded)
+    when_settled(job, "detection", feeds, handle, step=rules.window, margin=rules.lookback)
 
 
 def logged_alerts(spark: SparkSession, alert_log: FolderLog) -> DataFrame:
@@ -106,21 +105,32 @@ def detect_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_alerts(spark, alert_log)
 
 
-def quote_matches(
-    job: StreamJob, executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """Each execution with each of its recent quotes, or once with nulls when none can come."""
-    executions, quotes = in_market_time(
-        job,
-        executions.select(F.col("msg_offset").alias("execution_offset"), *EXECUTION.fields),
-        quotes.select(F.col("msg_offset").alias("quote_offset"), *QUOTE.fields),
-    )
-    quote_fields = [name for name in QUOTE.fields if name != "security_id"]
-    return _with_recent_quotes(executions, quotes, rules).select(
-        "execution_offset", "quote_offset", *EXECUTION.fields, *quote_fields
-    )
+def start_quote_matches(
+    job: StreamJob,
+    executions: DataFrame,
+    quotes: DataFrame,
+    table: str,
+    lookback: int = STANDARD_RULES.lookback,
+) -> None:
+    """Append each execution with each of its recent quotes, or once with nulls if it has none."""
+
+    def handle(settled: Settled, batch: Batch) -> None:
+        due, recent = _due(settled)
+        matches = interval_join(
+            due.withColumnRenamed("msg_offset", "execution_offset"),
+            recent.withColumnRenamed("msg_offset", "quote_offset"),
+            key="security_id",
+            left_time="execution_time",
+            right_time="quote_time",
+            before=lookback,
+            how="left",
+        )
+        append_once(matches.select(*MATCH.fieldNames()), table, batch.part)
+
+    feeds = in_market_time(job, executions.drop("arrived_at"), quotes.drop("arrived_at"))
+    when_settled(job, "matches", feeds, handle, step=SECOND, margin=lookback)
 
 
 def execution_quote_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored executions, streamed and enriched with their recent quotes."""
-    return over_backlog(spark, data_dir, quote_matches, EXECUTION.table, QUOTE.table)
+    return into_table(spark, data_dir, start_quote_matches, MATCH, EXECUTION.table, QUOTE.table)

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import MINUTE, SECOND
+from tapewatch.functions.times import MINUTE, SECOND, micros
 from tapewatch.operators.cooldown import WAIT, arrival_instants, inherited_waits, passed_alerts
 from tapewatch.operators.interval_join import interval_join
 from tapewatch.operators.rules import PRICE_DEVIATION, VOLUME_SPIKE, is_high
-from tapewatch.schemas import ALERT, LONG, TEXT, TIME, columns
-from tapewatch.sources.tables import append_once, read_output
-from tapewatch.streaming.backlog import over_backlog, stored_stream
+from tapewatch.schemas import ALERT, FLAG, LONG, TEXT, TIME, columns
+from tapewatch.sources.tables import append_once
+from tapewatch.streaming.backlog import into_table, over_backlog
 from tapewatch.streaming.carry import Carry
-from tapewatch.streaming.clock import from_stream_time
 from tapewatch.streaming.job import Batch, StreamJob
-from tapewatch.workspace import cached, new_workspace
+from tapewatch.streaming.settled import Settled, when_settled
+from tapewatch.workspace import cached
 
+ESCALATED_SPIKE = columns(
+    security_id=TEXT, spike_end=TIME, price_alert_ids=LONG, first_price_time=TIME, any_high=FLAG
+)
 PASSED_ALERT = columns(
     msg_offset=LONG, event_id=TEXT, security_id=TEXT, arrived_at=TIME, held_before=LONG
 )
@@ -50,46 +53,45 @@ def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_backlog(spark, data_dir, incidents, ALERT.table)
 
 
-def escalated_spikes(
-    job: StreamJob, alerts: DataFrame, before: int = 10 * SECOND, after: int = MINUTE
-) -> DataFrame:
-    """Volume spikes with price alerts on their security from ``before`` to ``after`` their end."""
-    timed, kind = _placed_alerts(job, alerts), F.col("fraud_type")
-    spikes = timed.where(kind == VOLUME_SPIKE).groupBy("security_id", "stream_time").count()
-    prices = timed.where((kind == PRICE_DEVIATION) & F.col("event_id").isNotNull()).select(
-        "security_id",
-        "event_id",
-        "event_time",
-        is_high().alias("high"),
-        F.col("stream_time").alias("price_stream_time"),
-    )
+def _with_price_alerts(spikes: DataFrame, prices: DataFrame, before: int, after: int) -> DataFrame:
     pairs = interval_join(
-        spikes.drop("count"),
-        prices,
+        spikes.select("security_id", F.col("event_time").alias("spike_end")).distinct(),
+        prices.select("security_id", "event_id", "event_time", is_high().alias("high")),
         key="security_id",
-        left_time="stream_time",
-        right_time="price_stream_time",
+        left_time="spike_end",
+        right_time="event_time",
         before=before,
         after=after,
     )
-    measures = {
-        "price_alert_ids": F.count("*"),
-        "first_price_time": F.min("event_time"),
-        "any_high": F.bool_or("high"),
-    }
-    return (
-        pairs.drop("price_stream_time")
-        .groupBy("security_id", "stream_time", "event_id")
-        .agg(F.min("event_time").alias("event_time"), F.bool_or("high").alias("high"))
-        .groupBy("security_id", "stream_time")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select("security_id", from_stream_time("stream_time").alias("spike_end"), *measures)
+    return pairs.groupBy("security_id", "spike_end").agg(
+        F.count_distinct("event_id").alias("price_alert_ids"),
+        F.min("event_time").alias("first_price_time"),
+        F.bool_or("high").alias("any_high"),
     )
 
 
+def start_spike_escalation(
+    job: StreamJob, alerts: DataFrame, table: str, before: int = 10 * SECOND, after: int = MINUTE
+) -> None:
+    """Append the volume spikes with price alerts from ``before`` to ``after`` their end.
+
+    A spike is judged once the time ``after`` its end has settled.
+    """
+    is_spike = F.col("fraud_type") == VOLUME_SPIKE
+    is_price = (F.col("fraud_type") == PRICE_DEVIATION) & F.col("event_id").isNotNull()
+
+    def handle(settled: Settled, batch: Batch) -> None:
+        rows = settled.rows["alerts"]
+        due = rows.where(is_spike & settled.holds(micros("event_time") + after))
+        append_once(_with_price_alerts(due, rows.where(is_price), before, after), table, batch.part)
+
+    relevant = _placed_alerts(job, alerts.drop("details", "arrived_at")).where(is_spike | is_price)
+    when_settled(job, "escalation", {"alerts": relevant}, handle, step=MINUTE, margin=before + after)
+
+
 def spike_then_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored volume spikes that coincide with a price alert or have one within a minute."""
-    return over_backlog(spark, data_dir, escalated_spikes, ALERT.table)
+    return into_table(spark, data_dir, start_spike_escalation, ESCALATED_SPIKE, ALERT.table)
 
 
 def start_cooldown(job: StreamJob, alerts: DataFrame, table: str, cooldown: int = MINUTE) -> None:
@@ -112,7 +114,4 @@ def start_cooldown(job: StreamJob, alerts: DataFrame, table: str, cooldown: int
 
 def urgent_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored urgent alerts, streamed and limited to one per security per minute."""
-    workspace = new_workspace(spark, "cooldown")
-    with StreamJob(spark, f"{workspace}/job") as job:
-        start_cooldown(job, stored_stream(job, data_dir, ALERT.table), f"{workspace}/passed")
-    return read_output(spark, f"{workspace}/passed", PASSED_ALERT)
+    return into_table(spark, data_dir, start_cooldown, PASSED_ALERT, ALERT.table)

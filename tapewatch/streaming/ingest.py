@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewatch.operators.decoding import decode, readable, rejects
 from tapewatch.schemas import EXECUTION, QUOTE, TABLES, Record
 from tapewatch.sources.logs import MessageLog
-from tapewatch.sources.tables import append_once, read_output
+from tapewatch.sources.tables import append_any, append_once, read_output
 from tapewatch.streaming.backlog import stored_log
 from tapewatch.streaming.job import Batch, StreamJob
 from tapewatch.workspace import cached, new_workspace
@@ -20,15 +20,6 @@ def decoded_stream(
     return decode(job.read(record.raw_table, source, TABLES[record.raw_table]), record, key)
 
 
-def start_quarantine(job: StreamJob, rejected: DataFrame, quarantine: str) -> None:
-    """Set a stream of rejects aside, for jobs whose own query can have only one sink."""
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        append_once(rows, quarantine, batch.part)
-
-    job.each_batch("quarantine", rejected, store)
-
-
 def start_ingest(
     job: StreamJob, source: MessageLog, record: Record, table: str, quarantine: str
 ) -> None:
@@ -37,7 +28,7 @@ def start_ingest(
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             append_once(readable(rows, record), table, batch.part)
-            append_once(rejects(rows, record), quarantine, batch.part)
+            append_any(rejects(rows, record), quarantine, batch.part)
 
     job.each_batch(f"ingest_{record.table}", decoded_stream(job, source, record), store)
 

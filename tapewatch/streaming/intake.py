@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tapewatch.operators.decoding import decode_requests
-from tapewatch.schemas import LEDGER_ENTRY, LONG, REQUEST, TEXT, columns
-from tapewatch.sources.tables import append_once, load, read_output
+from tapewatch.schemas import FLAG, LEDGER_ENTRY, LONG, REQUEST, TEXT, columns
+from tapewatch.sources.tables import append_any, append_once, load, read_output
 from tapewatch.streaming.backlog import stored_stream
 from tapewatch.streaming.job import Batch, StreamJob
 from tapewatch.workspace import cached, checkpointed, new_workspace
 
 ACKNOWLEDGEMENT = columns(
-    request_id=LONG, status=TEXT, alert_id=TEXT, dispatched=BooleanType(), bad_fields=TEXT
+    request_id=LONG, status=TEXT, alert_id=TEXT, dispatched=FLAG, bad_fields=TEXT
 )
 
 
@@ -29,7 +28,7 @@ def start_intake(
         with cached(rows):
             append_once(rows.where(valid).select(*LEDGER_ENTRY.fieldNames()), ledger, batch.part)
             rejected = rows.where(~valid).select(*REQUEST.fieldNames(), "bad_fields")
-            append_once(rejected, quarantine, batch.part)
+            append_any(rejected, quarantine, batch.part)
             answers = rows.select(
                 "request_id",
                 F.when(valid, "success").otherwise("rejected").alias("status"),

@@ -152,6 +152,8 @@ class StreamJob:
             return
         self._await_all()
         if self._advance_idle_inputs():
+            for clock in self._clocks.values():
+                clock.resume()
             with stream_settings(self.spark):
                 for query in self._queries:
                     query.running = query.writer.start()
@@ -184,6 +186,7 @@ class StreamJob:
             raise RuntimeError(f"a backlog run has closed the job in {self.folder}; start a new one")
         elif group:
             self._clocks[name] = clock
+            clock.resume()
         return clock
 
     def _await_all(self) -> None:

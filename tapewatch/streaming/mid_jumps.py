@@ -2,39 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tapewatch.functions.prices import is_usable_quote, mid
 from tapewatch.functions.times import SECOND, micros
 from tapewatch.operators.ordered import over_earlier, running, time_blocks
-from tapewatch.schemas import LONG, QUOTE, TEXT, TIME, columns
-from tapewatch.sources.tables import append_once, read_output
-from tapewatch.streaming.backlog import stored_stream
+from tapewatch.schemas import DOUBLE, LONG, QUOTE, TEXT, TIME, columns
+from tapewatch.sources.tables import append_once
+from tapewatch.streaming.backlog import into_table
 from tapewatch.streaming.carry import Carry
-from tapewatch.streaming.clock import tumbling
-from tapewatch.streaming.job import Batch, Mode, StreamJob
-from tapewatch.workspace import cached, new_workspace
+from tapewatch.streaming.job import Batch, StreamJob
+from tapewatch.streaming.settled import Settled, when_settled
 
 JUMP = columns(
     quote_offset=LONG,
     previous_offset=LONG,
     security_id=TEXT,
     quote_time=TIME,
-    previous_mid=DoubleType(),
-    mid=DoubleType(),
-    jump=DoubleType(),
+    previous_mid=DOUBLE,
+    mid=DOUBLE,
+    jump=DOUBLE,
 )
-_MID = columns(security_id=TEXT, quote_time=TIME, msg_offset=LONG, mid=DoubleType())
-
-
-def _settled(timed: DataFrame) -> DataFrame:
-    """Hold rows back until the watermark has passed them, so that no earlier one can follow.
-
-    They wait in parcels to save on state. Offsets are unique, so a parcel has at most 2**16 rows.
-    """
-    parcels = timed.groupBy(F.shiftright("msg_offset", 16), tumbling(SECOND))
-    packed = parcels.agg(F.collect_list(F.struct(*_MID.fieldNames())).alias("rows"))
-    return packed.select(F.inline("rows"))
+_MID = columns(security_id=TEXT, quote_time=TIME, msg_offset=LONG, mid=DOUBLE)
 
 
 def jumps(mids: DataFrame, limit: float) -> DataFrame:
@@ -63,21 +51,18 @@ def start_mid_jumps(job: StreamJob, quotes: DataFrame, table: str, limit: float
     """Append the jumps among the usable quotes, taken in order of quote time, to ``table``."""
     last_mids = Carry(job, "last_mids", _MID)
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            mids = rows.unionByName(last_mids.received_by(batch))
-            append_once(jumps(mids, limit), table, batch.part)
-            last = F.max(F.struct("quote_time", "msg_offset", "mid")).alias("last")
-            newest = mids.groupBy("security_id").agg(last).select("security_id", "last.*")
-            last_mids.hand_over(newest, batch)
+    def handle(settled: Settled, batch: Batch) -> None:
+        mids = settled.rows["quotes"].unionByName(last_mids.received_by(batch))
+        append_once(jumps(mids, limit), table, batch.part)
+        last = F.max(F.struct("quote_time", "msg_offset", "mid")).alias("last")
+        newest = mids.groupBy("security_id").agg(last).select("security_id", "last.*")
+        last_mids.hand_over(newest, batch)
 
     usable = quotes.where(is_usable_quote()).withColumn("mid", mid()).select(*_MID.fieldNames())
-    job.each_batch("mid_jumps", _settled(job.in_event_time("quotes", usable, "quote_time")), handle)
+    timed = job.in_event_time("quotes", usable, "quote_time")
+    when_settled(job, "mid_jumps", {"quotes": timed}, handle, step=SECOND)
 
 
 def mid_jump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quotes whose mid is more than 1% away from the one before."""
-    workspace = new_workspace(spark, "mid-jumps")
-    with StreamJob(spark, f"{workspace}/job", Mode.BACKLOG) as job:
-        start_mid_jumps(job, stored_stream(job, data_dir, QUOTE.table), f"{workspace}/jumps")
-    return read_output(spark, f"{workspace}/jumps", JUMP)
+    return into_table(spark, data_dir, start_mid_jumps, JUMP, QUOTE.table)

@@ -1,7 +1,7 @@
 """The Spark settings that the streaming queries start under."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +23,11 @@ _PRUNE_EMPTY_INPUTS = "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRel
 
 
 @contextmanager
-def stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in (*_DEFAULTS, _EXCLUDED_RULES)}
-    for key, default in _DEFAULTS.items():
-        spark.conf.set(key, before[key] or default)
-    excluded = filter(None, [before[_EXCLUDED_RULES], _PRUNE_EMPTY_INPUTS])
-    spark.conf.set(_EXCLUDED_RULES, ",".join(excluded))
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for one block of work."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -38,3 +36,10 @@ def stream_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A query copies the session's settings as it starts, so they can be put back right after."""
+    settings = {key: spark.conf.get(key, None) or value for key, value in _DEFAULTS.items()}
+    excluded = filter(None, [spark.conf.get(_EXCLUDED_RULES, None), _PRUNE_EMPTY_INPUTS])
+    return overridden(spark, settings | {_EXCLUDED_RULES: ",".join(excluded)})

@@ -14,10 +14,9 @@ from tapewatch.operators.triage import CYCLE, by_arrival, by_content, in_cycles,
 from tapewatch.schemas import ALERT, ANSWER, CYCLE_NOTIFICATION, NOTIFICATION, TABLES, TEXT, columns
 from tapewatch.sources.logs import MessageLog
 from tapewatch.sources.senders import OutageSender, Sender
-from tapewatch.sources.tables import append_once, load, read_output
+from tapewatch.sources.tables import append_any, append_once, load, read_output
 from tapewatch.streaming.backlog import stored_log
 from tapewatch.streaming.carry import Carry
-from tapewatch.streaming.clock import END_OF_TIME
 from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, Mode, StreamJob
 from tapewatch.workspace import cached, new_workspace
@@ -53,30 +52,31 @@ def start_cycles(
     open_cycles = Carry(job, "open_cycles", TABLES[ALERT.table])
     precedence = by_arrival() if time_column == "arrived_at" else by_content()
 
+    def send(alerts: DataFrame, part: str) -> None:
+        with cached(triage(alerts, precedence)) as made:
+            outcomes = deliver(made, destinations.sender, destinations.outcomes, part)
+        if destinations.ledger:
+            append_once(ledger_entries(outcomes, F.col("cycle_end")), destinations.ledger, part)
+
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             messages = rows.where(~F.col("is_tick"))
-            append_once(rejects(messages, ALERT), destinations.quarantine, batch.part)
+            append_any(rejects(messages, ALERT), destinations.quarantine, batch.part)
             waiting = readable(messages, ALERT).unionByName(open_cycles.received_by(batch))
-            waiting = in_cycles(waiting, time_column, cycle)
-            now = END_OF_TIME if job.mode is Mode.BACKLOG else _log_time(rows, waiting, time_column)
-            due = micros("cycle_end") <= now - job.tolerance
+            instants = rows.select("instant").union(waiting.select(micros(time_column)))
+            oldest, now = instants.agg(F.min("instant"), F.max("instant")).first()
+            if now is None:
+                return
+            closed_until = (now - job.tolerance) // cycle * cycle
+            due = micros(time_column) < closed_until
             open_cycles.hand_over(waiting.where(~due), batch)
-            with cached(triage(waiting.where(due), precedence)) as made:
-                outcomes = deliver(made, destinations.sender, destinations.outcomes, batch.part)
-        if destinations.ledger:
-            entries = ledger_entries(outcomes, F.col("cycle_end"))
-            append_once(entries, destinations.ledger, batch.part)
+            if oldest < closed_until:
+                send(in_cycles(waiting.where(due), time_column, cycle), batch.part)
 
     timed = job.with_ticks("alerts", decoded, time_column, run_on=cycle + job.tolerance)
     job.each_batch("triage", timed, handle)
 
 
-def _log_time(rows: DataFrame, waiting: DataFrame, time_column: str) -> int:
-    instants = rows.select("instant").union(waiting.select(micros(time_column)))
-    return instants.agg(F.coalesce(F.max("instant"), F.lit(0))).first()[0]
-
-
 def start_cycle_triage(
     job: StreamJob, alert_log: MessageLog, destinations: Destinations, cycle: int = CYCLE
 ) -> None:
@@ -95,7 +95,7 @@ def start_single_triage(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            append_once(rejects(rows, ALERT), quarantine, batch.part)
+            append_any(rejects(rows, ALERT), quarantine, batch.part)
             measures = F.max(micros("arrived_at")), F.count_if(F.col("reason").isNull())
             last_arrival, read = rows.agg(*measures).first()
             if last_arrival is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import HOUR, MINUTE, SECOND
 from tapewatch.schemas import EXECUTION, QUOTE
 from tapewatch.streaming.backlog import over_backlog
-from tapewatch.streaming.clock import from_stream_time, tumbling
+from tapewatch.streaming.clock import from_stream_time, windows
 from tapewatch.streaming.detection import in_market_time
 from tapewatch.streaming.job import StreamJob
 
@@ -17,7 +17,7 @@ def quote_window_counts(job: StreamJob, quotes: DataFrame, length: int = 10 * SE
     """Quotes per security and window of quote time."""
     timed = job.in_event_time("quotes", quotes.select("security_id", "quote_time"), "quote_time")
     return (
-        timed.groupBy(tumbling(length), "security_id")
+        timed.groupBy(windows(length), "security_id")
         .agg(F.count("*").alias("quote_count"))
         .select(
             from_stream_time("window.start").alias("window_start"),
@@ -47,7 +47,7 @@ def price_bars(job: StreamJob, executions: DataFrame, length: int = MINUTE) -> D
     }
     return (
         job.in_event_time("executions", priced, "execution_time")
-        .groupBy(tumbling(length), "security_id")
+        .groupBy(windows(length), "security_id")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select("security_id", from_stream_time("window.start").alias("bar_start"), *measures)
     )
@@ -71,16 +71,17 @@ def quote_floods(
     One aggregation over both feeds replaces a join of two: it needs a third of the state, and a
     window without executions needs no special case.
     """
-    executions, quotes = in_market_time(
+    feeds = in_market_time(
         job,
         executions.select("security_id", "execution_time"),
         quotes.select("security_id", "quote_time"),
     )
     quote_count = F.col("quote_count")
     return (
-        quotes.unionByName(executions, allowMissingColumns=True)
+        feeds["quotes"]
+        .unionByName(feeds["executions"], allowMissingColumns=True)
         .where(F.col("security_id").isNotNull())
-        .groupBy(tumbling(length), "security_id")
+        .groupBy(windows(length), "security_id")
         .agg(
             F.count("quote_time").alias("quote_count"),
             F.count("execution_time").alias("execution_count"),
@@ -113,7 +114,7 @@ def hot_securities(job: StreamJob, quotes: DataFrame, share: float = 0.02) -> Da
     heaviest = F.call_function("approx_top_k", "security_id", F.lit(most), F.lit(tracked))
     return (
         job.in_event_time("quotes", named, "arrived_at")
-        .groupBy(tumbling(HOUR))
+        .groupBy(windows(HOUR))
         .agg(F.count("*").alias("hour_quotes"), heaviest.alias("heaviest"))
         .select("window", "hour_quotes", F.inline("heaviest"))
         .where(F.col("count") >= listed_from * F.col("hour_quotes"))
