@@ -15,6 +15,7 @@ from tapewatch.plans import (
     messages,
     readers,
     triage,
+    verdicts,
 )
 from tapewatch.streaming import (
     cases,
@@ -46,6 +47,7 @@ TOPICS = {
     "Messages": [
         ingest.quote_ingest_stream,
         ingest.execution_ingest_stream,
+        ingest.alert_ingest_stream,
         messages.publish_market_messages,
         messages.rejected_messages,
         resends.execution_dedup_stream,
@@ -83,6 +85,7 @@ TOPICS = {
         investigation.flagged_execution_markouts,
         activity.sliding_volume_spikes,
         activity.volume_spike_episodes,
+        activity.resend_inflated_spikes,
         activity.security_daily_scorecard,
         coordination.co_spike_groups,
     ],
@@ -115,6 +118,7 @@ TOPICS = {
     "Tuning and models": [
         backtests.price_rule_backtest,
         backtests.volume_rule_backtest,
+        verdicts.rule_precision_report,
         deviations.deviation_quantiles_approx,
         deviations.clipped_deviation_thresholds,
         volume.adaptive_volume_baseline,

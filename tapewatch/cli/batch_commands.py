@@ -25,7 +25,7 @@ from tapewatch.schemas import ALERT, EXECUTION, QUOTE
 
 _MARKET = table("executions", "ingested executions"), table("quotes", "ingested quotes")
 _HISTORY = table("history", "table of alerts by event date")
-_LABEL = option("--label", help="name of this run; repeat it to resume without doing anything twice")
+_LABEL = option("--label", help="name of this run; repeat it to resume an interrupted one")
 
 
 def _market(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +90,8 @@ def replay_triage(spark: SparkSession, args: Namespace) -> None:
 def read_new(spark: SparkSession, args: Namespace) -> None:
     """Read what a reader group hasn't read, and move its position on."""
     raw = read(spark, args.alerts, ALERT.raw_table)
-    readers.read_unread(raw, args.group, args.commits, args.inbox).groupBy("readable").count().show()
+    new = readers.read_unread(raw, args.group, args.commits, args.inbox)
+    new.groupBy("readable").count().show()
 
 
 @command(

@@ -44,6 +44,9 @@ def log(name: str, purpose: str) -> Option:
     return option(f"--{name}", metavar="LOG", required=True, type=open_log, help=purpose)
 
 
+JOB_FOLDER = table("job-folder", "shared folder for the job's progress")
+
+
 def read(spark: SparkSession, path: str, like: str) -> DataFrame:
     """The Parquet table at ``path``, with the schema of the standard table ``like``."""
     return spark.read.schema(TABLES[like]).parquet(path)
@@ -55,8 +58,8 @@ def seconds(text: str) -> int:
 
 def job_options(start: str = "earliest", every: str = "1") -> Option:
     def add(parser: ArgumentParser) -> None:
+        JOB_FOLDER(parser)
         group = parser.add_argument_group("running")
-        group.add_argument("--job-folder", required=True, help="shared folder for the job's progress")
         group.add_argument(
             "--mode",
             choices=[mode.value for mode in Mode],

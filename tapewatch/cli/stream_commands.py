@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.cli.options import (
+    JOB_FOLDER,
     RECORDS,
     command,
     job_from,
@@ -111,7 +112,7 @@ def triage(spark: SparkSession, args: Namespace) -> None:
     table("notifications", "table to write to"),
     table("reports", "table that gains one row of counts per run"),
     _QUARANTINE,
-    table("job-folder", "shared folder for the job's progress"),
+    JOB_FOLDER,
 )
 def triage_once(spark: SparkSession, args: Namespace) -> None:
     """Turn all unread alerts into notifications, as one cycle."""
@@ -202,4 +203,15 @@ def explore(spark: SparkSession, args: Namespace) -> None:
         job.start("explore", counts.writeStream.format("console"))
 
 
-COMMANDS = [surveil, detect, triage, triage_once, ingest, intake, cases, deduplicate, watch, explore]
+COMMANDS = [
+    surveil,
+    detect,
+    triage,
+    triage_once,
+    ingest,
+    intake,
+    cases,
+    deduplicate,
+    watch,
+    explore,
+]

@@ -3,6 +3,8 @@
 Lengths of time are whole microseconds throughout the library: write ``10 * SECOND``.
 """
 
+from time import time_ns
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ DAY = 24 * HOUR
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def now() -> int:
+    """The wall clock, in microseconds since the epoch but cut to milliseconds like a log's."""
+    return time_ns() // 1_000_000 * MILLISECOND
+
+
 def interval(length: int) -> Column:
     """A length in microseconds as an interval literal."""
     return F.expr(f"INTERVAL {length} MICROSECONDS")

@@ -18,6 +18,7 @@ from tapewatch.functions.prices import deviation, is_usable_quote, mid
 from tapewatch.functions.times import micros, period_no
 from tapewatch.operators.as_of import as_of_join
 from tapewatch.operators.rules import STANDARD_RULES, Rules
+from tapewatch.plans.verdicts import labels
 from tapewatch.sources import files
 from tapewatch.sources.tables import load, load_market
 from tapewatch.workspace import checkpointed, new_workspace
@@ -46,7 +47,9 @@ def execution_features(
     order = ["quote_time", "msg_offset"]
     mids = quotes.where(is_usable_quote()).select("security_id", *order, mid().alias("mid"))
     trades = executions.drop("execution_id")
-    quoted = as_of_join(trades, mids, key="security_id", probe_time="execution_time", fact_order=order)
+    quoted = as_of_join(
+        trades, mids, key="security_id", probe_time="execution_time", fact_order=order
+    )
 
     off_market = deviation(F.col("execution_price"), F.col("previous.mid"))
     quote_age = micros("execution_time") - micros("previous.quote_time")
@@ -67,14 +70,6 @@ def execution_features(
     )
 
 
-def labels(reviews: DataFrame) -> DataFrame:
-    """1 or 0 for the executions whose latest verdict is ``abusive`` or ``benign``."""
-    verdict = F.col("verdict")
-    label = F.when(verdict == "abusive", 1).when(verdict == "benign", 0)
-    latest = reviews.groupBy("execution_offset").agg(F.max_by(label, "review_id").alias("label"))
-    return latest.dropna()
-
-
 def _vectorized(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
@@ -92,8 +87,9 @@ def train(examples: DataFrame, folder: str) -> None:
         F.col("id").cast("int").alias("label"),
         F.lit(0.5).alias("weight"),
     )
-    # In one fixed order, the same verdicts give the same model to the last bit.
-    table = _weighted(examples).unionByName(prior).coalesce(1).sortWithinPartitions(*FEATURES, "label")
+    table = _weighted(examples).unionByName(prior)
+    # It has a few thousand rows at most. In one fixed order, they give the same model to the bit.
+    table = table.repartition(1).sortWithinPartitions(*table.columns)
     learner = LogisticRegression(weightCol="weight", regParam=0.001)
     learner.fit(_vectorized(checkpointed(table))).save(f"{folder}/model")
 
@@ -108,8 +104,8 @@ def evaluate(scored: DataFrame) -> Quality:
     """The area under the ROC curve of the scored rows that have a ``label``."""
     table = checkpointed(scored.dropna(subset=["label"]).groupBy("score", "label").count())
     sizes = dict(table.groupBy("label").sum("count").collect())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
-    auc = evaluator.evaluate(table) if len(sizes) == 2 else None
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    auc = area.evaluate(table) if len(sizes) == 2 else None
     return Quality(sizes.get(1, 0), sizes.get(0, 0), auc)
 
 

@@ -25,9 +25,10 @@ def minute_returns(quotes: DataFrame, max_move: float = 0.1) -> DataFrame:
     before = closes.select(
         (F.col("minute") + 1).alias("minute"), "security_id", F.col("close").alias("close_before")
     )
+    move = F.log(F.col("close") / F.col("close_before"))
     return (
         closes.join(before, ["minute", "security_id"])
-        .select("minute", "security_id", F.log(F.col("close") / F.col("close_before")).alias("move"))
+        .select("minute", "security_id", move.alias("move"))
         .where(F.abs("move") <= max_move)
     )
 
@@ -38,6 +39,7 @@ def market_sensitivity(quotes: DataFrame, min_minutes: int = 10) -> DataFrame:
     market = returns.groupBy("minute").agg(F.avg("move").alias("market"))
     minutes, beta = F.col("minutes_used"), F.col("beta")
     unexplained = F.greatest(F.col("total") - beta * F.col("joint"), F.lit(0.0))
+    residual_sd = F.sqrt(unexplained / (minutes - 2)).alias("residual_sd")
     return (
         returns.join(market, "minute")
         .groupBy("security_id")
@@ -49,7 +51,7 @@ def market_sensitivity(quotes: DataFrame, min_minutes: int = 10) -> DataFrame:
             (F.min("market") < F.max("market")).alias("market_varies"),
         )
         .where((minutes >= min_minutes) & F.col("market_varies"))
-        .select("security_id", minutes, beta, F.sqrt(unexplained / (minutes - 2)).alias("residual_sd"))
+        .select("security_id", minutes, beta, residual_sd)
     )
 
 

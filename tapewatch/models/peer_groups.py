@@ -58,7 +58,8 @@ def with_clusters(traits: DataFrame, groups: int = 4, starts: int = 3) -> DataFr
     traits = checkpointed(traits)
     # Seeded starts repeat only if the rows lie in the same places.
     tasks = traits.count() // _SECURITIES_PER_TASK + 1
-    traits = checkpointed(traits.repartition(tasks, "security_id").sortWithinPartitions("security_id"))
+    arranged = traits.repartition(tasks, "security_id").sortWithinPartitions("security_id")
+    traits = checkpointed(arranged)
 
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in TRAITS]
     means, deviations = traits.agg(F.array(*map(F.avg, TRAITS)), F.array(*spreads)).first()

@@ -61,8 +61,8 @@ def adaptive_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_latest_day(executions: DataFrame, slot: int = 10 * MINUTE) -> DataFrame:
     """Executions per security and slot of the latest date of arrival, forecast and actual.
 
-    The forecast is the security's mean daily volume times the whole market's share of volume in that
-    slot, both from the earlier dates. A single security's own daily profile is mostly noise.
+    The forecast is the security's mean daily volume times the whole market's share of volume in
+    that slot, both from the earlier dates. A single security's own daily profile is mostly noise.
     """
     if DAY % slot or slot < MINUTE:
         raise ValueError("a slot must divide the day and last at least a minute")

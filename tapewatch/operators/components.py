@@ -2,8 +2,8 @@
 
 Every vertex merges into the neighbour with the lowest hash, or stays; the edges are renamed and the
 loops dropped. A constant share of the vertices goes each time, so chains of any length take a
-logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected component analysis",
-2020).
+logarithmic number of passes (Boegeholz, Brand and Todor, "In-database connected component
+analysis", 2020).
 """
 
 from itertools import count
@@ -21,8 +21,7 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge ``(a, b)`` as two rows of ``vertex`` and ``neighbour``."""
-    ways = [F.struct(F.col(x).alias("vertex"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")]
-    return edges.select(F.inline(F.array(*ways)))
+    return edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
 
 
 def with_components(rows: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:

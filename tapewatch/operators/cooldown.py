@@ -1,8 +1,8 @@
 """Let one alert per security through, hold back the rest for a while, and so on.
 
 Whether an alert passes depends on the last one that passed, so a security's alerts form one chain.
-To keep a busy security out of a single task, time is cut into blocks and the chain is found in three
-steps:
+To keep a busy security out of a single task, time is cut into blocks and the chain is found in
+three steps:
 
 1. In parallel, each block works out the wait it would leave behind for any wait it might inherit.
 2. Each security walks over these summaries, which settles the wait that each block does inherit.

@@ -25,7 +25,7 @@ def _with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
 
 
 def decode(messages: DataFrame, record: Record, key: Sequence[str] = ()) -> DataFrame:
-    """The record's typed fields from each message, or a ``reason`` and the ``payload`` if unreadable.
+    """Each message's typed fields or, if it is unreadable, a ``reason`` and its ``payload``.
 
     The reasons, first match wins, are ``empty``, ``not_object``, ``bad_price``, ``bad_time`` and
     ``missing_key``. Absent and null fields are fine unless they belong to ``key``. An alert with a

@@ -17,7 +17,8 @@ def _price(field: str) -> str:
 
 
 def _time(field: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({_text(field)}, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
+    return rf"""CASE
+        WHEN regexp_full_match({_text(field)}, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
         THEN try_cast(left({_text(field)}, 23) AS TIMESTAMP) END"""
 
 

@@ -1,9 +1,9 @@
 """Find the sets that overlap strongly, exactly, without pairing all sets that share an item.
 
-This is prefix and positional filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
-Duplicate Detection", 2008). With its items ordered from rare to common, a set can only be similar to
-one that shares an item near its front. The commonest items, which would make the most pairs, sit at
-the back and are only looked up for the candidates. Sets stay as rows; none is gathered in one place.
+This is prefix and positional filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for
+Near Duplicate Detection", 2008). With its items ordered from rare to common, a set can only be
+similar to one that shares an item near its front. The commonest items, which would make the most
+pairs, sit at the back and are only looked up for the candidates. Sets stay as rows throughout.
 """
 
 from fractions import Fraction
@@ -22,7 +22,7 @@ def _at_least(size: Column, share: Fraction, minimum: int) -> Column:
 
 
 def with_twins(members: DataFrame) -> DataFrame:
-    """Per ``name``, its set's ``size``, how many ``twins`` have that very set, and their ``leader``.
+    """Per ``name``, its ``size``, how many ``twins`` have the very same set, and their ``leader``.
 
     Sets are compared by their size and a 128-bit fingerprint.
     """

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import floor_div, from_micros, micros, period_no
+from tapewatch.functions.times import floor_div, from_micros, micros, period_end, period_no
 from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_quotes, window_counts
 from tapewatch.schemas import EXECUTION
 from tapewatch.sources.tables import load, load_market
@@ -85,6 +85,25 @@ def volume_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spike_episodes(load(spark, data_dir, EXECUTION.table))
 
 
+def inflated_spikes(executions: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The volume spikes that would be within the limit if resent copies counted once."""
+    window_end = period_end("execution_time", rules.window).alias("window_end")
+    return (
+        executions.where(F.col("execution_time").isNotNull())
+        .groupBy(*EXECUTION.fields)
+        .count()
+        .groupBy("security_id", window_end)
+        .agg(F.sum("count").alias("messages"), F.count("*").alias("executions"))
+        .where(F.col("messages") > rules.volume_limit)
+        .where(F.col("executions") <= rules.volume_limit)
+    )
+
+
+def resend_inflated_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume alerts on the stored executions that only resent messages cause."""
+    return inflated_spikes(load(spark, data_dir, EXECUTION.table))
+
+
 def daily_scorecard(
     executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

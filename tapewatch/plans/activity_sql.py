@@ -37,6 +37,13 @@ SELECT security_id, min(window_start) AS episode_start,
 FROM spiking GROUP BY security_id, episode
 """
 
+RESEND_INFLATED_SPIKES = f"""
+WITH {_WINDOWED}
+SELECT security_id, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS messages,
+    count(DISTINCT (execution_id, execution_price, execution_time)) AS executions
+FROM windowed WHERE window_count > 20 GROUP BY ALL HAVING executions <= 20
+"""
+
 SECURITY_DAILY_SCORECARD = f"""
 WITH {STORED_MARKET}, {PAIRS}, {_WINDOWED}, judged AS (
     SELECT execution_offset, coalesce(bool_or(deviation > 0.01), false) AS flagged,

@@ -53,7 +53,7 @@ def open_archive(executions: DataFrame, archive: str, quarantine: str) -> None:
         append_once(unkeyed(executions, EXECUTION, TRADE_KEY), quarantine, "archive-opening")
         untouched = dict.fromkeys(("change", "changed_by"), F.lit(None).cast(TEXT))
         trades = _last_versions(executions.dropna(subset=TRADE_KEY)).withColumns(untouched)
-        replace_partitions(trades, archive, "trade_date")
+        replace_partitions(trades.hint("rebalance", "trade_date"), archive, "trade_date")
         return True
 
     files.remembered(executions.sparkSession, f"{archive}/_opened", fill)
@@ -72,7 +72,8 @@ def merge_session(messages: DataFrame, session: str, archive: str, quarantine: s
     trades = readable(decoded, EXECUTION)
     archived = read_output(spark, archive, _ARCHIVED)
     dated = trades.select(F.col("execution_time").cast("date").alias("trade_date"))
-    known = _on_dates_of(archived, dated).select(*TRADE_KEY, F.struct("execution_price").alias("old"))
+    old = F.struct("execution_price").alias("old")
+    known = _on_dates_of(archived, dated).select(*TRADE_KEY, old)
     change = F.when(F.col("old").isNull(), "inserted").when(
         ~F.col("old.execution_price").eqNullSafe(F.col("execution_price")), "updated"
     )
@@ -84,7 +85,8 @@ def merge_session(messages: DataFrame, session: str, archive: str, quarantine: s
         .drop("old")
     )
     others = _on_dates_of(archived, changes).join(changes, TRADE_KEY, "left_anti")
-    rewrite_partitions(others.unionByName(changes), archive, "trade_date")
+    merged = others.unionByName(changes)
+    rewrite_partitions(merged.hint("rebalance", "trade_date"), archive, "trade_date")
 
 
 def read_archive(spark: SparkSession, archive: str, session: str) -> DataFrame:
@@ -95,7 +97,7 @@ def read_archive(spark: SparkSession, archive: str, session: str) -> DataFrame:
 
 
 def execution_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the stored executions, merge the raw execution log into them, and return all trades."""
+    """The archive of the stored executions, after the raw execution log is merged into it."""
     workspace = new_workspace(spark, "archive")
     archive, quarantine, session = f"{workspace}/trades", f"{workspace}/quarantine", "raw-log"
     open_archive(load(spark, data_dir, EXECUTION.table), archive, quarantine)

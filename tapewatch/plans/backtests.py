@@ -66,7 +66,7 @@ def backtest_volume_rule(
 ) -> DataFrame:
     """Volume alerts, alerted securities and covered executions per window size and limit.
 
-    Executions are counted once, in the largest window that divides all sizes, and summed from there.
+    Executions are counted once, in the largest window that divides all sizes, and then summed.
     """
     unit = math.gcd(*window_seconds)
     sizes = [

@@ -1,12 +1,11 @@
 """Delivery attempts and the ledger: labelling, listing, reconciling, resending, finding outages."""
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import SECOND, from_micros
+from tapewatch.functions.times import from_micros, now
 from tapewatch.operators.delivery import action_text, deliver, ledger_entries, outcome
 from tapewatch.operators.ordered import numbered, over_later, running
 from tapewatch.operators.rules import is_high
@@ -94,8 +93,7 @@ def resend(
     part = f"resend-{label or uuid.uuid4().hex}"
     recorded = read_output(attempts.sparkSession, ledger, LEDGER_ENTRY)
     outcomes = deliver(checkpointed(pending(attempts, recorded)), sender, outcomes_table, part)
-    now = from_micros(F.lit(int(time.time() * SECOND)))
-    append_once(ledger_entries(outcomes, now), ledger, part)
+    append_once(ledger_entries(outcomes, from_micros(F.lit(now()))), ledger, part)
     return outcomes
 
 
@@ -111,8 +109,8 @@ def resend_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_runs(attempts: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken runs of failed attempts. The success that ends a run also identifies it."""
     succeeded = F.col("status_code").eqNullSafe(ACCEPTED).alias("succeeded")
-    distinct = attempts.select("sent_at", "attempt_id", succeeded, is_high().alias("high")).distinct()
-    sequence, _ = numbered(distinct, ["sent_at", "attempt_id"], "place")
+    results = attempts.select("sent_at", "attempt_id", succeeded, is_high().alias("high"))
+    sequence, _ = numbered(results.distinct(), ["sent_at", "attempt_id"], "place")
     with_recovery = running(
         sequence,
         blocks=[F.shiftright("place", 17)],

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import is_usable_quote
@@ -162,11 +162,12 @@ def coverage(quotes: DataFrame, fresh_ms: int = STANDARD_RULES.lookback_ms) -> D
         .withColumns({"day": floor_div(instant, DAY), "block": floor_div(instant, TIME_BLOCK)})
     )
 
-    def standing_until(start: str, window: Window) -> Column:
+    def standing_until(start: str, window: WindowSpec) -> Column:
         return F.coalesce(whole_millis(F.lead(start).over(window) - instant), F.lit(0))
 
     fresh, weighted = F.least(duration, F.lit(fresh_ms)), duration * F.col("spread").cast("double")
     in_block = Window.partitionBy("block", *day).orderBy("instant")
+    across_blocks = Window.partitionBy(*day).orderBy("block")
     blocks = (
         kept.withColumn("duration", standing_until("instant", in_block))
         .groupBy("block", *day)
@@ -180,7 +181,7 @@ def coverage(quotes: DataFrame, fresh_ms: int = STANDARD_RULES.lookback_ms) -> D
             F.max(instant).alias("instant"),
             F.max_by("spread", instant).alias("spread"),
         )
-        .withColumn("duration", standing_until("opening", Window.partitionBy(*day).orderBy("block")))
+        .withColumn("duration", standing_until("opening", across_blocks))
     )
     span = F.sum(F.col("span") + duration)
     date = from_micros(F.col("day") * DAY).cast("date").alias("quote_date")

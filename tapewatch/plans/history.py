@@ -35,13 +35,15 @@ def write_history(alerts: DataFrame, history: str, covered_dates: DataFrame) ->
         emptied = covered_dates.toDF("event_date").distinct()
         emptied = emptied.exceptAll(rows.select("event_date").distinct())
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    replace_partitions(rows, history, "event_date")
+    replace_partitions(rows.hint("rebalance", "event_date"), history, "event_date")
 
 
 def read_history(spark: SparkSession, history: str, dates: list | None = None) -> DataFrame:
     """The stored alerts, of all dates or of the given ones."""
     stored = read_output(spark, history, _DATED_ALERT).where(F.col("fraud_type").isNotNull())
-    return (stored if dates is None else stored.where(among("event_date", dates))).drop("event_date")
+    if dates is not None:
+        stored = stored.where(among("event_date", dates))
+    return stored.drop("event_date")
 
 
 def alert_differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:

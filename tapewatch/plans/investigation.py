@@ -83,7 +83,7 @@ def superseded_quote_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain_spelling() -> Column:
-    """The security without outer spaces and with a-z in capitals. Other letters stay as they are."""
+    """The security without outer spaces and with a-z, but no other letters, in capitals."""
     trimmed = F.trim("security_id")
     return F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase).alias("spelling")
 
@@ -183,5 +183,5 @@ def markouts(
 
 
 def flagged_execution_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the market stood 1, 10 and 60 seconds after each stored execution with a price alert."""
+    """The mid 1, 10 and 60 seconds after each stored execution with a price alert."""
     return markouts(*load_market(spark, data_dir))

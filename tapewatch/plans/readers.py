@@ -1,11 +1,9 @@
 """Reader groups on the alert log: their positions, their lag, and what they read next."""
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import SECOND, floor_div, from_micros
+from tapewatch.functions.times import floor_div, from_micros, now
 from tapewatch.operators.decoding import decode
 from tapewatch.operators.ordered import (
     OFFSET_BLOCK_BITS,
@@ -141,7 +139,7 @@ def read_unread(messages: DataFrame, group: str, commits_table: str, inbox: str)
         F.lit(commit_id).cast("long").alias("commit_id"),
         F.lit(group).alias("reader_group"),
         F.max("msg_offset").alias("last_offset"),
-        from_micros(F.lit(int(time.time() * SECOND))).alias("committed_at"),
+        from_micros(F.lit(now())).alias("committed_at"),
     )
     append_once(commit, commits_table, f"commit-{commit_id}")
     return stored

@@ -29,8 +29,8 @@ from tapewatch.workspace import new_workspace
 def replay_triage(alerts: DataFrame, table: str, cycle: int = CYCLE) -> None:
     """Triage in cycles of arrival time, replacing their dates in a table of notifications."""
     made = triage(in_cycles(alerts, length=cycle), by_arrival())
-    cycle_date = from_micros(micros("cycle_end") - cycle).cast("date")
-    replace_partitions(made.withColumn("cycle_date", cycle_date), table, "cycle_date")
+    dated = made.withColumn("cycle_date", from_micros(micros("cycle_end") - cycle).cast("date"))
+    replace_partitions(dated.hint("rebalance", "cycle_date"), table, "cycle_date")
 
 
 def triage_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def triage_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_triage(alerts: DataFrame, page_size: int = PAGE_SIZE, cycle: int = CYCLE) -> DataFrame:
-    """Triage a backlog one page per cycle, starting after its last arrival. All pages run at once."""
+    """Triage a backlog one page per cycle from its last arrival on. All pages run at once."""
     (last_second,) = alerts.agg(F.max(period_no("arrived_at", SECOND))).first()
     start = (last_second or 0) * SECOND
     placed, _ = numbered(alerts.drop("event_time", "arrived_at"), ["msg_offset"], "place")
     page_no = floor_div(F.col("place") - 1, page_size) + 1
-    made = triage(placed.withColumn("cycle_end", from_micros(page_no * cycle + start)), by_arrival())
-    return made.select(
+    paged = placed.withColumn("cycle_end", from_micros(page_no * cycle + start))
+    return triage(paged, by_arrival()).select(
         floor_div(micros("cycle_end") - start, cycle).alias("page_no"), *NOTIFICATION.fieldNames()
     )
 

@@ -30,7 +30,8 @@ FROM queue
 
 TRIAGE_CYCLE_SUMMARY = f"""
 WITH {_CYCLED}, {NOTIFICATIONS}, reads AS (
-    SELECT cycle_end, count(*) AS alerts_read, count(*) - count(DISTINCT [event_id]) AS repeats_dropped
+    SELECT cycle_end, count(*) AS alerts_read,
+        count(*) - count(DISTINCT [event_id]) AS repeats_dropped
     FROM cycled GROUP BY ALL
 ), made AS (
     SELECT cycle_end, count(*) FILTER (severity = 'HIGH') AS urgent_notifications,

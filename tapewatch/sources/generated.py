@@ -11,7 +11,8 @@ QUOTES_PER_SECOND = 5
 
 def _quote(number: Column, instant: Column, key_length: int, seed: int) -> list[Column]:
     def hex_digits(purpose: str, count: int) -> Column:
-        return F.substring(F.sha2(F.concat_ws(":", F.lit(seed), F.lit(purpose), number), 256), 1, count)
+        digest = F.sha2(F.concat(F.lit(f"{seed}:{purpose}:"), number.cast("string")), 256)
+        return F.substring(digest, 1, count)
 
     cents = F.pmod(F.xxhash64(number, F.lit(seed)), F.lit(10_000)) + 100
     return [

@@ -2,7 +2,6 @@
 
 import math
 import re
-import time
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewatch.functions.times import MILLISECOND, from_micros, micros
+from tapewatch.functions.times import from_micros, micros, now
 from tapewatch.schemas import MESSAGE
 from tapewatch.sources import files
 from tapewatch.sources.replay import offset_ranges
@@ -61,9 +60,8 @@ class FolderLog:
         task = F.spark_partition_id()
         turn = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
         offset = turn * _MAX_WRITERS + task + (self._last_offset + 1)
-        now = from_micros(F.lit(int(time.time() * 1000) * MILLISECOND))
         stamped = messages.coalesce(_MAX_WRITERS).withColumns(
-            {"msg_offset": offset, "arrived_at": now}
+            {"msg_offset": offset, "arrived_at": from_micros(F.lit(now()))}
         )
         stored = append_once(stamped.select(*MESSAGE.fieldNames()), self.path, part)
         self._last_offset = _greatest_offset(stored, self._last_offset)

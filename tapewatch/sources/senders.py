@@ -45,7 +45,7 @@ class HttpSender:
 
     def __call__(self, notifications: DataFrame) -> DataFrame:
         url, timeout, post = self.url, self.timeout_seconds, self.post
-        fields = NOTIFICATION.fieldNames()
+        fields, answered = NOTIFICATION.fieldNames(), StructType([*notifications.schema, *ANSWER])
 
         def attempt(notification: dict) -> tuple[int | None, str | None]:
             try:
@@ -58,10 +58,9 @@ class HttpSender:
                 answers = [attempt(row) for row in batch.select(fields).to_pylist()]
                 statuses = pa.array([status for status, _ in answers], pa.int32())
                 errors = pa.array([error for _, error in answers], pa.string())
-                yield batch.append_column("status_code", statuses).append_column("error_text", errors)
+                yield pa.record_batch([*batch.columns, statuses, errors], answered.fieldNames())
 
         lanes = self.lanes or notifications.sparkSession.sparkContext.defaultParallelism
-        answered = StructType([*notifications.schema, *ANSWER])
         return notifications.repartition(lanes).mapInArrow(post_all, answered)
 
 

@@ -13,6 +13,8 @@ from tapewatch.schemas import EXECUTION, QUOTE, TABLES
 from tapewatch.sources import files
 from tapewatch.workspace import cached
 
+_ROWS_PER_BUCKET = 1_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -55,7 +57,7 @@ def append_once(rows: DataFrame, table: str, part: str) -> DataFrame:
 
 
 def append_any(rows: DataFrame, table: str, part: str) -> None:
-    """``append_once`` for rows that are cheap to compute and often none, so no empty parts pile up."""
+    """``append_once`` for rows that are cheap and often none, so that no empty parts pile up."""
     if not rows.isEmpty():
         append_once(rows, table, part)
 
@@ -101,22 +103,21 @@ def upsert(
     ``merge`` gets the stored and the new row of a key as structs and returns the row to keep. To be
     safe under replay it must change nothing when given the same new row again. The table is divided
     into hash buckets, of which only those with a changed key are read and rewritten. Their number
-    is fixed by the first call and defaults to the session's shuffle partitions.
+    is fixed by the first call; pass ``buckets`` if the table will far outgrow its first rows.
     """
-    spark = changes.sparkSession
-    buckets = files.remembered(
-        spark,
-        f"{table}/_buckets",
-        lambda: buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    finish_rewrites(spark, table, "bucket")
-    row = F.struct(*changes.columns)
-    placed = changes.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if not any(name.startswith("bucket=") for name in files.names_in(spark, table)):
-        replace_partitions(placed.repartition("bucket"), table, "bucket")
-        return
+    spark, row = changes.sparkSession, F.struct(*changes.columns)
+
+    def first_layout() -> int:
+        cores = spark.sparkContext.defaultParallelism
+        return buckets or max(cores, changes.count() // _ROWS_PER_BUCKET)
 
-    with cached(placed):
+    finish_rewrites(spark, table, "bucket")
+    with cached(changes):
+        count = files.remembered(spark, f"{table}/_buckets", first_layout)
+        placed = changes.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
+        if not any(name.startswith("bucket=") for name in files.names_in(spark, table)):
+            replace_partitions(placed.repartition(count, "bucket"), table, "bucket")
+            return
         touched = [bucket for (bucket,) in placed.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -126,7 +127,7 @@ def upsert(
         )
         old, new = F.first("stored", ignorenulls=True), F.first("change", ignorenulls=True)
         kept = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(merge(old, new))
-        merged = sides.repartition("bucket").groupBy("bucket", key).agg(kept.alias("row"))
+        merged = sides.repartition(count, "bucket").groupBy("bucket", key).agg(kept.alias("row"))
         rewrite_partitions(merged.select("row.*", "bucket"), table, "bucket")
 
 

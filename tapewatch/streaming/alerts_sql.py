@@ -4,6 +4,11 @@ from tapewatch.operators.decoding_sql import DECODED_ALERTS
 from tapewatch.operators.triage_sql import ARRIVAL_CYCLE, NOTIFICATIONS
 from tapewatch.streaming.feeds_sql import DETECT_ALERTS_STREAM
 
+ALERT_INGEST_STREAM = f"""
+WITH {DECODED_ALERTS}
+SELECT * EXCLUDE (arrived_at, reason, payload) FROM decoded_alerts WHERE reason IS NULL
+"""
+
 TRIAGE_CYCLES_STREAM = f"""
 WITH {DECODED_ALERTS},
     cycled AS (SELECT *, {ARRIVAL_CYCLE} FROM decoded_alerts WHERE reason IS NULL),
@@ -76,7 +81,8 @@ WITH marked AS (
         + INTERVAL 60 SECOND AS opens
     FROM fraud_alerts WHERE security_id IS NOT NULL AND event_time IS NOT NULL
 ), grouped AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY security_id ORDER BY event_time) AS incident
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY security_id ORDER BY event_time) AS incident
     FROM marked)
 SELECT security_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS alerts,
     count(*) FILTER (severity = 'HIGH') AS high_alerts,

@@ -22,8 +22,8 @@ class Carry:
 
     def received_by(self, batch: Batch) -> DataFrame:
         """What the last earlier micro-batch to hand anything over left; no rows if none did."""
-        versions = [int(name) for name in files.names_in(self._spark, self._folder) if name.isdigit()]
-        earlier = [number for number in versions if number < batch.number]
+        names = files.names_in(self._spark, self._folder)
+        earlier = [int(name) for name in names if name.isdigit() and int(name) < batch.number]
         return self._read(max(earlier)) if earlier else no_rows(self._spark, self._schema)
 
     def hand_over(self, rows: DataFrame, batch: Batch) -> DataFrame:

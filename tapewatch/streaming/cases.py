@@ -64,7 +64,7 @@ def _merge(stored: Column, change: Column) -> Column:
 def start_cases(
     job: StreamJob, history: DataFrame, alert_log: MessageLog, table: str, quarantine: str
 ) -> None:
-    """Build ``table`` from the decoded ``history`` on the first run, then upsert the log into it."""
+    """Build ``table`` from the decoded ``history`` once, then upsert the log into it."""
 
     def open_table() -> bool:
         append_once(unkeyed(history, ALERT, ["event_id"]), quarantine, "case-history")

@@ -94,9 +94,6 @@ class Clock:
         """How far rows and ticks have taken this input."""
         return max((at for at in (self.newest, self._ticked_to) if at is not None), default=None)
 
-    def is_before(self, instant: int) -> bool:
-        return self.position is None or self.position < instant
-
     def resume(self) -> None:
         """Repeat the position for a restarted query. Spark keeps only the least of all inputs."""
         if self.position is not None:

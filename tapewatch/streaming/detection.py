@@ -27,7 +27,9 @@ MATCH = StructType(
 )
 
 
-def in_market_time(job: StreamJob, executions: DataFrame, quotes: DataFrame) -> dict[str, DataFrame]:
+def in_market_time(
+    job: StreamJob, executions: DataFrame, quotes: DataFrame
+) -> dict[str, DataFrame]:
     """Watermark both feeds. Results wait for the slower one, unless it has fallen silent."""
     return {
         "executions": job.in_event_time("executions", executions, "execution_time", group="market"),

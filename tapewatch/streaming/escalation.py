@@ -85,8 +85,9 @@ def start_spike_escalation(
         due = rows.where(is_spike & settled.holds(micros("event_time") + after))
         append_once(_with_price_alerts(due, rows.where(is_price), before, after), table, batch.part)
 
-    relevant = _placed_alerts(job, alerts.drop("details", "arrived_at")).where(is_spike | is_price)
-    when_settled(job, "escalation", {"alerts": relevant}, handle, step=MINUTE, margin=before + after)
+    timed = _placed_alerts(job, alerts.drop("details", "arrived_at"))
+    inputs = {"alerts": timed.where(is_spike | is_price)}
+    when_settled(job, "escalation", inputs, handle, step=MINUTE, margin=before + after)
 
 
 def spike_then_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.operators.decoding import decode, readable, rejects
-from tapewatch.schemas import EXECUTION, QUOTE, TABLES, Record
+from tapewatch.schemas import ALERT, EXECUTION, QUOTE, TABLES, Record
 from tapewatch.sources.logs import MessageLog
 from tapewatch.sources.tables import append_any, append_once, read_output
 from tapewatch.streaming.backlog import stored_log
@@ -49,3 +49,8 @@ def quote_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def execution_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed executions in the raw execution log."""
     return _ingest_stored(spark, data_dir, EXECUTION)
+
+
+def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed alerts in the raw alert log."""
+    return _ingest_stored(spark, data_dir, ALERT)

@@ -1,13 +1,9 @@
 """What all streaming jobs share: a folder for their progress, a way to run, and event time."""
 
-import logging
-import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime
 from enum import Enum
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +16,7 @@ from tapewatch.sources import files
 from tapewatch.sources.logs import MessageLog
 from tapewatch.streaming.clock import Clock, to_stream_time
 from tapewatch.streaming.settings import stream_settings
-
-log = logging.getLogger(__name__)
-
-_POLL_SECONDS = 0.2
+from tapewatch.streaming.supervisor import Supervisor
 
 
 class Mode(Enum):
@@ -42,14 +35,6 @@ class Batch(NamedTuple):
     part: str
 
 
-@dataclass
-class _Query:
-    writer: DataStreamWriter
-    running: StreamingQuery
-    last_batch: int = -1
-    looked_at: int | None = None
-
-
 class StreamJob:
     """One or more streaming queries that keep their progress in ``folder`` and run together.
 
@@ -71,26 +56,27 @@ class StreamJob:
         from_latest: bool = False,
     ) -> None:
         self.spark, self.folder, self.mode = spark, folder, mode
-        self.every, self.tolerance, self.idle_after = every, tolerance, idle_after
-        self.late_rows = 0
-        self._first_run = files.remembered(
-            spark, f"{folder}/job", lambda: {"id": uuid.uuid4().hex[:12], "from_latest": from_latest}
-        )
-        self._clocks: dict[str, Clock] = {}
-        self._queries: list[_Query] = []
+        self.every, self.tolerance = every, tolerance
+        this_run = {"id": uuid.uuid4().hex[:12], "from_latest": from_latest}
+        self._first_run = files.remembered(spark, f"{folder}/job", lambda: this_run)
+        self._supervisor = Supervisor(every, idle_after)
 
-    def __enter__(self) -> "StreamJob":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, *_) -> None:
         try:
             if error_type is None:
                 self.drain()
-                while self._queries:
-                    self._watch()
+                self._supervisor.watch()
         finally:
             self.stop()
 
+    @property
+    def late_rows(self) -> int:
+        """What watermarks have dropped in this run. Rows that were already combined count once."""
+        return self._supervisor.late_rows
+
     def read(self, name: str, source: MessageLog, schema: StructType = MESSAGE) -> DataFrame:
         """An input of the job, from the position that its first run chose."""
         end_note = f"{self.folder}/start-{name}" if self._first_run["from_latest"] else None
@@ -140,122 +126,35 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{self.every // MILLISECOND} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with stream_settings(self.spark):
-            self._queries.append(_Query(writer, writer.start()))
+
+        def launch() -> StreamingQuery:
+            with stream_settings(self.spark):
+                return writer.start()
+
+        self._supervisor.run(launch)
 
     def drain(self) -> None:
         """Let the queries started so far finish, so that a later stage finds all their output.
 
         Live queries never finish; their stages simply run side by side.
         """
-        if self.mode is Mode.LIVE:
-            return
-        self._await_all()
-        if self._advance_idle_inputs():
-            for clock in self._clocks.values():
-                clock.resume()
-            with stream_settings(self.spark):
-                for query in self._queries:
-                    query.running = query.writer.start()
-            self._await_all()
-        self.stop()
+        if self.mode is not Mode.LIVE:
+            self._supervisor.finish()
 
-    def catch_up(self, wait_out_silence: bool = False) -> None:
-        """Block until a live job has handled all that has arrived.
-
-        With ``wait_out_silence``, also until no silent input is holding a result back.
-        """
-        self._process_available()
-        while wait_out_silence and any(self._is_behind(clock) for clock in self._clocks.values()):
-            self._watch()
-        self._process_available()
+    def catch_up(self) -> None:
+        """Block until a live job has written all that it can without further input."""
+        self._supervisor.catch_up()
 
     def stop(self) -> None:
         """Stop all queries. Nothing is closed; a later run goes on from here."""
-        for query in self._queries:
-            query.running.stop()
-        for clock in self._clocks.values():
-            clock.save()
-        self._queries, self._clocks = [], {}
+        self._supervisor.stop()
 
     def _clock(self, name: str, group: str | None, run_on: int) -> Clock:
         clock = Clock(self.spark, f"{self.folder}/clocks/{name}", name, group, run_on)
         if self.mode is Mode.BACKLOG:
             clock.close()
         elif clock.closed:
-            raise RuntimeError(f"a backlog run has closed the job in {self.folder}; start a new one")
+            raise RuntimeError(f"a backlog run has closed {self.folder}; use a new job folder")
         elif group:
-            self._clocks[name] = clock
-            clock.resume()
+            self._supervisor.mind(clock)
         return clock
-
-    def _await_all(self) -> None:
-        for query in self._queries:
-            query.running.awaitTermination()
-            self._read_progress(query)
-
-    def _process_available(self) -> None:
-        for query in self._queries:
-            query.running.processAllAvailable()
-            self._read_progress(query)
-
-    def _watch(self) -> None:
-        """One step of looking after live queries. If one of them ends, the job does."""
-        time.sleep(_POLL_SECONDS)
-        for query in self._queries:
-            if not query.running.isActive:
-                query.running.awaitTermination()
-                self.stop()
-                return
-            last_trigger = int(time.time() * SECOND) - self.every
-            waiting = query.looked_at is not None and not query.running.status["isDataAvailable"]
-            self._read_progress(query)
-            if waiting:
-                query.looked_at = max(query.looked_at, last_trigger)
-        self._advance_idle_inputs()
-
-    def _read_progress(self, query: _Query) -> None:
-        latest = query.running.lastProgress
-        if latest is None or (query.looked_at or 0) >= _started_at(latest):
-            return
-        query.looked_at = _started_at(latest)
-        for progress in query.running.recentProgress:
-            if progress.batchId <= query.last_batch or "addBatch" not in progress.durationMs:
-                continue
-            query.last_batch = progress.batchId
-            for name, found in progress.observedMetrics.items():
-                if name in self._clocks:
-                    self._clocks[name].note(_started_at(progress), found["rows"], found["newest"])
-            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if late:
-                self.late_rows += late
-                log.warning("%s dropped %d late rows or partial counts", progress.name, late)
-
-    def _leader(self, clock: Clock) -> int | None:
-        times = [other.newest for other in self._clocks.values() if other.group == clock.group]
-        return max((instant for instant in times if instant is not None), default=None)
-
-    def _is_behind(self, clock: Clock) -> bool:
-        leader = self._leader(clock)
-        return leader is not None and clock.is_before(leader + clock.run_on)
-
-    def _advance_idle_inputs(self) -> bool:
-        """Silence runs to the last look at the inputs, so a slow micro-batch isn't taken for it."""
-        looks = [query.looked_at for query in self._queries]
-        if not looks or None in looks:
-            return False
-        advanced = False
-        for clock in self._clocks.values():
-            clock.note(min(looks), 0, None)
-            silence, leader = min(looks) - clock.heard_at, self._leader(clock)
-            if leader is None or silence < self.idle_after:
-                continue
-            target = leader + min(silence // SECOND * SECOND, clock.run_on)
-            if clock.is_before(target):
-                clock.advance(target)
-                advanced = True
-        return advanced
-
-
-def _started_at(progress) -> int:
-    return int(datetime.fromisoformat(progress.timestamp).timestamp() * SECOND)

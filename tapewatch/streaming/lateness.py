@@ -29,8 +29,8 @@ def start_late_counts(
     """Add each micro-batch's counted and dropped rows per security and window to ``increments``.
 
     A window closes with the first message whose time is past its end by the job's tolerance; after
-    that its rows are dropped, so its count never changes again. Spark's watermark moves only between
-    micro-batches, which would make the verdict depend on their size. This one moves row by row.
+    that its rows are dropped, so its count never changes again. Spark's watermark moves only
+    between micro-batches, which would make the verdict depend on their size; this moves row by row.
     """
     totals = Carry(job, "late_totals", _TOTALS)
 

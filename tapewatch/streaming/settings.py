@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from tapewatch.workspace import is_single_machine
+
 # Used unless the session says otherwise: state on disk rather than on the heap, and sessions merged
 # before the shuffle, so that a busy key arrives as a few rows.
 _DEFAULTS = {
@@ -40,6 +42,10 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
-    settings = {key: spark.conf.get(key, None) or value for key, value in _DEFAULTS.items()}
+    defaults = dict(_DEFAULTS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
     excluded = filter(None, [spark.conf.get(_EXCLUDED_RULES, None), _PRUNE_EMPTY_INPUTS])
     return overridden(spark, settings | {_EXCLUDED_RULES: ",".join(excluded)})

@@ -93,6 +93,7 @@ def _parcels(inputs: dict[str, DataFrame], step: int, margin: int) -> DataFrame:
         .select(micros(from_stream_time("window.end")).alias("end"), "in_margin", *inputs)
     )
     untimed = packed.where(F.col("stream_time").isNull()).select(
-        F.lit(False).alias("in_margin"), *[F.array_compact(F.array(key)).alias(key) for key in inputs]
+        F.lit(False).alias("in_margin"),
+        *[F.array_compact(F.array(key)).alias(key) for key in inputs],
     )
     return waiting.unionByName(untimed, allowMissingColumns=True)

@@ -28,7 +28,7 @@ OUTCOME = StructType([*CYCLE_NOTIFICATION, *ANSWER, *columns(outcome=TEXT)])
 
 @dataclass(frozen=True)
 class Destinations:
-    """Where cycle triage sends and writes. With a ``ledger``, accepted notifications go there too."""
+    """Where cycle triage sends and writes. Accepted notifications go to the ``ledger``, if any."""
 
     sender: Sender
     outcomes: str

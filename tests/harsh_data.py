@@ -13,12 +13,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tapewatch.schemas import ALERT, EXECUTION, QUOTE, TABLES
+from tapewatch.schemas import ALERT, EXECUTION, QUOTE, TABLES, Record
 from tests.rows import arrow_table, payload
 
 _CENTRES = [datetime(1970, 1, 1), datetime(2025, 3, 9), datetime(2025, 3, 9, 2, 30)]
 _SECURITIES = ["HOT"] * 5 + ["AAA", "AAA", "BBB", "aaa", " AAA", "", "ＡAA", "😀", "straße", "None"]
-_PRICES = ["100.00"] * 8 + ["99.99", "100.01", "101.00", "103.00", "104.50", "1.01", "0.00", "-5.00"]
+_PRICES = ["100.00"] * 8 + ["99.99", "100.01", "101.00", "103.00", "104.50", "1.01", "0", "-5"]
 _KINDS = ["PRICE_DEVIATION"] * 3 + ["NO_RECENT_QUOTE", "VOLUME_SPIKE"] * 2 + ["", "ｚ", "😀"]
 _SEVERITIES = ["HIGH"] * 4 + ["MEDIUM"] * 3 + ["high", "HIGH ", "CRITICAL"]
 _DAMAGED = [None, "", " ", "{}", "[]", "null", "7", '"text"', "{oops", '{"a": 1} tail', "{'a': 1}"]
@@ -93,6 +93,19 @@ class _Maker(random.Random):
         return payload(record)
 
 
+def _planted(make: _Maker, record: Record) -> list[dict]:
+    """Patterns that chance doesn't supply: a flood of quotes, and a chain of coinciding spikes."""
+    if record == QUOTE:
+        flood = {"security_id": "FLOOD", "quote_time": _CENTRES[0]}
+        return [make.quote() | flood for _ in range(30)]
+    spikes = [(f"R{n}", _CENTRES[1] + timedelta(minutes=n + k)) for n in range(5) for k in range(4)]
+    return [
+        make.alert() | {"security_id": name, "fraud_type": "VOLUME_SPIKE", "event_time": time}
+        for name, time in spikes
+        if record == ALERT
+    ]
+
+
 def tables(seed: int = 0) -> dict[str, list[dict]]:
     make, made = _Maker(seed), {}
     for record, new, size in (
@@ -100,7 +113,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         (EXECUTION, make.execution, 1000),
         (ALERT, make.alert, 1500),
     ):
-        records = [new() for _ in range(size)]
+        records = [new() for _ in range(size)] + _planted(make, record)
         made[record.table] = make.log(records, record.time_column)
         corrected = [row | dict.fromkeys(record.price_columns, Decimal(1)) for row in records[:20]]
         later = corrected + records[20:40] + [new() for _ in range(size // 2)]

@@ -15,7 +15,12 @@ from tapewatch.schemas import LEDGER_ENTRY, NOTIFICATION
 from tapewatch.sources.senders import HttpSender, accept_all, post_json
 from tapewatch.sources.tables import append_once, load, read_output
 from tapewatch.streaming.job import Mode, StreamJob
-from tapewatch.streaming.triage import OUTCOME, Destinations, start_cycle_triage, start_single_triage
+from tapewatch.streaming.triage import (
+    OUTCOME,
+    Destinations,
+    start_cycle_triage,
+    start_single_triage,
+)
 from tests.rows import Inbox, alert, message
 
 # A made-up address; the reserved ending can't resolve.
@@ -43,8 +48,9 @@ def test_each_valid_notification_is_posted_once_and_urgent_ones_first(spark, tmp
         ("nameless", "HIGH", "200", None),
     ]
     journal, notifications = tmp_path / "journal", spark.createDataFrame(rows, NOTIFICATION)
+    sender = recording_sender(str(journal))
     for _ in range(2):
-        stored = deliver(notifications, recording_sender(str(journal)), str(tmp_path / "out"), "one")
+        stored = deliver(notifications, sender, str(tmp_path / "out"), "one")
     assert {row.alert_id: row[4:] for row in stored.collect()} == {
         "digest": (200, None, "sent"),
         "created": (201, None, "http_failure"),
@@ -74,10 +80,8 @@ def test_post_json_returns_any_status(monkeypatch, status):
 def test_a_second_resend_has_nothing_to_send(spark, harsh, tmp_path):
     ledger, attempts = str(tmp_path / "ledger"), load(spark, harsh, "delivery_attempts")
     before = append_once(load(spark, harsh, "notification_ledger"), ledger, "opening").count()
-    sent = [
-        resend(attempts, accept_all, ledger, str(tmp_path / "out")).where("outcome = 'sent'").count()
-        for _ in range(2)
-    ]
+    runs = [resend(attempts, accept_all, ledger, str(tmp_path / "out")) for _ in range(2)]
+    sent = [outcomes.where("outcome = 'sent'").count() for outcomes in runs]
     assert sent[0] > 0 and sent[1] == 0
     assert read_output(spark, ledger, LEDGER_ENTRY).count() == before + sent[0]
 
@@ -100,8 +104,9 @@ def test_single_triage_reads_only_what_is_new(spark, tmp_path):
         ("ALERT-b", "HIGH", "None: text", "BBB"),
         ("DIGEST-AAA-1704103215", "MEDIUM", "2 eventos (PRICE_DEVIATION, VOLUME_SPIKE)", "AAA"),
     ]
-    assert spark.read.parquet(tables[1]).select("msg_offset", "reason").collect() == [(3, "not_object")]
-    assert spark.read.parquet(tables[2]).select("alerts_read", "notifications").collect() == [(4, 2)]
+    quarantine, reports = map(spark.read.parquet, tables[1:])
+    assert quarantine.select("msg_offset", "reason").collect() == [(3, "not_object")]
+    assert reports.select("alerts_read", "notifications").collect() == [(4, 2)]
 
 
 def test_live_triage_closes_a_cycle_in_silence_and_loses_no_straggler(spark, tmp_path):
@@ -116,9 +121,9 @@ def test_live_triage_closes_a_cycle_in_silence_and_loses_no_straggler(spark, tmp
     with StreamJob(spark, str(tmp_path / "job"), Mode.LIVE, **timing) as job:
         start_cycle_triage(job, inbox.log, destinations, cycle=2 * SECOND)
         inbox.deliver([message(alert("first"), 60_000)])
-        job.catch_up(wait_out_silence=True)
+        job.catch_up()
         assert sent() == ["ALERT-first"]
         inbox.deliver([message(alert("straggler"), 0)])
-        job.catch_up(wait_out_silence=True)
+        job.catch_up()
         assert sent() == ["ALERT-first", "ALERT-straggler"]
         job.stop()

@@ -80,7 +80,7 @@ def test_times_are_cut_to_milliseconds_and_an_alert_survives_a_bad_one(spark):
 def test_requests_need_four_strings(spark):
     bodies = {
         '{"alert_id": "", "severity": "x", "message": "1", "security_id": "A", "more": 1}': None,
-        '{"alert_id": 1, "severity": null, "message": "m", "security_id": "A"}': "alert_id,severity",
+        '{"alert_id": 1, "severity": null, "message": "", "security_id": ""}': "alert_id,severity",
         "[]": "alert_id,severity,message,security_id",
     }
     requests = [{"request_id": 1, "body": body, "received_at": OPENING} for body in bodies]

@@ -73,7 +73,8 @@ def test_classifier_scores_every_row_and_ignores_held_out_verdicts(spark, harsh,
     assert all(0 <= score <= 1 for score in scores.values())
 
     held_out = [row.execution_offset for row in scored.where("held_out").collect()]
-    verdict = F.when(F.col("execution_offset").isin(held_out), "abusive").otherwise(F.col("verdict"))
+    is_held_out = F.col("execution_offset").isin(held_out)
+    verdict = F.when(is_held_out, "abusive").otherwise(F.col("verdict"))
     changed = load(spark, harsh, "execution_reviews").withColumn("verdict", verdict)
     rescored, quality = abuse.train_and_score(*load_market(spark, harsh), changed, str(tmp_path))
     assert dict(rescored.select("execution_offset", "score").collect()) == scores
@@ -93,14 +94,16 @@ def test_security_traits(spark, harsh):
 def test_peer_groups_are_tight_stable_and_repeatable(spark, large_data):
     grouped = peer_groups.security_behaviour_clusters(spark, large_data)
     rows = sorted(grouped.collect())
-    points, groups = np.array([row[1:4] for row in rows]), np.array([row.cluster_no for row in rows])
+    points = np.array([row[1:4] for row in rows])
+    groups = np.array([row.cluster_no for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(groups) == {0, 1, 2, 3}
     means = np.array([points[groups == n].mean(axis=0) for n in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == groups) >= 0.98
     assert ((points - means[groups]) ** 2).sum() <= 0.6 * (points**2).sum()
-    assert sorted(peer_groups.with_clusters(grouped.drop("cluster_no").repartition(5)).collect()) == rows
+    again = peer_groups.with_clusters(grouped.drop("cluster_no").repartition(5))
+    assert sorted(again.collect()) == rows
 
 
 def test_four_distinct_securities_make_four_groups(spark):
@@ -111,8 +114,8 @@ def test_four_distinct_securities_make_four_groups(spark):
 
 
 def test_forecast_beats_repeating_the_day_before(spark, large_data):
-    sql = """SELECT security_id, time_bucket(INTERVAL 10 MINUTE, arrived_at) + INTERVAL 1 DAY, count(*)
-        FROM trade_executions GROUP BY ALL"""
+    sql = """SELECT security_id, time_bucket(INTERVAL 10 MINUTE, arrived_at) + INTERVAL 1 DAY,
+        count(*) FROM trade_executions GROUP BY ALL"""
     with duckdb_over(large_data) as connection:
         repeated = defaultdict(int, {row[:2]: row[2] for row in connection.sql(sql).fetchall()})
     rows = volume.execution_volume_forecast(spark, large_data).collect()
@@ -141,10 +144,13 @@ def test_forecast_fills_the_grid_from_history_alone(spark, harsh):
 
 def test_unusualness_is_the_mahalanobis_distance(spark, harsh):
     sql = """SELECT security_id, date_trunc('minute', moment) AS minute_start,
-            count(*) FILTER (quoted) AS quote_count, count(*) FILTER (NOT quoted) AS execution_count,
-            coalesce(ln(max(price) FILTER (price > 0) / min(price) FILTER (price > 0)), 0) AS log_range
-        FROM (SELECT security_id, quote_time AS moment, true AS quoted, NULL AS price FROM market_quotes
-            UNION ALL SELECT security_id, execution_time, false, execution_price FROM trade_executions)
+            count(*) FILTER (quoted) AS quote_count,
+            count(*) FILTER (NOT quoted) AS execution_count,
+            coalesce(ln(max(price) FILTER (price > 0) / min(price) FILTER (price > 0)), 0)
+                AS log_range
+        FROM (SELECT security_id, quote_time AS moment, true AS quoted, NULL AS price
+            FROM market_quotes UNION ALL
+            SELECT security_id, execution_time, false, execution_price FROM trade_executions)
         WHERE security_id IS NOT NULL AND moment IS NOT NULL GROUP BY ALL"""
     scored = market.unusual_activity_scores(spark, harsh)
     assert_matches_sql(scored.drop("score"), sql, harsh)
@@ -155,7 +161,7 @@ def test_unusualness_is_the_mahalanobis_distance(spark, harsh):
     assert [row.score for row in rows] == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("prices", [["1.00"], ["1.00", "1.50", "7.00"]], ids=["constant", "collinear"])
+@pytest.mark.parametrize("prices", [["1"], ["1", "1.50", "7"]], ids=["constant", "collinear"])
 def test_a_singular_covariance_gives_no_scores(spark, prices):
     events = [(minute * 60_000, n) for minute in range(6) for n in range(minute + 1)]
     executions = [execution("A", ms, prices[n % len(prices)]) for ms, n in events]

@@ -103,10 +103,10 @@ def test_running_equals_one_window_over_everything(spark, values):
         top=over_earlier(F.max, value),
         low=over_later(F.min, value),
     )
-    in_order = [values[n] for n in sorted(values)]
+    series = [values[n] for n in sorted(values)]
     expected = [
-        (sum(in_order[: i + 1]), max(in_order[:i], default=None), min(in_order[i + 1 :], default=None))
-        for i in range(len(in_order))
+        (sum(series[: i + 1]), max(series[:i], default=None), min(series[i + 1 :], default=None))
+        for i in range(len(series))
     ]
     assert [tuple(row)[2:] for row in scanned.orderBy("n").collect()] == expected
 
@@ -124,8 +124,11 @@ def test_numbering_runs_on_across_partitions(spark):
 def test_cooldown_equals_a_sequential_pass_wherever_it_is_cut(spark):
     chance, cooldown_ms = random.Random(1), 10
     spans = {"dense": 2_500, "sparse": 60_000}
-    arrivals = sorted((chance.randrange(span), name) for name, span in spans.items() for _ in range(1500))
-    rows = [alert(str(n), name) | {"msg_offset": n, "arrived_at": at(ms)} for n, (ms, name) in enumerate(arrivals)]
+    arrivals = sorted((chance.randrange(spans[name]), name) for name in [*spans] * 1500)
+    rows = [
+        alert(str(offset), name) | {"msg_offset": offset, "arrived_at": at(ms)}
+        for offset, (ms, name) in enumerate(arrivals)
+    ]
 
     expected, open_from, held = [], defaultdict(int), Counter()
     for offset, (ms, name) in enumerate(arrivals):
@@ -139,8 +142,8 @@ def test_cooldown_equals_a_sequential_pass_wherever_it_is_cut(spark):
     for delivery in (rows[:701], rows[701:703], [], rows[703:]):
         instants = arrival_instants(frame(spark, "fraud_alerts", delivery), cooldown)
         waits = spark.createDataFrame(inherited_waits(instants, waits, cooldown).collect(), WAIT)
-        passed += passed_alerts(instants, waits, cooldown).select("msg_offset", "held_before").collect()
-    assert_same_rows(passed, expected)
+        passed += passed_alerts(instants, waits, cooldown).collect()
+    assert_same_rows([(row.msg_offset, row.held_before) for row in passed], expected)
 
 
 def test_read_delays_equal_playing_the_queue_through(spark):
@@ -161,7 +164,7 @@ def random_sets(seed: int) -> dict[str, set[int]]:
     """Sets of very different sizes, two items that nearly all hold, and some exact twins."""
     chance = random.Random(seed)
     sets = {
-        f"S{n:02d}": set(chance.sample(range(n, n + 40), chance.choice([1, 2, 4, 8, 20]))) | {-1, -2}
+        f"S{n:02d}": {-1, -2, *chance.sample(range(n, n + 40), chance.choice([1, 2, 4, 8, 20]))}
         for n in range(60)
     }
     twins = {f"T{n}": {500, 501, 502} for n in range(4)} | {"U0": {600, 601}, "U1": {600, 601}}
@@ -183,7 +186,7 @@ def test_overlapping_pairs_miss_nothing(spark, monkeypatch, min_shared, min_jacc
     members = [(name, item) for name, items in sets.items() for item in items]
     members = spark.createDataFrame(members, "name string, item int")
     found = overlap.overlapping_pairs(members, min_shared, min_jaccard).collect()
-    assert sorted(tuple(sorted(pair)) for pair in found) == similar_pairs(sets, min_shared, min_jaccard)
+    assert_same_rows(map(sorted, found), similar_pairs(sets, min_shared, min_jaccard))
 
 
 def test_spike_groups_equal_brute_force(spark):
@@ -199,7 +202,8 @@ def test_spike_groups_equal_brute_force(spark):
 
 
 def test_components_follow_long_chains(spark):
-    edges = spark.range(599).where("id != 299").select(F.col("id").alias("a"), F.expr("id + 1 AS b"))
+    edges = spark.range(599).where("id != 299").selectExpr("id AS a", "id + 1 AS b")
     labelled = with_components(spark.range(601), "id", edges)
     spans = labelled.groupBy("component").agg(F.min("id"), F.max("id"), F.count("*"))
-    assert sorted(row[1:] for row in spans.collect()) == [(0, 299, 300), (300, 599, 300), (600, 600, 1)]
+    found = sorted(row[1:] for row in spans.collect())
+    assert found == [(0, 299, 300), (300, 599, 300), (600, 600, 1)]

@@ -18,7 +18,7 @@ CASES = {
     "exactly one percent": ([(0,)], (50, "101.00"), []),
     "exactly three percent": ([(0,)], (50, "103.00"), ["PDEV MEDIUM"]),
     "two quotes": ([(0,), (30, "101.99", "102.01")], (50, "104.00"), ["PDEV HIGH", "PDEV MEDIUM"]),
-    "quote without id": ([(0, "99.99", "100.01", None)], (50, "102.00"), ["NOQ HIGH", "PDEV MEDIUM"]),
+    "quote without id": ([(0, "100", "100", None)], (50, "102.00"), ["NOQ HIGH", "PDEV MEDIUM"]),
     "quote without bid": ([(0, None)], (50, "150.00"), []),
     "zero mid": ([(0, "0.00", "0.00")], (50, "1.00"), ["PDEV HIGH"]),
     "zero against zero": ([(0, "0.00", "0.00")], (50, "0.00"), []),
@@ -41,7 +41,8 @@ def test_quote_rules_at_their_limits(spark):
         (security, f"{event_id.split('-')[0]} {severity}")
         for event_id, security, _, severity, _, _ in alerts_of(spark, executions, quotes)
     )
-    assert raised == Counter((name, text) for name, (_, _, texts) in CASES.items() for text in texts)
+    expected = [(name, text) for name, (_, _, texts) in CASES.items() for text in texts]
+    assert raised == Counter(expected)
 
 
 def test_price_details_show_the_mid_rounded_half_up(spark):

@@ -123,7 +123,8 @@ def requests(run):
 
 def all_stages(run):
     destinations = run.destinations(run.table("outcomes"), ledger=run.output)
-    surveillance.start_surveillance(run.job, *run.logs, FolderLog(run.table("alerts")), destinations)
+    alert_log = FolderLog(run.table("alerts"))
+    surveillance.start_surveillance(run.job, *run.logs, alert_log, destinations)
     return run.result(LEDGER_ENTRY)
 
 

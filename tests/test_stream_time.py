@@ -42,7 +42,7 @@ def market(spark, tmp_path):
     return Market(spark, tmp_path)
 
 
-def test_disorder_is_tolerated_and_lateness_is_counted(market):
+def test_disorder_is_tolerated_and_lateness_is_counted(spark, market):
     market.executions.deliver([execution("A", 9_950, "105.00", "waits"), execution("A", None)])
     market.reach(14_999)
     market.run()
@@ -59,7 +59,7 @@ def test_disorder_is_tolerated_and_lateness_is_counted(market):
     assert market.run().late_rows == 1
     assert market.alert_ids() == ["NOQ-e", "PDEV-across", "PDEV-waits"]
 
-    state = market.spark.read.format("statestore").load(f"{market.job_folder}/checkpoints/detection")
+    state = spark.read.format("statestore").load(f"{market.job_folder}/checkpoints/detection")
     assert state.select("key.window.end").distinct().count() == 1
 
 
@@ -79,7 +79,7 @@ def test_live_alerts_flow_although_the_quote_feed_never_speaks(market):
         market.start(job)
         for expected, ms in enumerate((0, 20_000, 40_000)):
             market.executions.deliver([execution("A", ms)])
-            job.catch_up(wait_out_silence=True)
+            job.catch_up()
             assert len(market.alert_ids()) == expected
         job.stop()
 
@@ -96,12 +96,12 @@ def test_the_latest_position_is_taken_once(market):
         market.run()
 
 
-def test_a_flood_waits_for_both_feeds(market, tmp_path):
+def test_a_flood_waits_for_both_feeds(spark, market, tmp_path):
     def floods():
         with StreamJob(market.spark, market.job_folder, idle_after=HOUR) as job:
             rows = quote_floods(job, market.executions.stream(job), market.quotes.stream(job))
             job.append("floods", rows, str(tmp_path / "floods"))
-        return sorted(market.spark.read.schema(rows.schema).parquet(str(tmp_path / "floods")).collect())
+        return sorted(spark.read.schema(rows.schema).parquet(str(tmp_path / "floods")).collect())
 
     sizes = {"untraded": 21, "quiet": 20, "traded": 30, "hardly traded": 31}
     market.quotes.deliver([quote(name, n) for name, size in sizes.items() for n in range(size)])

@@ -29,9 +29,11 @@ def market(spark, executions, quotes):
 
 
 def test_a_rerun_replaces_its_dates_and_only_those(spark, tmp_path):
+    history = str(tmp_path / "history")
+
     def stored_after(executions, quotes):
-        detect_into_history(*market(spark, executions, quotes), str(tmp_path / "history"))
-        return sorted(row.event_id for row in read_history(spark, str(tmp_path / "history")).collect())
+        detect_into_history(*market(spark, executions, quotes), history)
+        return sorted(row.event_id for row in read_history(spark, history).collect())
 
     days = [execution("A", n * DAY_MS, execution_id=str(n)) for n in range(3)]
     untimed = execution("A", None, execution_id="untimed")
@@ -95,11 +97,12 @@ def test_an_interrupted_merge_is_finished_by_the_next(spark, tmp_path, monkeypat
 
 
 def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    tables.upsert(spark.range(100).selectExpr("id", "'old' AS value"), str(tmp_path), "id", buckets=4)
+    table = str(tmp_path)
+    tables.upsert(spark.range(100).selectExpr("id", "'old' AS value"), table, "id", buckets=4)
     before = data_files(tmp_path)
-    tables.upsert(spark.range(1).selectExpr("id", "'new' AS value"), str(tmp_path), "id", buckets=9)
+    tables.upsert(spark.range(1).selectExpr("id", "'new' AS value"), table, "id", buckets=9)
     assert len(before) == 4 and len(before & data_files(tmp_path)) == 3
-    values = spark.read.parquet(str(tmp_path)).groupBy("value").count().collect()
+    values = spark.read.parquet(table).groupBy("value").count().collect()
     assert dict(values) == {"old": 99, "new": 1}
 
 
