@@ -98,7 +98,7 @@ def read_new(spark: SparkSession, args: Namespace) -> None:
     table("attempts", "the record of delivery attempts"),
     table("ledger", "table of accepted notifications"),
     table("outcomes", "table with the outcome of each notification"),
-    sender_options,
+    sender_options(in_cycles=False),
     _LABEL,
 )
 def resend(spark: SparkSession, args: Namespace) -> None:

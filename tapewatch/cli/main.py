@@ -40,4 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("name a command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapewatch").setLevel(logging.INFO)
-    args.action(SparkSession.builder.appName(f"tapewatch {args.command}").getOrCreate(), args)
+    spark = SparkSession.builder.appName(f"tapewatch {args.command}").getOrCreate()
+    try:
+        args.action(spark, args)
+    except KeyboardInterrupt:
+        parser.exit(130, "interrupted\n")

@@ -108,11 +108,16 @@ def rules_from(args: Namespace) -> Rules:
     return Rules(**{field.name: getattr(args, field.name) for field in fields(Rules)})
 
 
-def sender_options(parser: ArgumentParser) -> None:
-    group = parser.add_mutually_exclusive_group(required=True)
-    group.add_argument("--url", help="post notifications to this address")
-    group.add_argument("--dry-run", action="store_true", help="post nothing; accept everything")
-    group.add_argument("--outages", metavar="PATH", help="post nothing; fail during these outages")
+def sender_options(in_cycles: bool) -> Option:
+    def add(parser: ArgumentParser) -> None:
+        parser.set_defaults(outages=None)
+        group = parser.add_mutually_exclusive_group(required=True)
+        group.add_argument("--url", help="post notifications to this address")
+        group.add_argument("--dry-run", action="store_true", help="post nothing; accept everything")
+        if in_cycles:
+            group.add_argument("--outages", metavar="PATH", help="post nothing; fail during these")
+
+    return add
 
 
 def sender_from(spark: SparkSession, args: Namespace) -> Sender:

@@ -26,7 +26,7 @@ from tapewatch.sources.generated import generated_stream, generated_table
 from tapewatch.sources.logs import FolderLog
 from tapewatch.streaming import escalation, quote_tables, windows
 from tapewatch.streaming.cases import start_cases
-from tapewatch.streaming.detection import start_detection, start_quote_matches
+from tapewatch.streaming.detection import start_detection, start_quote_matches, start_rules
 from tapewatch.streaming.ingest import start_ingest
 from tapewatch.streaming.intake import start_intake
 from tapewatch.streaming.job import Mode, StreamJob
@@ -41,7 +41,7 @@ _FEEDS = log("executions", "raw executions"), log("quotes", "raw quotes")
 _ALERTS = log("alerts", "the alert log")
 _QUARANTINE = table("quarantine", "table for what can't be used")
 _DELIVERY = (
-    sender_options,
+    sender_options(in_cycles=True),
     table("outcomes", "table with the outcome of each notification"),
     table("ledger", "also record accepted notifications here", required=False),
     _QUARANTINE,
@@ -69,6 +69,7 @@ VIEWS = {
     "late-counts": (start_late_counts, ["executions"]),
     "quote-floods": (_appending(windows.quote_floods), ["executions", "quotes"]),
     "quote-matches": (start_quote_matches, ["executions", "quotes"]),
+    "alerts": (start_rules, ["executions", "quotes"]),
     "incidents": (_appending(escalation.incidents), ["alerts"]),
     "escalations": (escalation.start_spike_escalation, ["alerts"]),
     "cooldown": (escalation.start_cooldown, ["alerts"]),

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_quotes
-from tapewatch.plans.alert_reports import QUANTILE_ACCURACY
+from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids
+from tapewatch.operators.weighted import quantiles
 from tapewatch.schemas import DOUBLE, INT, LONG, TEXT, columns
 from tapewatch.sources.tables import load_market
 from tapewatch.workspace import broadcast_if_small, checkpointed
@@ -23,23 +23,21 @@ _SLACK = 1e-12
 def pair_deviations(
     executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """``security_id`` and ``deviation`` of every execution and recent quote with a positive mid."""
-    pairs = recent_quotes(executions, quotes, rules)
-    priced = pairs.where((F.col("mid") > 0) & F.col("execution_price").isNotNull())
-    return priced.select("security_id", "deviation")
-
-
-def deviation_quantiles(deviations: DataFrame) -> DataFrame:
-    quantiles = F.percentile_approx("deviation", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return deviations.groupBy("security_id").agg(
-        F.count("*").alias("pairs"),
-        *[quantiles[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))],
+    """Each security's distinct deviations from positive mids, with their ``weight`` in pairs."""
+    return (
+        recent_mids(executions, quotes, rules)
+        .where((F.col("mid") > 0) & F.col("execution_price").isNotNull())
+        .groupBy("security_id", "deviation")
+        .agg(F.sum("quotes").alias("weight"))
     )
 
 
 def deviation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each security's typical and extreme deviation in the stored market."""
-    return deviation_quantiles(pair_deviations(*load_market(spark, data_dir)))
+    """Each security's typical and extreme deviation in the stored market."""
+    # A sketch would have to be fed pair by pair, and a busy security has far fewer values.
+    values = pair_deviations(*load_market(spark, data_dir))
+    shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    return quantiles(values, "security_id", "deviation", shares).withColumnRenamed("total", "pairs")
 
 
 def clipped_thresholds(
@@ -47,10 +45,10 @@ def clipped_thresholds(
 ) -> DataFrame:
     """Per security, the mean plus ``sigmas`` standard deviations after repeatedly clipping there.
 
-    Equal values are counted first. A security with at most ``task_limit`` distinct ones is clipped
-    within one task. Larger ones stay spread over the cluster and take one aggregation per pass.
+    A security with at most ``task_limit`` distinct ``pair_deviations`` is clipped within one task.
+    Larger ones stay spread over the cluster and take one aggregation per pass.
     """
-    values = checkpointed(deviations.groupBy("security_id", "deviation").count())
+    values = checkpointed(deviations)
     sizes = values.groupBy("security_id").agg(F.count("*").alias("size"))
     large = broadcast_if_small(sizes.where(F.col("size") > task_limit).select("security_id"))
 
@@ -67,7 +65,7 @@ def clipped_thresholds(
 
 def _clip_in_task(group: pa.Table, sigmas: float, max_passes: int) -> pa.Table:
     group = group.sort_by("deviation")
-    values, counts = group["deviation"].to_numpy(), group["count"].to_numpy()
+    values, counts = group["deviation"].to_numpy(), group["weight"].to_numpy()
     pairs = counts.sum()
     for passes in range(max_passes + 1):
         mean = np.average(values, weights=counts)
@@ -89,7 +87,7 @@ def _clip_in_task(group: pa.Table, sigmas: float, max_passes: int) -> pa.Table:
 
 def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """The values never move: each pass only lowers a per-security ceiling over them."""
-    value, count, ceiling = F.col("deviation"), F.col("count"), F.col("threshold") + _SLACK
+    value, count, ceiling = F.col("deviation"), F.col("weight"), F.col("threshold") + _SLACK
     # Moments about the least value keep the variance from drowning in rounding errors.
     excess = value - F.col("least")
     mean_excess = F.sum(count * excess) / F.sum(count)

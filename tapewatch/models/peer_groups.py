@@ -1,12 +1,14 @@
 """Sort securities into peer groups, so that the rules can be tuned per group."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import is_usable_quote, mid
-from tapewatch.operators.ordered import over_later, running, so_far
+from tapewatch.operators.weighted import quantiles
 from tapewatch.sources.tables import load_market
 from tapewatch.workspace import checkpointed
 
@@ -15,26 +17,15 @@ _SECURITIES_PER_TASK = 100_000
 
 
 def median_spreads(quotes: DataFrame) -> DataFrame:
-    """Per security, its usable ``quotes`` and the exact lower median of their relative spreads.
-
-    Equal spreads are counted first, and the counts are accumulated in narrow bands of spread.
-    """
+    """Per security, its usable ``quotes`` and the exact lower median of their relative spreads."""
     spread = (F.col("ask_price").cast("double") - F.col("bid_price").cast("double")) / mid()
-    counts = quotes.where(is_usable_quote()).groupBy("security_id", spread.alias("spread")).count()
-    band = F.floor(F.log2(F.col("spread") + 1e-12) * 16)
-    accumulated = running(
-        counts,
-        keys=["security_id"],
-        blocks=[band],
-        order=["spread"],
-        up_to=so_far(F.sum, F.col("count")),
-        above=over_later(F.sum, F.col("count")),
-    )
-    upper_half = F.col("up_to") >= F.coalesce("above", F.lit(0))
-    return accumulated.groupBy("security_id").agg(
-        F.max("up_to").alias("quotes"),
-        F.min(F.when(upper_half, F.col("spread"))).alias("median_spread"),
+    spreads = (
+        quotes.where(is_usable_quote())
+        .groupBy("security_id", spread.alias("spread"))
+        .agg(F.count("*").alias("weight"))
     )
+    medians = quantiles(spreads, "security_id", "spread", {"median_spread": 0.5})
+    return medians.withColumnRenamed("total", "quotes")
 
 
 def security_traits(executions: DataFrame, quotes: DataFrame, min_quotes: int = 20) -> DataFrame:
@@ -71,7 +62,9 @@ def with_clusters(traits: DataFrame, groups: int = 4, starts: int = 3) -> DataFr
     ]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
     learner = KMeans(k=groups, initSteps=groups, maxIter=200, tol=1e-6, predictionCol="cluster_no")
-    models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
+    seeded = [learner.copy({learner.seed: seed}) for seed in range(starts)]
+    with ThreadPoolExecutor(starts) as pool:
+        models = list(pool.map(lambda start: start.fit(points), seeded))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return best.transform(points).drop("features")
 

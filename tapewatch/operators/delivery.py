@@ -6,12 +6,17 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.text import filled, shown
 from tapewatch.operators.rules import is_high
-from tapewatch.operators.triage import shown
 from tapewatch.schemas import NOTIFICATION
 from tapewatch.sources.senders import ACCEPTED, Sender
 from tapewatch.sources.tables import append_once
 
+# The lines of the operators' log, in Portuguese, for the three outcomes of a post.
+_SENT = "Alerta {} enviado"
+_REFUSED = "Falha {} em {}"
+_UNANSWERED = "Falha ao enviar {}: {}"
+
 
 def is_valid() -> Column:
     """The receiver requires all four fields of a notification."""
@@ -30,11 +35,11 @@ def outcome() -> Column:
 
 def action_text() -> Column:
     """The outcome as a line for the operators' log."""
-    # The wording that operators see, in Portuguese: sent, refused by status, failed in transport.
+    alert_id = F.col("alert_id")
     return _by_answer(
-        F.format_string("Alerta %s enviado", "alert_id"),
-        F.format_string("Falha %s em %s", "status_code", "alert_id"),
-        F.format_string("Falha ao enviar %s: %s", "alert_id", shown("error_text")),
+        filled(_SENT, alert_id),
+        filled(_REFUSED, F.col("status_code"), alert_id),
+        filled(_UNANSWERED, alert_id, shown("error_text")),
     )
 
 

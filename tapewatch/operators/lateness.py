@@ -21,6 +21,6 @@ def with_lateness(rows: DataFrame, time: str) -> DataFrame:
 
 
 def on_time(rows: DataFrame, record: Record, tolerance: int) -> DataFrame:
-    """The content of the rows that are at most ``tolerance`` late. Untimed rows never are."""
+    """The rows that are at most ``tolerance`` late. Untimed rows never are."""
     judged = with_lateness(rows, record.time_column)
-    return judged.where(F.col("lateness") <= tolerance).select(*record.fields)
+    return judged.where(F.col("lateness") <= tolerance).select("msg_offset", *record.fields)

@@ -11,13 +11,17 @@ id, and a resent message counts again; thinning them out is the work of triage.
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import deviation, mid
+from tapewatch.functions.text import filled
 from tapewatch.functions.times import MILLISECOND, SECOND, from_micros, millisecond_text, period_no
 from tapewatch.operators.interval_join import interval_join
+from tapewatch.operators.weighted import repeated
+from tapewatch.schemas import ALERT, PRICE, QUOTE
 
 # Alert types and severities, as they appear in the alert log.
 PRICE_DEVIATION = "PRICE_DEVIATION"
@@ -26,6 +30,14 @@ VOLUME_SPIKE = "VOLUME_SPIKE"
 HIGH = "HIGH"
 MEDIUM = "MEDIUM"
 
+# The ids and details of the three kinds of alert.
+_PRICE_ID = "PDEV-{}"
+_PRICE_DETAILS = "Execution price {} vs quote mid {}"
+_NO_QUOTE_ID = "NOQ-{}"
+_NO_QUOTE_DETAILS = "Execution without a quote in the previous {} ms"
+_VOLUME_ID = "VOL-{}-{}"
+_VOLUME_DETAILS = "{} executions in a {}s window"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -58,38 +70,45 @@ def is_high() -> Column:
     return F.col("severity").eqNullSafe(HIGH)
 
 
-def quote_terms() -> list[Column]:
-    """All that the rules need to know of a quote, apart from its time."""
-    return [
-        F.col("security_id"),
-        F.col("quote_id").isNotNull().alias("identified"),
-        mid().alias("mid"),
-    ]
-
-
-def with_deviation(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("deviation", deviation(F.col("execution_price"), F.col("mid")))
-
-
-def recent_quotes(
+def join_recent(
     executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES, how: str = "inner"
 ) -> DataFrame:
-    """Each execution with every quote of its security in the lookback, both ends included.
+    """Each execution with every row of ``quotes`` for its security in the lookback, ends included.
 
-    Adds ``quote_time``, ``identified``, ``mid`` and ``deviation``. Inputs that come from a log keep
-    their offsets as ``execution_offset`` and ``quote_offset``.
+    Any ``msg_offset`` columns become ``execution_offset`` and ``quote_offset``.
     """
-    offset = [F.col("msg_offset").alias("quote_offset")] if "msg_offset" in quotes.columns else []
-    pairs = interval_join(
+    return interval_join(
         executions.withColumnRenamed("msg_offset", "execution_offset").drop("arrived_at"),
-        quotes.select(*quote_terms(), "quote_time", *offset),
+        quotes.withColumnRenamed("msg_offset", "quote_offset").drop("arrived_at"),
         key="security_id",
         left_time="execution_time",
         right_time="quote_time",
         before=rules.lookback,
         how=how,
     )
-    return with_deviation(pairs)
+
+
+def recent_mids(
+    executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES, how: str = "inner"
+) -> DataFrame:
+    """Each execution with its ``deviation`` from every recent ``quote_time`` and ``mid``.
+
+    Quotes that agree in both are merged before the join: ``quotes`` counts them, ``unnamed_quotes``
+    those without an id, and ``quote_offset`` is the last. So an execution meets no more rows than
+    the lookback has instants and prices, however densely or often its security is quoted.
+    """
+    last_offset = [F.max(name).alias(name) for name in quotes.columns if name == "msg_offset"]
+    mids = (
+        quotes.where(F.col("security_id").isNotNull() & F.col("quote_time").isNotNull())
+        .groupBy("quote_time", "security_id", mid().alias("mid"))
+        .agg(
+            F.count("*").alias("quotes"),
+            F.count_if(F.col("quote_id").isNull()).alias("unnamed_quotes"),
+            *last_offset,
+        )
+    )
+    pairs = join_recent(executions, mids, rules, how)
+    return pairs.withColumn("deviation", deviation(F.col("execution_price"), F.col("mid")))
 
 
 def window_counts(executions: DataFrame, length: int, *measures: Column) -> DataFrame:
@@ -101,83 +120,77 @@ def window_counts(executions: DataFrame, length: int, *measures: Column) -> Data
     )
 
 
-def _alert(event_id: Column, kind: str, severity: Column, details: Column, time: str) -> Column:
-    return F.struct(
-        event_id.alias("event_id"),
-        F.col("security_id"),
-        F.lit(kind).alias("fraud_type"),
-        severity.alias("severity"),
-        details.alias("details"),
-        F.col(time).alias("event_time"),
-    )
-
+def _alert(
+    event_id: Column, kind: str, severity: Column, details: Column, time: Column
+) -> list[Column]:
+    values = [event_id, F.col("security_id"), F.lit(kind), severity, details, time]
+    return [value.alias(name) for value, name in zip(values, ALERT.fields, strict=True)]
 
-def _price_rule(rules: Rules) -> tuple[Column, Column]:
-    details = F.concat(
-        F.lit("Execution price "),
-        F.col("execution_price").cast("string"),
-        F.lit(" vs quote mid "),
-        F.round("mid", 2).cast("string"),
-    )
-    severity = F.when(F.col("deviation") > rules.high_deviation_limit, HIGH).otherwise(MEDIUM)
-    event_id = F.concat(F.lit("PDEV-"), "execution_id")
-    fires = F.col("deviation") > rules.deviation_limit
-    return fires, _alert(event_id, PRICE_DEVIATION, severity, details, "execution_time")
 
+class _QuoteRule(NamedTuple):
+    """The alert that a row of ``recent_mids`` raises, and how many times; often not at all."""
 
-def _no_quote_rule(rules: Rules) -> tuple[Column, Column]:
-    """A quote without an id can't vouch for an execution, so it fires the rule as well."""
-    details = F.lit(f"Execution without a quote in the previous {rules.lookback_ms} ms")
-    event_id = F.concat(F.lit("NOQ-"), "execution_id")
-    fires = ~F.col("identified").eqNullSafe(True)
-    return fires, _alert(event_id, NO_RECENT_QUOTE, F.lit(HIGH), details, "execution_time")
+    alert: list[Column]
+    copies: Column
 
 
-def _apply(pairs: DataFrame, *checks: tuple[Column, Column]) -> DataFrame:
-    """One alert per pair and (condition, alert) check that it meets, in one pass."""
-    any_fires = reduce(or_, [fires for fires, _ in checks])
-    alerts = F.array(*[F.when(fires, alert) for fires, alert in checks])
-    return pairs.where(any_fires).select(F.inline(alerts)).where(F.col("fraud_type").isNotNull())
+def _price_rule(rules: Rules) -> _QuoteRule:
+    details = filled(_PRICE_DETAILS, F.col("execution_price"), F.round("mid", 2))
+    severity = F.when(F.col("deviation") > rules.high_deviation_limit, HIGH).otherwise(MEDIUM)
+    event_id = filled(_PRICE_ID, F.col("execution_id"))
+    return _QuoteRule(
+        _alert(event_id, PRICE_DEVIATION, severity, details, F.col("execution_time")),
+        F.when(F.col("deviation") > rules.deviation_limit, F.col("quotes")),
+    )
 
 
-def quote_alerts(pairs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Price and no-quote alerts from one left join of executions with their recent quotes."""
-    return _apply(pairs, _price_rule(rules), _no_quote_rule(rules))
+def _no_quote_rule(rules: Rules) -> _QuoteRule:
+    """A quote without an id can't vouch for an execution, so each of those raises the alert too."""
+    details = filled(_NO_QUOTE_DETAILS, rules.lookback_ms)
+    event_id = filled(_NO_QUOTE_ID, F.col("execution_id"))
+    return _QuoteRule(
+        _alert(event_id, NO_RECENT_QUOTE, F.lit(HIGH), details, F.col("execution_time")),
+        F.coalesce("unnamed_quotes", F.lit(1)),
+    )
 
 
-def volume_alerts(counts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Volume alerts from rows of ``security_id``, ``window_end`` and ``execution_count``."""
-    count = F.col("execution_count")
-    end_text = millisecond_text(F.col("window_end"))
-    event_id = F.concat(F.lit("VOL-"), "security_id", F.lit("-"), end_text)
-    wording = F.lit(f" executions in a {rules.window_seconds}s window")
-    details = F.concat(count.cast("string"), wording)
-    alert = _alert(event_id, VOLUME_SPIKE, F.lit(MEDIUM), details, "window_end")
-    return counts.where(count > rules.volume_limit).select(alert.alias("alert")).select("alert.*")
+def _raise(pairs: DataFrame, *quote_rules: _QuoteRule) -> DataFrame:
+    any_fires = reduce(or_, [rule.copies > 0 for rule in quote_rules])
+    alerts = [F.struct(*rule.alert, rule.copies.alias("copies")) for rule in quote_rules]
+    return repeated(pairs.where(any_fires).select(F.inline(F.array(*alerts))), "copies")
 
 
 def price_deviations(
     executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The price rule alone."""
-    return _apply(recent_quotes(executions, quotes, rules), _price_rule(rules))
+    return _raise(recent_mids(executions, quotes, rules), _price_rule(rules))
 
 
 def missing_quotes(
     executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The no-quote rule alone. An execution without a security or a time has no quote."""
-    return _apply(recent_quotes(executions, quotes, rules, "left"), _no_quote_rule(rules))
+    unpriced = quotes.withColumns(dict.fromkeys(QUOTE.price_columns, F.lit(None).cast(PRICE)))
+    return _raise(recent_mids(executions, unpriced, rules, "left"), _no_quote_rule(rules))
+
+
+def untimed_alerts(executions: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """All that the rules make of executions without a time, for which no join is needed."""
+    return executions.where(F.col("execution_time").isNull()).select(_no_quote_rule(rules).alert)
 
 
 def volume_spikes(executions: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The volume rule alone."""
-    end = from_micros((F.col("window_no") + 1) * rules.window)
-    counts = window_counts(executions, rules.window).withColumn("window_end", end)
-    return volume_alerts(counts, rules)
+    count, end = F.col("execution_count"), from_micros((F.col("window_no") + 1) * rules.window)
+    event_id = filled(_VOLUME_ID, F.col("security_id"), millisecond_text(end))
+    details = filled(_VOLUME_DETAILS, count, rules.window_seconds)
+    spikes = window_counts(executions, rules.window).where(count > rules.volume_limit)
+    return spikes.select(_alert(event_id, VOLUME_SPIKE, F.lit(MEDIUM), details, end))
 
 
 def detect(executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """All three rules over tables. The two quote rules share one join."""
-    pairs = recent_quotes(executions, quotes, rules, "left")
-    return quote_alerts(pairs, rules).unionByName(volume_spikes(executions, rules))
+    """All three rules. The two quote rules share one join."""
+    pairs = recent_mids(executions, quotes, rules, "left")
+    from_quotes = _raise(pairs, _price_rule(rules), _no_quote_rule(rules))
+    return from_quotes.unionByName(volume_spikes(executions, rules))

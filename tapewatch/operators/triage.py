@@ -10,12 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.text import filled, shown
 from tapewatch.functions.times import SECOND, period_end, period_no
 from tapewatch.operators.rules import HIGH, MEDIUM, is_high
 
 CYCLE = 15 * SECOND
 PAGE_SIZE = 50
 
+# The ids and messages of the two kinds of notification. A digest counts "events", in Portuguese.
+_URGENT_ID = "ALERT-{}"
+_URGENT_MESSAGE = "{}: {}"
+_DIGEST_ID = "DIGEST-{}-{}"
+_DIGEST_MESSAGE = "{} eventos ({})"
+
 _CONTENT = ("security_id", "fraud_type", "severity", "details")
 
 
@@ -50,17 +57,12 @@ def first_per_id(
     return kept.select("cycle_end", "event_id", "first.*", "copies")
 
 
-def shown(name: str) -> Column:
-    """A field as it appears inside a text. A null must not blank out an urgent message."""
-    return F.coalesce(F.col(name), F.lit("None"))
-
-
 def urgent_notifications(kept: DataFrame) -> DataFrame:
     return kept.where(is_high()).select(
         "cycle_end",
-        F.concat(F.lit("ALERT-"), shown("event_id")).alias("alert_id"),
+        filled(_URGENT_ID, shown("event_id")).alias("alert_id"),
         F.lit(HIGH).alias("severity"),
-        F.concat(shown("fraud_type"), F.lit(": "), shown("details")).alias("message"),
+        filled(_URGENT_MESSAGE, shown("fraud_type"), shown("details")).alias("message"),
         "security_id",
     )
 
@@ -71,14 +73,13 @@ def digests(kept: DataFrame) -> DataFrame:
         .groupBy("cycle_end", "security_id")
         .agg(F.count("*").alias("alerts"), F.collect_set(shown("fraud_type")).alias("types"))
     )
-    second = period_no("cycle_end", SECOND).cast("string")
+    second = period_no("cycle_end", SECOND)
     types = F.array_join(F.sort_array("types"), ", ")
-    message = F.concat(F.col("alerts").cast("string"), F.lit(" eventos ("), types, F.lit(")"))
     return summaries.select(
         "cycle_end",
-        F.concat(F.lit("DIGEST-"), shown("security_id"), F.lit("-"), second).alias("alert_id"),
+        filled(_DIGEST_ID, shown("security_id"), second).alias("alert_id"),
         F.lit(MEDIUM).alias("severity"),
-        message.alias("message"),
+        filled(_DIGEST_MESSAGE, F.col("alerts"), types).alias("message"),
         "security_id",
     )
 

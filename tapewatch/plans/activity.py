@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import floor_div, from_micros, micros, period_end, period_no
-from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_quotes, window_counts
+from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids, window_counts
 from tapewatch.schemas import EXECUTION
 from tapewatch.sources.tables import load, load_market
 
@@ -111,9 +111,9 @@ def daily_scorecard(
     timed = executions.where(F.col("execution_time").isNotNull())
     worst = F.col("worst_deviation")
     windows = (
-        recent_quotes(timed, quotes, rules, "left")
+        recent_mids(timed, quotes, rules, "left")
         .groupBy("execution_offset", "security_id", "execution_time")
-        .agg(F.max("deviation").alias("worst_deviation"), F.count("identified").alias("quotes"))
+        .agg(F.max("deviation").alias("worst_deviation"), F.sum("quotes").alias("quotes"))
         .groupBy(
             period_no("execution_time", rules.window),
             F.col("execution_time").cast("date").alias("trade_date"),
@@ -123,7 +123,7 @@ def daily_scorecard(
             F.count("*").alias("executions"),
             F.count_if(worst > rules.deviation_limit).alias("price_flagged"),
             F.count_if(worst > rules.high_deviation_limit).alias("price_high"),
-            F.count_if(F.col("quotes") == 0).alias("unquoted"),
+            F.count_if(F.col("quotes").isNull()).alias("unquoted"),
         )
     )
 

@@ -10,7 +10,7 @@ from tapewatch.schemas import ALERT
 from tapewatch.sources.tables import load
 
 # A quantile's rank is off by at most 1/1000 of the rows; a distinct count by about 0.8%.
-QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 1000
 _SKETCH_BITS = 14
 
 
@@ -88,7 +88,7 @@ def no_quote_alert_storms(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_quantiles(alerts: DataFrame) -> DataFrame:
     """Per date of arrival and type, how many milliseconds after the event its alerts arrive."""
     latency = millis_between("event_time", "arrived_at")
-    quantiles = F.percentile_approx(latency, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(latency, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         alerts.where(F.col("event_time").isNotNull())
         .groupBy(_date_of("arrived_at", "arrival_date"), "fraud_type")

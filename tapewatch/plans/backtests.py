@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import MILLISECOND, SECOND, floor_div, micros
-from tapewatch.operators.rules import Rules, recent_quotes, window_counts
+from tapewatch.operators.rules import Rules, recent_mids, window_counts
 from tapewatch.schemas import EXECUTION
 from tapewatch.sources.tables import load, load_market
 
@@ -28,12 +28,12 @@ def backtest_price_rule(
     One join at the longest lookback serves the whole grid.
     """
     grid = list(product(lookbacks_ms, thresholds_bps))
-    pairs = recent_quotes(executions, quotes, Rules(lookback_ms=max(lookbacks_ms)), "left")
+    pairs = recent_mids(executions, quotes, Rules(lookback_ms=max(lookbacks_ms)), "left")
     age = F.col("age")
 
     def alerts(lookback: int, bps: int) -> Column:
         fires = (age <= lookback * MILLISECOND) & (F.col("deviation") > bps / 10_000)
-        return F.count_if(fires).alias(f"alerts_{lookback}_{bps}")
+        return F.sum(F.when(fires, F.col("quotes"))).alias(f"alerts_{lookback}_{bps}")
 
     def cell(lookback: int, bps: int) -> Column:
         raised = F.col(f"alerts_{lookback}_{bps}")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.functions.prices import deviation, mid
 from tapewatch.functions.times import millis_between
 from tapewatch.operators.rules import (
     STANDARD_RULES,
     Rules,
     detect,
+    join_recent,
     missing_quotes,
     price_deviations,
-    recent_quotes,
     volume_spikes,
 )
 from tapewatch.plans.history import read_history, write_history
@@ -51,11 +52,11 @@ def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_quote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair that the price rule looks at. A mid of zero gives no deviation here."""
-    return recent_quotes(*load_market(spark, data_dir)).select(
+    return join_recent(*load_market(spark, data_dir)).select(
         "execution_offset",
         "quote_offset",
         "security_id",
         millis_between("quote_time", "execution_time").alias("quote_age_ms"),
-        "mid",
-        F.when(F.col("mid") != 0, F.col("deviation")).alias("deviation"),
+        mid().alias("mid"),
+        F.when(mid() != 0, deviation(F.col("execution_price"), mid())).alias("deviation"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.prices import exact_mid, is_usable_quote
 from tapewatch.functions.times import SECOND, interval, micros, millis_between
 from tapewatch.operators.as_of import as_of_join, nearest_facts
-from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_quotes
+from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids
 from tapewatch.sources.tables import load_market
 from tapewatch.workspace import checkpointed
 
@@ -22,7 +22,7 @@ def _trades(executions: DataFrame) -> DataFrame:
 
 
 def _deviating(executions: DataFrame, quotes: DataFrame, rules: Rules, limit: float) -> DataFrame:
-    pairs = recent_quotes(executions, quotes, rules)
+    pairs = recent_mids(executions, quotes, rules)
     return pairs.where(F.col("deviation") > limit).select(*_TRADE).distinct()
 
 
@@ -65,11 +65,11 @@ def superseded_alerts(
     newest = F.struct("quote_time", "quote_offset")
     deviates = F.col("deviation") > rules.deviation_limit
     return (
-        recent_quotes(executions, quotes, rules)
+        recent_mids(executions, quotes, rules)
         .groupBy("execution_offset", "security_id")
         .agg(
-            F.count("*").alias("matching_quotes"),
-            F.count_if(deviates).alias("deviating_quotes"),
+            F.sum("quotes").alias("matching_quotes"),
+            F.sum(F.when(deviates, F.col("quotes"))).alias("deviating_quotes"),
             F.max_by("quote_offset", newest).alias("newest_quote_offset"),
             F.max_by(deviates.eqNullSafe(False), newest).alias("superseded"),
         )

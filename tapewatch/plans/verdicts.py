@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import period_no
-from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_quotes, window_counts
+from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids, window_counts
 from tapewatch.sources.tables import load, load_market
 from tapewatch.workspace import checkpointed
 
@@ -30,17 +30,17 @@ def rule_precision(
     window = F.struct("window_no", "security_id").alias("window")
     spikes = checkpointed(counts.where(count > rules.volume_limit).select(window, count))
     judged = (
-        recent_quotes(executions.join(verdicts, "msg_offset"), quotes, rules, "left")
+        recent_mids(executions.join(verdicts, "msg_offset"), quotes, rules, "left")
         .withColumn("window_no", period_no("execution_time", rules.window))
         .groupBy("execution_offset", "label", "window_no", "security_id")
-        .agg(F.max("deviation").alias("worst"), F.count("identified").alias("quotes"))
+        .agg(F.max("deviation").alias("worst"), F.sum("quotes").alias("quotes"))
         .select(window, "label", "worst", "quotes")
         .join(spikes, "window", "left")
     )
     catches = {
         "price": F.col("worst") > rules.deviation_limit,
         "price_high": F.col("worst") > rules.high_deviation_limit,
-        "no_quote": F.col("quotes") == 0,
+        "no_quote": F.col("quotes").isNull(),
         "volume": count.isNotNull(),
     }
     catches["any"] = catches["price"] | catches["no_quote"] | catches["volume"]

@@ -4,9 +4,11 @@ import math
 import re
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tapewatch.functions.times import from_micros, micros, now
@@ -19,6 +21,10 @@ _MAX_WRITERS = 2**14
 
 
 class MessageLog(Protocol):
+    """``options`` go to Spark's connector, for example to limit a micro-batch or to log in."""
+
+    options: dict[str, str]
+
     def stream(self, spark: SparkSession, schema: StructType, end_note: str | None) -> DataFrame:
         """The log as a stream from its beginning.
 
@@ -38,6 +44,7 @@ class FolderLog:
     """A Parquet file, or a folder to which one writer adds Parquet files."""
 
     path: str
+    options: dict[str, str] = field(default_factory=dict)
     _last_offset: int | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
@@ -70,14 +77,16 @@ class FolderLog:
         # Files take consecutive ranges of offsets, so a busy key is written by all tasks.
         append_once(messages.select(*MESSAGE.fieldNames()).orderBy("msg_offset"), self.path, part)
 
-    def _open(self, spark: SparkSession, reader, schema: StructType) -> DataFrame:
+    def _open(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, schema: StructType
+    ) -> DataFrame:
         path = self.path
         if files.is_file(spark, path):
             # A file stream takes a single file only if it is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         elif not files.exists(spark, path):
             files.make_folder(spark, path)
-        return reader.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        return reader.schema(schema).options(recursiveFileLookup=True, **self.options).parquet(path)
 
     def _end(self, spark: SparkSession, schema: StructType) -> dict | None:
         position = F.struct(micros("arrived_at").alias("arrival"), "msg_offset")
@@ -93,8 +102,8 @@ def _greatest_offset(messages: DataFrame, at_least: int) -> int:
 class KafkaLog:
     """A Kafka topic. It needs Spark's Kafka connector, and a retried write can repeat messages.
 
-    ``options`` go to the connector, for example for authentication. ``msg_offset`` interleaves the
-    offsets of up to ``max_partitions`` partitions, so it is in arrival order within each of them.
+    ``msg_offset`` interleaves the offsets of up to ``max_partitions`` partitions, so it is in order
+    of arrival within each of them.
     """
 
     servers: str
@@ -138,10 +147,12 @@ class KafkaLog:
 
 
 def open_log(address: str) -> MessageLog:
-    """``kafka://host:port[,host:port]/topic`` is a topic; anything else is a path."""
-    if not address.startswith("kafka://"):
-        return FolderLog(address)
-    match = re.fullmatch(r"kafka://([^/]+)/([^/]+)", address)
+    """``kafka://host:port[,host:port]/topic`` or a path, then perhaps ``?option=value&...``."""
+    place, _, settings = address.partition("?")
+    options = dict(parse_qsl(settings, strict_parsing=True))
+    if not place.startswith("kafka://"):
+        return FolderLog(place, options)
+    match = re.fullmatch(r"kafka://([^/]+)/([^/]+)", place)
     if not match:
-        raise ValueError(f"expected kafka://host:port/topic, got {address}")
-    return KafkaLog(*match.groups())
+        raise ValueError(f"expected kafka://host:port/topic, got {place}")
+    return KafkaLog(*match.groups(), options)

@@ -77,7 +77,7 @@ def start_cases(
             append_any(rejects(rows, ALERT), quarantine, batch.part)
             upsert(_summarize(readable(rows, ALERT), _LOG, batch.part), table, "event_id", _merge)
 
-    files.remembered(job.spark, f"{job.folder}/history-loaded", open_table)
+    files.remembered(job.spark, f"{table}/_opened", open_table)
     job.each_batch("cases", decoded_stream(job, alert_log, ALERT, key=["event_id"]), handle)
 
 

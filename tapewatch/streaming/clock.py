@@ -7,6 +7,8 @@ ticks. Ticks are files, read under the job's checkpoint like any input, so a res
 
 import json
 import uuid
+from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,29 +37,36 @@ def windows(length: int, margin: int = 0) -> Column:
     return F.window("stream_time", *[f"{span} microseconds" for span in spans])
 
 
-class Clock:
-    """The ticks of one input, and what is known about when that input last spoke.
+class WhenIdle(NamedTuple):
+    """An idle input's time follows the newest time in its ``group``.
 
-    While the input is idle, its time follows the newest time of its ``group``, and runs on beyond
-    that with the wall clock for at most ``run_on``. An input without a group is always waited for.
+    Once it has been silent for ``patience``, it also runs on with the wall clock, up to ``run_on``.
     """
 
+    group: str
+    run_on: int = 0
+    patience: int = 0
+
+    def lead_after(self, silence: int) -> int:
+        return min(max(silence - self.patience, 0), self.run_on)
+
+
+class Clock:
+    """The ticks of one input, and what is known about when that input last spoke."""
+
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, group: str | None, run_on: int
+        self, spark: SparkSession, folder: str, name: str, when_idle: WhenIdle | None
     ) -> None:
-        self.name, self.group, self.run_on = name, group, run_on
-        self._spark = spark
+        self._spark, self.name, self.when_idle = spark, name, when_idle
         self._ticks, self._activity = f"{folder}/ticks", f"{folder}/activity"
         self._ticked_to: int | None = None
         self.newest: int | None = None
         self.heard_at: int | None = None
         files.make_folder(spark, self._ticks)
         if files.exists(spark, self._activity):
-            try:
+            # If a stop cut the note off, the silence is simply measured anew.
+            with suppress(json.JSONDecodeError):
                 self.newest, self.heard_at, self._ticked_to = files.read_json(spark, self._activity)
-            except json.JSONDecodeError:
-                # A stop cut the note off; the silence is simply measured anew.
-                pass
 
     @property
     def closed(self) -> bool:

@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 from tapewatch.functions.payloads import to_payload
 from tapewatch.functions.times import SECOND, micros
 from tapewatch.operators.decoding import decode, readable, rejects
-from tapewatch.operators.interval_join import interval_join
-from tapewatch.operators.rules import STANDARD_RULES, Rules, detect
+from tapewatch.operators.rules import STANDARD_RULES, Rules, detect, join_recent, untimed_alerts
 from tapewatch.schemas import ALERT, EXECUTION, LONG, QUOTE, TEXT, columns
 from tapewatch.sources.logs import FolderLog, MessageLog
 from tapewatch.sources.tables import append_once
 from tapewatch.streaming.backlog import into_table, stored_log
+from tapewatch.streaming.clock import WhenIdle
 from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, Mode, StreamJob
 from tapewatch.streaming.settled import Settled, parcel_no, when_settled
@@ -31,9 +31,10 @@ def in_market_time(
     job: StreamJob, executions: DataFrame, quotes: DataFrame
 ) -> dict[str, DataFrame]:
     """Watermark both feeds. Results wait for the slower one, unless it has fallen silent."""
+    market = WhenIdle("market")
     return {
-        "executions": job.in_event_time("executions", executions, "execution_time", group="market"),
-        "quotes": job.in_event_time("quotes", quotes, "quote_time", group="market"),
+        "executions": job.in_event_time("executions", executions, "execution_time", market),
+        "quotes": job.in_event_time("quotes", quotes, "quote_time", market),
     }
 
 
@@ -44,22 +45,24 @@ def _due(settled: Settled) -> tuple[DataFrame, DataFrame]:
     return executions, settled.rows["quotes"]
 
 
-def _as_messages(alerts: DataFrame) -> DataFrame:
-    no_key = F.lit(None).cast(TEXT).alias("msg_key")
-    return alerts.select(no_key, to_payload(ALERT.fields).alias("payload"))
+def _alerts(settled: Settled, rules: Rules) -> DataFrame:
+    executions, quotes = _due(settled)
+    if settled.start == settled.end:
+        return untimed_alerts(executions, rules).hint("rebalance")
+    return detect(executions, quotes, rules)
 
 
 def start_rules(
     job: StreamJob,
     executions: DataFrame,
     quotes: DataFrame,
-    alert_log: MessageLog,
+    table: str,
     rules: Rules = STANDARD_RULES,
 ) -> None:
     """Run all three rules over typed streams. A window's alerts are appended when it closes."""
 
     def handle(settled: Settled, batch: Batch) -> None:
-        alert_log.append(_as_messages(detect(*_due(settled), rules)), batch.part)
+        append_once(_alerts(settled, rules), table, batch.part)
 
     feeds = in_market_time(job, executions.drop("arrived_at"), quotes.drop("arrived_at"))
     when_settled(job, "detection", feeds, handle, step=rules.window, margin=rules.lookback)
@@ -73,15 +76,17 @@ def start_detection(
     quarantine: str,
     rules: Rules = STANDARD_RULES,
 ) -> None:
-    """``start_rules`` for two raw feeds, with unreadable messages set aside as they come."""
+    """``start_rules`` from raw feeds to a log of unkeyed JSON, setting unreadable input aside."""
 
     def handle(settled: Settled, batch: Batch) -> None:
-        executions, quotes = _due(settled)
+        executions, quotes = settled.rows["executions"], settled.rows["quotes"]
         if settled.has_untimed:
             unreadable = rejects(executions, EXECUTION).unionByName(rejects(quotes, QUOTE))
-            append_once(unreadable, quarantine, batch.part)
-        alerts = detect(readable(executions, EXECUTION), readable(quotes, QUOTE), rules)
-        alert_log.append(_as_messages(alerts), batch.part)
+            append_once(unreadable.hint("rebalance"), quarantine, batch.part)
+        typed = {"executions": readable(executions, EXECUTION), "quotes": readable(quotes, QUOTE)}
+        alerts = _alerts(settled._replace(rows=typed), rules)
+        messages = alerts.select(to_payload(ALERT.fields).alias("payload"))
+        alert_log.append(messages.withColumn("msg_key", F.lit(None).cast(TEXT)), batch.part)
 
     # Timed and untimed rows part ways further on. Behind a shuffle they share one decoding.
     decoded = [
@@ -112,25 +117,16 @@ def start_quote_matches(
     executions: DataFrame,
     quotes: DataFrame,
     table: str,
-    lookback: int = STANDARD_RULES.lookback,
+    rules: Rules = STANDARD_RULES,
 ) -> None:
     """Append each execution with each of its recent quotes, or once with nulls if it has none."""
 
     def handle(settled: Settled, batch: Batch) -> None:
-        due, recent = _due(settled)
-        matches = interval_join(
-            due.withColumnRenamed("msg_offset", "execution_offset"),
-            recent.withColumnRenamed("msg_offset", "quote_offset"),
-            key="security_id",
-            left_time="execution_time",
-            right_time="quote_time",
-            before=lookback,
-            how="left",
-        )
+        matches = join_recent(*_due(settled), rules, "left")
         append_once(matches.select(*MATCH.fieldNames()), table, batch.part)
 
     feeds = in_market_time(job, executions.drop("arrived_at"), quotes.drop("arrived_at"))
-    when_settled(job, "matches", feeds, handle, step=SECOND, margin=lookback)
+    when_settled(job, "matches", feeds, handle, step=SECOND, margin=rules.lookback)
 
 
 def execution_quote_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:

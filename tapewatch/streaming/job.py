@@ -14,7 +14,7 @@ from tapewatch.functions.times import MILLISECOND, SECOND
 from tapewatch.schemas import MESSAGE
 from tapewatch.sources import files
 from tapewatch.sources.logs import MessageLog
-from tapewatch.streaming.clock import Clock, to_stream_time
+from tapewatch.streaming.clock import Clock, WhenIdle, to_stream_time
 from tapewatch.streaming.settings import stream_settings
 from tapewatch.streaming.supervisor import Supervisor
 
@@ -56,7 +56,7 @@ class StreamJob:
         from_latest: bool = False,
     ) -> None:
         self.spark, self.folder, self.mode = spark, folder, mode
-        self.every, self.tolerance = every, tolerance
+        self.every, self.tolerance, self.idle_after = every, tolerance, idle_after
         this_run = {"id": uuid.uuid4().hex[:12], "from_latest": from_latest}
         self._first_run = files.remembered(spark, f"{folder}/job", lambda: this_run)
         self._supervisor = Supervisor(every, idle_after)
@@ -79,14 +79,16 @@ class StreamJob:
 
     def read(self, name: str, source: MessageLog, schema: StructType = MESSAGE) -> DataFrame:
         """An input of the job, from the position that its first run chose."""
+        if self.mode is Mode.BACKLOG and any("pertrigger" in key.lower() for key in source.options):
+            raise ValueError("a backlog must be read in one micro-batch, or its rest would be late")
         end_note = f"{self.folder}/start-{name}" if self._first_run["from_latest"] else None
         return source.stream(self.spark, schema, end_note)
 
     def in_event_time(
-        self, name: str, rows: DataFrame, time_column: str, group: str | None = None
+        self, name: str, rows: DataFrame, time_column: str, when_idle: WhenIdle | None = None
     ) -> DataFrame:
-        """``rows`` with a watermarked ``stream_time``. Inputs of one ``group`` may fall idle."""
-        clock = self._clock(name, group, run_on=0)
+        """``rows`` with a watermarked ``stream_time``. By default a silence is waited out."""
+        clock = self._clock(name, when_idle)
         timed = (
             clock.merge_into(rows, time_column)
             .withColumn("stream_time", to_stream_time(F.col("instant")))
@@ -94,9 +96,11 @@ class StreamJob:
         )
         return clock.observed(timed).where(~F.col("is_tick")).drop("instant", "is_tick")
 
-    def with_ticks(self, name: str, rows: DataFrame, time_column: str, run_on: int) -> DataFrame:
+    def with_ticks(
+        self, name: str, rows: DataFrame, time_column: str, when_idle: WhenIdle
+    ) -> DataFrame:
         """``rows`` merged with the ticks of a ``Clock``, for a job that keeps time by itself."""
-        clock = self._clock(name, name, run_on)
+        clock = self._clock(name, when_idle)
         return clock.observed(clock.merge_into(rows, time_column))
 
     def append(self, name: str, rows: DataFrame, table: str) -> None:
@@ -149,12 +153,12 @@ class StreamJob:
         """Stop all queries. Nothing is closed; a later run goes on from here."""
         self._supervisor.stop()
 
-    def _clock(self, name: str, group: str | None, run_on: int) -> Clock:
-        clock = Clock(self.spark, f"{self.folder}/clocks/{name}", name, group, run_on)
+    def _clock(self, name: str, when_idle: WhenIdle | None) -> Clock:
+        clock = Clock(self.spark, f"{self.folder}/clocks/{name}", name, when_idle)
         if self.mode is Mode.BACKLOG:
             clock.close()
         elif clock.closed:
             raise RuntimeError(f"a backlog run has closed {self.folder}; use a new job folder")
-        elif group:
+        elif when_idle:
             self._supervisor.mind(clock)
         return clock

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from tapewatch.workspace import is_single_machine
 
-# Used unless the session says otherwise: state on disk rather than on the heap, and sessions merged
-# before the shuffle, so that a busy key arrives as a few rows.
+# Used unless the session says otherwise: state on disk rather than on the heap; sessions merged
+# before the shuffle, so that a busy key arrives as a few rows; and small results in few files.
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,6 +16,7 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # This rule drops the ticks from the plan of a micro-batch that has none. That changes which columns

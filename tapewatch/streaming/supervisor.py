@@ -91,7 +91,8 @@ class Supervisor:
         """Block until live queries have handled what has arrived, and no silence holds them up."""
 
         def held_back() -> bool:
-            targets = [self._idle_target(clock, clock.run_on) for clock in self._clocks.values()]
+            clocks = self._clocks.values()
+            targets = [self._idle_target(clock, clock.when_idle.run_on) for clock in clocks]
             return any(target is not None for target in targets)
 
         self._wait_for_each(StreamingQuery.processAllAvailable)
@@ -119,13 +120,13 @@ class Supervisor:
                 self.late_rows += late
                 log.warning("%s dropped at least %d late rows", progress.name, late)
 
-    def _idle_target(self, clock: Clock, silence: int) -> int | None:
-        """Where this much silence takes the clock, if that is ahead of where it stands."""
-        group = [other.newest for other in self._clocks.values() if other.group == clock.group]
-        leader = max((instant for instant in group if instant is not None), default=None)
+    def _idle_target(self, clock: Clock, lead: int) -> int | None:
+        """The time ``lead`` after the newest of the clock's group, unless the clock is there."""
+        peers = [c for c in self._clocks.values() if c.when_idle.group == clock.when_idle.group]
+        leader = max((peer.newest for peer in peers if peer.newest is not None), default=None)
         if leader is None:
             return None
-        target = leader + min(silence, clock.run_on)
+        target = leader + lead
         return target if clock.position is None or clock.position < target else None
 
     def _advance_idle_inputs(self) -> bool:
@@ -136,7 +137,8 @@ class Supervisor:
         for clock in self._clocks.values():
             clock.note(min(looks), 0, None)
             silence = min(looks) - clock.heard_at
-            target = self._idle_target(clock, silence // SECOND * SECOND)
+            lead = clock.when_idle.lead_after(silence // SECOND * SECOND)
+            target = self._idle_target(clock, lead)
             if silence >= self._idle_after and target is not None:
                 clock.advance(target)
                 advanced = True

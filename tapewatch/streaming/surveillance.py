@@ -31,8 +31,9 @@ def start_surveillance(
     start_detection(job, execution_log, quote_log, alert_log, destinations.quarantine, rules)
     job.drain()
     # The job's start position is about the feeds; its own alerts are always read from the first.
-    messages = alert_log.stream(job.spark, MESSAGE, None)
-    start_cycles(job, decode(messages, ALERT, key=["event_time"]), destinations, "event_time")
+    alerts = decode(alert_log.stream(job.spark, MESSAGE, None), ALERT, key=["event_time"])
+    # Detection writes once per window, and later if it waits for a feed; neither pause is a lull.
+    start_cycles(job, alerts, destinations, "event_time", patience=rules.window + job.idle_after)
 
 
 def market_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tapewatch.sources.senders import OutageSender, Sender
 from tapewatch.sources.tables import append_any, append_once, load, read_output
 from tapewatch.streaming.backlog import stored_log
 from tapewatch.streaming.carry import Carry
+from tapewatch.streaming.clock import WhenIdle
 from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, Mode, StreamJob
 from tapewatch.workspace import cached, new_workspace
@@ -42,12 +43,15 @@ def start_cycles(
     destinations: Destinations,
     time_column: str = "arrived_at",
     cycle: int = CYCLE,
+    patience: int = 0,
 ) -> None:
     """Triage and deliver a stream of decoded alert messages in epoch-aligned cycles.
 
     A cycle is handled once the log's time has passed its end by the job's tolerance, so the result
     doesn't depend on where micro-batches or runs are cut. Until then its alerts are carried along.
     A watermark would drop an alert that turns up after that; here it is triaged as a straggler.
+
+    Once the log has been silent for ``patience``, its time runs on with the wall clock.
     """
     open_cycles = Carry(job, "open_cycles", TABLES[ALERT.table])
     precedence = by_arrival() if time_column == "arrived_at" else by_content()
@@ -73,8 +77,8 @@ def start_cycles(
             if oldest < closed_until:
                 send(in_cycles(waiting.where(due), time_column, cycle), batch.part)
 
-    timed = job.with_ticks("alerts", decoded, time_column, run_on=cycle + job.tolerance)
-    job.each_batch("triage", timed, handle)
+    when_idle = WhenIdle("alerts", run_on=cycle + job.tolerance, patience=patience)
+    job.each_batch("triage", job.with_ticks("alerts", decoded, time_column, when_idle), handle)
 
 
 def start_cycle_triage(

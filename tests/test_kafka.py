@@ -80,5 +80,6 @@ def test_publishing_in_waves_keeps_each_key_in_order(spark, topic, tmp_path):
 def test_addresses():
     assert open_log("kafka://a:9092,b:9092/alerts") == KafkaLog("a:9092,b:9092", "alerts")
     assert open_log("hdfs://store/alerts") == FolderLog("hdfs://store/alerts")
+    assert open_log("/alerts?maxFilesPerTrigger=2").options == {"maxFilesPerTrigger": "2"}
     with pytest.raises(ValueError):
         open_log("kafka://a:9092")

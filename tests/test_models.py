@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -37,8 +37,8 @@ def test_clipping(spark, task_limit):
         "heavy tail": [round(chance.paretovariate(1.5), 1) / 1000 for _ in range(400)],
         "never settles": [0.0] * 50 + [10.0**power for power in range(25)],
     }
-    rows = [(security, value) for security, values in values_of.items() for value in values]
-    table = spark.createDataFrame(rows, "security_id string, deviation double")
+    rows = [(name, *item) for name, values in values_of.items() for item in Counter(values).items()]
+    table = spark.createDataFrame(rows, "security_id string, deviation double, weight long")
     found = deviations.clipped_thresholds(table, task_limit=task_limit)
     assert_same_rows(found.collect(), clipped_by_hand(values_of))
 

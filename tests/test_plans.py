@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapewatch.catalog import QUERIES
 from tapewatch.functions.times import MILLISECOND, from_micros
 from tapewatch.operators.decoding import decode, readable
-from tapewatch.operators.rules import detect, recent_quotes
+from tapewatch.operators.rules import detect, recent_mids
 from tapewatch.plans import activity, investigation
 from tapewatch.schemas import PRICE, QUOTE
 from tapewatch.sources.tables import load, load_market
@@ -59,7 +59,8 @@ def test_every_join_has_a_key(spark, sample_data, name):
 
 def test_detection_takes_one_join_and_reads_only_what_it_needs(spark, sample_data):
     plan = plan_of(detect(*load_market(spark, sample_data)))
-    assert (operators(plan, "SortMergeJoin"), operators(plan, "Exchange")) == (1, 3)
+    # One shuffle merges equal quotes, two feed the join, and one counts the windows.
+    assert (operators(plan, "SortMergeJoin"), operators(plan, "Exchange")) == (1, 4)
     assert "PushedFilters: [IsNotNull(security_id), IsNotNull(quote_time)]" in plan
     assert "arrived_at" not in plan
 
@@ -72,7 +73,7 @@ def test_a_message_is_parsed_once_whatever_filters_follow(spark, sample_data):
 @pytest.mark.parametrize(
     "job",
     [
-        recent_quotes,
+        recent_mids,
         investigation.prevailing_quotes,
         investigation.evidence,
         lambda executions, quotes: activity.sliding_spikes(executions),
@@ -92,3 +93,19 @@ def test_a_single_security_spreads_over_all_tasks(spark, job):
     )
     sizes = job(executions, quotes).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 8 and max(size for _, size in sizes) < 0.2 * sum(size for _, size in sizes)
+
+
+def test_floods_of_copies_are_counted_rather_than_paired(spark):
+    """Paired one by one, these would make 250 billion comparisons."""
+    copies, time = 500_000, from_micros(F.lit(0))
+    rows = spark.range(copies).selectExpr("id AS msg_offset", "'ONLY' AS security_id")
+    price = F.lit(1).cast(PRICE)
+    quotes = rows.withColumns(
+        {"quote_id": F.lit("q"), "bid_price": price, "ask_price": price, "quote_time": time}
+    )
+    one_is_off = F.when(F.col("msg_offset") == 0, price * 2).otherwise(price)
+    executions = rows.withColumns(
+        {"execution_id": F.lit("e"), "execution_price": one_is_off, "execution_time": time}
+    )
+    raised = detect(executions, quotes).groupBy("fraud_type").count().collect()
+    assert dict(raised) == {"PRICE_DEVIATION": copies, "VOLUME_SPIKE": 1}

@@ -31,7 +31,8 @@ CASES = {
 
 def alerts_of(spark, executions, quotes, rules=Rules()):
     tables = frame(spark, "trade_executions", executions), frame(spark, "market_quotes", quotes)
-    return sorted(map(tuple, detect(*tables, rules).collect()), key=repr)
+    contents = [table.drop("msg_offset", "arrived_at") for table in tables]
+    return sorted(map(tuple, detect(*contents, rules).collect()), key=repr)
 
 
 def test_quote_rules_at_their_limits(spark):

@@ -81,11 +81,6 @@ def written(start_job, schema):
     return start
 
 
-def rules(run):
-    detection.start_rules(run.job, *run.streams, FolderLog(run.output))
-    return lambda: detection.logged_alerts(run.spark, FolderLog(run.output))
-
-
 def ingested(run):
     ingest.start_ingest(run.job, *run.logs, QUOTE, run.output, run.table("quarantine"))
     return run.result(TABLES[QUOTE.table][:-1])
@@ -129,7 +124,7 @@ def all_stages(run):
 
 
 JOBS = {
-    "detect_alerts_batch": (rules, EXECUTIONS | QUOTES),
+    "detect_alerts_batch": (written(detection.start_rules, ALERT.schema), EXECUTIONS | QUOTES),
     "execution_quote_matches_stream": (
         written(detection.start_quote_matches, detection.MATCH),
         EXECUTIONS | QUOTES,

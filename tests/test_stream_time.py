@@ -5,9 +5,10 @@ import time
 import pytest
 
 from tapewatch.functions.times import HOUR, MILLISECOND, SECOND
+from tapewatch.schemas import ALERT
 from tapewatch.sources.generated import generated_stream, generated_table
-from tapewatch.sources.logs import FolderLog
-from tapewatch.streaming.detection import logged_alerts, start_rules
+from tapewatch.sources.tables import read_output
+from tapewatch.streaming.detection import start_rules
 from tapewatch.streaming.job import Mode, StreamJob
 from tapewatch.streaming.windows import quote_floods, quote_window_counts
 from tests.rows import Inbox, at, execution, quote
@@ -18,7 +19,7 @@ class Market:
         self.spark, self.job_folder = spark, str(folder / "job")
         self.executions = Inbox(folder, "trade_executions")
         self.quotes = Inbox(folder, "market_quotes")
-        self.alert_log = FolderLog(str(folder / "alerts"))
+        self.alerts = str(folder / "alerts")
 
     def reach(self, ms):
         """Move both feeds on, without cause for an alert."""
@@ -26,7 +27,7 @@ class Market:
         self.quotes.deliver([quote("CLOCK", ms)])
 
     def start(self, job):
-        start_rules(job, self.executions.stream(job), self.quotes.stream(job), self.alert_log)
+        start_rules(job, self.executions.stream(job), self.quotes.stream(job), self.alerts)
 
     def run(self, mode=Mode.ONCE, idle_after=HOUR, **options):
         with StreamJob(self.spark, self.job_folder, mode, idle_after=idle_after, **options) as job:
@@ -34,7 +35,8 @@ class Market:
         return job
 
     def alert_ids(self):
-        return sorted(row.event_id for row in logged_alerts(self.spark, self.alert_log).collect())
+        alerts = read_output(self.spark, self.alerts, ALERT.schema)
+        return sorted(row.event_id for row in alerts.collect())
 
 
 @pytest.fixture
@@ -96,6 +98,18 @@ def test_the_latest_position_is_taken_once(market):
         market.run()
 
 
+def test_a_rate_limit_cuts_micro_batches_but_may_not_cut_a_backlog(spark, market):
+    market.quotes.log.options["maxFilesPerTrigger"] = "2"
+    for ms in range(3):
+        market.reach(ms)
+    sizes = []
+    with StreamJob(spark, market.job_folder) as job:
+        job.each_batch("cut", market.quotes.stream(job), lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [2, 1]
+    with pytest.raises(ValueError, match="one micro-batch"):
+        market.run(Mode.BACKLOG)
+
+
 def test_a_flood_waits_for_both_feeds(spark, market, tmp_path):
     def floods():
         with StreamJob(market.spark, market.job_folder, idle_after=HOUR) as job:
