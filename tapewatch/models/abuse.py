@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import deviation, is_usable_quote, mid
-from tapewatch.functions.times import micros, period_no
-from tapewatch.operators.as_of import as_of_join
-from tapewatch.operators.rules import STANDARD_RULES, Rules
+from tapewatch.functions.times import micros
+from tapewatch.operators.as_of import On, as_of_join
+from tapewatch.operators.rules import STANDARD_RULES, Rules, with_window_count
 from tapewatch.plans.verdicts import labels
 from tapewatch.sources import files
 from tapewatch.sources.tables import load, load_market
@@ -47,23 +47,19 @@ def execution_features(
     order = ["quote_time", "msg_offset"]
     mids = quotes.where(is_usable_quote()).select("security_id", *order, mid().alias("mid"))
     trades = executions.drop("execution_id")
-    quoted = as_of_join(
-        trades, mids, key="security_id", probe_time="execution_time", fact_order=order
-    )
+    quoted = as_of_join(trades, mids, On("security_id", "execution_time", order))
 
     off_market = deviation(F.col("execution_price"), F.col("previous.mid"))
     quote_age = micros("execution_time") - micros("previous.quote_time")
-    alone_if_untimed = F.when(F.col("execution_time").isNull(), F.col("msg_offset"))
-    window = period_no("execution_time", rules.window), "security_id", alone_if_untimed
-    neighbours = F.count("*").over(Window.partitionBy(*window))
+    neighbours = F.coalesce("execution_count", F.lit(1))
     features = [
         _in_steps(F.coalesce(off_market, F.lit(0.0)) * 100, step=0.25, top=6.0),
         off_market.isNull(),
         ~(quote_age <= rules.lookback).eqNullSafe(True),
-        F.col("neighbours") > rules.volume_limit,
-        _in_steps(F.log2("neighbours"), step=0.5, top=8.0),
+        neighbours > rules.volume_limit,
+        _in_steps(F.log2(neighbours), step=0.5, top=8.0),
     ]
-    return quoted.withColumn("neighbours", neighbours).select(
+    return with_window_count(quoted, executions, rules.window).select(
         F.col("msg_offset").alias("execution_offset"),
         F.col("arrived_at").cast("date").alias("arrival_date"),
         *[value.cast("double").alias(name) for name, value in zip(FEATURES, features, strict=True)],

@@ -13,9 +13,7 @@ from tapewatch.schemas import DOUBLE, INT, LONG, TEXT, columns
 from tapewatch.sources.tables import load_market
 from tapewatch.workspace import broadcast_if_small, checkpointed
 
-_THRESHOLD = columns(
-    security_id=TEXT, pairs=LONG, kept_pairs=LONG, rounds=INT, threshold=DOUBLE
-)
+_THRESHOLD = columns(security_id=TEXT, pairs=LONG, kept_pairs=LONG, rounds=INT, threshold=DOUBLE)
 # Keeps rounding errors from clipping values that are all equal.
 _SLACK = 1e-12
 
@@ -34,7 +32,7 @@ def pair_deviations(
 
 def deviation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's typical and extreme deviation in the stored market."""
-    # A sketch would have to be fed pair by pair, and a busy security has far fewer values.
+    # Exact, because a sketch takes no weights and a busy security has far more pairs than values.
     values = pair_deviations(*load_market(spark, data_dir))
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     return quantiles(values, "security_id", "deviation", shares).withColumnRenamed("total", "pairs")

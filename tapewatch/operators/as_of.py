@@ -1,4 +1,11 @@
-"""Look up the rows nearest in time to a probe, without ever forming the pairs."""
+"""Look up the facts nearest in time to a probe, without ever forming the pairs.
+
+Probes and facts of a key are sorted together, one block of time per task. If some block is too
+crowded for that, both sides are thinned to a few rows per instant and the answers joined back.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +13,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import floor_div, micros
 from tapewatch.operators.ordered import (
     TIME_BLOCK,
+    is_crowded,
     over_earlier,
     over_later,
     running,
@@ -13,86 +21,116 @@ from tapewatch.operators.ordered import (
 )
 
 
-def _timeline(
-    probes: DataFrame, facts: DataFrame, key: str, probe_time: str, fact_order: list[str]
-) -> DataFrame:
-    """Probes and facts as one sequence per key, each fact packed into ``_fact``, order first."""
-    fact_time = fact_order[0]
-    content = [name for name in facts.columns if name not in (key, *fact_order)]
-    packed = facts.where(F.col(key).isNotNull() & F.col(fact_time).isNotNull()).select(
-        F.col(key).alias("_key"),
-        micros(fact_time).alias("_at"),
-        F.lit(False).alias("_is_probe"),
-        F.struct(*fact_order, *content).alias("_fact"),
-    )
-    # A probe without a time finds nothing: it gets the null key, which no fact has, and a made-up
-    # instant that spreads such probes over a few thousand blocks.
-    scattered = F.pmod(F.xxhash64(*probes.columns), F.lit(4096)) * TIME_BLOCK
-    placed = probes.withColumns(
-        {
-            "_key": F.when(F.col(probe_time).isNotNull(), F.col(key)),
-            "_at": F.coalesce(micros(probe_time), scattered),
-            "_is_probe": F.lit(True),
-        }
-    )
-    return placed.unionByName(packed, allowMissingColumns=True)
+class On(NamedTuple):
+    """The columns of a lookup. ``fact_order`` is the fact's time, then what breaks ties."""
 
+    key: str
+    probe_time: str
+    fact_order: list[str]
 
-def as_of_join(
-    probes: DataFrame, facts: DataFrame, *, key: str, probe_time: str, fact_order: list[str]
-) -> DataFrame:
+
+def as_of_join(probes: DataFrame, facts: DataFrame, on: On) -> DataFrame:
     """Add to every probe the facts of its key on either side of it, at any distance.
 
     ``previous`` is the last fact at or before the probe's time and ``next`` the first one after it,
-    each as a struct, or null. ``fact_order`` names the fact's time, then what breaks ties. A side
-    that the caller doesn't select is never computed.
+    each as a struct, or null. A side that the caller doesn't select is never computed.
     """
-    found = running(
-        _timeline(probes, facts, key, probe_time, fact_order),
-        keys=["_key"],
-        blocks=time_blocks(F.col("_at")),
-        order=["_at", "_is_probe"],
-        previous=over_earlier(F.max, F.col("_fact")),
-        next=over_later(F.min, F.col("_fact")),
-    )
-    return found.where("_is_probe").select(*probes.columns, "previous", "next")
 
+    def look_up(timeline: DataFrame) -> DataFrame:
+        return running(
+            timeline,
+            keys=["_key"],
+            blocks=time_blocks(F.col("_at")),
+            order=["_at", "_is_probe"],
+            previous=over_earlier(F.max, F.col("_fact")),
+            next=over_later(F.min, F.col("_fact")),
+        )
 
-def nearest_facts(
-    probes: DataFrame,
-    facts: DataFrame,
-    *,
-    key: str,
-    probe_time: str,
-    fact_order: list[str],
-    count: int,
-    reach: int,
-) -> DataFrame:
+    return _answer(probes, facts, on, look_up, ["previous", "next"], count=1, how="left")
+
+
+def nearest_facts(probes: DataFrame, facts: DataFrame, on: On, count: int, reach: int) -> DataFrame:
     """Each probe with up to ``count`` facts of its key on either side, at most ``reach`` away.
 
     ``fact`` is the fact as a struct. ``place`` is -1 for the last one at or before the probe's time
     and 1 for the first one after it. A time block also receives the facts within reach of its edges
-    and numbers them, so a probe asks for its neighbours by number, however dense the facts are.
+    and numbers them, so a probe asks for its neighbours by number. ``fact_order`` must be unique.
     """
-    width = 6 * reach
-    at, is_probe = F.col("_at"), F.col("_is_probe")
-    margin = F.when(is_probe, 0).otherwise(reach)
+    at, is_probe, place = F.col("_at"), F.col("_is_probe"), F.col("place")
+    margin, width = F.when(is_probe, 0).otherwise(reach), 6 * reach
     blocks = F.sequence(floor_div(at - margin, width), floor_div(at + margin, width))
     in_block = (
         Window.partitionBy("_block", "_key")
         .orderBy("_at", "_is_probe", "_fact")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    same_number = Window.partitionBy("_block", "_key", "_number")
     places = F.lit([*range(-count, 0), *range(1, count + 1)])
-    place = F.col("place")
-    asked = (
-        _timeline(probes, facts, key, probe_time, fact_order)
-        .withColumn("_block", F.explode(blocks))
-        .withColumn("_facts_so_far", F.count("_fact").over(in_block))
-        .withColumn("place", F.explode(F.when(is_probe, places).otherwise(F.lit([0]))))
-        .withColumn("_number", F.col("_facts_so_far") + place + (place < 0).cast("int"))
+
+    def look_up(timeline: DataFrame) -> DataFrame:
+        return (
+            timeline.withColumn("_block", F.explode(blocks))
+            .withColumn("_facts_so_far", F.count("_fact").over(in_block))
+            .withColumn("place", F.explode(F.when(is_probe, places).otherwise(F.lit([0]))))
+            .withColumn("_number", F.col("_facts_so_far") + place + (place < 0).cast("int"))
+            .withColumn("fact", F.first("_fact", ignorenulls=True).over(same_number))
+            .where(F.abs(micros(F.col("fact")[on.fact_order[0]]) - at) <= reach)
+        )
+
+    return _answer(probes, facts, on, look_up, ["place", "fact"], count, how="inner")
+
+
+def _answer(
+    probes: DataFrame,
+    facts: DataFrame,
+    on: On,
+    look_up: Callable[[DataFrame], DataFrame],
+    answers: list[str],
+    count: int,
+    how: str,
+) -> DataFrame:
+    facts = facts.where(F.col(on.key).isNotNull() & F.col(on.fact_order[0]).isNotNull())
+    timeline = _timeline(probes, facts, on)
+    if not is_crowded(timeline, ["_key"], time_blocks(F.col("_at"))):
+        return look_up(timeline).where("_is_probe").select(*probes.columns, *answers)
+
+    instant = [on.key, on.probe_time]
+    thinned = _timeline(probes.select(instant).distinct(), _outermost(facts, on, count), on)
+    found = look_up(thinned).where("_is_probe").select(*instant, *answers)
+    return probes.join(found, instant, how).select(*probes.columns, *answers)
+
+
+def _outermost(facts: DataFrame, on: On, count: int) -> DataFrame:
+    """The first and last facts of each instant; no probe can be nearest to those between them.
+
+    Spark applies such a limit per group before the shuffle as well.
+    """
+    same_instant = Window.partitionBy(on.key, on.fact_order[0])
+    ranks = [
+        F.row_number().over(same_instant.orderBy(*map(direction, on.fact_order)))
+        for direction in (F.asc, F.desc)
+    ]
+    first, last = [facts.withColumn("_rank", rank).where(F.col("_rank") <= count) for rank in ranks]
+    return first.union(last).drop("_rank").distinct()
+
+
+def _timeline(probes: DataFrame, facts: DataFrame, on: On) -> DataFrame:
+    """Probes and facts as one sequence per key, each fact packed into ``_fact``, order first."""
+    content = [name for name in facts.columns if name not in (on.key, *on.fact_order)]
+    packed = facts.select(
+        F.col(on.key).alias("_key"),
+        micros(on.fact_order[0]).alias("_at"),
+        F.lit(False).alias("_is_probe"),
+        F.struct(*on.fact_order, *content).alias("_fact"),
     )
-    same_number = Window.partitionBy("_block", "_key", "_number")
-    answered = asked.withColumn("fact", F.first("_fact", ignorenulls=True).over(same_number))
-    near = F.abs(micros(F.col("fact")[fact_order[0]]) - at) <= reach
-    return answered.where(is_probe & near).select(*probes.columns, "place", "fact")
+    # A probe without a time finds nothing: it gets the null key, which no fact has, and a made-up
+    # instant that spreads such probes over a few thousand blocks.
+    scattered = F.pmod(F.xxhash64(*probes.columns), F.lit(4096)) * TIME_BLOCK
+    placed = probes.withColumns(
+        {
+            "_key": F.when(F.col(on.probe_time).isNotNull(), F.col(on.key)),
+            "_at": F.coalesce(micros(on.probe_time), scattered),
+            "_is_probe": F.lit(True),
+        }
+    )
+    return placed.unionByName(packed, allowMissingColumns=True)

@@ -57,9 +57,9 @@ def deliver(notifications: DataFrame, sender: Sender, outcomes_table: str, part:
     A failure is an outcome, not an error, and isn't retried. Once a half is stored it is never sent
     again. A task that is lost before that repeats its posts, with the same ids.
     """
-    stored = []
+    labels, stored = {"outcome": outcome(), "action_text": action_text()}, []
     for half, name in urgent_first(notifications, part):
-        answered = sender(half.where(is_valid())).withColumn("outcome", outcome())
+        answered = sender(half.where(is_valid())).withColumns(labels)
         invalid = half.where(~is_valid()).withColumn("outcome", F.lit("invalid"))
         outcomes = answered.unionByName(invalid, allowMissingColumns=True)
         stored.append(append_once(outcomes, outcomes_table, name))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import SECOND, floor_div
 from tapewatch.workspace import checkpointed
 
-# The longest stretch of one security's rows that a single task has to sort.
+# The stretch of one security's rows that a task sorts, and the most rows it should get that way.
 TIME_BLOCK = 30 * SECOND
+MAX_BLOCK_ROWS = 1_000_000
 OFFSET_BLOCK_BITS = 22
 
 
@@ -50,6 +51,12 @@ def offset_blocks(offset: str) -> list[Column]:
     return [F.shiftright(offset, 2 * OFFSET_BLOCK_BITS), F.shiftright(offset, OFFSET_BLOCK_BITS)]
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column]) -> bool:
+    """Whether a burst or a flood of copies makes some block too large for one task."""
+    (largest,) = rows.groupBy(*blocks, *keys).count().agg(F.max("count")).first()
+    return (largest or 0) > MAX_BLOCK_ROWS
+
+
 def running(
     rows: DataFrame,
     *,
@@ -95,13 +102,15 @@ def _scan(
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in ``order``, without gaps. Also returns how many there are.
 
-    Range partitioning balances the sort on all of ``order``, however lopsided its first column is.
+    Range partitioning balances the sort; even identical rows are parted, by where they come from.
     Its boundaries are sampled, so the sorted rows are checkpointed before their partitions are
-    counted; one count per partition is collected.
+    counted. One count per partition is collected.
     """
     placed = checkpointed(
-        rows.repartitionByRange(*order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
+        .drop("_origin")
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     ranges = placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()

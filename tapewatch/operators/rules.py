@@ -120,6 +120,18 @@ def window_counts(executions: DataFrame, length: int, *measures: Column) -> Data
     )
 
 
+def with_window_count(executions: DataFrame, among: DataFrame, length: int) -> DataFrame:
+    """Add ``execution_count``: the rows of ``among`` in each execution's security and window."""
+
+    def window(number: Column) -> Column:
+        # Wrapped in a struct, a null security equals a null security.
+        return F.struct(number.alias("window_no"), "security_id").alias("window")
+
+    counts = window_counts(among, length).select(window(F.col("window_no")), "execution_count")
+    placed = executions.select("*", window(period_no("execution_time", length)))
+    return placed.join(counts, "window", "left").drop("window")
+
+
 def _alert(
     event_id: Column, kind: str, severity: Column, details: Column, time: Column
 ) -> list[Column]:

@@ -103,7 +103,7 @@ def resend_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     append_once(load(spark, data_dir, "notification_ledger"), f"{workspace}/ledger", "opening")
     attempts = load(spark, data_dir, "delivery_attempts")
     outcomes = resend(attempts, accept_all, f"{workspace}/ledger", f"{workspace}/outcomes")
-    return outcomes.drop("status_code", "error_text")
+    return outcomes.select(*NOTIFICATION.fieldNames(), "failed_attempts", "outcome")
 
 
 def failure_runs(attempts: DataFrame, min_length: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import exact_mid, is_usable_quote
 from tapewatch.functions.times import SECOND, interval, micros, millis_between
-from tapewatch.operators.as_of import as_of_join, nearest_facts
+from tapewatch.operators.as_of import On, as_of_join, nearest_facts
 from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids
 from tapewatch.sources.tables import load_market
 from tapewatch.workspace import checkpointed
@@ -23,14 +23,14 @@ def _trades(executions: DataFrame) -> DataFrame:
 
 def _deviating(executions: DataFrame, quotes: DataFrame, rules: Rules, limit: float) -> DataFrame:
     pairs = recent_mids(executions, quotes, rules)
-    return pairs.where(F.col("deviation") > limit).select(*_TRADE).distinct()
+    return checkpointed(pairs.where(F.col("deviation") > limit).select(*_TRADE).distinct())
 
 
 def _quotes_around(
     probes: DataFrame, quotes: DataFrame, time: str = "execution_time", key: str = "security_id"
 ) -> DataFrame:
     order = [name for name in _QUOTE_ORDER if name in quotes.columns]
-    return as_of_join(probes, quotes, key=key, probe_time=time, fact_order=order)
+    return as_of_join(probes, quotes, On(key, time, order))
 
 
 def prevailing_quotes(executions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -135,11 +135,9 @@ def evidence(
     neighbours = nearest_facts(
         _deviating(executions, quotes, rules, rules.high_deviation_limit),
         quotes.select("security_id", *_QUOTE_ORDER, "bid_price", "ask_price"),
-        key="security_id",
-        probe_time="execution_time",
-        fact_order=_QUOTE_ORDER,
-        count=count,
-        reach=reach,
+        On("security_id", "execution_time", _QUOTE_ORDER),
+        count,
+        reach,
     )
     return neighbours.select(
         "execution_offset",
@@ -166,7 +164,7 @@ def markouts(
     """For each execution with a price alert and each horizon, the mid then minus the price."""
     later = F.col("execution_time") + interval(SECOND) * F.col("horizon_seconds")
     probes = (
-        checkpointed(_deviating(executions, quotes, rules, rules.deviation_limit))
+        _deviating(executions, quotes, rules, rules.deviation_limit)
         .withColumn("horizon_seconds", F.explode(F.lit(list(horizons_seconds))))
         .withColumn("later", later)
     )

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import period_no
-from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids, window_counts
+from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids, with_window_count
 from tapewatch.sources.tables import load, load_market
-from tapewatch.workspace import checkpointed
 
 
 def labels(reviews: DataFrame) -> DataFrame:
@@ -25,23 +23,17 @@ def rule_precision(
     Suspect trades are reviewed more often, so the figures compare rules; they aren't market rates.
     """
     verdicts = labels(reviews).withColumnRenamed("execution_offset", "msg_offset")
-    counts, count = window_counts(executions, rules.window), F.col("execution_count")
-    # Wrapped in a struct, a null security equals a null security.
-    window = F.struct("window_no", "security_id").alias("window")
-    spikes = checkpointed(counts.where(count > rules.volume_limit).select(window, count))
-    judged = (
+    quoted = (
         recent_mids(executions.join(verdicts, "msg_offset"), quotes, rules, "left")
-        .withColumn("window_no", period_no("execution_time", rules.window))
-        .groupBy("execution_offset", "label", "window_no", "security_id")
+        .groupBy("execution_offset", "label", "execution_time", "security_id")
         .agg(F.max("deviation").alias("worst"), F.sum("quotes").alias("quotes"))
-        .select(window, "label", "worst", "quotes")
-        .join(spikes, "window", "left")
     )
+    judged = with_window_count(quoted, executions, rules.window)
     catches = {
         "price": F.col("worst") > rules.deviation_limit,
         "price_high": F.col("worst") > rules.high_deviation_limit,
         "no_quote": F.col("quotes").isNull(),
-        "volume": count.isNotNull(),
+        "volume": F.col("execution_count") > rules.volume_limit,
     }
     catches["any"] = catches["price"] | catches["no_quote"] | catches["volume"]
 

@@ -116,7 +116,7 @@ def upsert(
         count = files.remembered(spark, f"{table}/_buckets", first_layout)
         placed = changes.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
         if not any(name.startswith("bucket=") for name in files.names_in(spark, table)):
-            replace_partitions(placed.repartition(count, "bucket"), table, "bucket")
+            replace_partitions(placed.repartitionByRange("bucket", key), table, "bucket")
             return
         touched = [bucket for (bucket,) in placed.select("bucket").distinct().collect()]
         if not touched:
@@ -127,7 +127,9 @@ def upsert(
         )
         old, new = F.first("stored", ignorenulls=True), F.first("change", ignorenulls=True)
         kept = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(merge(old, new))
-        merged = sides.repartition(count, "bucket").groupBy("bucket", key).agg(kept.alias("row"))
+        # Ranges keep a bucket in few files, yet split one that has grown too large for a task.
+        by_key = sides.repartitionByRange("bucket", key).groupBy("bucket", key)
+        merged = by_key.agg(kept.alias("row"))
         rewrite_partitions(merged.select("row.*", "bucket"), table, "bucket")
 
 

@@ -56,7 +56,7 @@ def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_price_alerts(spikes: DataFrame, prices: DataFrame, before: int, after: int) -> DataFrame:
     pairs = interval_join(
         spikes.select("security_id", F.col("event_time").alias("spike_end")).distinct(),
-        prices.select("security_id", "event_id", "event_time", is_high().alias("high")),
+        prices.select("security_id", "event_id", "event_time", is_high().alias("high")).distinct(),
         key="security_id",
         left_time="spike_end",
         right_time="event_time",

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import is_usable_quote, mid
 from tapewatch.functions.times import SECOND, micros
-from tapewatch.operators.ordered import over_earlier, running, time_blocks
+from tapewatch.operators.ordered import is_crowded, over_earlier, running, time_blocks
 from tapewatch.schemas import DOUBLE, LONG, QUOTE, TEXT, TIME, columns
 from tapewatch.sources.tables import append_once
 from tapewatch.streaming.backlog import into_table
 from tapewatch.streaming.carry import Carry
 from tapewatch.streaming.job import Batch, StreamJob
-from tapewatch.streaming.settled import Settled, when_settled
+from tapewatch.streaming.settled import Settled, parcel_no, when_settled
 
 JUMP = columns(
     quote_offset=LONG,
@@ -27,10 +27,13 @@ _MID = columns(security_id=TEXT, quote_time=TIME, msg_offset=LONG, mid=DOUBLE)
 
 def jumps(mids: DataFrame, limit: float) -> DataFrame:
     """The moves of more than ``limit`` between consecutive mids of one security and date."""
+    blocks = time_blocks(micros("quote_time"))
+    if is_crowded(mids, ["security_id"], blocks):
+        blocks.append(F.struct("quote_time", parcel_no()))
     linked = running(
         mids,
         keys=["security_id"],
-        blocks=time_blocks(micros("quote_time")),
+        blocks=blocks,
         order=["quote_time", "msg_offset"],
         previous=over_earlier(F.max, F.struct("quote_time", "msg_offset", "mid")),
     )

@@ -61,6 +61,8 @@ def start_cycles(
             outcomes = deliver(made, destinations.sender, destinations.outcomes, part)
         if destinations.ledger:
             append_once(ledger_entries(outcomes, F.col("cycle_end")), destinations.ledger, part)
+        if log.isEnabledFor(logging.INFO):
+            log.info("outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

@@ -7,6 +7,7 @@ import pytest
 
 import tapewatch
 from tapewatch.catalog import QUERIES
+from tapewatch.operators import ordered
 from tests.compare import assert_matches_sql
 
 
@@ -18,6 +19,13 @@ def _expected_sql() -> dict[str, str]:
 
 
 EXPECTED_SQL = _expected_sql()
+WITH_A_PLAN_FOR_CROWDS = [
+    "prevailing_quote_match",
+    "no_quote_causes",
+    "alert_evidence_bundles",
+    "flagged_execution_markouts",
+    "mid_jump_stream",
+]
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
@@ -28,3 +36,9 @@ def test_on_edge_cases(spark, harsh, name):
 @pytest.mark.parametrize("name", EXPECTED_SQL)
 def test_on_realistic_tables(spark, sample_data, name):
     assert_matches_sql(QUERIES[name](spark, sample_data), EXPECTED_SQL[name], sample_data)
+
+
+@pytest.mark.parametrize("name", WITH_A_PLAN_FOR_CROWDS)
+def test_the_plan_for_crowded_blocks(spark, harsh, monkeypatch, name):
+    monkeypatch.setattr(ordered, "MAX_BLOCK_ROWS", 0)
+    assert_matches_sql(QUERIES[name](spark, harsh), EXPECTED_SQL[name], harsh)

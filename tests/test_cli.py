@@ -72,3 +72,26 @@ def test_queries_are_listed_and_run_by_name(run, rows_in, harsh, capsys):
     assert all(f" {name} " in listed for name in QUERIES)
     run(f"query volume_rule_backtest --data {harsh} --output out:result")
     assert rows_in("result") == 20
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "intake --requests in:notification_requests --ledger out:t --acknowledgements out:a"
+        " --quarantine out:q --job-folder out:job --mode once",
+        "cases --history in:fraud_alerts --alerts in:alert_messages --output out:t"
+        " --quarantine out:q --job-folder out:job --mode once",
+        "deduplicate --executions in:trade_executions --output out:d --untimed out:t"
+        " --job-folder out:job --mode once",
+        "triage-once --alerts in:alert_messages --notifications out:t --reports out:r"
+        " --quarantine out:q --job-folder out:job",
+        "read-new --alerts in:alert_messages --group desk --commits out:c --inbox out:t",
+        "resend --attempts in:delivery_attempts --ledger out:t --outcomes out:o --dry-run",
+        "merge-archive --messages in:execution_messages --session s --archive out:t"
+        " --quarantine out:q",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_command_fills_its_table(run, rows_in, line):
+    run(line)
+    assert rows_in("t") > 0

@@ -44,7 +44,7 @@ def test_each_valid_notification_is_posted_once_and_urgent_ones_first(spark, tmp
     rows = [
         ("digest", "MEDIUM", "200", "A"),
         ("created", "HIGH", "201", "A"),
-        ("unanswered", "HIGH", "silence", "A"),
+        ("lost", "HIGH", "silence", "A"),
         ("nameless", "HIGH", "200", None),
     ]
     journal, notifications = tmp_path / "journal", spark.createDataFrame(rows, NOTIFICATION)
@@ -52,16 +52,32 @@ def test_each_valid_notification_is_posted_once_and_urgent_ones_first(spark, tmp
     for _ in range(2):
         stored = deliver(notifications, sender, str(tmp_path / "out"), "one")
     assert {row.alert_id: row[4:] for row in stored.collect()} == {
-        "digest": (200, None, "sent"),
-        "created": (201, None, "http_failure"),
-        "unanswered": (None, "timed out", "transport_failure"),
-        "nameless": (None, None, "invalid"),
+        "digest": (200, None, "sent", "Alerta digest enviado"),
+        "created": (201, None, "http_failure", "Falha 201 em created"),
+        "lost": (None, "timed out", "transport_failure", "Falha ao enviar lost: timed out"),
+        "nameless": (None, None, "invalid", None),
     }
     posts = [json.loads(line) for line in journal.read_text().splitlines()]
     assert [body["severity"] for _, _, body in posts] == ["HIGH", "HIGH", "MEDIUM"]
     assert posts[-1] == [URL, 5.0, dict(zip(NOTIFICATION.fieldNames(), rows[0], strict=True))]
 
 
+def test_a_task_that_dies_while_posting_leaves_one_outcome_each(spark, tmp_path):
+    marker = tmp_path / "died"
+
+    def post(url, body, timeout):
+        if json.loads(body)["alert_id"] == "3" and not marker.exists():
+            marker.touch()
+            raise MemoryError("made-up loss of the task")
+        return 200
+
+    notifications = spark.createDataFrame([(n, "HIGH", "", "") for n in "012345"], NOTIFICATION)
+    sender = HttpSender(URL, lanes=2, post=post)
+    stored = deliver(notifications, sender, str(tmp_path / "out"), "one").collect()
+    assert marker.exists()
+    assert sorted((row.alert_id, row.outcome) for row in stored) == [(n, "sent") for n in "012345"]
+
+
 @pytest.mark.parametrize("status", [200, 503])
 def test_post_json_returns_any_status(monkeypatch, status):
     seen = SimpleNamespace()

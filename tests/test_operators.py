@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.times import MILLISECOND
 from tapewatch.operators import overlap
-from tapewatch.operators.as_of import as_of_join
+from tapewatch.operators.as_of import On, as_of_join
 from tapewatch.operators.components import with_components
 from tapewatch.operators.cooldown import WAIT, arrival_instants, inherited_waits, passed_alerts
 from tapewatch.operators.interval_join import interval_join
@@ -81,7 +81,7 @@ def test_interval_join_equals_the_plain_range_join(spark, left, right, before, a
 @given(events, events)
 def test_as_of_join_finds_both_neighbours_across_blocks(spark, probes, facts):
     sides = side(spark, "p", probes, 7_500), side(spark, "f", facts, 7_500)
-    joined = as_of_join(*sides, key="key", probe_time="p_time", fact_order=["f_time", "f"])
+    joined = as_of_join(*sides, On("key", "p_time", ["f_time", "f"]))
     expected = []
     for number, probe in enumerate(probes):
         found = same_key(probe, facts)
@@ -121,6 +121,14 @@ def test_numbering_runs_on_across_partitions(spark):
     assert [row[:2] for row in found] == sorted(row[:2] for row in found)
 
 
+def test_identical_rows_are_numbered_in_several_tasks(spark):
+    copies = spark.range(4000, numPartitions=8).selectExpr("string(id < 0) AS same")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed, _ = numbered(copies, ["same"], "place")
+    assert [row.place for row in placed.collect()] == list(range(1, 4001))
+    assert placed.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_cooldown_equals_a_sequential_pass_wherever_it_is_cut(spark):
     chance, cooldown_ms = random.Random(1), 10
     spans = {"dense": 2_500, "sparse": 60_000}

@@ -205,6 +205,18 @@ def test_pieces_and_replays_change_nothing(spark, harsh, tmp_path, name):
     assert_matches_sql(result(), EXPECTED_SQL[name], harsh)
 
 
+def test_rows_that_left_the_state_survive_the_loss_of_their_cache(spark, harsh, monkeypatch):
+    alerts_of = detection._alerts
+
+    def after_losing_the_cache(settled, rules):
+        spark.catalog.clearCache()
+        return alerts_of(settled, rules)
+
+    monkeypatch.setattr(detection, "_alerts", after_losing_the_cache)
+    alerts = detection.detect_alerts_stream(spark, harsh)
+    assert_matches_sql(alerts, EXPECTED_SQL["detect_alerts_stream"], harsh)
+
+
 def test_all_stages_survive_a_crash_and_a_rerun(spark, harsh, tmp_path):
     inboxes = [Inbox(tmp_path, record.raw_table) for record in (EXECUTION, QUOTE)]
     for inbox in inboxes:
