@@ -1,6 +1,7 @@
 """Commands that run batch jobs."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from tapewatch.cli.options import (
 )
 from tapewatch.models import abuse
 from tapewatch.plans import archive, deliveries, history, messages, readers, triage
-from tapewatch.plans.detection import detect_into_history
+from tapewatch.plans.detection import detect_into_history, detect_one_date
 from tapewatch.schemas import ALERT, EXECUTION, QUOTE
 
 _MARKET = table("executions", "ingested executions"), table("quotes", "ingested quotes")
@@ -46,10 +47,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
-@command(*_MARKET, _HISTORY, rule_options)
+@command(
+    *_MARKET,
+    _HISTORY,
+    option("--date", type=date.fromisoformat, help="replace only this date, given as YYYY-MM-DD"),
+    rule_options,
+)
 def detect_history(spark: SparkSession, args: Namespace) -> None:
     """Run the rules over stored tables, replacing their dates in the alert history."""
-    detect_into_history(*_market(spark, args), args.history, rules_from(args))
+    if args.date:
+        detect_one_date(*_market(spark, args), args.history, args.date, rules_from(args))
+    else:
+        detect_into_history(*_market(spark, args), args.history, rules_from(args))
 
 
 @command(*_MARKET, _HISTORY, rule_options)

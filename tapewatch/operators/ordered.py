@@ -29,10 +29,12 @@ class Fold(NamedTuple):
 
 
 def over_earlier(aggregate: Callable[[str], Column], value: Column) -> Fold:
+    """Over the rows before the row; null for the first."""
     return Fold(aggregate, value)
 
 
 def over_later(aggregate: Callable[[str], Column], value: Column) -> Fold:
+    """Over the rows after the row; null for the last."""
     return Fold(aggregate, value, backwards=True)
 
 

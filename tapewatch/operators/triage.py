@@ -58,6 +58,7 @@ def first_per_id(
 
 
 def urgent_notifications(kept: DataFrame) -> DataFrame:
+    """One notification for each kept alert that is exactly ``HIGH``."""
     return kept.where(is_high()).select(
         "cycle_end",
         filled(_URGENT_ID, shown("event_id")).alias("alert_id"),
@@ -68,6 +69,7 @@ def urgent_notifications(kept: DataFrame) -> DataFrame:
 
 
 def digests(kept: DataFrame) -> DataFrame:
+    """One notification per cycle and security with the number and types of the other alerts."""
     summaries = (
         kept.where(~is_high())
         .groupBy("cycle_end", "security_id")

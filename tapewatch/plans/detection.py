@@ -1,10 +1,12 @@
 """The rules over stored quotes and executions, and the alert history that they write."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import deviation, mid
-from tapewatch.functions.times import millis_between
+from tapewatch.functions.times import DAY, from_micros, interval, millis_between
 from tapewatch.operators.rules import (
     STANDARD_RULES,
     Rules,
@@ -23,11 +25,27 @@ from tapewatch.workspace import new_workspace
 def detect_into_history(
     executions: DataFrame, quotes: DataFrame, history: str, rules: Rules = STANDARD_RULES
 ) -> None:
-    """Run all three rules and replace the dates of ``history`` that the executions cover."""
+    """Run the rules and replace each whole date of ``history`` that the executions reach."""
     covered = executions.select(F.col("execution_time").cast("date"))
     write_history(detect(executions, quotes, rules), history, covered)
 
 
+def detect_one_date(
+    executions: DataFrame, quotes: DataFrame, history: str, day: date, rules: Rules = STANDARD_RULES
+) -> None:
+    """Replace one date of ``history``, reading only the rows that bear on it."""
+    start = from_micros(F.unix_date(F.lit(day)).cast("long") * DAY)
+    # The window that ends at midnight is dated on the new day.
+    since, until = start - interval(rules.window + rules.lookback), start + interval(DAY)
+    alerts = detect(
+        executions.where(F.col("execution_time").between(since, until)),
+        quotes.where(F.col("quote_time").between(since, until)),
+        rules,
+    )
+    covered = executions.sparkSession.range(1).select(F.lit(day))
+    write_history(alerts.where(F.col("event_time").cast("date") == day), history, covered)
+
+
 def detect_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert history of the stored market, and return it."""
     history = f"{new_workspace(spark, 'history')}/alerts"

@@ -24,10 +24,12 @@ _LEAD = 2_000 * 365 * DAY
 
 
 def to_stream_time(instant: Column) -> Column:
+    """Microseconds since the epoch as a timestamp that can carry a watermark."""
     return F.timestamp_micros(instant + _LEAD)
 
 
 def from_stream_time(stream_time: Column | str) -> Column:
+    """The zoneless time that a stream time stands for."""
     return from_micros(F.unix_micros(stream_time) - _LEAD)
 
 

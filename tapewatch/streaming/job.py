@@ -20,6 +20,8 @@ from tapewatch.streaming.supervisor import Supervisor
 
 
 class Mode(Enum):
+    """How a job runs. One job folder can be run live, then once, and finally as a backlog."""
+
     LIVE = "live"
     """Run until stopped."""
     ONCE = "once"

@@ -23,6 +23,7 @@ _PARCEL_BITS = 17
 
 
 def parcel_no() -> Column:
+    """Groups rows of neighbouring offsets."""
     return F.shiftright("msg_offset", _PARCEL_BITS)
 
 

@@ -1,6 +1,10 @@
 """Each streaming job, fed in pieces and made to replay a micro-batch, ends where one pass does."""
 
+import random
+import time
 from collections.abc import Callable
+from datetime import timedelta
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,7 +33,7 @@ from tapewatch.streaming import (
 )
 from tapewatch.streaming.job import Mode, StreamJob
 from tests.compare import assert_matches_sql
-from tests.rows import Inbox
+from tests.rows import OPENING, Inbox
 from tests.test_against_sql import EXPECTED_SQL
 
 # Each input is cut in an order that makes no row of a later piece late.
@@ -205,6 +209,29 @@ def test_pieces_and_replays_change_nothing(spark, harsh, tmp_path, name):
     assert_matches_sql(result(), EXPECTED_SQL[name], harsh)
 
 
+@pytest.mark.parametrize(
+    "name", ["detect_alerts_batch", "mid_jump_stream", "spike_then_deviation_stream"]
+)
+def test_disorder_across_many_micro_batches_changes_nothing(spark, harsh, tmp_path, name):
+    start, orders = JOBS[name]
+    inboxes, chance = [Inbox(tmp_path, table) for table in orders], random.Random(6)
+    for inbox, column in zip(inboxes, orders.values(), strict=True):
+        rows = pq.read_table(f"{harsh}/{inbox.table}.parquet").to_pylist()
+        rows.sort(key=lambda row: (row[column] or OPENING) + timedelta(seconds=5) * chance.random())
+        for piece in batched(rows, len(rows) // 8 + 1):
+            inbox.deliver(list(piece))
+            # Spark takes files in order of their modification times.
+            time.sleep(0.02)
+
+    for mode, options in ((Mode.ONCE, {"maxFilesPerTrigger": "1"}), (Mode.BACKLOG, {})):
+        for inbox in inboxes:
+            inbox.log.options = options
+        with StreamJob(spark, str(tmp_path / "job"), mode) as job:
+            result = start(Run(spark, job, inboxes, harsh, str(tmp_path / "output")))
+        assert job.late_rows == 0
+    assert_matches_sql(result(), EXPECTED_SQL[name], harsh)
+
+
 def test_rows_that_left_the_state_survive_the_loss_of_their_cache(spark, harsh, monkeypatch):
     alerts_of = detection._alerts
 

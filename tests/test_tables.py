@@ -7,7 +7,7 @@ import pytest
 
 from tapewatch.operators.rules import detect
 from tapewatch.plans.archive import merge_session, open_archive, read_archive
-from tapewatch.plans.detection import detect_into_history
+from tapewatch.plans.detection import detect_into_history, detect_one_date
 from tapewatch.plans.history import correct_history, read_history
 from tapewatch.plans.readers import read_unread
 from tapewatch.plans.triage import replay_triage
@@ -43,6 +43,14 @@ def test_a_rerun_replaces_its_dates_and_only_those(spark, tmp_path):
     assert stored_after(days[1:], [quote("A", DAY_MS)]) == ["NOQ-0", "NOQ-2", "NOQ-untimed"]
 
 
+def test_date_by_date_gives_the_same_history_as_one_run(spark, harsh, tmp_path):
+    stored_market, history = tables.load_market(spark, harsh), str(tmp_path / "history")
+    expected = detect(*stored_market).where("event_time IS NOT NULL").collect()
+    for day in sorted({row.event_time.date() for row in expected}, reverse=True):
+        detect_one_date(*stored_market, history, day)
+    assert_same_rows(read_history(spark, history).collect(), expected)
+
+
 def test_corrections_touch_only_dates_that_differ_and_only_once(spark, tmp_path):
     history, days = tmp_path / "history", [execution("A", n * DAY_MS, "105.00") for n in range(3)]
     detect_into_history(*market(spark, days, []), str(history))
