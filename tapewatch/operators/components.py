@@ -24,8 +24,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
 
 
-def with_components(rows: DataFrame, vertex: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``: some vertex, the same for all that the edges ``(a, b)`` connect."""
+def with_components(
+    rows: DataFrame, vertex: str, edges: DataFrame, ordered_passes: int = 0
+) -> DataFrame:
+    """Add ``component``: some vertex, the same for all that the edges ``(a, b)`` connect.
+
+    In the first ``ordered_passes`` a vertex merges into its smallest neighbour instead. That ends
+    at once if the edges mostly lead to the smallest vertex of their component.
+    """
     labelled = rows.withColumn("component", F.col(vertex))
     for step in count():
         if edges.isEmpty():
@@ -34,8 +40,9 @@ def with_components(rows: DataFrame, vertex: str, edges: DataFrame) -> DataFrame
             F.struct(F.xxhash64(F.lit(step), name).alias("lot"), F.col(name).alias("name"))
             for name in ("vertex", "neighbour")
         ]
-        lowest = F.min(F.least(*lots))["name"].alias("target")
-        merges = checkpointed(both_ways(edges).groupBy("vertex").agg(lowest))
+        smallest, drawn = F.min(F.least("vertex", "neighbour")), F.min(F.least(*lots))["name"]
+        target = (smallest if step < ordered_passes else drawn).alias("target")
+        merges = checkpointed(both_ways(edges).groupBy("vertex").agg(target))
         contracted = _renamed(_renamed(edges, "a", merges), "b", merges)
         edges = checkpointed(contracted.where(F.col("a") != F.col("b")).distinct())
         labelled = _renamed(labelled, "component", merges)
