@@ -1,12 +1,32 @@
 """Each operator with its production settings, over the whole tables of a corpus folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.llm.corpus import load
+from tapewatch.llm.chat import format_as_trees, read_trees
+from tapewatch.llm.chat_template import read_vocabulary
+from tapewatch.llm.corpus import is_held_out, load
 from tapewatch.llm.decontamination import find_contamination
+from tapewatch.llm.jaccard import similarity_classes
+from tapewatch.llm.language import identify_languages, page_evidence
+from tapewatch.llm.language_profiles import fit_language_profiles
 from tapewatch.llm.licenses import scan_licenses
 from tapewatch.llm.mixing import mix_sources
+from tapewatch.llm.quality import fit_quality_model, score_quality
+from tapewatch.llm.toxicity import fit_toxicity_model, score_toxicity
+from tapewatch.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +34,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(load(spark, data_dir, "documents"))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and of every document; each row has one of the two ids.
+
+    Documents have neither markup nor an address. Their ``lang`` teaches the text profiles, except in
+    the held-out fold.
+    """
+    docs, pages = (load(spark, data_dir, name) for name in ("documents", "pages"))
+    both = page_evidence(pages).unionByName(docs.select("doc_id", "text"), allowMissingColumns=True)
+    profiles = fit_language_profiles(docs.where(~is_held_out()))
+    return identify_languages(both, profiles, ids=("doc_id", "page_id"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the corpus itself. No label is read."""
+    docs = load(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality_model(docs))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at 75% similarity of five-word shingles."""
+    return similarity_classes(load(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` and the trust that spreads from them."""
+    return judge_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations as trees, read them back, and digest what a model would see and learn.
+
+    The vocabulary is looked for in the folder that ``TOKENIZER_DIR`` names, unless one is given.
+    """
+    vocabulary = read_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_trees(format_as_trees(conversations, vocabulary), vocabulary).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, with a digest of their ids."""
     docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -28,6 +93,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the held-out fold."""
+    docs, labels = (load(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(docs, labels.where(~is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        F.col("toxic").cast("int").alias("predicted"),
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that governs each document, and all that it names."""
     return scan_licenses(load(spark, data_dir, "documents")).select(
