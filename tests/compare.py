@@ -7,19 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tapewatch.schemas import TABLES
-
 _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view for each standard table in the folder."""
+    """An in-process database with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
