@@ -2,8 +2,8 @@
 
 A licence is usually a small part of a document, so templates are compared with passages. Sets of a
 and b bigrams can reach a coefficient t only if the smaller has at least t / (2 - t) times the size
-of the larger. That bound rules out the templates that are too large for a stretch of text, and it
-limits how long a passage is worth trying against the others. The scan needs no shuffle.
+of the larger. That bound rules out the templates that are too large for what a text has in common
+with any of them, and it limits how long a passage is worth trying against the others. The scan needs no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,9 +18,6 @@ from tapewatch.llm.arrays import find, lists, per_text, records
 from tapewatch.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from tapewatch.llm.words import ALPHANUMERIC, Words, grams, word_hashes
 
-# A passage doesn't run on over more bigrams in a row that no template has.
-MAX_GAP = 12
-
 # Words that vary between copies of a licence, and words that are read as another one.
 _IGNORED = ["a an the of terms version v 0 c ©", *map(str, range(1950, 2100))]
 _READ_AS = {
@@ -105,10 +102,9 @@ class _Scanner:
         return lists(np.bincount(rows, minlength=len(texts)), found)
 
     def _stretches(self, bigrams: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Where known bigrams lie close together, and are enough for the smallest template."""
+        """Each text from its first known bigram to its last, if they could fill any template."""
         hits, _ = find(bigrams, self._known)
-        apart = np.diff(hits, prepend=-MAX_GAP - 2) > MAX_GAP + 1
-        opens = np.flatnonzero(apart | (np.diff(rows[hits], prepend=-1) != 0))
+        opens = np.flatnonzero(np.diff(rows[hits], prepend=-1))
         sizes = np.diff(opens, append=len(hits))
         enough = sizes >= self._sizes[0] * self._size_ratio
         return zip(hits[opens[enough]], hits[(opens + sizes - 1)[enough]] + 1)
