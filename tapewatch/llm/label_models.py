@@ -4,7 +4,7 @@ They see a corpus as its distinct patterns of votes and how many texts have each
 over all documents; the number of labellers bounds how many there are, whatever the corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,6 +16,9 @@ _STEPS = 200
 _TOLERANCE = 1e-6
 # The priors weigh as much as this many texts.
 _PRIOR_TEXTS = 4.0
+# Without known texts, voters count as dependent if one tells this share of what the other has to
+# say. Weaker ties are then the very agreement by which the classes are told apart.
+_ECHO = 0.25
 
 
 def pack_votes(votes: np.ndarray, choices: int) -> np.ndarray:
@@ -69,15 +72,18 @@ class IndependentVoters:
 class CorrelatedVoters:
     """Voters that fire for class 1 or stay silent, and that may echo each other.
 
-    Given the class, each voter depends on one other, its ``parent``; the first is its own. They form
-    the tree with most conditional mutual information (Chow and Liu, 1968), so voters that fire
-    together are not counted twice. ``joint[c, i, j, a, b]`` is the chance, within class c, that
-    voter i says a and voter j says b.
+    Given the class, a voter depends on at most one other, its ``parent``, or else is its own. They
+    form the forest with most conditional mutual information (Chow and Liu, 1968), so voters that
+    fire together are not counted twice. ``joint[c, i, j, a, b]`` is the chance, within class c, that
+    voter i says a and voter j says b. The doubt about a text is divided by the greatest ``discount``
+    among the voters that fire on it. If none does, its posterior is ``most_missed`` at most.
     """
 
     prior: float
     joint: np.ndarray
     parent: np.ndarray
+    discount: np.ndarray
+    most_missed: float
 
     @property
     def firing_rate(self) -> np.ndarray:
@@ -96,36 +102,52 @@ class CorrelatedVoters:
         voter, above = np.arange(len(self.parent)), votes[:, self.parent]
         with_parent = np.log(self.joint[:, voter, self.parent, votes, above])
         parent_alone = np.log(self.joint[:, self.parent, self.parent, above, above])
-        likelihood = with_parent.sum(axis=2) - parent_alone[..., 1:].sum(axis=2)
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + likelihood[1] - likelihood[0])
+        likelihood = with_parent.sum(axis=2) - parent_alone @ (self.parent != voter)
+        doubt = sigmoid(np.log((1 - self.prior) / self.prior) + likelihood[0] - likelihood[1])
+        belief = 1 - doubt / (votes * self.discount).max(axis=1, initial=1)
+        return np.where(votes.any(axis=1), belief, np.minimum(belief, self.most_missed))
 
     @classmethod
-    def fit(cls, votes: np.ndarray, texts: np.ndarray, known: np.ndarray) -> "CorrelatedVoters":
-        """Expectation-maximisation of rates and tree together, starting from "any vote is right".
+    def fit(
+        cls, votes: np.ndarray, texts: np.ndarray, known: np.ndarray, worst: float = 0.6
+    ) -> "CorrelatedVoters":
+        """Expectation-maximisation of the rates and the forest together.
 
         ``texts`` counts those of unknown class per pattern, ``known[c]`` those known to be of c.
+        Agreement says nothing about a voter that no other overlaps. So at least ``worst`` of each
+        voter's alarms are taken to be true, and nearly all texts without an alarm to be of class 0,
+        unless the known texts show otherwise.
         """
         said = np.stack([1 - votes, votes], axis=2).astype(float)
-        belief = votes.any(axis=1).astype(float)
+        false_alarms, true_alarms = known @ votes
+        shown = (true_alarms + worst * _PRIOR_TEXTS) / (false_alarms + true_alarms + _PRIOR_TEXTS)
+        most_false_alarms = (1 - np.minimum(shown, worst)) * (texts @ votes) + _TOLERANCE
+        rightly_silent, missed = known @ ~votes.any(axis=1)
+        most_missed = (missed + 0.01 * _PRIOR_TEXTS) / (missed + rightly_silent + _PRIOR_TEXTS)
+        weakest = _ECHO * _PRIOR_TEXTS / (_PRIOR_TEXTS + known.sum(axis=1).min())
+        every = texts + known.sum(axis=0)
+        recall = (every @ votes + 0.01) / (every @ votes.any(axis=1) + 1)
+        expected = _PRIOR_TEXTS * _independent_joint(np.outer([0.001, 1], recall))
+        belief = 1 - 0.5 ** np.sqrt(votes.sum(axis=1))
         for _ in range(_STEPS):
             members = np.array([1 - belief, belief]) * texts + known
-            seen = np.einsum("cp,pia,pjb->cijab", members, said, said, optimize=True)
-            seen += _PRIOR_TEXTS * _independent_joint(np.array([0.002, 0.3]), votes.shape[1])
+            seen = np.einsum("cp,pia,pjb->cijab", members, said, said, optimize=True) + expected
             sizes = members.sum(axis=1) + _PRIOR_TEXTS
             joint = seen / sizes[:, None, None, None, None]
-            model = cls(sizes[1] / sizes.sum(), joint, _spanning_tree(_information(joint, sizes)))
+            parent = _spanning_forest(_information(joint, sizes), weakest)
+            model = cls(sizes[1] / sizes.sum(), joint, parent, np.ones(len(parent)), most_missed)
+            doubted = (1 - model.posterior(votes)) * texts
+            model = replace(model, discount=np.maximum(doubted @ votes / most_false_alarms, 1))
             before, belief = belief, model.posterior(votes)
             if np.allclose(before, belief, 0, _TOLERANCE):
                 break
         return model
 
 
-def _independent_joint(rates: np.ndarray, voters: int) -> np.ndarray:
-    single = np.stack([1 - rates, rates], axis=1)
-    same = np.eye(voters)
-    return np.einsum("ij,ca,cb->cijab", 1 - same, single, single) + np.einsum(
-        "ij,ca,ab->cijab", same, single, np.eye(2)
-    )
+def _independent_joint(rates: np.ndarray) -> np.ndarray:
+    single, same = np.stack([1 - rates, rates], axis=2), np.eye(rates.shape[1])
+    two_voters = np.einsum("ij,cia,cjb->cijab", 1 - same, single, single)
+    return two_voters + np.einsum("ij,cia,ab->cijab", same, single, np.eye(2))
 
 
 def _information(joint: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -134,11 +156,13 @@ def _information(joint: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     return np.einsum("c,cijab->ij", class_sizes, terms)
 
 
-def _spanning_tree(gain: np.ndarray) -> np.ndarray:
-    """Each vertex's parent in the heaviest tree that grows from vertex 0."""
-    parent, inside = np.zeros(len(gain), int), np.arange(len(gain)) == 0
+def _spanning_forest(information: np.ndarray, weakest: float) -> np.ndarray:
+    """Each voter's parent in the heaviest spanning tree, less its weak edges."""
+    parent, entropy = np.arange(len(information)), np.diag(information)
+    gain = information * (information >= weakest * np.minimum.outer(entropy, entropy))
+    inside = parent == 0
     while not inside.all():
         crossing = np.where(np.outer(inside, ~inside), gain, -np.inf)
         old, new = np.unravel_index(crossing.argmax(), gain.shape)
-        parent[new], inside[new] = old, True
+        parent[new], inside[new] = old if gain[old, new] > 0 else new, True
     return parent
