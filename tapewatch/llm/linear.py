@@ -1,7 +1,7 @@
 """Logistic scorers over hashed text features, fitted to soft labels on a bounded sample."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.arrays import lists, per_text, records, tally, unlisted
-from tapewatch.llm.frames import scratch_tables
+from tapewatch.llm.arrays import find, lists, per_text, records, tally, unlisted
+from tapewatch.llm.frames import Store
 
 
 class Features(NamedTuple):
@@ -45,12 +45,13 @@ def lot() -> Column:
     return F.xxhash64("text").alias("lot")
 
 
-def collect_sample(
+def draw_sample(
     docs: DataFrame,
     candidates: DataFrame,
     featurize: Callable[[pa.Array], Features],
     bound: SampleBound,
-) -> pa.Table:
+    store: Store,
+) -> DataFrame:
     """The candidates with the lowest lots, with the ``columns`` and ``values`` of their texts."""
 
     def as_lists(texts: pa.Array) -> pa.Array:
@@ -64,75 +65,83 @@ def collect_sample(
     chosen = F.broadcast(candidates.orderBy("lot").limit(bound.texts))
     texts = docs.select(lot(), "text").join(chosen, "lot").dropDuplicates(["lot"])
     features = per_text(as_lists, "text", "struct<columns: array<int>, values: array<float>>")
-    with scratch_tables(docs.sparkSession) as store:
-        described = texts.withColumn("features", features)
-        sample = store(described.select(*candidates.columns, "features.*"))
-        sizes = sample.select("lot", F.size("columns").alias("size")).toArrow().sort_by("lot")
-        beyond = sizes["lot"].filter(np.cumsum(sizes["size"].to_numpy()) > bound.features)
-        if len(beyond):
-            sample = sample.where(F.col("lot") < beyond[0].as_py())
-        return sample.toArrow().sort_by("lot")
+    sample = store(texts.withColumn("features", features).select(*candidates.columns, "features.*"))
+    sizes = sample.select("lot", F.size("columns").alias("size")).toArrow().sort_by("lot")
+    beyond = sizes["lot"].filter(np.cumsum(sizes["size"].to_numpy()) > bound.features)
+    return sample.where(F.col("lot") < beyond[0].as_py()) if len(beyond) else sample
+
+
+def with_target(sample: DataFrame, posterior: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add the ``target`` that a label model gives each text's ``pattern`` of votes."""
+
+    @F.arrow_udf("double")
+    def target(patterns: pa.Array) -> pa.Array:
+        return pa.array(posterior(patterns.to_numpy()))
+
+    return sample.withColumn("target", target("pattern"))
 
 
 @dataclass(frozen=True)
 class LinearScorer:
-    """``weights`` for the sorted feature ``columns`` that have any, out of ``dimension``."""
+    """``weights`` for the sorted feature ``columns`` that have any."""
 
-    dimension: int
     columns: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def dense_weights(self) -> np.ndarray:
-        dense = np.zeros(self.dimension, np.float32)
+    def dense_weights(self, dimension: int) -> np.ndarray:
+        dense = np.zeros(dimension, np.float32)
         dense[self.columns] = self.weights
         return dense
 
 
-def _batches(sample: pa.Table):
-    done = 0
-    for batch in sample.to_batches(max_chunksize=1_000):
-        rows, columns = unlisted(batch["columns"])
-        yield Features(rows + done, columns, unlisted(batch["values"])[1].astype(float))
-        done += len(batch)
+def feature_masses(sample: DataFrame) -> DataFrame:
+    """Per feature ``column``: the sum of its values as ``mass``, and its ``target_mass``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(max_chunksize=1_000):
+                (rows, columns), (_, values) = unlisted(part["columns"]), unlisted(part["values"])
+                found, places = np.unique(columns, return_inverse=True)
+                masses = [np.bincount(places, values * w) for w in (1, part["target"].to_numpy()[rows])]
+                yield pa.record_batch([found, *masses], ["column", "mass", "target_mass"])
+
+    written = sample.where(F.size("columns") > 0)
+    partial = written.mapInArrow(add_up, "column int, mass double, target_mass double")
+    return partial.groupBy("column").agg(*[F.sum(n).alias(n) for n in ("mass", "target_mass")])
 
 
-def column_sums(sample: pa.Table, dimension: int, row_weights: np.ndarray) -> np.ndarray:
-    """Every feature's weighted sum over the sample."""
-    sums = np.zeros(dimension)
-    for rows, columns, values in _batches(sample):
-        np.add.at(sums, columns, values * row_weights[rows])
-    return sums
+def _collect(sample: DataFrame, usable: np.ndarray) -> tuple[Features, np.ndarray]:
+    """The sample's ``usable`` features, numbered from 1 behind a constant one, and its targets."""
 
+    def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (rows, columns), (_, values) = unlisted(batch["columns"]), unlisted(batch["values"])
+            kept, places = find(columns, usable)
+            sizes = np.bincount(rows[kept], minlength=len(batch))
+            features = lists(sizes, places.astype(np.int32) + 1), lists(sizes, values[kept])
+            yield pa.record_batch([*batch.columns[:2], *features], batch.column_names)
 
-def _restricted(sample: pa.Table, usable: np.ndarray) -> Features:
-    """The sample's usable features, numbered from 1, behind a constant one for the bias."""
-    numbers, size = np.cumsum(usable), len(sample)
-    parts = [Features(np.arange(size), np.zeros(size, int), np.ones(size))]
-    for rows, columns, values in _batches(sample):
-        kept = usable[columns]
-        parts.append(Features(rows[kept], numbers[columns[kept]], values[kept]))
-    return Features(*map(np.concatenate, zip(*parts)))
+    narrow = sample.select("lot", "target", "columns", "values")
+    table = narrow.mapInArrow(restrict, narrow.schema).toArrow().sort_by("lot")
+    size = len(table) + 1
+    constant = np.arange(size), np.zeros(size, int), np.ones(size)
+    features = *unlisted(table["columns"]), unlisted(table["values"])[1]
+    return Features(*map(np.concatenate, zip(constant, features))), table["target"].to_numpy()
 
 
 def fit_logistic(
-    sample: pa.Table,
-    targets: np.ndarray,
-    usable: np.ndarray,
-    *,
-    prior: float,
-    ridge: float,
-    lasso: float | None = None,
+    sample: DataFrame, usable: DataFrame, *, prior: float, ridge: float, lasso: float | None = None
 ) -> LinearScorer:
-    """Fit probabilities ``targets`` with the features that the mask ``usable`` allows.
+    """Fit the sample's ``target`` probabilities with the features whose ``column`` is ``usable``.
 
-    One made-up text without features has the target ``prior``, which settles the score if the sample
+    One more text without features has the target ``prior``, which settles the score if the sample
     is empty or all of one class. With a ``lasso`` penalty, weights are sparse and never negative.
     """
-    rows, columns, values = _restricted(sample, usable)
-    rows, columns = np.append(rows, len(targets)), np.append(columns, 0)
-    values, targets = np.append(values, 1.0), np.append(targets, prior)
-    penalised = np.arange(usable.sum() + 1) > 0
+    offered = np.sort(usable.select("column").toArrow()["column"].to_numpy())
+    (rows, columns, values), targets = _collect(sample, offered)
+    targets = np.append(targets, prior)
+    penalised = np.arange(len(offered) + 1) > 0
     linear, quadratic = (lasso or 0.0) * penalised, ridge * penalised
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -148,7 +157,7 @@ def fit_logistic(
     floor = np.where(penalised & (lasso is not None), 0.0, -np.inf)
     bias, *weights = _minimize(objective, floor, curvature)
     used = np.flatnonzero(weights)
-    return LinearScorer(len(usable), np.flatnonzero(usable)[used], np.array(weights)[used], bias)
+    return LinearScorer(offered[used], np.array(weights)[used], bias)
 
 
 def _minimize(

@@ -32,7 +32,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good; 0 if it is null or has no words."""
-        weights, bias = self.scorer.dense_weights(), self.scorer.bias
+        weights, bias = self.scorer.dense_weights(DIMENSION), self.scorer.bias
 
         def scores(texts: pa.Array) -> pa.Array:
             signals = Signals(texts)
@@ -47,8 +47,8 @@ def _pattern(texts: pa.Array) -> pa.Array:
     return pa.array(pack_votes(Signals(texts).votes(), _CHOICES))
 
 
-def _votes(table: pa.Table) -> np.ndarray:
-    return unpack_votes(table["pattern"].to_numpy(), _CHOICES, len(LABELLERS))
+def _votes(patterns: np.ndarray) -> np.ndarray:
+    return unpack_votes(patterns, _CHOICES, len(LABELLERS))
 
 
 def _features(texts: pa.Array) -> Features:
@@ -66,15 +66,13 @@ def fit_quality_model(docs: DataFrame, sample: SampleBound = SampleBound()) -> Q
     with scratch_tables(docs.sparkSession) as store:
         texts = store(voted.distinct()).where(F.col("pattern") != 0)
         patterns = texts.groupBy("pattern").count().toArrow().sort_by("pattern")
-        drawn = linear.collect_sample(docs, texts, _features, sample)
-    votes = _votes(patterns)
-    at_most_one_against = (votes == AGAINST).sum(axis=1) <= 1
-    labellers = IndependentVoters.fit(votes, patterns["count"].to_numpy(), at_most_one_against)
-    usable = linear.column_sums(drawn, DIMENSION, np.ones(len(drawn))) >= _MIN_FEATURE_MASS
-    targets = labellers.posterior(_votes(drawn))
-    return QualityModel(
-        labellers, linear.fit_logistic(drawn, targets, usable, prior=0.9, ridge=0.05)
-    )
+        votes = _votes(patterns["pattern"].to_numpy())
+        at_most_one_against = (votes == AGAINST).sum(axis=1) <= 1
+        labellers = IndependentVoters.fit(votes, patterns["count"].to_numpy(), at_most_one_against)
+        drawn = linear.draw_sample(docs, texts, _features, sample, store)
+        drawn = linear.with_target(drawn, lambda found: labellers.posterior(_votes(found)))
+        usable = linear.feature_masses(drawn).where(F.col("mass") >= _MIN_FEATURE_MASS)
+        return QualityModel(labellers, linear.fit_logistic(drawn, usable, prior=0.9, ridge=0.05))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

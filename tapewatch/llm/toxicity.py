@@ -8,6 +8,7 @@ never negative, so no harmless word can make up for an abusive one. A score depe
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tapewatch.llm.arrays import per_text
 from tapewatch.llm.frames import scratch_tables
 from tapewatch.llm.label_models import CorrelatedVoters, pack_votes, unpack_votes
 from tapewatch.llm.linear import Features, LinearScorer, SampleBound
-from tapewatch.llm.toxicity_voters import DIMENSION, Voters, mask_of, strengths
+from tapewatch.llm.toxicity_voters import Voters, mask_of, strengths
 from tapewatch.llm.words import ALPHANUMERIC, Words
 
 # Bounds the table of vote patterns.
@@ -50,12 +51,12 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
     return strengths(words, words.hashes(), wanted)
 
 
-def _fit_scorer(sample: pa.Table, targets: np.ndarray) -> LinearScorer:
+def _fit_scorer(sample: DataFrame) -> LinearScorer:
     """Only features that lean clearly to the toxic side can earn a weight."""
-    base = targets.sum() / max(len(targets), 1)
-    toxic, every = (linear.column_sums(sample, DIMENSION, w) for w in (targets, targets**0))
-    usable = toxic >= (base + (1 - base) / 3) * (every + 1)
-    return linear.fit_logistic(sample, targets, usable, prior=0.01, ridge=0.01, lasso=0.5)
+    base = sample.agg(F.avg("target")).first()[0] or 0.0
+    leaning = F.col("target_mass") >= (base + (1 - base) / 3) * (F.col("mass") + 1)
+    usable = linear.feature_masses(sample).where(leaning)
+    return linear.fit_logistic(sample, usable, prior=0.01, ridge=0.01, lasso=0.5)
 
 
 def _distinct_texts(docs: DataFrame, labels: DataFrame, how: str, *facts: Column) -> DataFrame:
@@ -98,19 +99,21 @@ def fit_toxicity_model(
     marked = labels.select("doc_id", F.col("toxic").cast("boolean").cast("double")).dropna()
     marked = marked.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
 
-    known = linear.collect_sample(docs, _distinct_texts(docs, marked, "inner"), _features, sample)
-    lexicon = _fit_scorer(known, known["toxic"].to_numpy())
-    convicting = lexicon.weights / max(-lexicon.bias, 1)
-    voters = replace(voters, learned=dict(zip(lexicon.columns.tolist(), convicting.tolist())))
-
-    pattern = per_text(lambda texts: pa.array(pack_votes(voters.votes(texts), 2)), "text", "long")
     with scratch_tables(docs.sparkSession) as store:
+        draw = partial(linear.draw_sample, docs, featurize=_features, bound=sample, store=store)
+        known = draw(_distinct_texts(docs, marked, "inner")).withColumn("target", F.col("toxic"))
+        lexicon = _fit_scorer(known)
+        convicting = lexicon.weights / max(-lexicon.bias, 1)
+        voters = replace(voters, learned=dict(zip(lexicon.columns.tolist(), convicting.tolist())))
+
+        pattern = per_text(lambda some: pa.array(pack_votes(voters.votes(some), 2)), "text", "long")
         texts = store(_distinct_texts(docs, marked, "left", pattern.alias("pattern")))
         label_model = _fit_label_model(texts, count)
-        others = linear.collect_sample(docs, texts.where(F.isnull("toxic")), _features, sample)
-    posterior = label_model.posterior(unpack_votes(others["pattern"].to_numpy(), 2, count))
-    both = pa.concat_tables([part.select(["columns", "values"]) for part in (known, others)])
-    scorer = _fit_scorer(both, np.append(known["toxic"].to_numpy(), posterior))
+        others = linear.with_target(
+            draw(texts.where(F.isnull("toxic"))),
+            lambda patterns: label_model.posterior(unpack_votes(patterns, 2, count)),
+        )
+        scorer = _fit_scorer(known.unionByName(others.drop("pattern")))
     return ToxicityModel(voters, label_model, replace(scorer, bias=scorer.bias + np.log(miss_cost)))
 
 

@@ -72,20 +72,23 @@ def test_a_sample_keeps_both_bounds_and_takes_copies_once(spark):
 
     docs = documents(spark, [(n, prose(min(n, 30), 10)) for n in range(90)])
     candidates = docs.select(linear.lot()).distinct()
-    sizes = [
-        len(linear.collect_sample(docs, candidates, one_feature_per_word, linear.SampleBound(*bound)))
-        for bound in [(100, 10_000), (7, 10_000), (100, 55)]
-    ]
-    assert sizes == [31, 7, 5]
+    for texts, features, expected in [(100, 10_000, 31), (7, 10_000, 7), (100, 55, 5)]:
+        bound = linear.SampleBound(texts, features)
+        sample = linear.draw_sample(docs, candidates, one_feature_per_word, bound, frames.stored)
+        assert sample.count() == expected
 
 
 @pytest.mark.parametrize("lasso", [None, 2.0])
-def test_the_logistic_fit_reaches_the_optimum(lasso):
+def test_the_logistic_fit_reaches_the_optimum(spark, lasso):
     values = np.random.default_rng(1).random((400, 4))
     targets = linear.sigmoid(values @ [4, 2, 0, -3] - 1)
-    sample = pa.table({"columns": [[0, 1, 2, 3]] * 400, "values": values.tolist()})
-    fitted = linear.fit_logistic(sample, targets, np.ones(4, bool), prior=0.27, ridge=1e-6, lasso=lasso)
-    weights = fitted.dense_weights()
+    rows = zip(range(400), targets.tolist(), [[0, 1, 2, 3]] * 400, values.tolist())
+    schema = "lot long, target double, columns array<int>, values array<float>"
+    sample = spark.createDataFrame(rows, schema)
+    masses = linear.feature_masses(sample)
+    assert np.array(sorted(masses.collect()))[:, 2] == pytest.approx(targets @ values)
+    fitted = linear.fit_logistic(sample, masses, prior=0.27, ridge=1e-6, lasso=lasso)
+    weights = fitted.dense_weights(4)
     if lasso is None:
         assert weights == pytest.approx([4, 2, 0, -3], abs=0.05)
     else:
