@@ -6,14 +6,15 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tapewatch.functions.payloads import (
     parse_object,
     parse_price,
     parse_time,
     quote_numbers,
+    raw_members,
     to_payload,
+    written_unless_string,
 )
 from tapewatch.schemas import ALERT, NOTIFICATION, TEXT, Record, columns
 
@@ -24,20 +25,40 @@ def _with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def decode(messages: DataFrame, record: Record, key: Sequence[str] = ()) -> DataFrame:
+def _with_members(rows: DataFrame, text: str, names: Sequence[str], suspect: str) -> DataFrame:
+    """Add the raw ``_members`` where a field of ``_object`` begins with a ``suspect`` character.
+
+    The same goes for a text that escapes a plain letter, since that may hide a field's name.
+    """
+    initials = F.concat_ws("", *[F.substring(f"_object.{name}", 1, 1) for name in names])
+    doubtful = initials.rlike(suspect) | F.col(text).contains("\\u00") & F.col(text).rlike(
+        r"\\u00[5-7]"
+    )
+    members = F.when(F.col("_object").isNotNull() & doubtful, raw_members(F.col(text)))
+    return _with_computed_once(rows, _members=members)
+
+
+def decode(
+    messages: DataFrame, record: Record, key: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """Each message's typed fields or, if it is unreadable, a ``reason`` and its ``payload``.
 
     The reasons, first match wins, are ``empty``, ``not_object``, ``bad_price``, ``bad_time`` and
     ``missing_key``. Absent and null fields are fine unless they belong to ``key``. An alert with a
-    bad time is still worth delivering, so it stays readable and only loses the time.
+    bad time is still worth delivering, so it stays readable and only loses the time. The columns
+    in ``keep`` are passed through.
     """
     text = quote_numbers(F.col("payload"), record.fields)
     layout = columns(**dict.fromkeys(record.fields, TEXT))
     parsed = _with_computed_once(
         messages.withColumn("_text", text), _object=parse_object(F.col("_text"), layout)
     )
+    parsed = _with_members(parsed, "payload", record.fields, suspect=r"[{\[]")
 
-    written = {name: F.col(f"_object.{name}") for name in record.fields}
+    written = {
+        name: F.coalesce(written_unless_string(F.col("_members"), name), f"_object.{name}")
+        for name in record.fields
+    }
     values = written | {name: parse_price(written[name]) for name in record.price_columns}
     values[record.time_column] = parse_time(written[record.time_column])
 
@@ -47,7 +68,7 @@ def decode(messages: DataFrame, record: Record, key: Sequence[str] = ()) -> Data
     reason = F.when(F.coalesce("payload", F.lit("")) == "", "empty")
     reason = reason.when(F.col("_object").isNull(), "not_object")
     for name, fault in faults.items():
-        reason = reason.when(F.col(name).isNull() & written[name].isNotNull(), fault)
+        reason = reason.when(F.col(name).isNull() & F.col(f"_object.{name}").isNotNull(), fault)
     for name in key:
         reason = reason.when(F.col(name).isNull(), "missing_key")
 
@@ -55,7 +76,7 @@ def decode(messages: DataFrame, record: Record, key: Sequence[str] = ()) -> Data
     fine = F.col("reason").isNull()
     content = [F.when(fine, F.col(name)).alias(name) for name in record.fields]
     evidence = F.when(~fine, F.col("payload")).alias("payload")
-    return judged.select("msg_offset", *content, "arrived_at", "reason", evidence)
+    return judged.select(*keep, "msg_offset", *content, "arrived_at", "reason", evidence)
 
 
 def readable(decoded: DataFrame, record: Record) -> DataFrame:
@@ -88,13 +109,15 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     All four fields must be JSON strings; ``bad_fields`` lists those that aren't.
     """
     names = NOTIFICATION.fieldNames()
-    layout = columns(**dict.fromkeys(names, VariantType()))
+    layout = columns(**dict.fromkeys(names, TEXT))
     parsed = _with_computed_once(requests, _object=parse_object(F.col("body"), layout))
+    parsed = _with_members(parsed, "body", names, suspect=r'[-\d{\[tf"]')
 
-    def if_string(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast(TEXT))
+    def if_string(name: str) -> Column:
+        is_string = written_unless_string(F.col("_members"), name).isNull()
+        return F.when(is_string, F.col("_object")[name])
 
-    strings = {name: if_string(F.col("_object")[name]) for name in names}
+    strings = {name: if_string(name) for name in names}
     failing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in names])
     return (
         _with_computed_once(parsed, **strings)

@@ -9,7 +9,10 @@ def _parsed(log: str) -> str:
 
 
 def _text(field: str) -> str:
-    return f"(object ->> '$.{field}')"
+    """DuckDB reprints lists and objects, so flat ones are cut out of the payload as written."""
+    flat = rf'"{field}"\s*:\s*(\{{[^{{}}]*\}}|\[[^\[\]]*\])'
+    return f"""CASE WHEN json_type(object, '$.{field}') IN ('OBJECT', 'ARRAY')
+        THEN regexp_extract(payload, '{flat}', 1) ELSE (object ->> '$.{field}') END"""
 
 
 def _price(field: str) -> str:

@@ -33,7 +33,11 @@ REASONS = {
     '{"execution_price": ""}': "bad_price",
     '{"execution_price": true}': "bad_price",
     '{"execution_price": 99999999.995}': "bad_price",
-    '{"execution_price": 1e-999999999, "execution_time": "never"}': "bad_price",
+    '{"execution_price": 1e999999999, "execution_time": "never"}': "bad_price",
+    '{"execution_price": 1e-999999999, "execution_time": "never"}': "bad_time",
+    '{"execution_price": 1e8}': "bad_price",
+    '{"execution_price": "."}': "bad_price",
+    '{"execution_price": [1]}': "bad_price",
     '{"execution_time": "2025-02-29T00:00:00"}': "bad_time",
     '{"execution_time": "2025-01-01T24:00:00"}': "bad_time",
     '{"execution_time": "2025-01-01T00:00:00Z"}': "bad_time",
@@ -57,7 +61,9 @@ def test_each_unreadable_message_gets_its_first_reason(spark):
 
 def test_prices_are_rounded_from_their_written_digits(spark):
     prices = {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1", '"2.5"': "2.5"}
-    prices["12E-1"] = "1.2"
+    prices |= {"12E-1": "1.2", "1e00002": "100", "1e-10000": "0", "0e50": "0", "-5e-3": "-0.01"}
+    prices |= {f"0.{'0' * 60}1e62": "10", f"0e{'9' * 400}": "0", '"+.5"': "0.5", "4.9e-3": "0"}
+    prices["9999999999499999e-8"] = "99999999.99"
     rows = decoded(spark, EXECUTION, [f'{{"execution_price": {text}}}' for text in prices])
     assert [row.execution_price for row in rows] == [Decimal(text) for text in prices.values()]
 
@@ -65,8 +71,17 @@ def test_prices_are_rounded_from_their_written_digits(spark):
 def test_ids_keep_their_text(spark):
     ids = {'" a "': " a ", "1.10": "1.10", "1e3": "1e3", "true": "true", "[1,2]": "[1,2]"}
     ids['"\\"execution_id\\": 5, "'] = '"execution_id": 5, '
-    rows = decoded(spark, EXECUTION, [f'{{"execution_id": {text}}}' for text in ids])
-    assert [row.execution_id for row in rows] == list(ids.values())
+    nested = ['{"execution_id":3,"px":38.50}', "[1.10,\n 1e2 ]", '{ "a": ["],\\"", {}] }', "{}"]
+    ids |= {text: text for text in nested} | {'"[ 1 \\u0061]"': "[ 1 a]"}
+    for layout in ('{"execution_id": %s}', ' {"x": [{"y": ","}], "execution_id" : %s\t, "z": 1} '):
+        rows = decoded(spark, EXECUTION, [layout % text for text in ids])
+        assert [row.execution_id for row in rows] == list(ids.values())
+
+
+def test_escaped_names_count_like_plain_ones(spark):
+    text = '{"execution\\u005fprice": 1.00499999999999999999, "\\u0065xecution_id": 1.10}'
+    (row,) = decoded(spark, EXECUTION, [text])
+    assert (row.execution_price, row.execution_id) == (1, "1.10")
 
 
 def test_times_are_cut_to_milliseconds_and_an_alert_survives_a_bad_one(spark):
@@ -81,6 +96,9 @@ def test_requests_need_four_strings(spark):
     bodies = {
         '{"alert_id": "", "severity": "x", "message": "1", "security_id": "A", "more": 1}': None,
         '{"alert_id": 1, "severity": null, "message": "", "security_id": ""}': "alert_id,severity",
+        '{"alert_id": "true", "severity": "{", "message": {"k":1,"k":2}, "security_id": 1e999}': (
+            "message,security_id"
+        ),
         "[]": "alert_id,severity,message,security_id",
     }
     requests = [{"request_id": 1, "body": body, "received_at": OPENING} for body in bodies]
