@@ -2,8 +2,6 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,12 @@ from tapewatch.operators.rules import STANDARD_RULES, Rules, recent_mids
 from tapewatch.operators.weighted import quantiles
 from tapewatch.schemas import DOUBLE, INT, LONG, TEXT, columns
 from tapewatch.sources.tables import load_market
-from tapewatch.workspace import broadcast_if_small, checkpointed
+from tapewatch.workspace import BROADCAST_ROWS, checkpointed
 
 _THRESHOLD = columns(security_id=TEXT, pairs=LONG, kept_pairs=LONG, rounds=INT, threshold=DOUBLE)
-# Keeps rounding errors from clipping values that are all equal.
+# Keep rounding errors from clipping a value that lies exactly on the limit, however large it is.
 _SLACK = 1e-12
+_ROUNDING = 1e-14
 
 
 def pair_deviations(
@@ -39,72 +38,40 @@ def deviation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_thresholds(
-    deviations: DataFrame, sigmas: float = 3.0, max_passes: int = 20, task_limit: int = 1_000_000
+    deviations: DataFrame, sigmas: float = 3.0, max_passes: int = 20
 ) -> DataFrame:
     """Per security, the mean plus ``sigmas`` standard deviations after repeatedly clipping there.
 
-    A security with at most ``task_limit`` distinct ``pair_deviations`` is clipped within one task.
-    Larger ones stay spread over the cluster and take one aggregation per pass.
+    The ``pair_deviations`` stay spread over the cluster, however many one security has. Each pass
+    only lowers a ceiling over them: it takes the mean, and then the variance about that mean.
     """
-    values = checkpointed(deviations)
-    sizes = values.groupBy("security_id").agg(F.count("*").alias("size"))
-    large = broadcast_if_small(sizes.where(F.col("size") > task_limit).select("security_id"))
-
-    def clip(group: pa.Table) -> pa.Table:
-        return _clip_in_task(group, sigmas, max_passes)
-
-    small = values.join(large, "security_id", "left_anti")
-    thresholds = small.groupBy("security_id").applyInArrow(clip, _THRESHOLD)
-    if large.isEmpty():
-        return thresholds
-    spread = checkpointed(values.join(large, "security_id", "left_semi"))
-    return thresholds.unionByName(_clip_across_tasks(spread, sigmas, max_passes))
-
-
-def _clip_in_task(group: pa.Table, sigmas: float, max_passes: int) -> pa.Table:
-    group = group.sort_by("deviation")
-    values, counts = group["deviation"].to_numpy(), group["weight"].to_numpy()
-    pairs = counts.sum()
-    for passes in range(max_passes + 1):
-        mean = np.average(values, weights=counts)
-        threshold = mean + sigmas * np.sqrt(np.average((values - mean) ** 2, weights=counts))
-        kept = values <= threshold + _SLACK
-        if passes == max_passes or kept.all():
-            break
-        values, counts = values[kept], counts[kept]
-    return pa.table(
-        {
-            "security_id": group["security_id"][:1],
-            "pairs": [pairs],
-            "kept_pairs": [counts.sum()],
-            "rounds": pa.array([passes], pa.int32()),
-            "threshold": [threshold],
-        }
-    )
+    value, count = F.col("deviation"), F.col("weight")
+    ceiling = F.col("threshold") * (1 + _ROUNDING) + _SLACK
+    variance = F.sum(count * F.pow(value - F.col("mean"), 2)) / F.sum(count)
 
+    values = checkpointed(deviations)
 
-def _clip_across_tasks(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """The values never move: each pass only lowers a per-security ceiling over them."""
-    value, count, ceiling = F.col("deviation"), F.col("weight"), F.col("threshold") + _SLACK
-    # Moments about the least value keep the variance from drowning in rounding errors.
-    excess = value - F.col("least")
-    mean_excess = F.sum(count * excess) / F.sum(count)
-    variance = F.sum(count * excess * excess) / F.sum(count) - mean_excess * mean_excess
-    threshold = F.col("least") + mean_excess + sigmas * F.sqrt(F.greatest(variance, F.lit(0.0)))
+    def kept_under(limits: DataFrame) -> DataFrame:
+        return values.join(limits, "security_id").where(value <= ceiling)
 
     unsettled = values.groupBy("security_id").agg(
-        F.sum(count).alias("pairs"), F.min(value).alias("least"), F.max(value).alias("threshold")
+        F.sum(count).alias("pairs"), F.max(value).alias("threshold")
     )
-    settled = []
+    few = unsettled.count() <= BROADCAST_ROWS
+    strategy, settled = "broadcast" if few else "shuffle_hash", []
     for passes in range(max_passes + 1):
+        means = (
+            kept_under(unsettled.hint(strategy))
+            .groupBy("security_id", "pairs", "threshold")
+            .agg((F.sum(count * value) / F.sum(count)).alias("mean"))
+        )
         fitted = checkpointed(
-            values.join(broadcast_if_small(unsettled), "security_id")
-            .where(value <= ceiling)
-            .groupBy("security_id", "pairs", "least")
+            kept_under(means.hint(strategy))
+            .groupBy("security_id", "pairs", "mean")
             .agg(
                 F.sum(count).alias("kept_pairs"),
                 F.lit(passes).alias("rounds"),
-                threshold.alias("threshold"),
+                (F.col("mean") + sigmas * F.sqrt(variance)).alias("threshold"),
                 F.max(value).alias("largest"),
             )
         )

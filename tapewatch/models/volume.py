@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,23 +27,22 @@ def smoothed_baselines(
     those than the calendar has windows. They are streamed through the task, never held at once.
     """
 
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, level = None, None
+    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        security, level = None, np.nan
         for batch in batches:
-            baselines = []
-            windows = zip(batch["security_id"].to_pylist(), batch["execution_count"].to_pylist())
-            for security, count in windows:
-                if security != current:
-                    current, level = security, None
-                baselines.append(level)
-                level = count if level is None else (1 - weight) * level + weight * count
-            yield batch.append_column("baseline", pa.array(baselines, pa.float64()))
+            # The level so far goes in front, as if it were that security's first count.
+            securities = np.append(np.array([security], object), batch["security_id"])
+            runs = np.cumsum(np.append(True, securities[1:] != securities[:-1]))
+            counts = pd.Series(np.append(level, batch["execution_count"]))
+            levels = counts.groupby(runs).ewm(alpha=weight, adjust=False).mean().to_numpy()
+            yield batch.assign(baseline=np.where(np.diff(runs) == 0, levels[:-1], np.nan))
+            security, level = securities[-1], levels[-1]
 
     counts = window_counts(placed_executions(executions), length)
     return (
         counts.repartition("security_id")
         .sortWithinPartitions("security_id", "window_no")
-        .mapInArrow(smooth, StructType([*counts.schema, *columns(baseline=DOUBLE)]))
+        .mapInPandas(smooth, StructType([*counts.schema, *columns(baseline=DOUBLE)]))
         .select(
             "security_id",
             from_micros(F.col("window_no") * length).alias("window_start"),

@@ -28,8 +28,7 @@ def clipped_by_hand(values_of: dict[str, list[float]]) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("task_limit", [1_000_000, 0], ids=["in one task", "across tasks"])
-def test_clipping(spark, task_limit):
+def test_clipping(spark):
     chance = random.Random(5)
     values_of = {
         "alone": [0.3],
@@ -39,10 +38,19 @@ def test_clipping(spark, task_limit):
     }
     rows = [(name, *item) for name, values in values_of.items() for item in Counter(values).items()]
     table = spark.createDataFrame(rows, "security_id string, deviation double, weight long")
-    found = deviations.clipped_thresholds(table, task_limit=task_limit)
+    found = deviations.clipped_thresholds(table)
     assert_same_rows(found.collect(), clipped_by_hand(values_of))
 
 
+def test_a_value_exactly_on_the_limit_is_kept(spark):
+    # One value among nine equal ones lies exactly three standard deviations above the mean.
+    tops = [3012047.19, *(1.37**power for power in range(80))]
+    rows = [(str(top), *item) for top in tops for item in [(0.0002, 9), (top, 1)]]
+    table = spark.createDataFrame(rows, "security_id string, deviation double, weight long")
+    found = deviations.clipped_thresholds(table).collect()
+    assert_same_rows(found, [(str(top), 10, 10, 0, top) for top in tops])
+
+
 def test_clipping_of_market_pairs(spark, harsh):
     sql = f"""WITH {STORED_MARKET}, {PAIRS} SELECT security_id, list(deviation)
         FROM pairs WHERE mid > 0 AND deviation IS NOT NULL GROUP BY ALL"""
