@@ -64,26 +64,30 @@ def overlapping_pairs(members: DataFrame, min_shared: int, min_jaccard: Fraction
 
 
 def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Pairs of a set ``a`` and a larger ``b`` whose fronts meet and leave room for enough more."""
-    of_both_sizes = min_jaccard / (1 + min_jaccard)
+    """Pairs of a set ``a`` and a larger ``b`` whose fronts meet and leave room for enough more.
+
+    A front is long enough for the smallest possible partner. Sets of like size need a far larger
+    overlap than fits behind their fronts, so they must meet several times there, not just once.
+    """
     tiles = floor_div(F.col("holders") - 1, _SETS_PER_TILE) + 1
+    back = _at_least(F.col("size"), min_jaccard, min_shared) - 1
 
-    def front(side: str, share: Fraction, tile: Column) -> DataFrame:
-        in_front = F.col("behind") + 1 >= _at_least(F.col("size"), share, min_shared)
-        return ranked.where(in_front & (F.col("holders") > 1)).select(
+    def front(side: str, tile: Column) -> DataFrame:
+        return ranked.where((F.col("behind") >= back) & (F.col("holders") > 1)).select(
             "item",
             tile.alias("tile"),
             F.col("name").alias(side),
             F.col("size").alias(f"size_{side}"),
             F.col("behind").alias(f"behind_{side}"),
+            back.alias(f"back_{side}"),
         )
 
     # An item that is in many fronts is cut into tiles, so that its work spreads over tasks.
-    smaller = front("a", 2 * of_both_sizes, F.pmod(F.xxhash64("name"), tiles))
-    larger = front("b", min_jaccard, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    smaller = front("a", F.pmod(F.xxhash64("name"), tiles))
+    larger = front("b", F.explode(F.sequence(F.lit(0), tiles - 1)))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-    needed = _at_least(size_a + size_b, of_both_sizes, min_shared)
+    needed = _at_least(size_a + size_b, min_jaccard / (1 + min_jaccard), min_shared)
     return (
         smaller.join(larger, ["item", "tile"])
         .where(in_order & (size_a >= needed))
@@ -91,7 +95,7 @@ def _candidates(ranked: DataFrame, min_shared: int, min_jaccard: Fraction) -> Da
         .agg(
             F.count("*").alias("seen"),
             F.min("behind_a").alias("behind_last_seen"),
-            F.min(F.least("behind_a", "behind_b")).alias("room"),
+            F.min(F.least("behind_a", "behind_b", "back_b")).alias("room"),
         )
         .where(F.col("seen") + F.col("room") >= F.col("needed"))
     )

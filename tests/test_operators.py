@@ -197,6 +197,21 @@ def test_overlapping_pairs_miss_nothing(spark, monkeypatch, min_shared, min_jacc
     assert_same_rows(map(sorted, found), similar_pairs(sets, min_shared, min_jaccard))
 
 
+def test_few_unrelated_sets_become_candidates(spark, monkeypatch):
+    counts, candidates = [], overlap._candidates
+
+    def counting(*arguments):
+        counts.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    monkeypatch.setattr(overlap, "_candidates", counting)
+    chance = random.Random(8)
+    members = [(str(name), item) for name in range(500) for item in chance.sample(range(600), 30)]
+    members = spark.createDataFrame(members, "name string, item int")
+    assert overlap.overlapping_pairs(members, 3, Fraction(1, 5)).isEmpty()
+    assert counts[0] < 0.01 * 500 * 499 / 2
+
+
 def test_spike_groups_equal_brute_force(spark):
     sets, links, groups = random_sets(4), Counter(), {}
     for a, b in similar_pairs(sets, 3, Fraction(2, 5)):
