@@ -6,10 +6,14 @@ and ``error_text``. It may have side effects, so its result must be computed onl
 
 import http.client
 import json
-import urllib.error
-import urllib.request
+import select
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,45 +24,77 @@ from tapewatch.functions.times import DAY, period_no
 from tapewatch.schemas import ANSWER, NOTIFICATION
 
 Sender = Callable[[DataFrame], DataFrame]
+Post = Callable[[str, bytes, float], int]
 
 ACCEPTED = 200
 
 
-def post_json(url: str, body: bytes, timeout: float) -> int:
-    """One POST. Returns the status of any answer, and raises if there is none."""
-    request = urllib.request.Request(url, body, {"Content-Type": "application/json"})
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+@contextmanager
+def kept_alive() -> Iterator[Post]:
+    """Posts to one address over connections that stay open until the block ends.
+
+    A post returns the status of any answer, and raises if there is none. Threads may share it.
+    """
+    idle: deque[http.client.HTTPConnection] = deque()
+
+    def post(url: str, body: bytes, timeout: float) -> int:
+        address = urlsplit(url)
+        try:
+            connection = idle.pop()
+        except IndexError:
+            secure = address.scheme == "https"
+            connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+            connection = connect(address.netloc, timeout=timeout)
+        try:
+            # An idle socket is readable only if the receiver has hung up. A closed one reconnects.
+            if connection.sock and select.select([connection.sock], [], [], 0)[0]:
+                connection.close()
+            target = urlunsplit(("", "", address.path or "/", address.query, ""))
+            connection.request("POST", target, body, {"Content-Type": "application/json"})
+            response = connection.getresponse()
+            response.read()
             return response.status
-    except urllib.error.HTTPError as refusal:
-        return refusal.code
+        except BaseException:
+            connection.close()
+            raise
+        finally:
+            idle.append(connection)
+
+    try:
+        yield post
+    finally:
+        for connection in idle:
+            connection.close()
 
 
 @dataclass(frozen=True)
 class HttpSender:
-    """Posts each notification once, as JSON, from ``lanes`` parallel tasks."""
+    """Posts each notification once, as JSON, from ``lanes`` tasks with ``connections`` each."""
 
     url: str
     timeout_seconds: float = 5.0
     lanes: int | None = None
-    post: Callable[[str, bytes, float], int] = post_json
+    connections: int = 8
+    post: Post | None = None
 
     def __call__(self, notifications: DataFrame) -> DataFrame:
-        url, timeout, post = self.url, self.timeout_seconds, self.post
+        url, timeout, threads, given = self.url, self.timeout_seconds, self.connections, self.post
         fields, answered = NOTIFICATION.fieldNames(), StructType([*notifications.schema, *ANSWER])
 
-        def attempt(notification: dict) -> tuple[int | None, str | None]:
+        def attempt(post: Post, notification: dict) -> tuple[int | None, str | None]:
             try:
                 return post(url, json.dumps(notification).encode(), timeout), None
             except (OSError, http.client.HTTPException) as failure:
                 return None, str(failure) or type(failure).__name__
 
         def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                answers = [attempt(row) for row in batch.select(fields).to_pylist()]
-                statuses = pa.array([status for status, _ in answers], pa.int32())
-                errors = pa.array([error for _, error in answers], pa.string())
-                yield pa.record_batch([*batch.columns, statuses, errors], answered.fieldNames())
+            with kept_alive() as post, ThreadPoolExecutor(threads) as pool:
+                for batch in batches:
+                    rows = batch.select(fields).to_pylist()
+                    answers = list(pool.map(partial(attempt, given or post), rows))
+                    statuses = pa.array([status for status, _ in answers], pa.int32())
+                    errors = pa.array([error for _, error in answers], pa.string())
+                    yield pa.record_batch([*batch.columns, statuses, errors], answered.fieldNames())
 
         lanes = self.lanes or notifications.sparkSession.sparkContext.defaultParallelism
         return notifications.repartition(lanes).mapInArrow(post_all, answered)
@@ -80,6 +116,11 @@ class OutageSender:
 
     outages: DataFrame
 
+    @classmethod
+    def never_recording(cls, outages: DataFrame) -> "OutageSender":
+        """A receiver that takes nothing during any outage, not even one listed with status 200."""
+        return cls(outages.withColumn("status_code", F.nullif("status_code", F.lit(ACCEPTED))))
+
     def __call__(self, notifications: DataFrame) -> DataFrame:
         days = F.sequence(period_no("starts_at", DAY), period_no("ends_at", DAY))
         cycle_end = F.col("cycle_end")
