@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import deviation, mid
 from tapewatch.functions.times import DAY, from_micros, interval, millis_between
+from tapewatch.operators.decoding import decode, readable, rejects
 from tapewatch.operators.rules import (
     STANDARD_RULES,
     Rules,
@@ -14,26 +15,40 @@ from tapewatch.operators.rules import (
     join_recent,
     missing_quotes,
     price_deviations,
+    untimed_alerts,
     volume_spikes,
 )
-from tapewatch.plans.history import read_history, write_history
-from tapewatch.schemas import EXECUTION
-from tapewatch.sources.tables import load, load_market
-from tapewatch.workspace import new_workspace
+from tapewatch.plans.history import ALL_DATES, Dates, read_history, write_history
+from tapewatch.schemas import ALERT, EXECUTION, QUOTE
+from tapewatch.sources.tables import append_once, load, load_market
+from tapewatch.workspace import checkpointed, new_workspace
 
 
 def detect_into_history(
-    executions: DataFrame, quotes: DataFrame, history: str, rules: Rules = STANDARD_RULES
+    executions: DataFrame,
+    quotes: DataFrame,
+    history: str,
+    rules: Rules = STANDARD_RULES,
+    owned: Dates = (),
 ) -> None:
-    """Run the rules and replace each whole date of ``history`` that the executions reach."""
-    covered = executions.select(F.col("execution_time").cast("date"))
-    write_history(detect(executions, quotes, rules), history, covered)
+    """Run the rules, replace the ``owned`` dates of ``history``, and merge other alerts in."""
+    write_history(detect(executions, quotes, rules), history, owned)
 
 
 def detect_one_date(
-    executions: DataFrame, quotes: DataFrame, history: str, day: date, rules: Rules = STANDARD_RULES
+    executions: DataFrame,
+    quotes: DataFrame,
+    history: str,
+    day: date | None,
+    rules: Rules = STANDARD_RULES,
 ) -> None:
-    """Replace one date of ``history``, reading only the rows that bear on it."""
+    """Replace one date of ``history``, reading only the rows that bear on it.
+
+    ``None`` is the date of the executions without a time.
+    """
+    if day is None:
+        write_history(untimed_alerts(executions, rules), history, [day])
+        return
     start = from_micros(F.unix_date(F.lit(day)).cast("long") * DAY)
     # The window that ends at midnight is dated on the new day.
     since, until = start - interval(rules.window + rules.lookback), start + interval(DAY)
@@ -42,17 +57,47 @@ def detect_one_date(
         quotes.where(F.col("quote_time").between(since, until)),
         rules,
     )
-    covered = executions.sparkSession.range(1).select(F.lit(day))
-    write_history(alerts.where(F.col("event_time").cast("date") == day), history, covered)
+    write_history(alerts.where(F.col("event_time").cast("date") == day), history, [day])
+
+
+def merge_session(
+    execution_messages: DataFrame,
+    quote_messages: DataFrame,
+    session: str,
+    history: str,
+    quarantine: str,
+    rules: Rules = STANDARD_RULES,
+) -> None:
+    """Detect over the raw feeds of a named ``session``, and merge its alerts into ``history``."""
+    market = []
+    for messages, record in ((execution_messages, EXECUTION), (quote_messages, QUOTE)):
+        decoded = checkpointed(decode(messages, record))
+        append_once(rejects(decoded, record), quarantine, f"{session}-{record.raw_table}")
+        market.append(readable(decoded, record))
+    detect_into_history(*market, history, rules)
 
 
 def detect_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert history of the stored market, and return it."""
     history = f"{new_workspace(spark, 'history')}/alerts"
-    detect_into_history(*load_market(spark, data_dir), history)
+    detect_into_history(*load_market(spark, data_dir), history, owned=ALL_DATES)
     return read_history(spark, history)
 
 
+def alert_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert of the history with its copies before and after the raw session is merged in."""
+    workspace = new_workspace(spark, "history")
+    history = f"{workspace}/alerts"
+    detect_into_history(*load_market(spark, data_dir), history)
+    before = checkpointed(read_history(spark, history).withColumn("before", F.lit(True)))
+    feeds = [load(spark, data_dir, record.raw_table) for record in (EXECUTION, QUOTE)]
+    merge_session(*feeds, "session", history, f"{workspace}/quarantine")
+    both = before.unionByName(read_history(spark, history).withColumn("before", F.lit(False)))
+    return both.groupBy(*ALERT.fields).agg(
+        F.count_if("before").alias("stored_copies"), F.count_if(~F.col("before")).alias("copies")
+    )
+
+
 def price_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Executions priced more than 1% away from the mid of a quote of the previous 100 ms."""
     return price_deviations(*load_market(spark, data_dir))

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``detection``; the tests compare the two."""
 
 from tapewatch.operators.rules_sql import ALERTS, PAIRS, STORED_MARKET
+from tapewatch.streaming.feeds_sql import DETECT_ALERTS_STREAM
 
 DETECT_ALERTS_BATCH = f"WITH {STORED_MARKET}, {ALERTS} SELECT * FROM alerts"
 PRICE_DEVIATION_ALERTS = f"{DETECT_ALERTS_BATCH} WHERE fraud_type = 'PRICE_DEVIATION'"
@@ -14,3 +15,12 @@ SELECT execution_offset, quote_offset, security_id,
     CASE WHEN mid <> 0 THEN deviation END AS deviation
 FROM pairs WHERE quote_offset IS NOT NULL
 """
+
+ALERT_HISTORY_MERGE = f"""
+SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored_copies,
+    greatest(count(*) FILTER (is_stored), count(*) FILTER (NOT is_stored)) AS copies
+FROM (
+    SELECT *, true AS is_stored FROM ({DETECT_ALERTS_BATCH})
+    UNION ALL SELECT *, false FROM ({DETECT_ALERTS_STREAM}))
+GROUP BY ALL
+"""

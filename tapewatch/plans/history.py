@@ -1,5 +1,9 @@
 """The alert history, a table divided by ``event_date``, and its correction for late data."""
 
+from collections.abc import Collection
+from datetime import date
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -7,11 +11,16 @@ from pyspark.sql.types import DateType, StructType
 from tapewatch.functions.times import SECOND
 from tapewatch.operators.lateness import on_time
 from tapewatch.operators.rules import STANDARD_RULES, Rules, detect
+from tapewatch.operators.weighted import repeated
 from tapewatch.schemas import ALERT, EXECUTION, QUOTE, columns
 from tapewatch.sources import files
 from tapewatch.sources.tables import among, load_market, read_output, replace_partitions
 from tapewatch.workspace import checkpointed, new_workspace
 
+# Some dates, among which None stands for the alerts without a time, or all that there are.
+Dates = Collection[date | None] | Literal["all"]
+ALL_DATES = "all"
+
 _DATED_ALERT = StructType([*ALERT.schema, *columns(event_date=DateType())])
 
 
@@ -19,29 +28,60 @@ def _dated(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("event_date", F.col("event_time").cast("date"))
 
 
-def _dates_in(dates: DataFrame) -> list:
-    return [date for (date,) in dates.distinct().collect()]
+def _dates_in(rows: DataFrame) -> set[date | None]:
+    return {day for (day,) in rows.select("event_date").distinct().collect()}
+
 
+def _named(spark: SparkSession, history: str, owned: Dates, present: set) -> set[date | None]:
+    if owned != ALL_DATES:
+        return set(owned)
+    return present | _dates_in(read_output(spark, history, _DATED_ALERT))
 
-def write_history(alerts: DataFrame, history: str, covered_dates: DataFrame) -> None:
-    """Replace the dates of ``alerts`` in ``history``, and any other of the ``covered_dates``.
 
-    Spark replaces only partitions that get a row. So a covered date that has lost all its alerts
-    gets one blank row, which ``read_history`` leaves out.
+def _replace(rows: DataFrame, history: str, emptied: Collection[date | None] = ()) -> None:
+    """Replace the dates of ``rows``, and the ``emptied`` ones with nothing.
+
+    Spark replaces only partitions that get a row. So a date that has lost all its alerts gets one
+    blank row, which ``read_history`` leaves out.
     """
-    rows = _dated(alerts)
-    if files.exists(alerts.sparkSession, history):
-        rows = checkpointed(rows)
-        emptied = covered_dates.toDF("event_date").distinct()
-        emptied = emptied.exceptAll(rows.select("event_date").distinct())
-        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    if emptied:
+        blanks = rows.sparkSession.createDataFrame([(day,) for day in emptied], "event_date date")
+        rows = rows.unionByName(blanks, allowMissingColumns=True)
     replace_partitions(rows.hint("rebalance", "event_date"), history, "event_date")
 
 
-def read_history(spark: SparkSession, history: str, dates: list | None = None) -> DataFrame:
+def _add(differences: DataFrame, history: str) -> None:
+    """Append the missing copies. No stored file is touched, and a rerun adds what is left."""
+    missing = repeated(differences.where(F.col("correction") == "add"), "copies")
+    rows = _dated(missing.select(*ALERT.fields)).hint("rebalance", "event_date")
+    rows.write.partitionBy("event_date").mode("append").parquet(history)
+
+
+def write_history(alerts: DataFrame, history: str, owned: Dates = ()) -> None:
+    """Replace the ``owned`` dates of ``history`` by ``alerts``, and merge the other alerts in.
+
+    A run owns a date if it has seen all of that date's market. It can't tell so from its input, as
+    feeds resend rows of earlier days. Merging leaves each alert in the history as often as it was
+    stored or is given, whichever is more, so it loses nothing and can be repeated.
+    """
+    spark, rows = alerts.sparkSession, _dated(alerts)
+    if not files.exists(spark, history):
+        _replace(rows, history)
+        return
+    rows = checkpointed(rows)
+    present = _dates_in(rows)
+    replaced = _named(spark, history, owned, present)
+    if replaced:
+        _replace(rows.where(among("event_date", replaced)), history, replaced - present)
+    if merged := present - replaced:
+        given = rows.where(among("event_date", merged)).drop("event_date")
+        _add(alert_differences(read_history(spark, history, merged), given), history)
+
+
+def read_history(spark: SparkSession, history: str, dates: Dates = ALL_DATES) -> DataFrame:
     """The stored alerts, of all dates or of the given ones."""
     stored = read_output(spark, history, _DATED_ALERT).where(F.col("fraud_type").isNotNull())
-    if dates is not None:
+    if dates != ALL_DATES:
         stored = stored.where(among("event_date", dates))
     return stored.drop("event_date")
 
@@ -63,22 +103,30 @@ def alert_differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def correct_history(
-    executions: DataFrame, quotes: DataFrame, history: str, rules: Rules = STANDARD_RULES
+    executions: DataFrame,
+    quotes: DataFrame,
+    history: str,
+    rules: Rules = STANDARD_RULES,
+    owned: Dates = (),
 ) -> DataFrame:
-    """Bring ``history`` in line with the complete market data; return the corrections made.
+    """Bring ``history`` in line with market data that is complete for the ``owned`` dates.
 
-    Only dates that the executions cover are compared, and only those that differ are rewritten, so
-    a second run changes nothing.
+    Alerts are retracted only on those dates, and added on any. Only dates that differ are written,
+    so a second run changes nothing. Returns the corrections made.
     """
-    final = checkpointed(_dated(detect(executions, quotes, rules)))
-    traded = executions.select(F.col("execution_time").cast("date"))
-    covered = _dates_in(traded.union(final.select("event_date")))
-    stored = read_history(executions.sparkSession, history, covered)
-    corrections = checkpointed(alert_differences(stored, final.drop("event_date")))
-    changed = _dated(corrections).select("event_date")
-    if dates := _dates_in(changed):
-        write_history(final.where(among("event_date", dates)), history, changed)
-    return corrections
+    spark, final = executions.sparkSession, checkpointed(_dated(detect(executions, quotes, rules)))
+    present = _dates_in(final)
+    complete = _named(spark, history, owned, present)
+    stored = read_history(spark, history, present | complete)
+    differences = _dated(alert_differences(stored, final.drop("event_date")))
+    is_owned = among("event_date", complete).eqNullSafe(True)
+    corrections = checkpointed(differences.where(is_owned | (F.col("correction") == "add")))
+    changed = _dates_in(corrections)
+    if replaced := changed & complete:
+        _replace(final.where(among("event_date", replaced)), history, replaced - present)
+    if changed - complete:
+        _add(corrections.where(~is_owned), history)
+    return corrections.drop("event_date")
 
 
 def early_alerts(
@@ -96,6 +144,5 @@ def late_data_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the alerts raised without late rows, correct them, and return the corrections."""
     history = f"{new_workspace(spark, 'corrections')}/alerts"
     executions, quotes = load_market(spark, data_dir)
-    covered = executions.select(F.col("execution_time").cast("date"))
-    write_history(early_alerts(executions, quotes), history, covered)
-    return correct_history(executions, quotes, history)
+    write_history(early_alerts(executions, quotes), history)
+    return correct_history(executions, quotes, history, owned=ALL_DATES)

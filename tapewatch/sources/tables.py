@@ -3,7 +3,7 @@
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +133,7 @@ def upsert(
         rewrite_partitions(merged.select("row.*", "bucket"), table, "bucket")
 
 
-def among(name: str, values: Sequence) -> Column:
+def among(name: str, values: Collection) -> Column:
     """Like ``isin``, but a ``None`` among the values selects the nulls."""
     listed = F.col(name).isin([value for value in values if value is not None])
     return listed | F.col(name).isNull() if None in values else listed
