@@ -26,9 +26,12 @@ _DIGEST_MESSAGE = "{} eventos ({})"
 _CONTENT = ("security_id", "fraud_type", "severity", "details")
 
 
-def by_arrival() -> Column:
-    """Precedence among alerts that come from a log: the earliest message wins."""
-    return F.col("msg_offset")
+def by_arrival(partitions: int = 1) -> Column:
+    """Precedence among alerts that come from a log: the earliest message wins.
+
+    Offsets of different ``partitions`` say nothing about which came first.
+    """
+    return F.col("msg_offset") if partitions == 1 else F.struct("arrived_at", "msg_offset")
 
 
 def by_content() -> Column:
@@ -57,11 +60,24 @@ def first_per_id(
     return kept.select("cycle_end", "event_id", "first.*", "copies")
 
 
+def notification_id() -> Column:
+    """The id of the notification that carries a kept alert: its own, or its security's digest."""
+    return F.when(is_high(), _urgent_id()).otherwise(_digest_id())
+
+
+def _urgent_id() -> Column:
+    return filled(_URGENT_ID, shown("event_id"))
+
+
+def _digest_id() -> Column:
+    return filled(_DIGEST_ID, shown("security_id"), period_no("cycle_end", SECOND))
+
+
 def urgent_notifications(kept: DataFrame) -> DataFrame:
     """One notification for each kept alert that is exactly ``HIGH``."""
     return kept.where(is_high()).select(
         "cycle_end",
-        filled(_URGENT_ID, shown("event_id")).alias("alert_id"),
+        _urgent_id().alias("alert_id"),
         F.lit(HIGH).alias("severity"),
         filled(_URGENT_MESSAGE, shown("fraud_type"), shown("details")).alias("message"),
         "security_id",
@@ -75,11 +91,10 @@ def digests(kept: DataFrame) -> DataFrame:
         .groupBy("cycle_end", "security_id")
         .agg(F.count("*").alias("alerts"), F.collect_set(shown("fraud_type")).alias("types"))
     )
-    second = period_no("cycle_end", SECOND)
     types = F.array_join(F.sort_array("types"), ", ")
     return summaries.select(
         "cycle_end",
-        filled(_DIGEST_ID, shown("security_id"), second).alias("alert_id"),
+        _digest_id().alias("alert_id"),
         F.lit(MEDIUM).alias("severity"),
         filled(_DIGEST_MESSAGE, F.col("alerts"), types).alias("message"),
         "security_id",

@@ -1,5 +1,11 @@
 """Reader groups on the alert log: their positions, their lag, and what they read next."""
 
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,12 +14,14 @@ from tapewatch.operators.decoding import decode
 from tapewatch.operators.ordered import (
     OFFSET_BLOCK_BITS,
     Fold,
+    numbered,
     over_earlier,
     over_later,
     running,
 )
 from tapewatch.operators.triage import PAGE_SIZE
 from tapewatch.schemas import ALERT, COMMIT
+from tapewatch.sources.logs import partition_no
 from tapewatch.sources.tables import append_once, load, read_output
 from tapewatch.workspace import broadcast_if_small, checkpointed, new_workspace
 
@@ -82,72 +90,159 @@ def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag(load(spark, data_dir, ALERT.raw_table), load(spark, data_dir, "reader_commits"))
 
 
-def next_pages(messages: DataFrame, commits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each group's oldest unread messages, a page of them.
+def _unread_ahead(messages: DataFrame, commits: DataFrame, size: Column, reach: int) -> DataFrame:
+    """Each group's unread messages in its own block and in those that begin within ``reach`` of it.
 
-    A page lies in the group's own block and in those that begin within a page of that block's end.
-    Block totals tell which these are, so the log itself is filtered but never shuffled.
+    ``size`` is the aggregate that measures a block. Block totals tell which blocks these are, so
+    the log itself is filtered but never shuffled.
     """
     groups = positions(commits).withColumn("block", _block("last_offset"))
-    sizes = messages.groupBy(_block("msg_offset")).count()
-    counted = checkpointed(_between_blocks(sizes, groups, rank=over_earlier(F.sum, F.col("count"))))
+    sizes = messages.groupBy(_block("msg_offset")).agg(size.alias("size"))
+    counted = checkpointed(_between_blocks(sizes, groups, rank=over_earlier(F.sum, F.col("size"))))
     rank, is_group = F.coalesce("rank", F.lit(0)), F.col("reader_group").isNotNull()
-    ranks_ahead = F.explode(F.sequence(rank, rank + page_size - 1)).alias("rank")
+    ranks_ahead = F.explode(F.sequence(rank, rank + reach - 1)).alias("rank")
     following = (
         counted.where(is_group)
         .select("reader_group", "last_offset", ranks_ahead)
         .join(counted.where(~is_group).select("block", rank.alias("rank")), "rank")
         .drop("rank")
     )
+    return _unread_in(messages, groups.unionByName(following))
+
+
+def next_pages(messages: DataFrame, commits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each group's oldest unread messages, a page of them."""
     place = F.row_number().over(Window.partitionBy("reader_group").orderBy("msg_offset"))
     return (
-        _unread_in(messages, groups.unionByName(following))
-        .select("reader_group", place.alias("page_place"), "msg_offset", "payload")
+        _unread_ahead(messages, commits, F.count("*"), page_size)
+        .select("reader_group", place.alias("page_place"), *messages.columns)
         .where(F.col("page_place") <= page_size)
     )
 
 
+def all_unread(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each group's unread messages, all of them."""
+    blocks = messages.select(_block("msg_offset")).distinct().count()
+    unread = _unread_ahead(messages, commits, F.lit(1), blocks)
+    return unread.select("reader_group", *messages.columns)
+
+
 def next_alert_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 oldest messages of the raw alert log that each reader group hasn't read."""
     commits = load(spark, data_dir, "reader_commits")
-    return next_pages(load(spark, data_dir, ALERT.raw_table), commits)
+    return next_pages(load(spark, data_dir, ALERT.raw_table), commits).drop("arrived_at")
 
 
-def read_unread(messages: DataFrame, group: str, commits_table: str, inbox: str) -> DataFrame:
-    """Copy what ``group`` hasn't read to its ``inbox`` table, decoded, and commit the new position.
+def _commit(reached: DataFrame, commits_table: str, last_id: int) -> DataFrame:
+    """Store new positions, all or none. Each has its own ``number``, from 1, for its commit id."""
+    commit_id = F.col("number").cast("long") + last_id
+    commits = reached.withColumns(
+        {"commit_id": commit_id, "committed_at": from_micros(F.lit(now()))}
+    )
+    return append_once(commits.select(*COMMIT.fieldNames()), commits_table, f"commit-{last_id + 1}")
+
+
+def _as_read(decoded: DataFrame, *leading: Column | str) -> DataFrame:
+    return decoded.select(*leading, F.col("reason").isNull().alias("readable"), *ALERT.fields)
+
 
-    Returns the new rows, unreadable messages among them. The position is stored last, so a read
-    that is interrupted is returned again, not lost. An empty read stores nothing.
+@dataclass(frozen=True)
+class Reader:
+    """A reader ``group`` of the alert log, with a position for each of the log's ``partitions``.
+
+    Positions are kept in the table ``commits``, and what the group has read in its own ``inbox``.
     """
-    spark = messages.sparkSession
-    commits = read_output(spark, commits_table, COMMIT)
-    own_commit = F.when(F.col("reader_group") == group, F.col("commit_id"))
-    last_offset, last_own_id, last_id = commits.agg(
-        F.max_by("last_offset", own_commit), F.max(own_commit), F.max("commit_id")
-    ).first()
-
-    unread = messages if last_offset is None else messages.where(F.col("msg_offset") > last_offset)
-    alerts = decode(unread, ALERT).select(
-        "msg_offset", F.col("reason").isNull().alias("readable"), *ALERT.fields
+
+    group: str
+    commits: str
+    inbox: str
+    partitions: int = 1
+
+    @contextmanager
+    def reading(
+        self, messages: DataFrame, page_size: int | None = None
+    ) -> Iterator[tuple[DataFrame, str]]:
+        """The oldest unread messages, decoded, and a name for this read.
+
+        The position is stored when the block ends, so a read that is interrupted is returned again,
+        under the same name. An empty read stores nothing.
+        """
+        commits = read_output(messages.sparkSession, self.commits, COMMIT)
+        own_id = F.when(F.col("reader_group") == self.group, F.col("commit_id"))
+        last_id, last_own_id, last_reset = commits.agg(
+            F.max("commit_id"), F.max(own_id), F.max(F.when(F.isnull("last_offset"), own_id))
+        ).first()
+        valid = commits.where(own_id.isNotNull() if last_reset is None else own_id > last_reset)
+        unread = messages.where(self._beyond(valid))
+        part = f"{zlib.crc32(self.group.encode()):08x}-after-commit-{last_own_id}"
+        if unread.isEmpty():
+            yield decode(unread, ALERT).limit(0), part
+            return
+        page = unread if page_size is None else unread.orderBy("msg_offset").limit(page_size)
+        stored = append_once(decode(page, ALERT), self.inbox, part)
+        yield stored, part
+        reached = stored.groupBy(partition_no(self.partitions)).agg(
+            (F.col("partition_no") + 1).alias("number"),
+            F.lit(self.group).alias("reader_group"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+        _commit(reached, self.commits, last_id or 0)
+
+    def read(self, messages: DataFrame, page_size: int | None = None) -> DataFrame:
+        """Read a page, or all that is unread, and commit it. Unreadable messages are included."""
+        with self.reading(messages, page_size) as (decoded, _):
+            return _as_read(decoded, "msg_offset")
+
+    def _beyond(self, commits: DataFrame) -> Column:
+        """Whether a message lies after the latest commit in its partition."""
+        by_partition = commits.groupBy(partition_no(self.partitions, "last_offset"))
+        reached = dict(by_partition.agg(F.max_by("last_offset", "commit_id")).collect())
+        offsets = F.array(*[F.lit(reached.get(n)).cast("long") for n in range(self.partitions)])
+        position = offsets[0] if self.partitions == 1 else offsets[partition_no(self.partitions)]
+        return position.isNull() | (F.col("msg_offset") > position)
+
+
+def read_pages(
+    messages: DataFrame, commits_table: str, inbox: str, page_size: int | None = PAGE_SIZE
+) -> DataFrame:
+    """Let all groups read a page of a log with one partition, or all its rest, and commit it.
+
+    Returns the rows read, each with its group's ``committed_offset``.
+    """
+    commits = read_output(messages.sparkSession, commits_table, COMMIT)
+    last_id = commits.agg(F.max("commit_id")).first()[0] or 0
+    pages = next_pages(messages, commits, page_size) if page_size else all_unread(messages, commits)
+    stored = append_once(
+        decode(pages, ALERT, keep=["reader_group"]), inbox, f"after-commit-{last_id}"
     )
-    if unread.isEmpty():
-        return alerts.limit(0)
-
-    stored = append_once(alerts, inbox, f"after-commit-{last_own_id}")
-    commit_id = (last_id or 0) + 1
-    commit = stored.agg(
-        F.lit(commit_id).cast("long").alias("commit_id"),
-        F.lit(group).alias("reader_group"),
-        F.max("msg_offset").alias("last_offset"),
-        from_micros(F.lit(now())).alias("committed_at"),
+    reached = stored.groupBy("reader_group").agg(F.max("msg_offset").alias("last_offset"))
+    reached, groups = numbered(reached, ["reader_group"], "number")
+    committed = _commit(reached, commits_table, last_id) if groups else reached
+    read = stored.join(broadcast_if_small(committed), "reader_group")
+    return _as_read(
+        read, "reader_group", "msg_offset", F.col("last_offset").alias("committed_offset")
     )
-    append_once(commit, commits_table, f"commit-{commit_id}")
-    return stored
 
 
-def read_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the group ``triage`` hasn't read yet. Its position moves on in a copy of the commits."""
+def copied_reader(spark: SparkSession, data_dir: str, group: str = "triage") -> Reader:
+    """A reader that moves on in its own copy of the stored commits."""
     workspace = new_workspace(spark, "reader")
     append_once(load(spark, data_dir, "reader_commits"), f"{workspace}/commits", "opening")
-    messages = load(spark, data_dir, ALERT.raw_table)
-    return read_unread(messages, "triage", f"{workspace}/commits", f"{workspace}/inbox")
+    return Reader(group, f"{workspace}/commits", f"{workspace}/inbox")
+
+
+def read_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the group ``triage`` hasn't read yet. Its position moves on in a copy of the commits."""
+    return copied_reader(spark, data_dir).read(load(spark, data_dir, ALERT.raw_table))
+
+
+def read_and_commit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reader group gets from two reads of 50 messages and one of the rest."""
+    messages, copy = load(spark, data_dir, ALERT.raw_table), copied_reader(spark, data_dir)
+    reads = [
+        read_pages(messages, copy.commits, copy.inbox, size).withColumn("read_no", F.lit(number))
+        for number, size in enumerate([PAGE_SIZE, PAGE_SIZE, None], 1)
+    ]
+    return reduce(DataFrame.union, reads).select(
+        "reader_group", "msg_offset", "read_no", "committed_offset", "readable", *ALERT.fields
+    )

@@ -29,3 +29,14 @@ SELECT msg_offset, reason IS NULL AS readable,
 FROM decoded_alerts
 WHERE NOT EXISTS (FROM positions WHERE reader_group = 'triage' AND msg_offset <= last_offset)
 """
+
+READ_AND_COMMIT_PAGES = f"""
+WITH {_POSITIONS}, {DECODED_ALERTS}, paged AS (
+    SELECT *, row_number() OVER (PARTITION BY reader_group ORDER BY msg_offset) AS place,
+        least((place + 49) // 50, 3) AS page
+    FROM positions JOIN decoded_alerts ON last_offset IS NULL OR msg_offset > last_offset)
+SELECT reader_group, msg_offset, page::INT AS read_no,
+    max(msg_offset) OVER (PARTITION BY reader_group, page) AS committed_offset,
+    reason IS NULL AS readable, event_id, security_id, fraud_type, severity, details, event_time
+FROM paged
+"""

@@ -5,8 +5,11 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CUT_OFF = ("ChecksumException", "EOFException")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -77,8 +80,32 @@ def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any
     return value
 
 
+class Note:
+    """A small value that changes often. Two files take turns, so a stop can't harm the last one."""
+
+    def __init__(self, spark: SparkSession, path: str, first_value: Any) -> None:
+        self._spark, self._paths = spark, [f"{path}-even", f"{path}-odd"]
+        versions = [self._read(each) for each in self._paths if exists(spark, each)]
+        self._version, self.value = max(filter(None, versions), default=(0, first_value))
+
+    def _read(self, path: str) -> list | None:
+        """Nothing if the file was cut off."""
+        try:
+            return read_json(self._spark, path)
+        except json.JSONDecodeError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in _CUT_OFF:
+                raise
+            return None
+
+    def save(self, value: Any) -> None:
+        self._version, self.value = self._version + 1, value
+        save_json(self._spark, self._paths[self._version % 2], [self._version, value])
+
+
 class ScratchFolder:
-    """A folder with a fresh name inside ``parent``. It is the only thing the library deletes."""
+    """A path with a fresh name inside ``parent``. It is the only thing the library deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
         self._spark = spark

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -21,9 +21,17 @@ _MAX_WRITERS = 2**14
 
 
 class MessageLog(Protocol):
-    """``options`` go to Spark's connector, for example to limit a micro-batch or to log in."""
+    """``options`` go to Spark's connector, for example to limit a micro-batch or to log in.
+
+    ``msg_offset`` interleaves up to ``partitions`` partitions: it is the offset within a partition
+    times that number, plus the partition. So it is in order of arrival only within each of them.
+    """
 
     options: dict[str, str]
+    partitions: int
+
+    def read(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
+        """What the log holds now."""
 
     def stream(self, spark: SparkSession, schema: StructType, end_note: str | None) -> DataFrame:
         """The log as a stream from its beginning.
@@ -39,16 +47,21 @@ class MessageLog(Protocol):
         """Add whole messages of another log, keeping each key's in ``msg_offset`` order."""
 
 
+def partition_no(partitions: int, offset: str = "msg_offset") -> Column:
+    """The partition that an offset of a ``MessageLog`` lies in."""
+    return F.pmod(offset, F.lit(partitions)).cast("int").alias("partition_no")
+
+
 @dataclass
 class FolderLog:
     """A Parquet file, or a folder to which one writer adds Parquet files."""
 
     path: str
     options: dict[str, str] = field(default_factory=dict)
+    partitions: int = 1
     _last_offset: int | None = field(default=None, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
-        """What the log holds now."""
         return self._open(spark, spark.read, schema)
 
     def stream(self, spark: SparkSession, schema: StructType, end_note: str | None) -> DataFrame:
@@ -100,29 +113,32 @@ def _greatest_offset(messages: DataFrame, at_least: int) -> int:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A Kafka topic. It needs Spark's Kafka connector, and a retried write can repeat messages.
-
-    ``msg_offset`` interleaves the offsets of up to ``max_partitions`` partitions, so it is in order
-    of arrival within each of them.
-    """
+    """A Kafka topic. It needs Spark's Kafka connector, and a retried write can repeat rows."""
 
     servers: str
     topic: str
     options: dict[str, str] = field(default_factory=dict)
-    max_partitions: int = 1024
+    partitions: int = 1024
     rows_per_wave: int = 50_000_000
     connector: str = "kafka"
 
+    def read(self, spark: SparkSession, schema: StructType = MESSAGE) -> DataFrame:
+        return self._open(spark.read, schema, "earliest")
+
     def stream(self, spark: SparkSession, schema: StructType, end_note: str | None) -> DataFrame:
         # The connector itself stores the offsets that "latest" stood for.
-        reader = spark.readStream.format(self.connector).options(**self._connection())
-        start = "latest" if end_note else "earliest"
+        return self._open(spark.readStream, schema, "latest" if end_note else "earliest")
+
+    def _open(
+        self, reader: DataFrameReader | DataStreamReader, schema: StructType, start: str
+    ) -> DataFrame:
+        reader = reader.format(self.connector).options(**self._connection())
         records = reader.options(subscribe=self.topic, startingOffsets=start).load()
-        partition = F.when(F.col("partition") < self.max_partitions, F.col("partition")).otherwise(
-            F.raise_error(f"{self.topic} has more than {self.max_partitions} partitions")
+        partition = F.when(F.col("partition") < self.partitions, F.col("partition")).otherwise(
+            F.raise_error(f"{self.topic} has more than {self.partitions} partitions")
         )
         messages = records.select(
-            (F.col("offset") * self.max_partitions + partition).alias("msg_offset"),
+            (F.col("offset") * self.partitions + partition).alias("msg_offset"),
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("payload"),
             from_micros(F.unix_micros("timestamp")).alias("arrived_at"),
@@ -147,11 +163,15 @@ class KafkaLog:
 
 
 def open_log(address: str) -> MessageLog:
-    """``kafka://host:port[,host:port]/topic`` or a path, then perhaps ``?option=value&...``."""
+    """``kafka://host:port[,host:port]/topic`` or a path, then perhaps ``?option=value&...``.
+
+    The option ``partitions`` says how many a folder's offsets interleave, if it copies a topic.
+    """
     place, _, settings = address.partition("?")
     options = dict(parse_qsl(settings, strict_parsing=True))
     if not place.startswith("kafka://"):
-        return FolderLog(place, options)
+        partitions = int(options.pop("partitions", 1))
+        return FolderLog(place, options, partitions)
     match = re.fullmatch(r"kafka://([^/]+)/([^/]+)", place)
     if not match:
         raise ValueError(f"expected kafka://host:port/topic, got {place}")

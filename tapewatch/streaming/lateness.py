@@ -1,18 +1,21 @@
-"""Window counts that also account for the executions that came too late to be counted."""
+"""Which executions came too late, judged row by row within each partition of their log."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import SECOND, from_micros, micros, period_no
+from tapewatch.functions.times import SECOND, floor_div, from_micros, micros, period_no
 from tapewatch.operators.ordered import offset_blocks, over_earlier, running
-from tapewatch.schemas import EXECUTION, LONG, TEXT, TIME, columns
+from tapewatch.schemas import EXECUTION, INT, LONG, TEXT, TIME, columns
+from tapewatch.sources import files
+from tapewatch.sources.logs import MessageLog, partition_no
 from tapewatch.sources.tables import append_once, read_output
 from tapewatch.streaming.backlog import stored_stream
 from tapewatch.streaming.carry import Carry
+from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, StreamJob
-from tapewatch.workspace import new_workspace
+from tapewatch.workspace import cached, new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +23,28 @@ _WINDOW = ["window_start", "window_end", "security_id"]
 _INCREMENT = columns(
     window_start=TIME, window_end=TIME, security_id=TEXT, counted_rows=LONG, dropped_rows=LONG
 )
-_TOTALS = columns(newest=LONG, dropped_rows=LONG)
+_TOTALS = columns(partition_no=INT, newest=LONG, dropped_rows=LONG)
+_POSITION = columns(partition_no=INT, newest=LONG, partition_offset=LONG)
+
+MESSAGE_STATUS = columns(
+    partition_no=INT, partition_offset=LONG, run_no=INT, execution_time=TIME, status=TEXT
+)
+
+
+def _with_newest_earlier(rows: DataFrame, carried: DataFrame, partitions: int) -> DataFrame:
+    """Add ``partition_no``, and the greatest ``instant`` that came before in that partition."""
+    before = carried.select(
+        "partition_no", F.col("newest").alias("instant"), F.lit(True).alias("carried")
+    )
+    # Without an offset, the carried row of a partition sorts before all others.
+    both = rows.select("*", partition_no(partitions)).unionByName(before, allowMissingColumns=True)
+    return running(
+        both,
+        keys=["partition_no"],
+        blocks=offset_blocks("msg_offset"),
+        order=["msg_offset"],
+        newest_earlier=over_earlier(F.max, F.col("instant")),
+    ).where(F.col("carried").isNull())
 
 
 def start_late_counts(
@@ -28,25 +52,18 @@ def start_late_counts(
 ) -> None:
     """Add each micro-batch's counted and dropped rows per security and window to ``increments``.
 
-    A window closes with the first message whose time is past its end by the job's tolerance; after
-    that its rows are dropped, so its count never changes again. Spark's watermark moves only
-    between micro-batches, which would make the verdict depend on their size; this moves row by row.
+    For a partition of the log, a window closes with the first message whose time is past its end by
+    the job's tolerance; after that its rows are dropped. Spark's watermark moves only between
+    micro-batches, which would make the verdict depend on their size; this moves row by row.
     """
     totals = Carry(job, "late_totals", _TOTALS)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         before = totals.received_by(batch)
-        (newest_before,) = before.agg(F.max("newest")).first()
-        judged = running(
-            rows,
-            blocks=offset_blocks("msg_offset"),
-            order=["msg_offset"],
-            newest_earlier=over_earlier(F.max, F.col("instant")),
-        )
+        judged = _with_newest_earlier(rows, before, job.partitions)
         start = F.col("window_no") * length
-        clock = F.greatest("newest_earlier", F.lit(newest_before).cast("long"))
-        dropped = (clock >= start + length + job.tolerance).eqNullSafe(True)
-        counts = judged.groupBy("window_no", "security_id").agg(
+        dropped = (F.col("newest_earlier") >= start + length + job.tolerance).eqNullSafe(True)
+        counts = judged.groupBy("window_no", "security_id", "partition_no").agg(
             from_micros(start).alias("window_start"),
             from_micros(start + length).alias("window_end"),
             F.count_if(~dropped).alias("counted_rows"),
@@ -54,10 +71,12 @@ def start_late_counts(
             F.max("instant").alias("newest"),
         )
         stored = append_once(counts.drop("window_no"), increments, batch.part)
-        after = before.unionByName(stored.select(*before.columns)).agg(
-            F.max("newest").alias("newest"), F.sum("dropped_rows").alias("dropped_rows")
+        after = (
+            before.unionByName(stored.select(*before.columns))
+            .groupBy("partition_no")
+            .agg(F.max("newest").alias("newest"), F.sum("dropped_rows").alias("dropped_rows"))
         )
-        so_far = totals.hand_over(after, batch).first()["dropped_rows"]
+        (so_far,) = totals.hand_over(after, batch).agg(F.sum("dropped_rows")).first()
         log.info("%d executions have come after their window closed", so_far or 0)
 
     timed = executions.where(F.col("execution_time").isNotNull()).select(
@@ -69,6 +88,44 @@ def start_late_counts(
     job.each_batch("late_counts", timed, handle)
 
 
+def start_message_status(job: StreamJob, execution_log: MessageLog, table: str) -> None:
+    """Append each execution message once: ``unreadable``, ``untimed``, ``late`` or ``punctual``.
+
+    A message is late if it is more than the job's tolerance behind an earlier one of its own
+    partition, so a partition that runs ahead does the others no harm. Each partition's position and
+    newest time are carried from run to run; ``run_no`` says which run read a message.
+    """
+    positions, partitions = Carry(job, "positions", _POSITION), execution_log.partitions
+    runs = files.Note(job.spark, f"{job.folder}/runs", 0)
+    runs.save(runs.value + 1)
+    status = (
+        F.when(F.col("reason").isNotNull(), "unreadable")
+        .when(F.col("instant").isNull(), "untimed")
+        .when(F.col("newest_earlier") - F.col("instant") > job.tolerance, "late")
+        .otherwise("punctual")
+    )
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        before = positions.received_by(batch)
+        with cached(rows):
+            judged = _with_newest_earlier(rows, before, partitions).select(
+                "partition_no",
+                floor_div(F.col("msg_offset"), partitions).alias("partition_offset"),
+                F.lit(runs.value).alias("run_no"),
+                "execution_time",
+                status.alias("status"),
+            )
+            stored = append_once(judged, table, batch.part)
+        reached = stored.withColumn("newest", micros("execution_time")).select(*before.columns)
+        furthest = [F.max(name).alias(name) for name in ("newest", "partition_offset")]
+        positions.hand_over(before.union(reached).groupBy("partition_no").agg(*furthest), batch)
+
+    messages = decoded_stream(job, execution_log, EXECUTION).select(
+        "msg_offset", "reason", "execution_time", micros("execution_time").alias("instant")
+    )
+    job.each_batch("message_status", messages, handle)
+
+
 def late_counts(spark: SparkSession, increments: str) -> DataFrame:
     """The totals per security and window so far."""
     return (
