@@ -89,7 +89,11 @@ def join_recent(
 
 
 def recent_mids(
-    executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES, how: str = "inner"
+    executions: DataFrame,
+    quotes: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    how: str = "inner",
+    *measures: Column,
 ) -> DataFrame:
     """Each execution with its ``deviation`` from every recent ``quote_time`` and ``mid``.
 
@@ -105,6 +109,7 @@ def recent_mids(
             F.count("*").alias("quotes"),
             F.count_if(F.col("quote_id").isNull()).alias("unnamed_quotes"),
             *last_offset,
+            *measures,
         )
     )
     pairs = join_recent(executions, mids, rules, how)
@@ -192,13 +197,17 @@ def untimed_alerts(executions: DataFrame, rules: Rules = STANDARD_RULES) -> Data
     return executions.where(F.col("execution_time").isNull()).select(_no_quote_rule(rules).alert)
 
 
+def _volume_alert(rules: Rules) -> list[Column]:
+    end = from_micros((F.col("window_no") + 1) * rules.window)
+    event_id = filled(_VOLUME_ID, F.col("security_id"), millisecond_text(end))
+    details = filled(_VOLUME_DETAILS, F.col("execution_count"), rules.window_seconds)
+    return _alert(event_id, VOLUME_SPIKE, F.lit(MEDIUM), details, end)
+
+
 def volume_spikes(executions: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The volume rule alone."""
-    count, end = F.col("execution_count"), from_micros((F.col("window_no") + 1) * rules.window)
-    event_id = filled(_VOLUME_ID, F.col("security_id"), millisecond_text(end))
-    details = filled(_VOLUME_DETAILS, count, rules.window_seconds)
-    spikes = window_counts(executions, rules.window).where(count > rules.volume_limit)
-    return spikes.select(_alert(event_id, VOLUME_SPIKE, F.lit(MEDIUM), details, end))
+    counts = window_counts(executions, rules.window)
+    return counts.where(F.col("execution_count") > rules.volume_limit).select(_volume_alert(rules))
 
 
 def detect(executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -206,3 +215,36 @@ def detect(executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RUL
     pairs = recent_mids(executions, quotes, rules, "left")
     from_quotes = _raise(pairs, _price_rule(rules), _no_quote_rule(rules))
     return from_quotes.unionByName(volume_spikes(executions, rules))
+
+
+def newly_due(executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """What the two quote rules add to the alerts of the rows that came before.
+
+    A pair raises its price alert if either row ``is_new``. An execution raises its no-quote alerts
+    if it ``is_due``, which it should be once: when no more quotes are expected for it.
+    """
+    pairs = recent_mids(executions, quotes, rules, "left", F.count_if("is_new").alias("new_quotes"))
+    unseen = F.when(F.col("is_new"), F.col("quotes")).otherwise(F.col("new_quotes"))
+    no_quote = _no_quote_rule(rules)
+    when_due = no_quote._replace(copies=F.when(F.col("is_due"), no_quote.copies))
+    return _raise(pairs.withColumn("quotes", unseen), _price_rule(rules), when_due)
+
+
+def alerts_by_execution(
+    executions: DataFrame, quotes: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """The id and time of each kind of alert that an execution raises or is counted in."""
+    names = ["execution_offset", "execution_time", "fraud_type", "event_id", "event_time"]
+    raised = [
+        F.when(rule.copies > 0, F.struct(*rule.alert))
+        for rule in (_price_rule(rules), _no_quote_rule(rules))
+    ]
+    pairs = recent_mids(executions, quotes, rules, "left")
+    from_quotes = pairs.select(*names[:2], F.inline(F.array_compact(F.array(*raised))))
+    in_spikes = (
+        with_window_count(executions.dropna(subset="execution_time"), executions, rules.window)
+        .where(F.col("execution_count") > rules.volume_limit)
+        .withColumn("window_no", period_no("execution_time", rules.window))
+        .select(F.col("msg_offset").alias(names[0]), names[1], *_volume_alert(rules))
+    )
+    return from_quotes.select(names).distinct().union(in_spikes.select(names))

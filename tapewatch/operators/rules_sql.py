@@ -17,8 +17,10 @@ PAIRS = """pairs AS (
     FROM executions e LEFT JOIN quotes q ON e.security_id = q.security_id
         AND quote_time BETWEEN execution_time - INTERVAL 100 MILLISECOND AND execution_time)"""
 
-# Needs ``executions`` and ``quotes``.
-ALERTS = f"""{PAIRS}, alerts AS (
+
+def alerts(window_seconds: int) -> str:
+    """Needs ``executions`` and ``quotes``."""
+    return f"""{PAIRS}, alerts AS (
     SELECT 'PDEV-' || execution_id AS event_id, security_id, 'PRICE_DEVIATION' AS fraud_type,
         CASE WHEN deviation > 0.03 THEN 'HIGH' ELSE 'MEDIUM' END AS severity,
         'Execution price ' || execution_price || ' vs quote mid '
@@ -31,9 +33,13 @@ ALERTS = f"""{PAIRS}, alerts AS (
     FROM pairs WHERE quote_id IS NULL
     UNION ALL
     SELECT 'VOL-' || security_id || '-' || strftime(window_end, '%Y-%m-%d %H:%M:%S.%g'),
-        security_id, 'VOLUME_SPIKE', 'MEDIUM', count(*) || ' executions in a 10s window', window_end
+        security_id, 'VOLUME_SPIKE', 'MEDIUM',
+        count(*) || ' executions in a {window_seconds}s window', window_end
     FROM (
-        SELECT security_id,
-            time_bucket(INTERVAL 10 SECOND, execution_time) + INTERVAL 10 SECOND AS window_end
+        SELECT security_id, INTERVAL {window_seconds} SECOND AS span,
+            time_bucket(span, execution_time) + span AS window_end
         FROM executions WHERE execution_time IS NOT NULL)
     GROUP BY security_id, window_end HAVING count(*) > 20)"""
+
+
+ALERTS = alerts(window_seconds=10)

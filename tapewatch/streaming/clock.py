@@ -6,17 +6,17 @@ ticks. Ticks are files, read under the job's checkpoint like any input, so a res
 """
 
 import json
-import uuid
+from collections import deque
 from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import DAY, from_micros, micros
+from tapewatch.functions.times import DAY, from_micros, micros, now
 from tapewatch.sources import files
 
-_END_OF_TIME = 9_000 * 365 * DAY
+END_OF_TIME = 9_000 * 365 * DAY
 
 # Spark's first watermark is the epoch, and rows at or before it would be dropped as late. Watermark
 # columns therefore run two thousand years ahead of the times they stand for.
@@ -33,9 +33,9 @@ def from_stream_time(stream_time: Column | str) -> Column:
     return from_micros(F.unix_micros(stream_time) - _LEAD)
 
 
-def windows(length: int, margin: int = 0) -> Column:
-    """Epoch-aligned windows of ``stream_time``, each reaching ``margin`` into the one before."""
-    spans = (length + margin, length, (_LEAD - margin) % length)
+def windows(length: int) -> Column:
+    """Epoch-aligned windows of ``stream_time``."""
+    spans = (length, length, _LEAD % length)
     return F.window("stream_time", *[f"{span} microseconds" for span in spans])
 
 
@@ -62,6 +62,9 @@ class Clock:
         self._spark, self.name, self.when_idle = spark, name, when_idle
         self._ticks, self._activity = f"{folder}/ticks", f"{folder}/activity"
         self._ticked_to: int | None = None
+        self._written: deque[tuple[int, files.ScratchFolder]] = deque()
+        self._last_batch_start = 0
+        self.drives_watermark = False
         self.newest: int | None = None
         self.heard_at: int | None = None
         files.make_folder(spark, self._ticks)
@@ -106,14 +109,25 @@ class Clock:
         return max((at for at in (self.newest, self._ticked_to) if at is not None), default=None)
 
     def resume(self) -> None:
-        """Repeat the position for a restarted query. Spark keeps only the least of all inputs."""
-        if self.position is not None:
+        """Repeat the position for a restarted watermark. Spark keeps only the least input."""
+        if self.drives_watermark and self.position is not None:
             self.advance(self.position)
 
     def advance(self, instant: int) -> None:
-        files.create_json(self._spark, f"{self._ticks}/{uuid.uuid4().hex}", {"instant": instant})
+        tick = files.ScratchFolder(self._spark, self._ticks)
+        files.create_json(self._spark, tick.path, {"instant": instant})
+        self._written.append((now(), tick))
         self._ticked_to = instant
 
+    def discard_ticks_before(self, batch_start: int) -> None:
+        """Delete this run's ticks that a finished micro-batch must have read.
+
+        The first micro-batch of a run may be the replay of an older one, so the one before counts.
+        """
+        while self._written and self._written[0][0] < self._last_batch_start:
+            self._written.popleft()[1].discard()
+        self._last_batch_start = batch_start
+
     def close(self) -> None:
         """Declare that no row will follow those that have arrived."""
-        files.remembered(self._spark, f"{self._ticks}/end", lambda: {"instant": _END_OF_TIME})
+        files.remembered(self._spark, f"{self._ticks}/end", lambda: {"instant": END_OF_TIME})

@@ -1,5 +1,7 @@
 """Continuous detection: two market feeds in, one alert log out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,17 +9,28 @@ from pyspark.sql.types import StructType
 from tapewatch.functions.payloads import to_payload
 from tapewatch.functions.times import SECOND, micros
 from tapewatch.operators.decoding import decode, readable, rejects
-from tapewatch.operators.rules import STANDARD_RULES, Rules, detect, join_recent, untimed_alerts
+from tapewatch.operators.rules import (
+    PRICE_DEVIATION,
+    STANDARD_RULES,
+    Rules,
+    join_recent,
+    newly_due,
+    untimed_alerts,
+    volume_spikes,
+)
 from tapewatch.schemas import ALERT, EXECUTION, LONG, QUOTE, TEXT, columns
 from tapewatch.sources.logs import FolderLog, MessageLog
-from tapewatch.sources.tables import append_once
-from tapewatch.streaming.backlog import into_table, stored_log
-from tapewatch.streaming.clock import WhenIdle
+from tapewatch.sources.tables import append_once, load, read_output
+from tapewatch.streaming.backlog import into_table, stored_log, stored_stream
+from tapewatch.streaming.clock import END_OF_TIME, WhenIdle
 from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, Mode, StreamJob
-from tapewatch.streaming.settled import Settled, parcel_no, when_settled
+from tapewatch.streaming.settled import Feed, Settled, when_settled
 from tapewatch.workspace import new_workspace
 
+# Results wait for the slower of the two feeds, unless it has fallen silent.
+MARKET = WhenIdle("market")
+
 MATCH = StructType(
     [
         *columns(execution_offset=LONG, quote_offset=LONG),
@@ -27,29 +40,43 @@ MATCH = StructType(
 )
 
 
-def in_market_time(
-    job: StreamJob, executions: DataFrame, quotes: DataFrame
-) -> dict[str, DataFrame]:
-    """Watermark both feeds. Results wait for the slower one, unless it has fallen silent."""
-    market = WhenIdle("market")
+def _feeds(executions: DataFrame, quotes: DataFrame) -> dict[str, Feed]:
     return {
-        "executions": job.in_event_time("executions", executions, "execution_time", market),
-        "quotes": job.in_event_time("quotes", quotes, "quote_time", market),
+        "executions": Feed(executions, "execution_time", MARKET),
+        "quotes": Feed(quotes, "quote_time", MARKET),
     }
 
 
-def _due(settled: Settled) -> tuple[DataFrame, DataFrame]:
-    """The executions to judge now, and all quotes that can match them."""
-    instant = micros("execution_time")
-    executions = settled.rows["executions"].where(instant.isNull() | settled.holds(instant))
-    return executions, settled.rows["quotes"]
-
-
 def _alerts(settled: Settled, rules: Rules) -> DataFrame:
-    executions, quotes = _due(settled)
-    if settled.start == settled.end:
-        return untimed_alerts(executions, rules).hint("rebalance")
-    return detect(executions, quotes, rules)
+    """Each alert comes as soon as it is certain.
+
+    A price alert is certain when its pair meets, a no-quote alert when the execution's time has
+    settled, and a volume alert when its window has.
+    """
+    instant = micros("execution_time")
+    unjudged = F.col("is_new") | (instant >= settled.was_settled)
+    executions = settled.rows("executions", settled.start, settled.reach)
+    alerts = newly_due(
+        executions.withColumn("is_due", unjudged & (instant < settled.settled)),
+        settled.rows("quotes", settled.start - rules.lookback, settled.reach),
+        rules,
+    )
+    since, until = (at // rules.window * rules.window for at in (settled.start, settled.end))
+    if since < until:
+        alerts = alerts.union(volume_spikes(settled.rows("executions", since, until), rules))
+    if settled.untimed_parts:
+        untimed = settled.untimed("executions")
+        if "reason" in untimed.columns:
+            untimed = readable(untimed, EXECUTION)
+        alerts = alerts.union(untimed_alerts(untimed, rules).hint("rebalance"))
+    return alerts
+
+
+def _start(
+    job: StreamJob, feeds: dict[str, Feed], handle: Callable[[Settled, Batch], None], rules: Rules
+) -> None:
+    timing = {"period": rules.window, "margin": rules.lookback}
+    when_settled(job, "detection", feeds, handle, **timing, prompt=True)
 
 
 def start_rules(
@@ -59,13 +86,12 @@ def start_rules(
     table: str,
     rules: Rules = STANDARD_RULES,
 ) -> None:
-    """Run all three rules over typed streams. A window's alerts are appended when it closes."""
+    """Run all three rules over typed streams, and append each alert as soon as it is certain."""
 
     def handle(settled: Settled, batch: Batch) -> None:
         append_once(_alerts(settled, rules), table, batch.part)
 
-    feeds = in_market_time(job, executions.drop("arrived_at"), quotes.drop("arrived_at"))
-    when_settled(job, "detection", feeds, handle, step=rules.window, margin=rules.lookback)
+    _start(job, _feeds(executions.drop("arrived_at"), quotes.drop("arrived_at")), handle, rules)
 
 
 def start_detection(
@@ -79,22 +105,15 @@ def start_detection(
     """``start_rules`` from raw feeds to a log of unkeyed JSON, setting unreadable input aside."""
 
     def handle(settled: Settled, batch: Batch) -> None:
-        executions, quotes = settled.rows["executions"], settled.rows["quotes"]
-        if settled.has_untimed:
+        if settled.untimed_parts:
+            executions, quotes = settled.untimed("executions"), settled.untimed("quotes")
             unreadable = rejects(executions, EXECUTION).unionByName(rejects(quotes, QUOTE))
             append_once(unreadable.hint("rebalance"), quarantine, batch.part)
-        typed = {"executions": readable(executions, EXECUTION), "quotes": readable(quotes, QUOTE)}
-        alerts = _alerts(settled._replace(rows=typed), rules)
-        messages = alerts.select(to_payload(ALERT.fields).alias("payload"))
+        messages = _alerts(settled, rules).select(to_payload(ALERT.fields).alias("payload"))
         alert_log.append(messages.withColumn("msg_key", F.lit(None).cast(TEXT)), batch.part)
 
-    # Timed and untimed rows part ways further on. Behind a shuffle they share one decoding.
-    decoded = [
-        decoded_stream(job, log, record).repartition(parcel_no())
-        for log, record in ((execution_log, EXECUTION), (quote_log, QUOTE))
-    ]
-    feeds = in_market_time(job, *decoded)
-    when_settled(job, "detection", feeds, handle, step=rules.window, margin=rules.lookback)
+    decoded = decoded_stream(job, execution_log, EXECUTION), decoded_stream(job, quote_log, QUOTE)
+    _start(job, _feeds(*decoded), handle, rules)
 
 
 def logged_alerts(spark: SparkSession, alert_log: FolderLog) -> DataFrame:
@@ -112,6 +131,26 @@ def detect_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_alerts(spark, alert_log)
 
 
+def prompt_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is due while both stored feeds stay open, under a volume window of ten minutes."""
+    workspace, rules = new_workspace(spark, "prompt-detection"), Rules(window_seconds=600)
+    with StreamJob(spark, f"{workspace}/job", idle_after=END_OF_TIME) as job:
+        feeds = [
+            stored_stream(job, data_dir, record.table).dropna(subset=record.time_column)
+            for record in (EXECUTION, QUOTE)
+        ]
+        start_rules(job, *feeds, f"{workspace}/alerts", rules)
+    alerts = read_output(spark, f"{workspace}/alerts", ALERT.schema)
+    newest = [
+        load(spark, data_dir, record.table).agg(F.max(micros(record.time_column))).first()[0]
+        for record in (EXECUTION, QUOTE)
+    ]
+    if None in newest:
+        return alerts.limit(0)
+    long_due = micros("event_time") <= min(newest) - job.tolerance - SECOND
+    return alerts.where((F.col("fraud_type") == PRICE_DEVIATION) | long_due)
+
+
 def start_quote_matches(
     job: StreamJob,
     executions: DataFrame,
@@ -122,11 +161,13 @@ def start_quote_matches(
     """Append each execution with each of its recent quotes, or once with nulls if it has none."""
 
     def handle(settled: Settled, batch: Batch) -> None:
-        matches = join_recent(*_due(settled), rules, "left")
+        due = settled.rows("executions", settled.start, settled.end).drop("is_new")
+        recent = settled.rows("quotes", settled.start - rules.lookback, settled.end)
+        matches = join_recent(due.union(settled.untimed("executions")), recent, rules, "left")
         append_once(matches.select(*MATCH.fieldNames()), table, batch.part)
 
-    feeds = in_market_time(job, executions.drop("arrived_at"), quotes.drop("arrived_at"))
-    when_settled(job, "matches", feeds, handle, step=SECOND, margin=rules.lookback)
+    feeds = _feeds(executions.drop("arrived_at"), quotes.drop("arrived_at"))
+    when_settled(job, "matches", feeds, handle, period=SECOND, margin=rules.lookback)
 
 
 def execution_quote_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tapewatch.sources.tables import append_once
 from tapewatch.streaming.backlog import into_table, over_backlog
 from tapewatch.streaming.carry import Carry
 from tapewatch.streaming.job import Batch, StreamJob
-from tapewatch.streaming.settled import Settled, when_settled
+from tapewatch.streaming.settled import Feed, Settled, when_settled
 from tapewatch.workspace import cached
 
 ESCALATED_SPIKE = columns(
@@ -23,9 +23,8 @@ PASSED_ALERT = columns(
 )
 
 
-def _placed_alerts(job: StreamJob, alerts: DataFrame) -> DataFrame:
-    placed = alerts.where(F.col("security_id").isNotNull() & F.col("event_time").isNotNull())
-    return job.in_event_time("alerts", placed, "event_time")
+def _placed(alerts: DataFrame) -> DataFrame:
+    return alerts.where(F.col("security_id").isNotNull() & F.col("event_time").isNotNull())
 
 
 def incidents(job: StreamJob, alerts: DataFrame, quiet: int = MINUTE) -> DataFrame:
@@ -35,7 +34,7 @@ def incidents(job: StreamJob, alerts: DataFrame, quiet: int = MINUTE) -> DataFra
     """
     session = F.session_window("stream_time", f"{quiet} microseconds")
     return (
-        _placed_alerts(job, alerts)
+        job.in_event_time("alerts", _placed(alerts), "event_time")
         .groupBy("security_id", session)
         .agg(
             F.min("event_time").alias("first_time"),
@@ -81,13 +80,13 @@ def start_spike_escalation(
     is_price = (F.col("fraud_type") == PRICE_DEVIATION) & F.col("event_id").isNotNull()
 
     def handle(settled: Settled, batch: Batch) -> None:
-        rows = settled.rows["alerts"]
+        rows = settled.rows("alerts", settled.start - before - after, settled.end)
         due = rows.where(is_spike & settled.holds(micros("event_time") + after))
         append_once(_with_price_alerts(due, rows.where(is_price), before, after), table, batch.part)
 
-    timed = _placed_alerts(job, alerts.drop("details", "arrived_at"))
-    inputs = {"alerts": timed.where(is_spike | is_price)}
-    when_settled(job, "escalation", inputs, handle, step=MINUTE, margin=before + after)
+    needed = _placed(alerts).where(is_spike | is_price).drop("details", "arrived_at")
+    feeds = {"alerts": Feed(needed, "event_time")}
+    when_settled(job, "escalation", feeds, handle, period=MINUTE, margin=before + after)
 
 
 def spike_then_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for what the jobs on the market feeds make of a backlog; the tests compare the two."""
 
 from tapewatch.operators.decoding_sql import DECODED_EXECUTIONS, DECODED_QUOTES
-from tapewatch.operators.rules_sql import ALERTS, PAIRS, STORED_MARKET, USABLE_QUOTES
+from tapewatch.operators.rules_sql import ALERTS, PAIRS, STORED_MARKET, USABLE_QUOTES, alerts
 
 QUOTE_INGEST_STREAM = f"""
 WITH {DECODED_QUOTES}
@@ -19,6 +19,14 @@ WITH quotes AS MATERIALIZED ({QUOTE_INGEST_STREAM}),
 SELECT * FROM alerts
 """
 
+PROMPT_ALERTS_STREAM = f"""
+WITH {STORED_MARKET}, {alerts(window_seconds=600)}
+SELECT * FROM alerts
+WHERE fraud_type = 'PRICE_DEVIATION'
+    OR event_time + INTERVAL 6 SECOND <= (SELECT max(execution_time) FROM executions)
+    AND event_time + INTERVAL 6 SECOND <= (SELECT max(quote_time) FROM quotes)
+"""
+
 EXECUTION_QUOTE_MATCHES_STREAM = f"""
 WITH {STORED_MARKET}, {PAIRS}
 SELECT execution_offset, quote_offset, execution_id, security_id, execution_price, execution_time,

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for their progress, a way to run, and event time."""
 
+import math
 import uuid
 from collections.abc import Callable
 from enum import Enum
@@ -43,7 +44,8 @@ class StreamJob:
     Declare the queries inside a ``with`` block; leaving it waits for them. ``every`` is the pause
     between live micro-batches, ``tolerance`` the disorder allowed on each input, and ``idle_after``
     the silence after which an input stops holding results back. With ``from_latest``, the first run
-    skips what its logs already hold.
+    skips what its logs already hold. Work that has piled up is committed in steps of about
+    ``rows_per_step``, by default two million for each core.
     """
 
     def __init__(
@@ -56,9 +58,13 @@ class StreamJob:
         tolerance: int = 5 * SECOND,
         idle_after: int = 5 * SECOND,
         from_latest: bool = False,
+        rows_per_step: int | None = None,
     ) -> None:
         self.spark, self.folder, self.mode = spark, folder, mode
         self.every, self.tolerance, self.idle_after = every, tolerance, idle_after
+        self.rows_per_step = rows_per_step or 2_000_000 * spark.sparkContext.defaultParallelism
+        self.partitions, self._rate_limited = 1, False
+        self._after_draining: list[Callable[[], None]] = []
         this_run = {"id": uuid.uuid4().hex[:12], "from_latest": from_latest}
         self._first_run = files.remembered(spark, f"{folder}/job", lambda: this_run)
         self._supervisor = Supervisor(every, idle_after)
@@ -76,13 +82,20 @@ class StreamJob:
 
     @property
     def late_rows(self) -> int:
-        """What watermarks have dropped in this run. Rows that were already combined count once."""
+        """What was dropped as late in this run. Rows that Spark had already combined count once."""
         return self._supervisor.late_rows
 
+    def count_late(self, query: str, rows: int) -> None:
+        self._supervisor.count_late(query, rows)
+
     def read(self, name: str, source: MessageLog, schema: StructType = MESSAGE) -> DataFrame:
-        """An input of the job, from the position that its first run chose."""
-        if self.mode is Mode.BACKLOG and any("pertrigger" in key.lower() for key in source.options):
-            raise ValueError("a backlog must be read in one micro-batch, or its rest would be late")
+        """An input of the job, from the position that its first run chose.
+
+        ``partitions`` becomes a number by which the offsets of all inputs fall into their
+        partitions.
+        """
+        self._rate_limited |= any("pertrigger" in key.lower() for key in source.options)
+        self.partitions = math.lcm(self.partitions, source.partitions)
         end_note = f"{self.folder}/start-{name}" if self._first_run["from_latest"] else None
         return source.stream(self.spark, schema, end_note)
 
@@ -90,7 +103,9 @@ class StreamJob:
         self, name: str, rows: DataFrame, time_column: str, when_idle: WhenIdle | None = None
     ) -> DataFrame:
         """``rows`` with a watermarked ``stream_time``. By default a silence is waited out."""
-        clock = self._clock(name, when_idle)
+        if self.mode is Mode.BACKLOG and self._rate_limited:
+            raise ValueError("window totals take a backlog in one micro-batch, or its rest is late")
+        clock = self._clock(name, when_idle, drives_watermark=True)
         timed = (
             clock.merge_into(rows, time_column)
             .withColumn("stream_time", to_stream_time(F.col("instant")))
@@ -99,7 +114,7 @@ class StreamJob:
         return clock.observed(timed).where(~F.col("is_tick")).drop("instant", "is_tick")
 
     def with_ticks(
-        self, name: str, rows: DataFrame, time_column: str, when_idle: WhenIdle
+        self, name: str, rows: DataFrame, time_column: str, when_idle: WhenIdle | None
     ) -> DataFrame:
         """``rows`` merged with the ticks of a ``Clock``, for a job that keeps time by itself."""
         clock = self._clock(name, when_idle)
@@ -117,13 +132,15 @@ class StreamJob:
         output_mode: str = "append",
     ) -> None:
         """Start a query that gives each micro-batch to ``handle``, the last one maybe twice."""
-        job_id = self._first_run["id"]
 
         def named(batch_rows: DataFrame, number: int) -> None:
-            handle(batch_rows, Batch(number, f"{job_id}-{name}-{number:09d}"))
+            handle(batch_rows, self.batch(name, number))
 
         self.start(name, rows.writeStream.outputMode(output_mode).foreachBatch(named))
 
+    def batch(self, query: str, number: int) -> Batch:
+        return Batch(number, f"{self._first_run['id']}-{query}-{number:09d}")
+
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query with any sink, under this job's checkpoint and trigger."""
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
@@ -146,6 +163,12 @@ class StreamJob:
         """
         if self.mode is not Mode.LIVE:
             self._supervisor.finish()
+            while self._after_draining:
+                self._after_draining.pop(0)()
+
+    def after_draining(self, work: Callable[[], None]) -> None:
+        """Do ``work`` once the queries started so far have finished."""
+        self._after_draining.append(work)
 
     def catch_up(self) -> None:
         """Block until a live job has written all that it can without further input."""
@@ -155,9 +178,14 @@ class StreamJob:
         """Stop all queries. Nothing is closed; a later run goes on from here."""
         self._supervisor.stop()
 
-    def _clock(self, name: str, when_idle: WhenIdle | None) -> Clock:
+    def _clock(
+        self, name: str, when_idle: WhenIdle | None, drives_watermark: bool = False
+    ) -> Clock:
         clock = Clock(self.spark, f"{self.folder}/clocks/{name}", name, when_idle)
-        if self.mode is Mode.BACKLOG:
+        clock.drives_watermark = drives_watermark
+        if self.mode is Mode.BACKLOG and self._rate_limited:
+            self._supervisor.close_at_the_end(clock)
+        elif self.mode is Mode.BACKLOG:
             clock.close()
         elif clock.closed:
             raise RuntimeError(f"a backlog run has closed {self.folder}; use a new job folder")

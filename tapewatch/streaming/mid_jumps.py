@@ -11,7 +11,7 @@ from tapewatch.sources.tables import append_once
 from tapewatch.streaming.backlog import into_table
 from tapewatch.streaming.carry import Carry
 from tapewatch.streaming.job import Batch, StreamJob
-from tapewatch.streaming.settled import Settled, parcel_no, when_settled
+from tapewatch.streaming.settled import Feed, Settled, when_settled
 
 JUMP = columns(
     quote_offset=LONG,
@@ -23,13 +23,15 @@ JUMP = columns(
     jump=DOUBLE,
 )
 _MID = columns(security_id=TEXT, quote_time=TIME, msg_offset=LONG, mid=DOUBLE)
+# Offsets are unique, so a crowded instant falls into blocks of at most 2**17 rows.
+_CROWD_BITS = 17
 
 
 def jumps(mids: DataFrame, limit: float) -> DataFrame:
     """The moves of more than ``limit`` between consecutive mids of one security and date."""
     blocks = time_blocks(micros("quote_time"))
     if is_crowded(mids, ["security_id"], blocks):
-        blocks.append(F.struct("quote_time", parcel_no()))
+        blocks.append(F.struct("quote_time", F.shiftright("msg_offset", _CROWD_BITS)))
     linked = running(
         mids,
         keys=["security_id"],
@@ -55,15 +57,15 @@ def start_mid_jumps(job: StreamJob, quotes: DataFrame, table: str, limit: float
     last_mids = Carry(job, "last_mids", _MID)
 
     def handle(settled: Settled, batch: Batch) -> None:
-        mids = settled.rows["quotes"].unionByName(last_mids.received_by(batch))
+        closed = settled.rows("quotes", settled.start, settled.end).drop("is_new")
+        mids = closed.unionByName(last_mids.received_by(batch))
         append_once(jumps(mids, limit), table, batch.part)
         last = F.max(F.struct("quote_time", "msg_offset", "mid")).alias("last")
         newest = mids.groupBy("security_id").agg(last).select("security_id", "last.*")
         last_mids.hand_over(newest, batch)
 
     usable = quotes.where(is_usable_quote()).withColumn("mid", mid()).select(*_MID.fieldNames())
-    timed = job.in_event_time("quotes", usable, "quote_time")
-    when_settled(job, "mid_jumps", {"quotes": timed}, handle, step=SECOND)
+    when_settled(job, "mid_jumps", {"quotes": Feed(usable, "quote_time")}, handle, period=SECOND)
 
 
 def mid_jump_stream(spark: SparkSession, data_dir: str) -> DataFrame:

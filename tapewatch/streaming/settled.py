@@ -1,100 +1,234 @@
-"""Hand stretches of event time to batch logic once no row can be added to them.
+"""Hand stretches of event time to batch logic, in bounded steps, as that time settles.
 
-A stream-stream join reads and writes the state store a dozen times per row. Here rows wait under
-the same watermark in parcels, at a few state operations per parcel, and are joined by the ordinary
-batch operators when their window closes. So one implementation serves tables and streams alike.
+A stream-stream join reads and writes the state store a dozen times per row, and holds all of a
+backlog in it. Here each micro-batch is written to a staging table instead. Stretches of that table
+go to the ordinary batch operators, and each is committed before the next. So one implementation
+serves tables and streams alike, nothing is kept on executors, and a failure repeats one step at
+most.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.times import micros
-from tapewatch.streaming.clock import from_stream_time, windows
-from tapewatch.streaming.job import Batch, StreamJob
-from tapewatch.streaming.settings import overridden
-from tapewatch.workspace import cached
+from tapewatch.functions.times import now
+from tapewatch.sources.files import Note
+from tapewatch.sources.logs import partition_no
+from tapewatch.streaming.clock import END_OF_TIME, WhenIdle
+from tapewatch.streaming.job import Batch, Mode, StreamJob
+from tapewatch.streaming.staging import Part, StagingTable
 
-# Offsets are unique, so a parcel has at most 2**17 rows per input, whatever their keys and times.
-_PARCEL_BITS = 17
 
+class Feed(NamedTuple):
+    """A stream with a ``msg_offset``. Without ``when_idle``, a silence is waited out."""
 
-def parcel_no() -> Column:
-    """Groups rows of neighbouring offsets."""
-    return F.shiftright("msg_offset", _PARCEL_BITS)
+    rows: DataFrame
+    time_column: str
+    when_idle: WhenIdle | None = None
 
 
 class Settled(NamedTuple):
-    """The stretch ``[start, end)`` that has just closed, in microseconds.
+    """One step: the stretch ``[start, reach)``, of which ``[start, end)`` has just closed.
 
-    ``rows`` has, per input, the rows of the stretch and of the margin before it, each once, and any
-    rows without a time, which don't wait.
+    Since the steps before it were planned, time has settled from ``was_settled`` to ``settled``.
+    All are in microseconds. Rows without a time don't wait; they come with the next step.
     """
 
-    rows: dict[str, DataFrame]
     start: int
     end: int
-    has_untimed: bool
+    reach: int
+    was_settled: int
+    settled: int
+    table: StagingTable
+    parts: list[Part]
+    untimed_parts: list[Part]
 
     def holds(self, instant: Column) -> Column:
         return (instant >= self.start) & (instant < self.end)
 
+    def rows(self, feed: str, since: int, until: int) -> DataFrame:
+        """A feed's rows in ``[since, until)``. ``is_new`` marks those that have just come."""
+        staged = self.table.between(self.parts, since, until)
+        return staged.where(F.col(feed).isNotNull()).select(f"{feed}.*", "is_new")
+
+    def untimed(self, feed: str) -> DataFrame:
+        staged = self.table.untimed(self.untimed_parts)
+        return staged.where(F.col(feed).isNotNull()).select(f"{feed}.*")
+
+
+@dataclass
+class _Progress:
+    """``heard`` has, per feed and partition, the newest time and when a row last came."""
+
+    batch: int = -1
+    steps_done: int = 0
+    was_settled: int = -END_OF_TIME
+    settled: int = -END_OF_TIME
+    positions: dict[str, int] = field(default_factory=dict)
+    heard: dict[str, dict[str, list[int]]] = field(default_factory=dict)
+    parts: list[Part] = field(default_factory=list)
+    stretches: list[tuple[int, int]] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.parts = [Part(*part) for part in self.parts]
+
 
 def when_settled(
     job: StreamJob,
     name: str,
-    inputs: dict[str, DataFrame],
+    feeds: dict[str, Feed],
     handle: Callable[[Settled, Batch], None],
     *,
-    step: int,
+    period: int,
     margin: int = 0,
+    prompt: bool = False,
 ) -> None:
-    """Start a query that calls ``handle`` as time settles, in whole epoch-aligned ``step``s.
+    """Start a query that calls ``handle`` as epoch-aligned periods of time close.
 
-    The ``inputs`` come from ``job.in_event_time`` and have a ``msg_offset``. A row is late only if
-    its step has closed, and it leaves the state with the last step whose margin holds it.
+    Time has settled up to the slowest feed, less the job's tolerance. A row is late only if its
+    period has closed, and it stays readable for ``margin`` after that. A ``prompt`` handler is also
+    shown the open periods, after every micro-batch. A backlog is first staged, in micro-batches of
+    any size and order, and then closed step by step.
     """
 
-    def unpack(parcels: DataFrame, batch: Batch) -> None:
-        with cached(parcels):
-            end = F.col("end")
-            first_end, last_end, has_untimed = parcels.agg(
-                F.min(end), F.max(end), F.bool_or(end.isNull())
-            ).first()
-            if first_end is None and not has_untimed:
-                return
-            # The margin of every later step repeats rows of the steps before it.
-            distinct = parcels.where(~F.col("in_margin") | (end == first_end))
-            rows = {key: distinct.select(F.inline(key)) for key in inputs}
-            stretch = (0, 0) if first_end is None else (first_end - step, last_end)
-            # Spark turns adaptive execution off around state. What follows has none and can use it.
-            with overridden(parcels.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handle(Settled(rows, *stretch, has_untimed), batch)
-
-    job.each_batch(name, _parcels(inputs, step, margin), unpack)
-
-
-def _parcels(inputs: dict[str, DataFrame], step: int, margin: int) -> DataFrame:
-    """A stream with one array of rows per input, released when the step's ``end`` is passed."""
-
-    def pack(key: str) -> DataFrame:
-        content = F.struct(*inputs[key].drop("stream_time").columns).alias(key)
-        return inputs[key].select(parcel_no().alias("parcel_no"), "stream_time", content)
-
-    packed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(pack, inputs))
-    in_margin = F.unix_micros("stream_time") < F.unix_micros("window.end") - step
-    waiting = (
-        packed.withColumn("window", windows(step, margin))
-        .select("parcel_no", "window", in_margin.alias("in_margin"), *inputs)
-        .groupBy("parcel_no", "window", "in_margin")
-        .agg(*[F.collect_list(key).alias(key) for key in inputs])
-        .select(micros(from_stream_time("window.end")).alias("end"), "in_margin", *inputs)
-    )
-    untimed = packed.where(F.col("stream_time").isNull()).select(
-        F.lit(False).alias("in_margin"),
-        *[F.array_compact(F.array(key)).alias(key) for key in inputs],
-    )
-    return waiting.unionByName(untimed, allowMissingColumns=True)
+    def tagged(key: str) -> DataFrame:
+        rows, time_column, when_idle = feeds[key]
+        content = F.when(~F.col("is_tick"), F.struct(*rows.columns)).alias(key)
+        return job.with_ticks(key, rows, time_column, when_idle).select(
+            F.lit(key).alias("feed"), partition_no(job.partitions), "instant", content
+        )
+
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(tagged, feeds))
+    table = StagingTable(job.spark, f"{job.folder}/staged/{name}", stream.schema)
+    note = Note(job.spark, f"{job.folder}/staged/{name}-progress", {})
+    steps = _Steps(job, name, list(feeds), table, note, handle, period, margin, prompt)
+    job.each_batch(name, stream, steps.take)
+    if job.mode is Mode.BACKLOG:
+        job.after_draining(steps.close)
+
+
+@dataclass
+class _Steps:
+    job: StreamJob
+    name: str
+    feeds: list[str]
+    table: StagingTable
+    note: Note
+    handle: Callable[[Settled, Batch], None]
+    period: int
+    margin: int
+    prompt: bool
+
+    def __post_init__(self) -> None:
+        self.progress = _Progress(**self.note.value)
+
+    def take(self, rows: DataFrame, batch: Batch) -> None:
+        self._work_off()
+        if batch.number > self.progress.batch:
+            self.progress.batch = batch.number
+            self._stage(rows)
+            if self.job.mode is not Mode.BACKLOG:
+                slowest = min(self.progress.positions.get(key, -END_OF_TIME) for key in self.feeds)
+                self._plan(slowest - self.job.tolerance)
+            self._commit()
+            self._work_off()
+
+    def close(self) -> None:
+        self._work_off()
+        self._plan(END_OF_TIME)
+        self._commit()
+        self._work_off()
+
+    def _closed(self, settled: int) -> int:
+        return settled // self.period * self.period
+
+    def _stage(self, rows: DataFrame) -> None:
+        """Store a micro-batch. It is summed up per feed and partition; ticks have none."""
+        name, instant = self.table.add(rows), F.col("instant")
+        closed = self._closed(self.progress.settled)
+        lanes = self.table.read([name]).groupBy("feed", "partition_no")
+        found = lanes.agg(
+            F.count("*").alias("rows"),
+            F.count_if(instant.isNull()).alias("untimed"),
+            F.count_if(instant < closed).alias("late"),
+            F.min(F.when(instant >= closed, instant)).alias("oldest"),
+            F.max(instant).alias("newest"),
+        ).collect()
+        real = [lane for lane in found if lane.partition_no is not None]
+        punctual = [lane for lane in real if lane.oldest is not None]
+        part = Part(
+            name,
+            oldest=min((lane.oldest for lane in punctual), default=None),
+            newest=max((lane.newest for lane in punctual), default=None),
+            rows=sum(lane.rows for lane in real),
+            has_untimed=any(lane.untimed for lane in real),
+        )
+        self.progress.parts.append(part)
+        self.job.count_late(self.name, sum(lane.late for lane in real))
+        for key in self.feeds:
+            timed = [lane for lane in found if lane.feed == key and lane.newest is not None]
+            self._advance(key, {lane.partition_no: lane.newest for lane in timed})
+
+    def _advance(self, feed: str, newest: dict[int | None, int]) -> None:
+        """A feed is as far as its ticks, or as its slowest partition that hasn't fallen silent."""
+        heard, moment = self.progress.heard.setdefault(feed, {}), now()
+        reached = [self.progress.positions.get(feed, -END_OF_TIME), newest.pop(None, -END_OF_TIME)]
+        for partition, instant in newest.items():
+            before, _ = heard.get(str(partition), (instant, moment))
+            heard[str(partition)] = [max(before, instant), moment]
+        if newest:
+            reached.append(
+                min(at for at, last in heard.values() if moment - last <= self.job.idle_after)
+            )
+        self.progress.positions[feed] = max(reached)
+
+    def _plan(self, settled: int) -> None:
+        """Cut what there is to do into stretches of about the job's ``rows_per_step``."""
+        progress = self.progress
+        progress.was_settled, progress.settled = progress.settled, max(settled, progress.settled)
+        start, reach = self._closed(progress.was_settled), self._closed(progress.settled)
+        new = [part for part in progress.parts if part.is_new]
+        arrived = [part.oldest for part in new if part.oldest is not None]
+        if self.prompt and (arrived or progress.settled > progress.was_settled):
+            start = start if reach > start else min([progress.was_settled, *arrived])
+            reach = END_OF_TIME
+        rows = sum(part.rows for part in progress.parts if part.reaches(start, reach))
+        if rows or any(part.has_untimed for part in new):
+            count, cuts = math.ceil(rows / self.job.rows_per_step), []
+            if count > 1:
+                waiting = self.table.between(progress.parts, start, reach)
+                shares = F.lit([step / count for step in range(1, count)])
+                (cuts,) = waiting.agg(F.percentile_approx("instant", shares, 10 * count)).first()
+            progress.stretches = list(pairwise([*sorted({start, *(cuts or [])}), reach]))
+        else:
+            self._finish_plan()
+
+    def _work_off(self) -> None:
+        progress = self.progress
+        while progress.stretches:
+            start, reach = progress.stretches[0]
+            end = max(start, min(reach, self._closed(progress.settled)))
+            untimed = [part for part in progress.parts if part.has_untimed]
+            times = start, end, reach, progress.was_settled, progress.settled
+            step = self.job.batch(self.name, progress.steps_done)
+            self.handle(Settled(*times, self.table, progress.parts, untimed), step)
+            progress.steps_done, progress.stretches = step.number + 1, progress.stretches[1:]
+            progress.parts = [part._replace(has_untimed=False) for part in progress.parts]
+            if not progress.stretches:
+                self._finish_plan()
+            self._commit()
+
+    def _finish_plan(self) -> None:
+        needed_from = self._closed(self.progress.settled) - self.margin
+        needed = [part for part in self.progress.parts if part.reaches(needed_from, END_OF_TIME)]
+        self.progress.parts = [part._replace(is_new=False) for part in needed]
+
+    def _commit(self) -> None:
+        self.note.save(asdict(self.progress))
+        self.table.release_all_but(self.progress.parts)

@@ -51,6 +51,7 @@ class Supervisor:
         self._every, self._idle_after = every, idle_after
         self._queries: list[_Query] = []
         self._clocks: dict[str, Clock] = {}
+        self._ending: list[Clock] = []
         self.late_rows = 0
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
@@ -60,10 +61,22 @@ class Supervisor:
         self._clocks[clock.name] = clock
         clock.resume()
 
+    def close_at_the_end(self, clock: Clock) -> None:
+        """For an input that takes several micro-batches, whose last tick must follow them all."""
+        self._ending.append(clock)
+
+    def count_late(self, query: str, rows: int) -> None:
+        if rows:
+            self.late_rows += rows
+            log.warning("%s dropped at least %d late rows", query, rows)
+
     def finish(self) -> None:
-        """Await queries that end by themselves; run them once more if an input turned out idle."""
+        """Await queries that end by themselves; run them once more if an input is idle or ends."""
         self._wait_for_each(StreamingQuery.awaitTermination)
-        if self._advance_idle_inputs():
+        ending, self._ending = self._ending, []
+        for clock in ending:
+            clock.close()
+        if ending or self._advance_idle_inputs():
             for clock in self._clocks.values():
                 clock.resume()
             for query in self._queries:
@@ -116,9 +129,9 @@ class Supervisor:
             for name, found in progress.observedMetrics.items():
                 if name in self._clocks:
                     self._clocks[name].note(_started_at(progress), found["rows"], found["newest"])
-            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                self.late_rows += late
-                log.warning("%s dropped at least %d late rows", progress.name, late)
+                    self._clocks[name].discard_ticks_before(_started_at(progress))
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            self.count_late(progress.name, late)
 
     def _idle_target(self, clock: Clock, lead: int) -> int | None:
         """The time ``lead`` after the newest of the clock's group, unless the clock is there."""

@@ -9,7 +9,7 @@ from tapewatch.functions.times import HOUR, MINUTE, SECOND
 from tapewatch.schemas import EXECUTION, QUOTE
 from tapewatch.streaming.backlog import over_backlog
 from tapewatch.streaming.clock import from_stream_time, windows
-from tapewatch.streaming.detection import in_market_time
+from tapewatch.streaming.detection import MARKET
 from tapewatch.streaming.job import StreamJob
 
 
@@ -71,15 +71,14 @@ def quote_floods(
     One aggregation over both feeds replaces a join of two: it needs a third of the state, and a
     window without executions needs no special case.
     """
-    feeds = in_market_time(
-        job,
-        executions.select("security_id", "execution_time"),
-        quotes.select("security_id", "quote_time"),
-    )
+
+    def timed(name: str, rows: DataFrame, time: str) -> DataFrame:
+        return job.in_event_time(name, rows.select("security_id", time), time, MARKET)
+
     quote_count = F.col("quote_count")
     return (
-        feeds["quotes"]
-        .unionByName(feeds["executions"], allowMissingColumns=True)
+        timed("quotes", quotes, "quote_time")
+        .unionByName(timed("executions", executions, "execution_time"), allowMissingColumns=True)
         .where(F.col("security_id").isNotNull())
         .groupBy(windows(length), "security_id")
         .agg(

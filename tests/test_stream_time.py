@@ -1,11 +1,14 @@
 """Disorder, lateness, silence and start positions, on hand-made feeds."""
 
 import time
+from pathlib import Path
 
 import pytest
 
 from tapewatch.functions.times import HOUR, MILLISECOND, SECOND
+from tapewatch.operators.rules import Rules
 from tapewatch.schemas import ALERT
+from tapewatch.sources.files import Note
 from tapewatch.sources.generated import generated_stream, generated_table
 from tapewatch.sources.tables import read_output
 from tapewatch.streaming.detection import start_rules
@@ -20,6 +23,7 @@ class Market:
         self.executions = Inbox(folder, "trade_executions")
         self.quotes = Inbox(folder, "market_quotes")
         self.alerts = str(folder / "alerts")
+        self.rules = Rules()
 
     def reach(self, ms):
         """Move both feeds on, without cause for an alert."""
@@ -27,7 +31,8 @@ class Market:
         self.quotes.deliver([quote("CLOCK", ms)])
 
     def start(self, job):
-        start_rules(job, self.executions.stream(job), self.quotes.stream(job), self.alerts)
+        feeds = self.executions.stream(job), self.quotes.stream(job)
+        start_rules(job, *feeds, self.alerts, self.rules)
 
     def run(self, mode=Mode.ONCE, idle_after=HOUR, **options):
         with StreamJob(self.spark, self.job_folder, mode, idle_after=idle_after, **options) as job:
@@ -46,7 +51,7 @@ def market(spark, tmp_path):
 
 def test_disorder_is_tolerated_and_lateness_is_counted(spark, market):
     market.executions.deliver([execution("A", 9_950, "105.00", "waits"), execution("A", None)])
-    market.reach(14_999)
+    market.reach(14_950)
     market.run()
     assert market.alert_ids() == ["NOQ-e"]
 
@@ -60,9 +65,45 @@ def test_disorder_is_tolerated_and_lateness_is_counted(spark, market):
     market.reach(60_000)
     assert market.run().late_rows == 1
     assert market.alert_ids() == ["NOQ-e", "PDEV-across", "PDEV-waits"]
+    progress = Note(spark, f"{market.job_folder}/staged/detection-progress", {})
+    assert len(progress.value["parts"]) == 1
 
-    state = spark.read.format("statestore").load(f"{market.job_folder}/checkpoints/detection")
-    assert state.select("key.window.end").distinct().count() == 1
+
+def test_each_alert_comes_as_soon_as_it_is_certain_and_only_once(market):
+    market.rules = Rules(window_seconds=600, volume_limit=1)
+    market.executions.deliver([execution("A", 1_000, "105.00", "far"), execution("A", 2_000)])
+    market.quotes.deliver([quote("A", 950)])
+    market.run()
+    assert market.alert_ids() == ["PDEV-far"]
+
+    market.quotes.deliver([quote("A", 950)])
+    market.reach(7_001)
+    market.run()
+    assert market.alert_ids() == ["NOQ-e", "PDEV-far", "PDEV-far"]
+
+    market.executions.deliver([execution("B", 500, execution_id="straggler")])
+    market.reach(605_000)
+    assert market.run().late_rows == 0
+    spike = "VOL-A-2024-01-01 10:10:00.000"
+    assert market.alert_ids() == ["NOQ-e", "NOQ-straggler", "PDEV-far", "PDEV-far", spike]
+
+
+def test_a_partition_that_runs_ahead_makes_no_other_late(market):
+    def deliver(turn, *times):
+        for inbox, row in ((market.executions, execution), (market.quotes, quote)):
+            inbox.log.partitions = 2
+            inbox.deliver(
+                [row("A", ms) | {"msg_offset": 2 * turn + n} for n, ms in enumerate(times)]
+            )
+
+    deliver(0, 90_000, 1_000)
+    market.run()
+    deliver(1, 91_000, 2_000)
+    assert market.run().late_rows == 0
+    deliver(2, 92_000, 92_000)
+    market.run()
+    deliver(3, 93_000, 3_000)
+    assert market.run().late_rows == 2
 
 
 def test_a_silent_feed_holds_scheduled_runs_back_only_until_it_is_idle(market):
@@ -79,11 +120,13 @@ def test_live_alerts_flow_although_the_quote_feed_never_speaks(market):
     timing = {"every": 100 * MILLISECOND, "idle_after": SECOND}
     with StreamJob(market.spark, market.job_folder, Mode.LIVE, **timing) as job:
         market.start(job)
-        for expected, ms in enumerate((0, 20_000, 40_000)):
+        for expected, ms in enumerate(range(0, 100_000, 20_000)):
             market.executions.deliver([execution("A", ms)])
             job.catch_up()
             assert len(market.alert_ids()) == expected
         job.stop()
+    assert len(list(Path(market.job_folder).glob("clocks/quotes/ticks/[!.]*"))) <= 2
+    assert len(list(Path(market.job_folder).glob("staged/detection/part=*"))) == 1
 
 
 def test_the_latest_position_is_taken_once(market):
@@ -98,7 +141,7 @@ def test_the_latest_position_is_taken_once(market):
         market.run()
 
 
-def test_a_rate_limit_cuts_micro_batches_but_may_not_cut_a_backlog(spark, market):
+def test_a_rate_limit_cuts_micro_batches_but_not_a_backlog_of_window_totals(spark, market):
     market.quotes.log.options["maxFilesPerTrigger"] = "2"
     for ms in range(3):
         market.reach(ms)
@@ -107,7 +150,8 @@ def test_a_rate_limit_cuts_micro_batches_but_may_not_cut_a_backlog(spark, market
         job.each_batch("cut", market.quotes.stream(job), lambda rows, _: sizes.append(rows.count()))
     assert sizes == [2, 1]
     with pytest.raises(ValueError, match="one micro-batch"):
-        market.run(Mode.BACKLOG)
+        with StreamJob(spark, market.job_folder, Mode.BACKLOG) as job:
+            quote_window_counts(job, market.quotes.stream(job))
 
 
 def test_a_flood_waits_for_both_feeds(spark, market, tmp_path):
