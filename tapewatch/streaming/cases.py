@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators.decoding import readable, rejects, unkeyed
 from tapewatch.operators.rules import is_high
+from tapewatch.operators.triage import by_arrival
 from tapewatch.schemas import ALERT, FLAG, LONG, TEXT, TIME, columns
 from tapewatch.sources import files
 from tapewatch.sources.logs import MessageLog
-from tapewatch.sources.tables import append_any, append_once, load, read_output, upsert
+from tapewatch.sources.tables import append_any, append_once, load
 from tapewatch.streaming.backlog import stored_log
 from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Batch, StreamJob
@@ -24,63 +25,87 @@ CASE = columns(
     last_seen=TIME,
 )
 _HISTORY, _LOG = 0, 1
+_OPENING = "opening"
 
 
-def _summarize(alerts: DataFrame, source: int, part: str) -> DataFrame:
-    """The cases of ``alerts`` alone, with what it takes to merge them into others."""
-    source_column = F.lit(source).alias("source")
-    return alerts.groupBy("event_id").agg(
-        F.min_by("security_id", "msg_offset").alias("security_id"),
-        F.max_by("severity", "msg_offset").alias("last_severity"),
-        F.count("*").alias("alerts"),
-        F.bool_or(is_high()).alias("ever_high"),
-        F.min("arrived_at").alias("first_seen"),
-        F.max("arrived_at").alias("last_seen"),
-        F.struct(source_column, F.min("msg_offset").alias("offset")).alias("first_place"),
-        F.struct(source_column, F.max("msg_offset").alias("offset")).alias("last_place"),
-        F.lit(part).alias("changed_by"),
+def _as_cases(alerts: DataFrame, source: int, order: Column) -> DataFrame:
+    """Each alert as a case of its own."""
+    place = F.struct(F.lit(source).alias("source"), order.alias("order"))
+    return alerts.select(
+        "event_id",
+        "security_id",
+        F.col("severity").alias("last_severity"),
+        F.lit(1).alias("alerts"),
+        is_high().alias("ever_high"),
+        *[F.col("arrived_at").alias(name) for name in ("first_seen", "last_seen")],
+        *[place.alias(name) for name in ("first_place", "last_place")],
     )
 
 
-def _merge(stored: Column, change: Column) -> Column:
-    first = F.when(change["first_place"] < stored["first_place"], change).otherwise(stored)
-    last = F.when(change["last_place"] > stored["last_place"], change).otherwise(stored)
-    merged = F.struct(
-        stored["event_id"].alias("event_id"),
-        first["security_id"].alias("security_id"),
-        last["last_severity"].alias("last_severity"),
-        (stored["alerts"] + change["alerts"]).alias("alerts"),
-        (stored["ever_high"] | change["ever_high"]).alias("ever_high"),
-        F.least(stored["first_seen"], change["first_seen"]).alias("first_seen"),
-        F.greatest(stored["last_seen"], change["last_seen"]).alias("last_seen"),
-        first["first_place"].alias("first_place"),
-        last["last_place"].alias("last_place"),
-        change["changed_by"].alias("changed_by"),
+def _merged(cases: DataFrame) -> DataFrame:
+    """One case per id. It makes no difference whether some were merged before."""
+    return cases.groupBy("event_id").agg(
+        F.min_by("security_id", "first_place").alias("security_id"),
+        F.max_by("last_severity", "last_place").alias("last_severity"),
+        F.sum("alerts").alias("alerts"),
+        F.bool_or("ever_high").alias("ever_high"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("first_place").alias("first_place"),
+        F.max("last_place").alias("last_place"),
     )
-    replayed = stored["changed_by"] == change["changed_by"]
-    return F.when(replayed, stored).otherwise(merged)
+
+
+def _generation(table: str, number: int) -> str:
+    return f"{table}/generation={number:06d}"
+
+
+def _current(spark: SparkSession, table: str) -> int:
+    """The newest generation whose opening part is complete."""
+    number = sum(name.startswith("generation=") for name in files.names_in(spark, table)) - 1
+    return number - (not files.exists(spark, f"{_generation(table, number)}/part={_OPENING}"))
 
 
 def start_cases(
-    job: StreamJob, history: DataFrame, alert_log: MessageLog, table: str, quarantine: str
+    job: StreamJob,
+    history: DataFrame,
+    alert_log: MessageLog,
+    table: str,
+    quarantine: str,
+    max_parts: int = 256,
 ) -> None:
-    """Build ``table`` from the decoded ``history`` once, then upsert the log into it."""
+    """Build ``table`` from the decoded ``history`` once, then upsert the log into it.
 
-    def open_table() -> bool:
-        append_once(unkeyed(history, ALERT, ["event_id"]), quarantine, "case-history")
-        known = history.where(F.col("event_id").isNotNull())
-        upsert(_summarize(known, _HISTORY, "history"), table, "event_id", _merge)
-        return True
+    A micro-batch writes only the cases of its own alerts, and ``read_cases`` merges them. After
+    ``max_parts`` of them, the merged table opens a new generation; older ones are no longer read.
+    """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        number = _current(job.spark, table)
+        folder = _generation(table, number)
+        parts = files.names_in(job.spark, folder)
+        # A replayed batch may be in this generation already, and must not enter the next as well.
+        if len(parts) > max_parts and f"part={batch.part}" not in parts:
+            everything = _merged(job.spark.read.parquet(folder))
+            folder = _generation(table, number + 1)
+            append_once(everything, folder, _OPENING)
         with cached(rows):
             append_any(rejects(rows, ALERT), quarantine, batch.part)
-            upsert(_summarize(readable(rows, ALERT), _LOG, batch.part), table, "event_id", _merge)
+            cases = _as_cases(readable(rows, ALERT), _LOG, by_arrival(alert_log.partitions))
+            append_once(_merged(cases), folder, batch.part)
 
-    files.remembered(job.spark, f"{table}/_opened", open_table)
+    append_once(unkeyed(history, ALERT, ["event_id"]), quarantine, "case-history")
+    known = _as_cases(history.dropna(subset="event_id"), _HISTORY, by_arrival(alert_log.partitions))
+    append_once(_merged(known), _generation(table, 0), _OPENING)
     job.each_batch("cases", decoded_stream(job, alert_log, ALERT, key=["event_id"]), handle)
 
 
+def read_cases(spark: SparkSession, table: str) -> DataFrame:
+    """One row per alert id, from a table that ``start_cases`` maintains."""
+    parts = spark.read.parquet(_generation(table, _current(spark, table)))
+    return _merged(parts).select(*CASE.fieldNames())
+
+
 def alert_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases of the stored alerts, with the raw alert log streamed into them."""
     workspace = new_workspace(spark, "cases")
@@ -88,4 +113,4 @@ def alert_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     alert_log = stored_log(spark, data_dir, ALERT.raw_table)
     with StreamJob(spark, f"{workspace}/job") as job:
         start_cases(job, history, alert_log, f"{workspace}/cases", f"{workspace}/quarantine")
-    return read_output(spark, f"{workspace}/cases", CASE)
+    return read_cases(spark, f"{workspace}/cases")

@@ -1,37 +1,43 @@
 """Remove resent executions from a stream, so that they can't inflate volume counts."""
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.functions.times import DAY, from_micros, micros, period_no
 from tapewatch.schemas import EXECUTION
-from tapewatch.sources.tables import read_output
+from tapewatch.sources.tables import append_once, read_output
 from tapewatch.streaming.backlog import stored_stream
-from tapewatch.streaming.job import StreamJob
-from tapewatch.workspace import new_workspace
-
-
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+from tapewatch.streaming.job import Batch, StreamJob
+from tapewatch.workspace import cached, new_workspace
 
 
 def start_deduplication(job: StreamJob, executions: DataFrame, table: str, untimed: str) -> None:
     """Append each execution to ``table`` once. Rows without a time go to ``untimed``.
 
     Short ids collide, so only rows that agree in all four fields are copies. A copy may come at any
-    distance from its original, so nothing is forgotten: the state grows with the table.
+    distance from its original, so the table itself is the memory. Of each date in a micro-batch,
+    only the stretch that the micro-batch spans is looked up there.
     """
-    has_time = F.col("execution_time").isNotNull()
-    content = executions.where(has_time).select(*EXECUTION.fields)
-    # Streaming deduplication has no step before the shuffle. Without this one, a flood of copies of
-    # a single execution would all go to one task.
-    thinned = content.mapInArrow(_distinct_within_batches, content.schema)
-    job.append("distinct_executions", thinned.dropDuplicates(), table)
-    job.append("untimed_executions", executions.where(~has_time), untimed)
+    time = F.col("execution_time")
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            days = rows.groupBy(period_no(time, DAY)).agg(F.min(micros(time)), F.max(micros(time)))
+            spans = {day: ends for day, *ends in days.collect()}
+            if spans.pop(None, None):
+                append_once(rows.where(time.isNull()), untimed, batch.part)
+            if spans:
+                spanned = [
+                    time.between(*[from_micros(F.lit(n)) for n in e]) for e in spans.values()
+                ]
+                seen = read_output(job.spark, table, EXECUTION.schema).where(reduce(or_, spanned))
+                distinct = rows.where(time.isNotNull()).select(*EXECUTION.fields).distinct()
+                append_once(distinct.exceptAll(seen), table, batch.part)
+
+    job.each_batch("distinct_executions", executions, handle)
 
 
 def execution_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
