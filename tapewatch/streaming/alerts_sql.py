@@ -1,8 +1,14 @@
 """DuckDB SQL for what the jobs on alerts make of a backlog; the tests compare the two."""
 
 from tapewatch.operators.decoding_sql import DECODED_ALERTS
+from tapewatch.operators.rules_sql import ALERTS
 from tapewatch.operators.triage_sql import ARRIVAL_CYCLE, NOTIFICATIONS
-from tapewatch.streaming.feeds_sql import DETECT_ALERTS_STREAM
+from tapewatch.plans.readers_sql import READ_NEW_ALERTS
+from tapewatch.streaming.feeds_sql import (
+    DETECT_ALERTS_STREAM,
+    EXECUTION_INGEST_STREAM,
+    QUOTE_INGEST_STREAM,
+)
 
 ALERT_INGEST_STREAM = f"""
 WITH {DECODED_ALERTS}
@@ -43,6 +49,52 @@ WHERE security_id IS NOT NULL
     AND NOT EXISTS (FROM receiver_outages WHERE starts_at <= cycle_end AND cycle_end < ends_at)
 """
 
+TRADE_TO_LEDGER_TRACE = f"""
+WITH quotes AS MATERIALIZED ({QUOTE_INGEST_STREAM}),
+    executions AS MATERIALIZED ({EXECUTION_INGEST_STREAM}), {ALERTS}, flagged AS (
+    SELECT execution_offset, execution_time, 'PRICE_DEVIATION' AS kind,
+        'PDEV-' || execution_id AS id, execution_time AS raised_at
+    FROM pairs WHERE deviation > 0.01
+    UNION SELECT execution_offset, execution_time, 'NO_RECENT_QUOTE', 'NOQ-' || execution_id,
+        execution_time
+    FROM pairs WHERE quote_id IS NULL
+    UNION SELECT msg_offset, execution_time, fraud_type, event_id, event_time
+    FROM executions e JOIN alerts a ON e.security_id IS NOT DISTINCT FROM a.security_id
+        AND event_time = time_bucket(INTERVAL 10 SECOND, execution_time) + INTERVAL 10 SECOND
+    WHERE fraud_type = 'VOLUME_SPIKE'
+), kept AS (
+    SELECT *, time_bucket(INTERVAL 15 SECOND, event_time) + INTERVAL 15 SECOND AS cycle_end
+    FROM alerts QUALIFY row_number() OVER (
+        PARTITION BY cycle_end, event_id ORDER BY event_time, severity, details, security_id) = 1
+), sent AS (
+    SELECT *, EXISTS (FROM receiver_outages WHERE starts_at <= cycle_end AND cycle_end < ends_at)
+        AS is_down
+    FROM kept)
+SELECT execution_offset, kind AS fraud_type,
+    CASE WHEN severity = 'HIGH' THEN 'ALERT-' || coalesce(event_id, 'None')
+        ELSE 'DIGEST-' || coalesce(security_id, 'None') || '-' || (epoch_ms(cycle_end) // 1000)
+        END AS alert_id,
+    CASE WHEN execution_time IS NULL THEN 'untimed' WHEN security_id IS NULL THEN 'rejected'
+        WHEN is_down THEN 'lost' ELSE 'recorded' END AS fate,
+    CASE WHEN fate = 'recorded' THEN cycle_end END AS received_at,
+    date_sub('millisecond', execution_time, received_at) AS delay_ms
+FROM flagged LEFT JOIN sent ON id IS NOT DISTINCT FROM event_id
+    AND cycle_end = time_bucket(INTERVAL 15 SECOND, raised_at) + INTERVAL 15 SECOND
+"""
+
+UNREAD_ALERTS_TO_LEDGER = f"""
+WITH unread AS (FROM ({READ_NEW_ALERTS}) JOIN alert_messages USING (msg_offset)), cycled AS (
+    SELECT *, (SELECT date_trunc('second', max(arrived_at)) FROM unread) AS cycle_end
+    FROM unread WHERE readable
+), {NOTIFICATIONS}, entries AS (
+    FROM notification_ledger
+    UNION ALL SELECT alert_id, severity, message, security_id, cycle_end
+    FROM notifications WHERE security_id IS NOT NULL)
+SELECT row_number() OVER (ORDER BY received_at, alert_id, severity, message, security_id)
+    AS entry_no, *, count(*) OVER () AS total_entries
+FROM entries
+"""
+
 NOTIFICATION_INTAKE = """
 WITH parsed AS (
     SELECT request_id, CASE WHEN json_valid(body) THEN body::JSON END AS object

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewatch.operators.decoding import decode
+from tapewatch.operators.decoding import decode, readable
 from tapewatch.operators.rules import STANDARD_RULES, Rules
+from tapewatch.plans.tracing import trace
 from tapewatch.schemas import ALERT, EXECUTION, LEDGER_ENTRY, MESSAGE, QUOTE
 from tapewatch.sources.logs import FolderLog, MessageLog
 from tapewatch.sources.senders import OutageSender
 from tapewatch.sources.tables import load, read_output
 from tapewatch.streaming.backlog import stored_log
-from tapewatch.streaming.detection import start_detection
+from tapewatch.streaming.detection import logged_alerts, start_detection
 from tapewatch.streaming.job import Mode, StreamJob
-from tapewatch.streaming.triage import Destinations, start_cycles
-from tapewatch.workspace import new_workspace
+from tapewatch.streaming.triage import OUTCOME, Destinations, start_cycles
+from tapewatch.workspace import checkpointed, new_workspace
 
 
 def start_surveillance(
@@ -32,20 +33,45 @@ def start_surveillance(
     job.drain()
     # The job's start position is about the feeds; its own alerts are always read from the first.
     alerts = decode(alert_log.stream(job.spark, MESSAGE, None), ALERT, key=["event_time"])
-    # Detection writes once per window, and later if it waits for a feed; neither pause is a lull.
-    start_cycles(job, alerts, destinations, "event_time", patience=rules.window + job.idle_after)
+    start_cycles(
+        job,
+        alerts,
+        destinations,
+        "event_time",
+        # Detection waits for a window's end, and longer for a silent feed; neither pause is a lull.
+        patience=rules.window + job.idle_after,
+        # A price alert can be this much further ahead of the others than the tolerance.
+        disorder=rules.lookback,
+    )
 
 
-def market_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger that the raw market logs lead to, given the recorded receiver outages."""
+def _surveil_stored(spark: SparkSession, data_dir: str) -> tuple[FolderLog, Destinations]:
     workspace = new_workspace(spark, "surveillance")
     destinations = Destinations(
-        OutageSender(load(spark, data_dir, "receiver_outages")),
+        OutageSender.never_recording(load(spark, data_dir, "receiver_outages")),
         outcomes=f"{workspace}/outcomes",
         quarantine=f"{workspace}/quarantine",
         ledger=f"{workspace}/ledger",
     )
     feeds = [stored_log(spark, data_dir, record.raw_table) for record in (EXECUTION, QUOTE)]
+    alert_log = FolderLog(f"{workspace}/alerts")
     with StreamJob(spark, f"{workspace}/job", Mode.BACKLOG) as job:
-        start_surveillance(job, *feeds, FolderLog(f"{workspace}/alerts"), destinations)
+        start_surveillance(job, *feeds, alert_log, destinations)
+    return alert_log, destinations
+
+
+def market_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger that the raw market logs lead to, given the recorded receiver outages."""
+    _, destinations = _surveil_stored(spark, data_dir)
     return read_output(spark, destinations.ledger, LEDGER_ENTRY)
+
+
+def trade_to_ledger_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ledger entry reported each flagged raw execution and how late, or where it was lost."""
+    alert_log, destinations = _surveil_stored(spark, data_dir)
+    executions, quotes = (
+        readable(decode(load(spark, data_dir, record.raw_table), record), record)
+        for record in (EXECUTION, QUOTE)
+    )
+    outcomes = read_output(spark, destinations.outcomes, OUTCOME)
+    return trace(checkpointed(executions), quotes, logged_alerts(spark, alert_log), outcomes)

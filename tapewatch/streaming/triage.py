@@ -1,19 +1,35 @@
 """Triage of an alert log: in timed cycles with delivery, or everything new in one go."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewatch.functions.times import SECOND, from_micros, micros
+from tapewatch.functions.times import HOUR, SECOND, from_micros, micros
 from tapewatch.operators.decoding import readable, rejects
 from tapewatch.operators.delivery import deliver, ledger_entries, urgent_first
+from tapewatch.operators.rules import is_high
 from tapewatch.operators.triage import CYCLE, by_arrival, by_content, in_cycles, triage
-from tapewatch.schemas import ALERT, ANSWER, CYCLE_NOTIFICATION, NOTIFICATION, TABLES, TEXT, columns
+from tapewatch.plans.deliveries import listing
+from tapewatch.plans.readers import Reader, copied_reader
+from tapewatch.schemas import (
+    ALERT,
+    ANSWER,
+    CYCLE_NOTIFICATION,
+    LEDGER_ENTRY,
+    NOTIFICATION,
+    TABLES,
+    TEXT,
+    TIME,
+    columns,
+)
 from tapewatch.sources.logs import MessageLog
-from tapewatch.sources.senders import OutageSender, Sender
+from tapewatch.sources.senders import OutageSender, Sender, accept_all
 from tapewatch.sources.tables import append_any, append_once, load, read_output
 from tapewatch.streaming.backlog import stored_log
 from tapewatch.streaming.carry import Carry
@@ -25,6 +41,7 @@ from tapewatch.workspace import cached, new_workspace
 log = logging.getLogger(__name__)
 
 OUTCOME = StructType([*CYCLE_NOTIFICATION, *ANSWER, *columns(outcome=TEXT)])
+_TRIAGED_ID = columns(cycle_end=TIME, event_id=TEXT)
 
 
 @dataclass(frozen=True)
@@ -36,6 +53,23 @@ class Destinations:
     quarantine: str
     ledger: str | None = None
 
+    def send(self, notifications: DataFrame, part: str) -> DataFrame:
+        """Deliver and record notifications that have a ``cycle_end``; return their outcomes."""
+        outcomes = deliver(notifications, self.sender, self.outcomes, part)
+        if self.ledger:
+            append_once(ledger_entries(outcomes, F.col("cycle_end")), self.ledger, part)
+        if log.isEnabledFor(logging.INFO):
+            log.info("outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
+        return outcomes
+
+
+def _in_steps(sizes: dict[int, int], rows_per_step: int) -> list[tuple[int, int]]:
+    """Runs of consecutive cycles with about so many alerts, each as its first and last cycle."""
+    cycles = sorted(sizes)
+    earlier = dict(zip(cycles, accumulate(map(sizes.get, cycles), initial=0)))
+    runs = [list(run) for _, run in groupby(cycles, lambda end: earlier[end] // rows_per_step)]
+    return [(run[0], run[-1]) for run in runs]
+
 
 def start_cycles(
     job: StreamJob,
@@ -44,43 +78,63 @@ def start_cycles(
     time_column: str = "arrived_at",
     cycle: int = CYCLE,
     patience: int = 0,
+    disorder: int = 0,
+    memory: int = HOUR,
 ) -> None:
     """Triage and deliver a stream of decoded alert messages in epoch-aligned cycles.
 
-    A cycle is handled once the log's time has passed its end by the job's tolerance, so the result
-    doesn't depend on where micro-batches or runs are cut. Until then its alerts are carried along.
-    A watermark would drop an alert that turns up after that; here it is triaged as a straggler.
+    A cycle is handled once the log's time has passed its end by the job's tolerance and any further
+    ``disorder``, so the result doesn't depend on where micro-batches or runs are cut. Until then
+    its alerts are carried along. Only in a live job does the log's time run on with the wall clock,
+    once the log has been silent for ``patience``.
 
-    Once the log has been silent for ``patience``, its time runs on with the wall clock.
+    A watermark would drop an alert that turns up after its cycle. Here it is dropped only if that
+    cycle had its id already, which is remembered for ``memory``. Otherwise it is triaged as a
+    straggler, and a digest of stragglers gets an id of its own.
     """
     open_cycles = Carry(job, "open_cycles", TABLES[ALERT.table])
-    precedence = by_arrival() if time_column == "arrived_at" else by_content()
-
-    def send(alerts: DataFrame, part: str) -> None:
-        with cached(triage(alerts, precedence)) as made:
-            outcomes = deliver(made, destinations.sender, destinations.outcomes, part)
-        if destinations.ledger:
-            append_once(ledger_entries(outcomes, F.col("cycle_end")), destinations.ledger, part)
-        if log.isEnabledFor(logging.INFO):
-            log.info("outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
+    closed_cycles = Carry(job, "closed_cycles", _TRIAGED_ID)
+    precedence = by_arrival(job.partitions) if time_column == "arrived_at" else by_content()
+    end, triaged_id = micros("cycle_end"), F.struct(*_TRIAGED_ID.fieldNames()).alias("triaged_id")
+
+    def notifications(alerts: DataFrame, last_closed: Column, batch: Batch) -> DataFrame:
+        repeats_an_id = ~is_high() & (end <= last_closed)
+        alert_id = F.concat_ws("-", "alert_id", F.when(repeats_an_id, f"late-{batch.number}"))
+        return triage(alerts, precedence).withColumn("alert_id", alert_id)
+
+    def close(due: DataFrame, sizes: dict[int, int], batch: Batch) -> None:
+        seen = closed_cycles.received_by(batch)
+        last_closed = seen.agg(F.max(end)).first()[0] if batch.number else None
+        recent = seen.union(due.select(*seen.columns)).where(end >= max(sizes) - memory)
+        closed_cycles.hand_over(recent.distinct(), batch)
+        if last_closed is not None and min(sizes) <= last_closed:
+            due = due.select("*", triaged_id).join(seen.select(triaged_id), "triaged_id", "anti")
+        for step, (first, last) in enumerate(_in_steps(sizes, job.rows_per_step)):
+            made = notifications(due.where(end.between(first, last)), F.lit(last_closed), batch)
+            with cached(made):
+                destinations.send(made, f"{batch.part}-{step:06d}")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             messages = rows.where(~F.col("is_tick"))
             append_any(rejects(messages, ALERT), destinations.quarantine, batch.part)
             waiting = readable(messages, ALERT).unionByName(open_cycles.received_by(batch))
-            instants = rows.select("instant").union(waiting.select(micros(time_column)))
-            oldest, now = instants.agg(F.min("instant"), F.max("instant")).first()
-            if now is None:
+            waiting = in_cycles(waiting, time_column, cycle)
+            times = waiting.select(end.alias("end"), micros(time_column).alias("instant"))
+            times = times.unionByName(rows.select("instant"), allowMissingColumns=True)
+            cycles = times.dropna(subset="instant").groupBy("end")
+            if not (found := cycles.agg(F.count("*"), F.max("instant")).collect()):
                 return
-            closed_until = (now - job.tolerance) // cycle * cycle
-            due = micros(time_column) < closed_until
-            open_cycles.hand_over(waiting.where(~due), batch)
-            if oldest < closed_until:
-                send(in_cycles(waiting.where(due), time_column, cycle), batch.part)
+            closed_until = max(newest for *_, newest in found) - job.tolerance - disorder
+            open_cycles.hand_over(waiting.where(end > closed_until), batch)
+            if sizes := {at: n for at, n, _ in found if at is not None and at <= closed_until}:
+                close(waiting.where(end <= closed_until), sizes, batch)
 
-    when_idle = WhenIdle("alerts", run_on=cycle + job.tolerance, patience=patience)
-    job.each_batch("triage", job.with_ticks("alerts", decoded, time_column, when_idle), handle)
+    runs_on = WhenIdle("alerts", run_on=cycle + job.tolerance + disorder, patience=patience)
+    timed = job.with_ticks(
+        "alerts", decoded, time_column, runs_on if job.mode is Mode.LIVE else None
+    )
+    job.each_batch("triage", timed, handle)
 
 
 def start_cycle_triage(
@@ -90,35 +144,70 @@ def start_cycle_triage(
     start_cycles(job, decoded_stream(job, alert_log, ALERT), destinations, cycle=cycle)
 
 
+def _single_cycle(
+    decoded: DataFrame,
+    partitions: int,
+    act: Callable[[DataFrame], DataFrame],
+    reports: str,
+    part: str,
+) -> None:
+    """Triage messages as one cycle, timed by the last arrival, and ``act`` on its notifications."""
+    measures = F.max(micros("arrived_at")), F.count_if(F.col("reason").isNull())
+    last_arrival, read = decoded.agg(*measures).first()
+    if last_arrival is None:
+        return
+    cycle_end = from_micros(F.lit(last_arrival // SECOND * SECOND)).alias("cycle_end")
+    alerts = readable(decoded, ALERT).select("*", cycle_end)
+    with cached(triage(alerts, by_arrival(partitions))) as made:
+        done = act(made)
+    counts = F.lit(read).cast("long").alias("alerts_read"), F.count("*").alias("notifications")
+    report = append_once(done.agg(cycle_end, *counts), reports, part)
+    log.info("read %d alerts, made %d notifications", read, report.first()["notifications"])
+
+
 def start_single_triage(
-    job: StreamJob, alert_log: MessageLog, notifications: str, quarantine: str, reports: str
+    job: StreamJob,
+    alert_log: MessageLog,
+    notifications: str,
+    quarantine: str,
+    reports: str,
+    sender: Sender | None = None,
+    ledger: str | None = None,
 ) -> None:
-    """Take all that is unread in the log as one cycle, timed by its last arrival.
+    """Take all that is unread in the log as one cycle, holding nothing back.
 
-    The notifications are written, urgent ones first, but not sent. ``reports`` gains a row with the
-    numbers of alerts read and notifications made.
+    The notifications are written, urgent ones first. With a ``sender`` they are also delivered, and
+    written with their outcomes. ``reports`` gains a row with the numbers of alerts read and
+    notifications made.
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        def act(made: DataFrame) -> DataFrame:
+            if sender:
+                destinations = Destinations(sender, notifications, quarantine, ledger)
+                return destinations.send(made, batch.part)
+            halves = urgent_first(made, batch.part)
+            urgent, routine = [append_once(half, notifications, part) for half, part in halves]
+            return urgent.union(routine)
+
         with cached(rows):
             append_any(rejects(rows, ALERT), quarantine, batch.part)
-            measures = F.max(micros("arrived_at")), F.count_if(F.col("reason").isNull())
-            last_arrival, read = rows.agg(*measures).first()
-            if last_arrival is None:
-                return
-            cycle_end = from_micros(F.lit(last_arrival // SECOND * SECOND)).alias("cycle_end")
-            made = triage(readable(rows, ALERT).select("*", cycle_end), by_arrival())
-            urgent, routine = [
-                append_once(half, notifications, part)
-                for half, part in urgent_first(made, batch.part)
-            ]
-        counts = F.lit(read).cast("long").alias("alerts_read"), F.count("*").alias("notifications")
-        report = append_once(urgent.union(routine).agg(cycle_end, *counts), reports, batch.part)
-        log.info("read %d alerts, made %d notifications", read, report.first()["notifications"])
+            _single_cycle(rows, job.partitions, act, reports, batch.part)
 
     job.each_batch("triage", decoded_stream(job, alert_log, ALERT), handle)
 
 
+def triage_unread(
+    messages: DataFrame, reader: Reader, destinations: Destinations, reports: str
+) -> None:
+    """Triage and deliver what a reader group hasn't read as one cycle, and then commit it."""
+    with reader.reading(messages) as (decoded, part):
+        append_any(rejects(decoded, ALERT), destinations.quarantine, part)
+        _single_cycle(
+            decoded, reader.partitions, partial(destinations.send, part=part), reports, part
+        )
+
+
 def triage_cycles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage the raw alert log in 15-second cycles and deliver it against the recorded outages."""
     workspace = new_workspace(spark, "triage")
@@ -136,3 +225,14 @@ def triage_once(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamJob(spark, f"{workspace}/job") as job:
         start_single_triage(job, stored_log(spark, data_dir, ALERT.raw_table), *tables)
     return read_output(spark, tables[0], NOTIFICATION)
+
+
+def unread_alerts_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after one whole run over what the group ``triage`` hasn't read."""
+    workspace = new_workspace(spark, "triage")
+    tables = [f"{workspace}/{name}" for name in ("outcomes", "quarantine", "ledger")]
+    destinations = Destinations(accept_all, *tables)
+    append_once(load(spark, data_dir, "notification_ledger"), destinations.ledger, "opening")
+    messages, reader = load(spark, data_dir, ALERT.raw_table), copied_reader(spark, data_dir)
+    triage_unread(messages, reader, destinations, f"{workspace}/reports")
+    return listing(read_output(spark, destinations.ledger, LEDGER_ENTRY))

@@ -147,7 +147,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             "outage_id": n,
             "starts_at": (start := make.moment(wide=True)),
             "ends_at": start + timedelta(seconds=make.choice([-15, 0, 5, 15, 45])),
-            "status_code": make.choice([201, 503, None]),
+            "status_code": make.choice([200, 201, 503, None]),
         }
         for n in range(30)
     ]

@@ -1,10 +1,10 @@
 """Sending, and triage from one run to the next. No test opens a connection."""
 
-import io
+import http.client
 import json
-import urllib.error
-import urllib.request
-from types import SimpleNamespace
+import threading
+import time
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +12,7 @@ from tapewatch.functions.times import MILLISECOND, SECOND
 from tapewatch.operators.delivery import deliver
 from tapewatch.plans.deliveries import resend
 from tapewatch.schemas import LEDGER_ENTRY, NOTIFICATION
-from tapewatch.sources.senders import HttpSender, accept_all, post_json
+from tapewatch.sources.senders import HttpSender, accept_all, kept_alive
 from tapewatch.sources.tables import append_once, load, read_output
 from tapewatch.streaming.job import Mode, StreamJob
 from tapewatch.streaming.triage import (
@@ -78,19 +78,31 @@ def test_a_task_that_dies_while_posting_leaves_one_outcome_each(spark, tmp_path)
     assert sorted((row.alert_id, row.outcome) for row in stored) == [(n, "sent") for n in "012345"]
 
 
-@pytest.mark.parametrize("status", [200, 503])
-def test_post_json_returns_any_status(monkeypatch, status):
-    seen = SimpleNamespace()
-
-    def urlopen(request, timeout):
-        seen.call = request.get_method(), request.get_header("Content-type"), request.data, timeout
-        if status >= 400:
-            raise urllib.error.HTTPError(URL, status, "refused", {}, None)
-        return type("Response", (io.BytesIO,), {"status": status})()
+def test_posts_share_a_connection_and_return_any_status(monkeypatch):
+    connect = Mock()
+    connection = connect.return_value
+    connection.sock = None
+    connection.getresponse.side_effect = [Mock(status=200), Mock(status=503), TimeoutError]
+    monkeypatch.setattr(http.client, "HTTPConnection", connect)
+    with kept_alive() as post:
+        assert [post(URL, b"{}", 5.0) for _ in range(2)] == [200, 503]
+        connection.close.assert_not_called()
+        with pytest.raises(TimeoutError):
+            post(URL, b"{}", 5.0)
+        connection.close.assert_called_once()
+    connect.assert_called_once_with("receiver.invalid", timeout=5.0)
+    headers = {"Content-Type": "application/json"}
+    connection.request.assert_called_with("POST", "/alerts", b"{}", headers)
+
+
+def test_a_task_posts_from_a_bounded_pool(spark):
+    def post(url, body, timeout):
+        time.sleep(0.1)
+        return threading.get_native_id()
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert post_json(URL, b"{}", 5.0) == status
-    assert seen.call == ("POST", "application/json", b"{}", 5.0)
+    rows = spark.createDataFrame([(str(n), "HIGH", "", "") for n in range(20)], NOTIFICATION)
+    answers = HttpSender(URL, lanes=1, connections=4, post=post)(rows).collect()
+    assert len({row.status_code for row in answers}) == 4
 
 
 def test_a_second_resend_has_nothing_to_send(spark, harsh, tmp_path):
@@ -142,4 +154,10 @@ def test_live_triage_closes_a_cycle_in_silence_and_loses_no_straggler(spark, tmp
         inbox.deliver([message(alert("straggler"), 0)])
         job.catch_up()
         assert sent() == ["ALERT-first", "ALERT-straggler"]
+        for name in ("m", "n"):
+            inbox.deliver(
+                [message(row, 60_001) for row in (alert("first"), alert(name, severity=""))]
+            )
+            job.catch_up()
+        assert len(sent()) == len(set(sent())) == 4
         job.stop()

@@ -6,16 +6,22 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
+from tapewatch.operators.decoding import readable
 from tapewatch.plans.messages import publish
+from tapewatch.plans.readers import Reader
 from tapewatch.schemas import EXECUTION
 from tapewatch.sources.logs import FolderLog, KafkaLog, open_log
+from tapewatch.streaming.ingest import decoded_stream
 from tapewatch.streaming.job import Mode, StreamJob
-from tests.rows import execution, frame
+from tapewatch.streaming.lateness import late_counts, start_late_counts, start_message_status
+from tapewatch.streaming.triage import start_single_triage
+from tests.rows import alert, at, execution, frame, payload
 
 
 @pytest.fixture
@@ -77,6 +83,71 @@ def test_publishing_in_waves_keeps_each_key_in_order(spark, topic, tmp_path):
         assert ids == [n for n in range(100) if "AAB"[n % 3] == name]
 
 
+@pytest.fixture
+def uneven_topic(spark):
+    """Eight partitions over the same ten minutes, each in order. Partition p has 2**p messages."""
+    records = [
+        (None, payload(row | alert("same", str(ms))).encode(), p, n, at(ms).replace(tzinfo=UTC))
+        for p in range(8)
+        for n in range(2**p)
+        for ms in [600_000 * (n + 1) // 2**p]
+        for row in [execution("A", ms)]
+    ]
+
+    class Whole(DataSourceReader):
+        def read(self, partition):
+            return iter(records)
+
+    class Streamed(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"read": False}
+
+        def read(self, start):
+            return iter([] if start["read"] else records), {"read": True}
+
+        def readBetweenOffsets(self, start, end):
+            return self.read(start)[0]
+
+    class UnevenTopic(DataSource):
+        def schema(self):
+            return "key binary, value binary, partition int, offset long, timestamp timestamp"
+
+        def reader(self, schema):
+            return Whole()
+
+        def simpleStreamReader(self, schema):
+            return Streamed()
+
+    spark.dataSource.register(UnevenTopic)
+    return KafkaLog("nowhere", "trades", connector="UnevenTopic")
+
+
+def test_uneven_partitions_make_nothing_late_and_keep_arrival_order(spark, uneven_topic, tmp_path):
+    counts, status, *triaged = (str(tmp_path / name) for name in "abcde")
+    with StreamJob(spark, str(tmp_path / "job"), Mode.LIVE) as job:
+        executions = readable(decoded_stream(job, uneven_topic, EXECUTION), EXECUTION)
+        start_late_counts(job, executions, counts)
+        start_message_status(job, uneven_topic, status)
+        start_single_triage(job, uneven_topic, *triaged)
+        job.catch_up()
+        job.stop()
+    totals = late_counts(spark, counts).groupBy().sum("counted_rows", "dropped_rows")
+    assert totals.first() == (255, 0)
+    assert spark.read.parquet(status).groupBy("status").count().collect() == [("punctual", 255)]
+    assert spark.read.parquet(triaged[0]).first().security_id == str(600_000 // 128)
+
+
+def test_a_reader_skips_nothing_in_a_partition_that_lags(spark, uneven_topic, tmp_path):
+    reader = Reader(
+        "desk", str(tmp_path / "commits"), str(tmp_path / "in"), uneven_topic.partitions
+    )
+    whole = uneven_topic.read(spark)
+    early = whole.where(f"arrived_at < TIMESTAMP_NTZ '{at(400_000)}'")
+    reads = [reader.read(early, 50), reader.read(early), reader.read(whole)]
+    offsets = [row.msg_offset for read in reads for row in read.collect()]
+    assert sorted(offsets) == sorted(row.msg_offset for row in whole.collect())
+
+
 def test_addresses():
     assert open_log("kafka://a:9092,b:9092/alerts") == KafkaLog("a:9092,b:9092", "alerts")
     assert open_log("hdfs://store/alerts") == FolderLog("hdfs://store/alerts")

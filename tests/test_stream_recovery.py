@@ -1,5 +1,6 @@
 """Each streaming job, fed in pieces and made to replay a micro-batch, ends where one pass does."""
 
+import json
 import random
 import time
 from collections.abc import Callable
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapewatch.functions.times import SECOND
 from tapewatch.schemas import ALERT, EXECUTION, LEDGER_ENTRY, QUOTE, TABLES
 from tapewatch.sources.logs import FolderLog
 from tapewatch.sources.senders import OutageSender
@@ -33,7 +35,7 @@ from tapewatch.streaming import (
 )
 from tapewatch.streaming.job import Mode, StreamJob
 from tests.compare import assert_matches_sql
-from tests.rows import OPENING, Inbox
+from tests.rows import OPENING, Inbox, alert, message
 from tests.test_against_sql import EXPECTED_SQL
 
 # Each input is cut in an order that makes no row of a later piece late.
@@ -102,8 +104,8 @@ def deduplicated(run):
 
 def case_table(run):
     history = load(run.spark, run.data_dir, ALERT.table)
-    cases.start_cases(run.job, history, *run.logs, run.output, run.table("quarantine"))
-    return run.result(cases.CASE)
+    cases.start_cases(run.job, history, *run.logs, run.output, run.table("quarantine"), max_parts=1)
+    return lambda: cases.read_cases(run.spark, run.output)
 
 
 def cycles(run):
@@ -183,10 +185,11 @@ def crash_after_each_batch(job: StreamJob) -> None:
     job.each_batch = crashing
 
 
-def run_to_the_end(spark, folder, data_dir, inboxes, start, mode):
+def run_to_the_end(spark, folder, data_dir, inboxes, start, mode, **options):
+    options.setdefault("idle_after", 2**60)
     while True:
         try:
-            with StreamJob(spark, str(folder / "job"), mode, idle_after=2**60) as job:
+            with StreamJob(spark, str(folder / "job"), mode, **options) as job:
                 crash_after_each_batch(job)
                 result = start(Run(spark, job, inboxes, data_dir, str(folder / "output")))
             return result
@@ -232,7 +235,86 @@ def test_disorder_across_many_micro_batches_changes_nothing(spark, harsh, tmp_pa
     assert_matches_sql(result(), EXPECTED_SQL[name], harsh)
 
 
-def test_rows_that_left_the_state_survive_the_loss_of_their_cache(spark, harsh, monkeypatch):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detect_alerts_batch",
+        "execution_quote_matches_stream",
+        "mid_jump_stream",
+        "spike_then_deviation_stream",
+        "triage_cycles_stream",
+    ],
+)
+def test_a_backlog_may_come_in_small_micro_batches_and_steps(spark, harsh, tmp_path, name):
+    start, orders = JOBS[name]
+    inboxes, chance = [Inbox(tmp_path, table) for table in orders], random.Random(7)
+    for inbox in inboxes:
+        rows = pq.read_table(f"{harsh}/{inbox.table}.parquet").sort_by("arrived_at").to_pylist()
+        if name != "triage_cycles_stream":
+            chance.shuffle(rows)
+        for piece in batched(rows, len(rows) // 3 + 1):
+            inbox.deliver(list(piece))
+            time.sleep(0.02)
+        inbox.log.options = {"maxFilesPerTrigger": "1"}
+    with StreamJob(spark, str(tmp_path / "job"), Mode.BACKLOG, rows_per_step=len(rows) // 3) as job:
+        result = start(Run(spark, job, inboxes, harsh, str(tmp_path / "output")))
+    assert_matches_sql(result(), EXPECTED_SQL[name], harsh)
+    assert len(list(tmp_path.glob("output/part=*"))) > 1
+    assert not [*tmp_path.glob("job/checkpoints/*/state"), *tmp_path.glob("job/staged/*/part=*")]
+
+
+def test_a_crash_in_a_backlog_repeats_one_step(spark, harsh, tmp_path, monkeypatch):
+    begun, alerts_of = [], detection._alerts
+
+    def crash_in_the_third(settled, rules):
+        begun.append(settled.start)
+        if len(begun) == 3:
+            raise MadeUpCrash(MadeUpCrash.__name__)
+        return alerts_of(settled, rules)
+
+    monkeypatch.setattr(detection, "_alerts", crash_in_the_third)
+    start, orders = JOBS["detect_alerts_batch"]
+    inboxes = [Inbox(tmp_path, table) for table in orders]
+    tables = [pq.read_table(f"{harsh}/{table}.parquet") for table in orders]
+    for inbox, rows in zip(inboxes, tables, strict=True):
+        inbox.deliver(rows)
+    step = sum(map(len, tables)) // 4
+    result = run_to_the_end(
+        spark, tmp_path, harsh, inboxes, start, Mode.BACKLOG, rows_per_step=step
+    )
+    assert_matches_sql(result(), EXPECTED_SQL["detect_alerts_batch"], harsh)
+    assert begun[2] == begun[3] and len(set(begun)) == len(begun) - 1 > 3
+
+
+def test_a_pause_in_the_middle_of_a_cycle_changes_nothing(spark, harsh, tmp_path):
+    inbox, rows = Inbox(tmp_path, ALERT.raw_table), [alert("h"), alert("m", severity="MEDIUM")]
+    inbox.deliver([message(row, 1_000) for row in rows])
+    for _ in range(2):
+        run_to_the_end(spark, tmp_path, harsh, [inbox], cycles, Mode.ONCE, idle_after=5 * SECOND)
+        for note in tmp_path.glob("job/clocks/*/activity"):
+            # As if the log had been silent since 1970.
+            note.write_text(json.dumps([json.loads(note.read_text())[0], 0, None]))
+    inbox.deliver([message(row, 9_000) for row in (rows[0], alert("n", severity="MEDIUM"))])
+    result = run_to_the_end(spark, tmp_path, harsh, [inbox], cycles, Mode.BACKLOG)
+    assert sorted(row.message for row in result().collect()) == [
+        "2 eventos (PRICE_DEVIATION)",
+        "PRICE_DEVIATION: text",
+    ]
+
+
+def test_a_small_batch_of_cases_writes_only_its_own(spark, harsh, tmp_path):
+    inbox, table = Inbox(tmp_path, ALERT.raw_table), tmp_path / "cases"
+    history, written = load(spark, harsh, ALERT.table), []
+    for _ in range(2):
+        inbox.deliver([message(alert("new"))] * 2)
+        with StreamJob(spark, str(tmp_path / "job")) as job:
+            cases.start_cases(job, history, inbox.log, str(table), str(tmp_path / "quarantine"))
+        written.append(set(table.rglob("*.parquet")))
+    assert sum(len(pq.ParquetFile(file).read()) for file in written[1] ^ written[0]) == 1
+    assert cases.read_cases(spark, str(table)).where("event_id = 'new'").first().alerts == 4
+
+
+def test_staged_rows_survive_the_loss_of_all_caches(spark, harsh, monkeypatch):
     alerts_of = detection._alerts
 
     def after_losing_the_cache(settled, rules):

@@ -1,5 +1,6 @@
 """Tables under reruns and interruptions."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,14 +9,15 @@ import pytest
 from tapewatch.operators.rules import detect
 from tapewatch.plans.archive import merge_session, open_archive, read_archive
 from tapewatch.plans.detection import detect_into_history, detect_one_date
-from tapewatch.plans.history import correct_history, read_history
-from tapewatch.plans.readers import read_unread
+from tapewatch.plans.history import ALL_DATES, correct_history, read_history
+from tapewatch.plans.readers import Reader, read_pages
 from tapewatch.plans.triage import replay_triage
 from tapewatch.sources import tables
+from tapewatch.sources.files import Note
 from tapewatch.sources.logs import FolderLog
 from tapewatch.workspace import shared_folder
 from tests.compare import assert_same_rows
-from tests.rows import alert, execution, frame, message, quote
+from tests.rows import alert, at, execution, frame, message, quote
 
 DAY_MS = 86_400_000
 
@@ -32,7 +34,8 @@ def test_a_rerun_replaces_its_dates_and_only_those(spark, tmp_path):
     history = str(tmp_path / "history")
 
     def stored_after(executions, quotes):
-        detect_into_history(*market(spark, executions, quotes), history)
+        owned = [row["execution_time"] and row["execution_time"].date() for row in executions]
+        detect_into_history(*market(spark, executions, quotes), history, owned=owned)
         return sorted(row.event_id for row in read_history(spark, history).collect())
 
     days = [execution("A", n * DAY_MS, execution_id=str(n)) for n in range(3)]
@@ -43,10 +46,25 @@ def test_a_rerun_replaces_its_dates_and_only_those(spark, tmp_path):
     assert stored_after(days[1:], [quote("A", DAY_MS)]) == ["NOQ-0", "NOQ-2", "NOQ-untimed"]
 
 
+@pytest.mark.parametrize("write", [detect_into_history, correct_history])
+def test_resends_and_a_midnight_spike_leave_other_dates_whole(spark, tmp_path, write):
+    history, midnight = tmp_path / "history", DAY_MS + 14 * 3_600_000
+    stored = [execution("A", ms, execution_id=n) for ms in (0, 2 * DAY_MS, None) for n in "ab"]
+    detect_into_history(*market(spark, stored, []), str(history))
+    old_files = data_files(history)
+
+    new = [*[execution("B", midnight - 1)] * 21, execution("A", None, execution_id="c")]
+    for _ in range(2):
+        write(*market(spark, [stored[0], *new], []), str(history), owned=[at(DAY_MS).date()])
+    expected = detect(*market(spark, stored + new, [])).collect()
+    assert_same_rows(read_history(spark, str(history)).collect(), expected)
+    assert old_files < data_files(history)
+
+
 def test_date_by_date_gives_the_same_history_as_one_run(spark, harsh, tmp_path):
     stored_market, history = tables.load_market(spark, harsh), str(tmp_path / "history")
-    expected = detect(*stored_market).where("event_time IS NOT NULL").collect()
-    for day in sorted({row.event_time.date() for row in expected}, reverse=True):
+    expected = detect(*stored_market).collect()
+    for day in {row.event_time and row.event_time.date() for row in expected}:
         detect_one_date(*stored_market, history, day)
     assert_same_rows(read_history(spark, history).collect(), expected)
 
@@ -57,12 +75,13 @@ def test_corrections_touch_only_dates_that_differ_and_only_once(spark, tmp_path)
     untouched = data_files(history, "2024-01-03")
     complete = market(spark, days, [quote("A", 0), quote("A", DAY_MS, "105.00", "105.00")])
 
-    made = correct_history(*complete, str(history)).select("event_id", "correction", "copies")
+    correct = partial(correct_history, *complete, str(history), owned=ALL_DATES)
+    made = correct().select("event_id", "correction", "copies")
     assert_same_rows(made.collect(), [("NOQ-e", "retract", 1)] * 2 + [("PDEV-e", "add", 1)])
     assert_same_rows(read_history(spark, str(history)).collect(), detect(*complete).collect())
     corrected = data_files(history)
     assert untouched and untouched < corrected
-    assert correct_history(*complete, str(history)).isEmpty() and data_files(history) == corrected
+    assert correct().isEmpty() and data_files(history) == corrected
 
 
 def test_replayed_triage_adds_no_copies(spark, tmp_path):
@@ -119,7 +138,7 @@ def test_a_reader_moves_on_and_stores_nothing_after_an_empty_read(spark, tmp_pat
 
     def read(length):
         messages = frame(spark, "alert_messages", log[:length])
-        rows = read_unread(messages, "desk", commits, str(tmp_path / "inbox"))
+        rows = Reader("desk", commits, str(tmp_path / "inbox")).read(messages)
         return sorted(rows.select("msg_offset", "readable").collect())
 
     assert [read(2), read(2), read(3)] == [[(0, True), (1, False)], [], [(2, True)]]
@@ -127,6 +146,31 @@ def test_a_reader_moves_on_and_stores_nothing_after_an_empty_read(spark, tmp_pat
     assert sorted(positions) == [(1, 1), (2, 2)]
 
 
+def test_an_interrupted_page_is_read_again_and_groups_stay_apart(spark, tmp_path):
+    commits = str(tmp_path / "commits")
+    messages = frame(spark, "alert_messages", [message(alert("a"))] * 5)
+    desk, audit = (Reader(name, commits, str(tmp_path / "inbox")) for name in ("desk", "audit"))
+    with pytest.raises(KeyboardInterrupt), desk.reading(messages, 2):
+        raise KeyboardInterrupt
+    pages = [desk.read(messages, 2), audit.read(messages, 3), desk.read(messages, 2)]
+    offsets = [sorted(row.msg_offset for row in page.collect()) for page in pages]
+    assert offsets == [[0, 1], [0, 1, 2], [2, 3]]
+    rest, nothing = (read_pages(messages, commits, str(tmp_path / "all"), None) for _ in range(2))
+    assert sorted(row[:3] for row in rest.collect()) == [
+        ("audit", 3, 4), ("audit", 4, 4), ("desk", 4, 4)
+    ]
+    assert nothing.isEmpty() and spark.read.parquet(commits).count() == 5
+
+
+def test_a_note_that_was_cut_off_gives_the_value_before(spark, tmp_path):
+    note = Note(spark, str(tmp_path / "note"), "first")
+    for value in ("second", "third"):
+        note.save(value)
+    assert Note(spark, str(tmp_path / "note"), "first").value == "third"
+    (tmp_path / "note-even").write_text('[2, "th')
+    assert Note(spark, str(tmp_path / "note"), "first").value == "second"
+
+
 def test_offsets_of_a_folder_log_are_unique_and_grow(spark, tmp_path):
     for part in ("a", "b", "b", "c"):
         messages = spark.range(50).selectExpr("string(NULL) AS msg_key", f"'{part}' AS payload")
