@@ -36,6 +36,8 @@ TOPICS = {
     "Detection": [
         stream_detection.detect_alerts_stream,
         detection.detect_alerts_batch,
+        detection.alert_history_merge,
+        stream_detection.prompt_alerts_stream,
         detection.price_deviation_alerts,
         detection.no_recent_quote_alerts,
         detection.volume_spike_alerts,
@@ -43,6 +45,7 @@ TOPICS = {
         stream_detection.execution_quote_matches_stream,
         history.late_data_alert_corrections,
         surveillance.market_to_ledger,
+        surveillance.trade_to_ledger_trace,
     ],
     "Messages": [
         ingest.quote_ingest_stream,
@@ -56,12 +59,14 @@ TOPICS = {
     "Triage": [
         stream_triage.triage_cycles_stream,
         stream_triage.triage_once,
+        stream_triage.unread_alerts_to_ledger,
         triage.triage_alerts_batch,
         triage.paged_backlog_triage,
         triage.triage_cycle_summary,
         triage.alert_routing_audit,
         triage.alert_read_delays,
         readers.read_new_alerts,
+        readers.read_and_commit_pages,
         readers.next_alert_page,
         readers.reader_lag,
         cases.alert_case_upsert,

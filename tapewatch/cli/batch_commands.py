@@ -1,17 +1,19 @@
 """Commands that run batch jobs."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.catalog import QUERIES
 from tapewatch.cli.options import (
+    READER,
     RECORDS,
     command,
     log,
     option,
     read,
+    reader_from,
     rule_options,
     rules_from,
     seconds,
@@ -20,13 +22,25 @@ from tapewatch.cli.options import (
     table,
 )
 from tapewatch.models import abuse
-from tapewatch.plans import archive, deliveries, history, messages, readers, triage
-from tapewatch.plans.detection import detect_into_history, detect_one_date
-from tapewatch.schemas import ALERT, EXECUTION, QUOTE
+from tapewatch.operators.triage import PAGE_SIZE
+from tapewatch.plans import archive, deliveries, detection, history, messages, triage
+from tapewatch.schemas import ALERT, EXECUTION, LEDGER_ENTRY, QUOTE
+from tapewatch.sources.tables import read_output
+from tapewatch.streaming.cases import read_cases
 
 _MARKET = table("executions", "ingested executions"), table("quotes", "ingested quotes")
 _HISTORY = table("history", "table of alerts by event date")
 _LABEL = option("--label", help="name of this run; repeat it to resume an interrupted one")
+_SESSION = option("--session", required=True, help="name of that session")
+_QUARANTINE = table("quarantine", "table for what can't be used")
+_OUTPUT = table("output", "new Parquet folder for the result; without it, a sample is shown", False)
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
 
 
 def _market(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -36,38 +50,63 @@ def _market(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]
 @command(
     option("name", choices=QUERIES, metavar="NAME", help="see --list-queries"),
     table("data", "folder of standard tables"),
-    table("output", "new Parquet folder for the result; without it, a sample is shown", False),
+    _OUTPUT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a folder of standard tables."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _present(QUERIES[args.name](spark, args.data), args)
 
 
-@command(
-    *_MARKET,
-    _HISTORY,
-    option("--date", type=date.fromisoformat, help="replace only this date, given as YYYY-MM-DD"),
-    rule_options,
-)
+def date_or_undated(text: str) -> date | None:
+    return None if text == "undated" else date.fromisoformat(text)
+
+
+def _owned_dates(parser: ArgumentParser) -> None:
+    group = parser.add_mutually_exclusive_group()
+    purpose = "a date that the tables hold completely, as YYYY-MM-DD or 'undated'; repeatable"
+    group.add_argument("--date", type=date_or_undated, action="append", dest="owned", help=purpose)
+    group.add_argument(
+        "--all-dates",
+        action="store_const",
+        const=history.ALL_DATES,
+        dest="owned",
+        help="the tables hold the whole market of every date in the history",
+    )
+
+
+@command(*_MARKET, _HISTORY, _owned_dates, rule_options)
 def detect_history(spark: SparkSession, args: Namespace) -> None:
-    """Run the rules over stored tables, replacing their dates in the alert history."""
-    if args.date:
-        detect_one_date(*_market(spark, args), args.history, args.date, rules_from(args))
+    """Run the rules over stored tables: replace the named dates of the history, or else merge."""
+    market, rules = _market(spark, args), rules_from(args)
+    if isinstance(args.owned, list):
+        for day in args.owned:
+            detection.detect_one_date(*market, args.history, day, rules)
     else:
-        detect_into_history(*_market(spark, args), args.history, rules_from(args))
+        detection.detect_into_history(*market, args.history, rules, args.owned or ())
 
 
-@command(*_MARKET, _HISTORY, rule_options)
+@command(*_MARKET, _HISTORY, _owned_dates, rule_options)
 def correct_history(spark: SparkSession, args: Namespace) -> None:
-    """Correct the alert history for rows that came late."""
-    made = history.correct_history(*_market(spark, args), args.history, rules_from(args))
+    """Correct the alert history for rows that came late. Only named dates can lose alerts."""
+    market, owned = _market(spark, args), args.owned or ()
+    made = history.correct_history(*market, args.history, rules_from(args), owned)
     made.groupBy("fraud_type", "correction").sum("copies").show()
 
 
+@command(
+    log("executions", "a session's raw executions"),
+    log("quotes", "its raw quotes"),
+    _SESSION,
+    _HISTORY,
+    _QUARANTINE,
+    rule_options,
+)
+def merge_history(spark: SparkSession, args: Namespace) -> None:
+    """Run the rules over a session's raw feeds, and merge its alerts into the history."""
+    feeds = args.executions.read(spark), args.quotes.read(spark)
+    detection.merge_session(*feeds, args.session, args.history, args.quarantine, rules_from(args))
+
+
 @command(
     option("record", choices=RECORDS),
     table("source", "typed table to publish"),
@@ -91,16 +130,25 @@ def replay_triage(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    table("alerts", "folder log of raw alerts"),
-    option("--group", required=True, help="the reader group"),
-    table("commits", "table of reader positions"),
-    table("inbox", "the group's table of alerts read"),
+    *READER,
+    option("--page-size", type=int, default=PAGE_SIZE, metavar="N", help="0 reads all that is new"),
 )
 def read_new(spark: SparkSession, args: Namespace) -> None:
-    """Read what a reader group hasn't read, and move its position on."""
-    raw = read(spark, args.alerts, ALERT.raw_table)
-    new = readers.read_unread(raw, args.group, args.commits, args.inbox)
-    new.groupBy("readable").count().show()
+    """Read the next page that a reader group hasn't read, and move its position on."""
+    new = reader_from(args).read(args.alerts.read(spark), args.page_size or None)
+    new.orderBy("msg_offset").show(PAGE_SIZE, truncate=60)
+
+
+@command(table("ledger", "a ledger that any job wrote"), _OUTPUT)
+def list_ledger(spark: SparkSession, args: Namespace) -> None:
+    """List a ledger in order of arrival, with its total."""
+    _present(deliveries.listing(read_output(spark, args.ledger, LEDGER_ENTRY)), args)
+
+
+@command(table("cases", "the table that the cases command maintains"), _OUTPUT)
+def list_cases(spark: SparkSession, args: Namespace) -> None:
+    """List the cases, one per alert id."""
+    _present(read_cases(spark, args.cases), args)
 
 
 @command(
@@ -119,9 +167,9 @@ def resend(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     table("messages", "folder log with a session's raw executions"),
-    option("--session", required=True, help="name of that session"),
+    _SESSION,
     table("archive", "table of trades by date"),
-    table("quarantine", "table for what can't be used"),
+    _QUARANTINE,
     table("opening", "ingested executions to start a new archive from", required=False),
 )
 def merge_archive(spark: SparkSession, args: Namespace) -> None:
@@ -153,9 +201,12 @@ COMMANDS = [
     query,
     detect_history,
     correct_history,
+    merge_history,
     publish,
     replay_triage,
     read_new,
+    list_ledger,
+    list_cases,
     resend,
     merge_archive,
     score_abuse,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.functions.times import SECOND
 from tapewatch.operators.rules import Rules
+from tapewatch.plans.readers import Reader
 from tapewatch.schemas import ALERT, EXECUTION, QUOTE, TABLES
 from tapewatch.sources.logs import open_log
 from tapewatch.sources.senders import HttpSender, OutageSender, Sender, accept_all
@@ -45,6 +46,16 @@ def log(name: str, purpose: str) -> Option:
 
 
 JOB_FOLDER = table("job-folder", "shared folder for the job's progress")
+READER = (
+    log("alerts", "the alert log"),
+    option("--group", required=True, help="the reader group"),
+    table("commits", "table of reader positions"),
+    table("inbox", "the group's table of alerts read"),
+)
+
+
+def reader_from(args: Namespace) -> Reader:
+    return Reader(args.group, args.commits, args.inbox, args.alerts.partitions)
 
 
 def read(spark: SparkSession, path: str, like: str) -> DataFrame:
@@ -72,6 +83,9 @@ def job_options(start: str = "earliest", every: str = "1") -> Option:
             default=start,
             help="where the first run begins to read (default: %(default)s)",
         )
+        group.add_argument(
+            "--rows-per-step", type=int, metavar="N", help="rows of piled-up work per commit"
+        )
         for name, default, purpose in (
             ("--every", every, "between live micro-batches"),
             ("--tolerance", "5", "of disorder allowed on each input"),
@@ -92,6 +106,7 @@ def job_from(spark: SparkSession, args: Namespace) -> StreamJob:
         tolerance=args.tolerance,
         idle_after=args.idle_after,
         from_latest=args.start == "latest",
+        rows_per_step=args.rows_per_step,
     )
 
 
@@ -108,10 +123,10 @@ def rules_from(args: Namespace) -> Rules:
     return Rules(**{field.name: getattr(args, field.name) for field in fields(Rules)})
 
 
-def sender_options(in_cycles: bool) -> Option:
+def sender_options(in_cycles: bool, required: bool = True) -> Option:
     def add(parser: ArgumentParser) -> None:
         parser.set_defaults(outages=None)
-        group = parser.add_mutually_exclusive_group(required=True)
+        group = parser.add_mutually_exclusive_group(required=required)
         group.add_argument("--url", help="post notifications to this address")
         group.add_argument("--dry-run", action="store_true", help="post nothing; accept everything")
         if in_cycles:
@@ -120,7 +135,9 @@ def sender_options(in_cycles: bool) -> Option:
     return add
 
 
-def sender_from(spark: SparkSession, args: Namespace) -> Sender:
+def sender_from(spark: SparkSession, args: Namespace) -> Sender | None:
     if args.outages:
         return OutageSender(read(spark, args.outages, "receiver_outages"))
-    return accept_all if args.dry_run else HttpSender(args.url)
+    if args.url:
+        return HttpSender(args.url)
+    return accept_all if args.dry_run else None

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.cli.options import (
     JOB_FOLDER,
+    READER,
     RECORDS,
     command,
     job_from,
@@ -14,6 +15,7 @@ from tapewatch.cli.options import (
     log,
     option,
     read,
+    reader_from,
     rule_options,
     rules_from,
     seconds,
@@ -23,14 +25,15 @@ from tapewatch.cli.options import (
 )
 from tapewatch.schemas import ALERT, REQUEST, TABLES
 from tapewatch.sources.generated import generated_stream, generated_table
-from tapewatch.sources.logs import FolderLog
+from tapewatch.sources.logs import FolderLog, open_log
 from tapewatch.streaming import escalation, quote_tables, windows
+from tapewatch.streaming import triage as cycles
 from tapewatch.streaming.cases import start_cases
 from tapewatch.streaming.detection import start_detection, start_quote_matches, start_rules
 from tapewatch.streaming.ingest import start_ingest
 from tapewatch.streaming.intake import start_intake
 from tapewatch.streaming.job import Mode, StreamJob
-from tapewatch.streaming.lateness import start_late_counts
+from tapewatch.streaming.lateness import start_late_counts, start_message_status
 from tapewatch.streaming.mid_jumps import start_mid_jumps
 from tapewatch.streaming.resends import start_deduplication
 from tapewatch.streaming.surveillance import start_surveillance
@@ -40,10 +43,11 @@ from tapewatch.workspace import new_workspace
 _FEEDS = log("executions", "raw executions"), log("quotes", "raw quotes")
 _ALERTS = log("alerts", "the alert log")
 _QUARANTINE = table("quarantine", "table for what can't be used")
+_LEDGER = table("ledger", "also record accepted notifications here", required=False)
 _DELIVERY = (
     sender_options(in_cycles=True),
     table("outcomes", "table with the outcome of each notification"),
-    table("ledger", "also record accepted notifications here", required=False),
+    _LEDGER,
     _QUARANTINE,
 )
 
@@ -112,13 +116,30 @@ def triage(spark: SparkSession, args: Namespace) -> None:
     _ALERTS,
     table("notifications", "table to write to"),
     table("reports", "table that gains one row of counts per run"),
+    sender_options(in_cycles=True, required=False),
+    _LEDGER,
     _QUARANTINE,
     JOB_FOLDER,
 )
 def triage_once(spark: SparkSession, args: Namespace) -> None:
-    """Turn all unread alerts into notifications, as one cycle."""
+    """Turn all unread alerts into notifications, as one cycle, and deliver them if asked to."""
+    tables = args.notifications, args.quarantine, args.reports
     with StreamJob(spark, args.job_folder) as job:
-        start_single_triage(job, args.alerts, args.notifications, args.quarantine, args.reports)
+        start_single_triage(job, args.alerts, *tables, sender_from(spark, args), args.ledger)
+
+
+@command(*READER, *_DELIVERY, table("reports", "table that gains one row of counts per run"))
+def triage_unread(spark: SparkSession, args: Namespace) -> None:
+    """Triage and deliver what a reader group hasn't read, and move its position on."""
+    messages, destinations = args.alerts.read(spark), _destinations(spark, args)
+    cycles.triage_unread(messages, reader_from(args), destinations, args.reports)
+
+
+@command(log("executions", "raw executions"), table("output", "table to append to"), job_options())
+def message_status(spark: SparkSession, args: Namespace) -> None:
+    """Record for each message whether it was late within its own partition."""
+    with job_from(spark, args) as job:
+        start_message_status(job, args.executions, args.output)
 
 
 @command(
@@ -177,7 +198,7 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 def _ingested(job: StreamJob, args: Namespace, name: str) -> DataFrame:
     if getattr(args, name) is None:
         raise SystemExit(f"this view needs --{name}")
-    return job.read(name, FolderLog(getattr(args, name)), TABLES[RECORDS[name].table])
+    return job.read(name, open_log(getattr(args, name)), TABLES[RECORDS[name].table])
 
 
 @command(
@@ -209,6 +230,8 @@ COMMANDS = [
     detect,
     triage,
     triage_once,
+    triage_unread,
+    message_status,
     ingest,
     intake,
     cases,

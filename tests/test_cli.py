@@ -37,7 +37,7 @@ def test_published_feeds_give_the_same_alerts_as_the_tables(spark, run, rows_in,
         rules,
     )
     run("detect-history --history out:history", market)
-    run("correct-history --history out:history", market, rules)
+    run("correct-history --all-dates --history out:history", market, rules)
     streamed = logged_alerts(spark, FolderLog(str(tmp_path / "alerts"))).collect()
     assert_same_rows(streamed, read_history(spark, str(tmp_path / "history")).collect())
 
@@ -58,6 +58,49 @@ def test_ingested_alerts_feed_the_views(run, rows_in):
     assert 0 < rows_in("view") < rows_in("notifications") < rows_in("alerts")
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "triage-once --notifications out:outcomes --job-folder out:job",
+        "triage-unread --outcomes out:outcomes --group desk --commits out:c --inbox out:inbox",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_one_cycle_is_delivered_once_and_its_ledger_listed(spark, run, tmp_path, command):
+    rest = "--alerts in:alert_messages --dry-run --ledger out:ledger --reports out:r"
+    for _ in range(2):
+        run(command, rest, "--quarantine out:q")
+    run("list-ledger --ledger out:ledger --output out:listing")
+    outcomes, listing, reports = (
+        spark.read.parquet(f"{tmp_path}/{n}") for n in ("outcomes", "listing", "r")
+    )
+    sent = outcomes.where("outcome = 'sent'").count()
+    assert sorted(listing.select("entry_no", "total_entries").collect()) == [
+        (n + 1, sent) for n in range(sent)
+    ]
+    assert sent and [row.notifications for row in reports.collect()] == [outcomes.count()]
+
+
+def test_a_reader_commits_page_by_page(run, rows_in, spark, harsh):
+    line, totals = "read-new --alerts in:alert_messages --group g --commits out:c --inbox out:t", []
+    for size in ("", "--page-size 7", "--page-size 0"):
+        run(line, size)
+        totals.append(rows_in("t"))
+    assert totals == [50, 57, spark.read.parquet(f"{harsh}/alert_messages.parquet").count()]
+
+
+def test_merging_a_session_again_changes_nothing(run, rows_in):
+    run("detect-history --history out:h --executions in:trade_executions --quotes in:market_quotes")
+    sizes = [rows_in("h")]
+    for _ in range(2):
+        run(
+            "merge-history --executions in:execution_messages --quotes in:quote_messages",
+            "--session s --history out:h --quarantine out:q",
+        )
+        sizes.append(rows_in("h"))
+    assert sizes[0] < sizes[1] == sizes[2]
+
+
 def test_a_saved_model_scores_without_verdicts(spark, run, tmp_path):
     scoring = "score-abuse --executions in:trade_executions --quotes in:market_quotes --model out:m"
     run(scoring, "--output out:first --reviews in:execution_reviews")
@@ -86,6 +129,8 @@ def test_queries_are_listed_and_run_by_name(run, rows_in, harsh, capsys):
         "triage-once --alerts in:alert_messages --notifications out:t --reports out:r"
         " --quarantine out:q --job-folder out:job",
         "read-new --alerts in:alert_messages --group desk --commits out:c --inbox out:t",
+        "message-status --executions in:execution_messages --output out:t"
+        " --job-folder out:job --mode once",
         "resend --attempts in:delivery_attempts --ledger out:t --outcomes out:o --dry-run",
         "merge-archive --messages in:execution_messages --session s --archive out:t"
         " --quarantine out:q",
