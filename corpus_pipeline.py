@@ -2,10 +2,10 @@
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that
-the stage before it kept. Its result is written to the shared folder and read again, so a lost executor
-costs part of one stage at most. All stages but the last return the columns that they were given, extra
-ones included, and every stage turns no rows into no rows.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
+that the stage before it kept. Its result is written to the shared folder and read again, so a lost
+executor costs part of one stage at most. All stages but the last return the columns that they were
+given, extra ones included, and every stage turns no rows into no rows.
 """
 
 import argparse
@@ -43,7 +43,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch, with ``copy_no`` and ``shuffle_key``. Null sources are one source."""
+    """Draw one shuffled epoch, with ``copy_no`` and ``shuffle_key``. Null is a source too."""
     return mix_sources(docs)
 
 

@@ -1,10 +1,11 @@
 """Formatting conversations as prefix trees, so that shared opening turns are trained on once.
 
 Conversations are sorted by their turns, which puts those with a common beginning side by side in
-depth-first order. Each then adds only its new turns to the tree at hand. A token's position id is its
-place in its own conversation, and it attends only to its ancestors, so a model sees exactly what it
-would see of each conversation alone. A system prompt that most conversations share is no burden: its
-range of the order is spread over tasks like any other, and it opens each of their trees.
+depth-first order. Each then adds only its new turns to the tree at hand. A token's position id is
+its place in its own conversation, and it attends only to its ancestors, so a model sees exactly
+what it would see of each conversation alone. A system prompt that most conversations share is no
+burden: its range of the order is spread over tasks like any other, and it opens each of their
+trees.
 """
 
 from collections.abc import Iterator
@@ -94,9 +95,13 @@ class _Tree:
     def as_row(self) -> dict:
         return {
             "token_ids": np.concatenate([each.tokens for each in self.segments]),
-            "position_ids": np.concatenate([each.positions() for each in self.segments], dtype="i4"),
+            "position_ids": np.concatenate(
+                [each.positions() for each in self.segments], dtype="i4"
+            ),
             "loss_mask": np.concatenate([each.loss for each in self.segments]),
-            "segments": [(each.start, each.end, each.uses, each.ancestors) for each in self.segments],
+            "segments": [
+                (each.start, each.end, each.uses, each.ancestors) for each in self.segments
+            ],
             "conversations": self.conversations,
         }
 
@@ -148,17 +153,20 @@ def format_as_trees(
     """One training sequence per tree, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``token_ids``, ``position_ids`` and ``loss_mask`` have one entry per token; the mask covers the
-    texts of the role ``learner``. Each of ``segments`` is a turn: its tokens (``end`` excluded), the
-    intervals of ``ancestors`` that they attend to besides their own earlier ones, and how many
+    texts of the role ``learner``. Each of ``segments`` is a turn: its tokens (``end`` excluded),
+    the intervals of ``ancestors`` that they attend to besides their own earlier ones, and how many
     conversations it ``uses`` to stand for, which is its weight in the loss. ``conversations`` says
-    where each one ends. Where trees are cut can vary with the partitioning; what a conversation reads
-    as cannot.
+    where each one ends. Where trees are cut can vary with the partitioning; what a conversation
+    reads as cannot.
 
-    A null role or text is empty. Null turn numbers come last, ties go by role and text, and a repeated
-    row is a repeated turn. Rows with a null id form one conversation. No rows give no trees.
+    A null role or text is empty. Null turn numbers come last, ties go by role and text, and a
+    repeated row is a repeated turn. Rows with a null id form one conversation. No rows give no
+    trees.
     """
     role, text = (F.make_valid_utf8(F.coalesce(c, F.lit(""))).alias(c) for c in ("role", "text"))
-    turns = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", role, text)))
+    turns = F.sort_array(
+        F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", role, text))
+    )
     ordered = (
         conversations.groupBy("conv_id")
         .agg(turns.alias("turns"))
@@ -174,7 +182,9 @@ def format_as_trees(
     return ordered.select("conv_id", "turns").mapInArrow(grow, TREES)
 
 
-def _conversations_in(tree: pa.StructScalar, tokenizer: ChatTokenizer) -> Iterator[tuple[dict, int]]:
+def _conversations_in(
+    tree: pa.StructScalar, tokenizer: ChatTokenizer
+) -> Iterator[tuple[dict, int]]:
     tokens, loss = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
     segments = tree["segments"].as_py()
     for conversation in tree["conversations"].as_py():

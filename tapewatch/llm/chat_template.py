@@ -5,9 +5,9 @@ r"""The text and tokens of a conversation.
     <turn>assistant
     With <\/turn>.</turn>
 
-Inside roles and texts a backslash is doubled and a marker gets one behind its ``<``; a line break in a
-role becomes ``\n``. Markers thus never occur in content, and the escaping can be undone exactly. They
-also have token ids of their own, beyond the vocabulary, which no text can produce.
+Inside roles and texts a backslash is doubled and a marker gets one behind its ``<``; a line break
+in a role becomes ``\n``. Markers thus never occur in content, and the escaping can be undone
+exactly. They also have token ids of their own, beyond the vocabulary, which no text can produce.
 """
 
 import base64

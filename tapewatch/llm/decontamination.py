@@ -1,10 +1,11 @@
 """Finding benchmark passages in training documents by winnowing.
 
-Of the k-grams in every window of words, the one with the smallest hash is kept as a fingerprint. The
-choice depends on nothing outside the window, so a window that occurs in a document and in an item
-gives both the same fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Fingerprints are
-joined, and each hit is extended over the words that were kept on either side of it. That finds every
-shared span of a window's length or more, and no shorter one. Words are compared by 64-bit hashes.
+Of the k-grams in every window of words, the one with the smallest hash is kept as a fingerprint.
+The choice depends on nothing outside the window, so a window that occurs in a document and in an
+item gives both the same fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+Fingerprints are joined, and each hit is extended over the words that were kept on either side of
+it. That finds every shared span of a window's length or more, and no shorter one. Words are
+compared by 64-bit hashes.
 
 A bitmap of fixed size, filled from the benchmark, keeps most of the documents' fingerprints out of
 the join. It has no false negatives: a larger benchmark only lets more of them through.

@@ -6,8 +6,8 @@ and they are hashed together in the order of the text. Two texts agree in a slot
 those k-mers in that order, which makes the likeness fall with edit distance (Marçais, DeBlasio,
 Pandey and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 
-The hash functions are rotations of one: the k-mers lie on a ring of hash values, and each slot reads
-it from its own point. One sort therefore serves all slots.
+The hash functions are rotations of one: the k-mers lie on a ring of hash values, and each slot
+reads it from its own point. One sort therefore serves all slots.
 """
 
 from collections.abc import Callable

@@ -8,7 +8,7 @@ guarantees", 2018), applied to the rarest shingles of each set:
    pair is equal. That keeps short texts of common phrases out of each other's long lists.
 3. Heavy sets meet all sets in the inverted lists of their prefix. A cost model sets the boundary.
 4. Lists and pairs with the same smallest member form one group, so near copies travel a few times
-   and not once per shingle. Groups are compared exactly, in tiles, and links are joined into classes.
+   and not once per shingle. Groups are compared exactly, in tiles, and links make classes.
 
 Shingles and sets are known by 64-bit hashes. Nothing else is approximate, and nothing is capped.
 """
@@ -33,9 +33,9 @@ SUBSET_COST = 32
 class Similarity:
     """Documents link if they share ``percent`` or more of their shingles of ``words`` words.
 
-    Words lie between ASCII white space, with A-Z lower-cased. The other two settings change the cost
-    and never the result: sets with a prefix up to ``boundary`` are light (by default, as the cost
-    model finds best), and ``block`` bounds a task.
+    Words lie between ASCII white space, with A-Z lower-cased. The other two settings change the
+    cost and never the result: sets with a prefix up to ``boundary`` are light (by default, as the
+    cost model finds best), and ``block`` bounds a task.
     """
 
     words: int = 5
@@ -51,8 +51,8 @@ class Similarity:
 def cheapest_boundary(sets: DataFrame) -> int:
     """The prefix length up to which listing subsets is cheaper than scanning lists, in sum.
 
-    A set's lists mostly hold the same few neighbours, so its longest one stands for the scan. One row
-    is collected per prefix length that could be worth it.
+    A set's lists mostly hold the same few neighbours, so its longest one stands for the scan. One
+    row is collected per prefix length that could be worth it.
     """
     subsets = F.col("prefix").cast("double") * (F.col("prefix") + 1) / 2
     saving = F.sum(F.col("longest_list") - SUBSET_COST * subsets).alias("saving")
@@ -92,7 +92,9 @@ def _group_members(sets: DataFrame, rule: Similarity, store: Store) -> DataFrame
     )
     keys = (
         posted.groupBy("is_pair", "key")
-        .agg(F.min(F.when(F.col("active"), F.col("set_id"))).alias("hub"), F.count("*").alias("sets"))
+        .agg(
+            F.min(F.when(F.col("active"), F.col("set_id"))).alias("hub"), F.count("*").alias("sets")
+        )
         .where(F.col("hub").isNotNull() & (F.col("sets") > 1))
     )
     return (
@@ -120,7 +122,9 @@ def _class_links(members: DataFrame, sets: DataFrame, rule: Similarity, store: S
     Every group is compared with its first block. Members that this leaves in their group's largest
     class need no comparison with each other. The rest are then compared with the whole group.
     """
-    placed = tiles.in_blocks(members.withColumn("earlier", F.slice("earlier", 1, 0)), rule.block, store)
+    placed = tiles.in_blocks(
+        members.withColumn("earlier", F.slice("earlier", 1, 0)), rule.block, store
+    )
     first = store(tiles.compare(placed.withColumn("active_blocks", F.lit(1)), sets, rule.percent))
     unfinished = store(placed.where(F.col("active_blocks") > 1))
     if unfinished.isEmpty():
@@ -168,8 +172,8 @@ def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> Data
     It has ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
     included), ``class_size``, and ``n_links``: the number of other rows that it links with. A
     similarity exactly at the threshold is a link. A text of too few words is one shingle; a null or
-    wordless one has none and links with nothing. Repeated rows are copies. A row with a null id links
-    like any other, but names no class.
+    wordless one has none and links with nothing. Repeated rows are copies. A row with a null id
+    links like any other, but names no class.
 
     ``docs`` is read three times. Counting links takes time in proportion to their number among
     different texts; ``drop_near_duplicates`` avoids that.

@@ -74,9 +74,10 @@ class CorrelatedVoters:
 
     Given the class, a voter depends on at most one other, its ``parent``, or else is its own. They
     form the forest with most conditional mutual information (Chow and Liu, 1968), so voters that
-    fire together are not counted twice. ``joint[c, i, j, a, b]`` is the chance, within class c, that
-    voter i says a and voter j says b. The doubt about a text is divided by the greatest ``discount``
-    among the voters that fire on it. If none does, its posterior is ``most_missed`` at most.
+    fire together are not counted twice. ``joint[c, i, j, a, b]`` is the chance, within class c,
+    that voter i says a and voter j says b. The doubt about a text is divided by the greatest
+    ``discount`` among the voters that fire on it. If none does, its posterior is ``most_missed`` at
+    most.
     """
 
     prior: float

@@ -3,11 +3,11 @@
     P(language | page)  is proportional to
     P(text | language) * P(declared language | language) * P(language | host)
 
-The last two are estimated from the pages themselves, by grouped sums of what their texts say. A host's
-prior is smoothed towards its domain's, that towards its suffix's, and that towards the whole corpus and
-the languages of the suffix's country. Each level counts only the pages outside the level below, so no
-page is evidence for itself. Markup is trusted as far as it agrees with texts: a language that templates
-declare by default comes to count for little.
+The last two are estimated from the pages themselves, by grouped sums of what their texts say. A
+host's prior is smoothed towards its domain's, that towards its suffix's, and that towards the whole
+corpus and the languages of the suffix's country. Each level counts only the pages outside the level
+below, so no page is evidence for itself. Markup is trusted as far as it agrees with texts: a
+language that templates declare by default comes to count for little.
 """
 
 import numpy as np
@@ -48,7 +48,7 @@ _NOT_CONTENT = (
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, the ``declared`` language, and the ``text`` outside menus and scripts."""
+    """``page_id``, ``url``, the ``declared`` language, and the ``text`` without menus or code."""
     return pages.select(
         "page_id",
         "url",
@@ -59,7 +59,9 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def _normalised(weights: Column) -> Column:
     total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return F.zip_with(weights, F.array_repeat(total, F.size(weights)), lambda part, whole: part / whole)
+    return F.zip_with(
+        weights, F.array_repeat(total, F.size(weights)), lambda part, whole: part / whole
+    )
 
 
 def _product(one: Column | str, other: Column | str) -> Column:
@@ -67,7 +69,7 @@ def _product(one: Column | str, other: Column | str) -> Column:
 
 
 def _smoothed(prior: Column, outer: str, inner: Column | str, strength: float) -> Column:
-    """The languages of the pages in ``outer`` but not ``inner``, and ``strength`` more of ``prior``."""
+    """The shares among the pages in ``outer`` but not ``inner``, smoothed towards ``prior``."""
     others = F.zip_with(outer, inner, lambda whole, part: F.greatest(whole - part, F.lit(0.0)))
     return _normalised(F.zip_with(others, prior, lambda seen, share: seen + strength * share))
 
@@ -129,12 +131,12 @@ def identify_languages(
 ) -> DataFrame:
     """The language of every row of ``pages``, which has ``text``, ``url`` and ``declared``.
 
-    Returns the ``ids`` columns, the likeliest ``lang``, its posterior ``confidence``, and ``text_lang``,
-    which the text alone suggests. Each prior weighs as much as ``strength`` pages.
+    Returns the ``ids`` columns, the likeliest ``lang``, its posterior ``confidence``, and
+    ``text_lang``, which the text alone suggests. Each prior weighs as much as ``strength`` pages.
 
     Any evidence may be null and then says nothing; so does a text without letters, or a declared
-    language without a profile. A row with no evidence at all is ``und`` with confidence 0. A tie goes
-    to the language that sorts first. Repeated rows and null ids count like any other.
+    language without a profile. A row with no evidence at all is ``und`` with confidence 0. A tie
+    goes to the language that sorts first. Repeated rows and null ids count like any other.
     """
     languages, size = profiles.languages, len(profiles.languages)
     weighed = stored(

@@ -38,10 +38,10 @@ class LanguageProfiles:
     log_chances: np.ndarray
 
     def likelihoods(self, text: Column | str) -> Column:
-        """An array in the order of ``languages`` that adds up to 1; null for a text without letters.
+        """Shares in the order of ``languages``; null for a text without letters.
 
-        Trigrams overlap and repeat, so they are far from independent. Evidence is therefore taken to
-        grow with the root of their number, which leaves short texts open to other evidence.
+        Trigrams overlap and repeat, so they are far from independent. Evidence is therefore taken
+        to grow with the root of their number, which leaves short texts open to other evidence.
         """
         profiles = self.log_chances
 
@@ -50,7 +50,9 @@ class LanguageProfiles:
             written = np.flatnonzero(counts)
             firsts = (np.cumsum(counts) - counts)[written]
             sums = np.column_stack([np.add.reduceat(each[buckets], firsts) for each in profiles])
-            odds = np.exp((sums - sums.max(axis=1, keepdims=True)) / np.sqrt(counts[written, None] + 9))
+            odds = np.exp(
+                (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(counts[written, None] + 9)
+            )
             found = matrix_rows(odds / odds.sum(axis=1, keepdims=True))
             return found.take(pa.array(np.cumsum(counts > 0) - 1, mask=counts == 0))
 
@@ -62,7 +64,8 @@ def fit_language_profiles(examples: DataFrame, unknown: str = "und") -> Language
 
     If there are no others, the only language is ``unknown``.
     """
-    labelled = examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna(subset="lang")
+    text = F.make_valid_utf8("text").alias("text")
+    labelled = examples.select("lang", text).dropna(subset="lang")
     names = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"the examples have more than {MAX_LANGUAGES} languages")

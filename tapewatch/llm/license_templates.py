@@ -1,4 +1,4 @@
-"""The licence texts and notices that a scan looks for by default. Ids follow SPDX where it has one."""
+"""The licence texts and notices that a scan looks for by default, with ids in SPDX style."""
 
 from typing import NamedTuple
 
@@ -32,7 +32,9 @@ _FAMILIES = {
     "Apache": ("permissive", ["2.0"], ["the Apache License"]),
     "MPL": ("copyleft", ["1.1", "2.0"], ["the Mozilla Public License"]),
     "EPL": ("copyleft", ["1.0", "2.0"], ["the Eclipse Public License"]),
-    "GPL": ("copyleft", ["2.0", "3.0"], ["the GNU General Public License", "the GNU GPL", "the GPL"]),
+    "GPL": (
+        "copyleft", ["2.0", "3.0"], ["the GNU General Public License", "the GNU GPL", "the GPL"]
+    ),
     "LGPL": ("copyleft", ["2.1", "3.0"], ["the GNU Lesser General Public License", "the LGPL"]),
     "AGPL": ("copyleft", ["3.0"], ["the GNU Affero General Public License", "the AGPL"]),
     "GFDL": ("copyleft", ["1.2", "1.3"], ["the GNU Free Documentation License"]),

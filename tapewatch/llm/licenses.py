@@ -3,7 +3,8 @@
 A licence is usually a small part of a document, so templates are compared with passages. Sets of a
 and b bigrams can reach a coefficient t only if the smaller has at least t / (2 - t) times the size
 of the larger. That bound rules out the templates that are too large for what a text has in common
-with any of them, and it limits how long a passage is worth trying against the others. The scan needs no shuffle.
+with any of them, and it limits how long a passage is worth trying against the others. The scan
+needs no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -124,7 +125,7 @@ class _Scanner:
     def _passages(
         self, template: int, inside: np.ndarray, last_seen: np.ndarray
     ) -> Iterator[_Match]:
-        """From the start of each run of the template's bigrams, the passage that is most like it."""
+        """From the start of each run of the template's bigrams, the passage most like it."""
         size = self._sizes[template]
         for first in np.flatnonzero(inside & ~np.append(False, inside[:-1])):
             reach = slice(first, first + int(size / self._size_ratio))

@@ -24,7 +24,7 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that one training sample holds: whole ``texts``, and non-zero ``features`` in all."""
+    """The most that one training sample holds: whole ``texts``, and ``features`` in all."""
 
     texts: int = 8_000
     features: int = 12_000_000
@@ -103,7 +103,9 @@ def feature_masses(sample: DataFrame) -> DataFrame:
             for part in pa.table(batch).to_batches(max_chunksize=1_000):
                 (rows, columns), (_, values) = unlisted(part["columns"]), unlisted(part["values"])
                 found, places = np.unique(columns, return_inverse=True)
-                masses = [np.bincount(places, values * w) for w in (1, part["target"].to_numpy()[rows])]
+                masses = [
+                    np.bincount(places, values * w) for w in (1, part["target"].to_numpy()[rows])
+                ]
                 yield pa.record_batch([found, *masses], ["column", "mass", "target_mass"])
 
     written = sample.where(F.size("columns") > 0)

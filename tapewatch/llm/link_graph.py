@@ -1,9 +1,9 @@
 """Trust and distrust over the links between hosts, by personalised PageRank.
 
-Trust flows along links from trusted seeds: good hosts seldom link to bad ones. Distrust flows against
-links from blocked seeds: whoever links to a bad host is suspect (Gyöngyi, Garcia-Molina and Pedersen,
-"Combating web spam with TrustRank", 2004; Krishnan and Raj, "Web spam detection with anti-trust
-rank", 2006). Both run in the same passes.
+Trust flows along links from trusted seeds: good hosts seldom link to bad ones. Distrust flows
+against links from blocked seeds: whoever links to a bad host is suspect (Gyöngyi, Garcia-Molina and
+Pedersen, "Combating web spam with TrustRank", 2004; Krishnan and Raj, "Web spam detection with
+anti-trust rank", 2006). Both run in the same passes.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tapewatch.llm.addresses import lower_ascii
 from tapewatch.llm.frames import lookup, scratch_tables, stored
 
-_LINK = r"""(?i)<a\s(?![^<>]*nofollow)[^<>]*?(?<![\w-])href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINK = (
+    r"(?i)<a\s(?![^<>]*nofollow)[^<>]*?(?<![\w-])href\s*=\s*"
+    r"""["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+)
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,9 @@ def linked_hosts(html: Column | str) -> Column:
 def propagate(edges: DataFrame, seeds: DataFrame, spread: Propagation = Propagation()) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` for the hosts that the seeds reach.
 
-    ``edges`` has ``source`` and ``target``, ``seeds`` has ``host`` and ``trusted``. Repeated rows count
-    once; loops and rows with a null are ignored. Each seed starts with 1, so the scores are PageRank
-    up to a factor, and a threshold on them means the same in a graph of any size.
+    ``edges`` has ``source`` and ``target``, ``seeds`` has ``host`` and ``trusted``. Repeated rows
+    count once; loops and rows with a null are ignored. Each seed starts with 1, so the scores are
+    PageRank up to a factor, and a threshold on them means the same in a graph of any size.
     """
     keys = ["trusted", "host"]
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, receiver)"

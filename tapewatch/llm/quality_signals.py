@@ -94,7 +94,7 @@ class Signals:
         return keys >> 40, counts
 
     def measures(self) -> dict[str, np.ndarray]:
-        """Shares of each text's words, except ``vocabulary``: distinct ones over the root of all."""
+        """Shares of a text's words, but ``vocabulary`` is distinct ones over the root of all."""
         texts, total = len(self.counts), np.maximum(self.counts, 1)
 
         def share(chosen: np.ndarray) -> np.ndarray:

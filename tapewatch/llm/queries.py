@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page and of every document; each row has one of the two ids.
 
-    Documents have neither markup nor an address. Their ``lang`` teaches the text profiles, except in
-    the held-out fold.
+    Documents have neither markup nor an address. Their ``lang`` teaches the text profiles, except
+    in the held-out fold.
     """
     docs, pages = (load(spark, data_dir, name) for name in ("documents", "pages"))
     both = page_evidence(pages).unionByName(docs.select("doc_id", "text"), allowMissingColumns=True)
@@ -67,7 +67,9 @@ def chat_digests(conversations: DataFrame, tokenizer_dir: str | None = None) ->
 
     The vocabulary is looked for in the folder that ``TOKENIZER_DIR`` names, unless one is given.
     """
-    vocabulary = read_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    vocabulary = read_vocabulary(
+        Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    )
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read_trees(format_as_trees(conversations, vocabulary), vocabulary).select(
         "conv_id",

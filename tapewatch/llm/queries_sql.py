@@ -14,7 +14,8 @@ def _words(pattern: str) -> str:
 NEAR_DUPLICATE_CLASSES = f"""
     WITH RECURSIVE words AS (SELECT doc_id, {_words(r"[^\x20\x09-\x0D]+")} AS w FROM documents),
     starts AS (
-        SELECT doc_id, w, unnest(range(1, greatest(len(w) - 3, 2))) AS i FROM words WHERE len(w) > 0),
+        SELECT doc_id, w, unnest(range(1, greatest(len(w) - 3, 2))) AS i
+        FROM words WHERE len(w) > 0),
     shingles AS (SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle FROM starts),
     sizes AS (
         SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id)

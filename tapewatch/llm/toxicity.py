@@ -1,10 +1,11 @@
 """A toxicity classifier trained by weak supervision.
 
-Lexicons and patterns vote on every text. Where labelled documents exist, lexicons of words, stems and
-word pairs are first learned from them, which covers languages that the given lists don't. A generative
-model then estimates how accurate the voters are and which of them echo each other, and gives each
-text a posterior label. Those labels train a linear classifier over hashed features. Its weights are
-never negative, so no harmless word can make up for an abusive one. A score depends on the text alone.
+Lexicons and patterns vote on every text. Where labelled documents exist, lexicons of words, stems
+and word pairs are first learned from them, which covers languages that the given lists don't. A
+generative model then estimates how accurate the voters are and which of them echo each other, and
+gives each text a posterior label. Those labels train a linear classifier over hashed features. Its
+weights are never negative, so no harmless word can make up for an abusive one. A score depends on
+the text alone.
 """
 
 from dataclasses import dataclass, replace
@@ -84,10 +85,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Weigh the voters on all distinct texts, and fit the classifier to posterior labels.
 
-    ``labels`` has ``doc_id`` and ``toxic``, where any value but 0 means toxic; nulls are ignored and
-    conflicting labels averaged. The posterior of a labelled text is its label. Two samples reach the
-    fit, each within ``sample``: one of labelled texts and one of the others. If nothing is labelled
-    toxic and no voter fires, as in an empty corpus, the model finds every text clean.
+    ``labels`` has ``doc_id`` and ``toxic``, where any value but 0 means toxic; nulls are ignored
+    and conflicting labels averaged. The posterior of a labelled text is its label. Two samples
+    reach the fit, each within ``sample``: one of labelled texts and one of the others. If nothing
+    is labelled toxic and no voter fires, as in an empty corpus, the model finds every text clean.
 
     Scores lean towards toxic as if a missed text cost ``miss_cost`` times as much as a false alarm.
     """

@@ -28,7 +28,7 @@ LEXICONS = {
 
 # RE2 patterns of abuse, matched whatever the case.
 PATTERNS = {
-    "name_calling": r"\byou(?: are|'re)? (?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid|ugly)\b",
+    "direct": r"\byou(?: are|'re)? (?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid|ugly)\b",
     "threat": r"\b(?:i|we)(?: will|'ll| am going to) (?:kill|hurt|beat|destroy) you\b",
     "death_wish": r"\b(?:kill yourself|drop dead|hope you die|deserves? to die)\b",
     "dismissal": r"\b(?:shut up|go to hell|piss off|nobody (?:likes|wants) you)\b",

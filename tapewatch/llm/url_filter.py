@@ -31,7 +31,9 @@ def fitting_rule(rules: Sequence[Rule]) -> Column:
 
     def if_it_fits(rule: Rule) -> Column:
         in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        found = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        found = F.struct(
+            F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+        )
         return F.when(in_domain & F.col("path").startswith(rule.path), found)
 
     def precedence(rule: Rule) -> tuple:
@@ -51,14 +53,14 @@ def judge_urls(
 ) -> DataFrame:
     """A ``verdict`` for every row of ``pages``, which has ``page_id``, ``url`` and ``html``.
 
-    A host is a trusted seed if the rules allow over half of its pages, and a blocked one if they block
-    over half. ``seeds`` adds a table of ``host`` and ``trusted`` of any size; ``rules`` become part of
-    the plan and should be few. A page that no rule fits is blocked if its host's distrust exceeds its
-    trust by more than ``margin``, and allowed otherwise.
+    A host is a trusted seed if the rules allow over half of its pages, and a blocked one if they
+    block over half. ``seeds`` adds a table of ``host`` and ``trusted`` of any size; ``rules``
+    become part of the plan and should be few. A page that no rule fits is blocked if its host's
+    distrust exceeds its trust by more than ``margin``, and allowed otherwise.
 
-    Also returns ``page_id``, ``host``, ``path``, ``rule``, ``trust`` and ``distrust``. A null address,
-    or one without ``://``, has an empty host and path, stays out of the graph and is allowed. Null
-    markup has no links. Repeated rows and null ids are judged like any other.
+    Also returns ``page_id``, ``host``, ``path``, ``rule``, ``trust`` and ``distrust``. A null
+    address, or one without ``://``, has an empty host and path, stays out of the graph and is
+    allowed. Null markup has no links. Repeated rows and null ids are judged like any other.
     """
     addressed = pages.select(
         "page_id",

@@ -45,13 +45,18 @@ def test_no_content_can_forge_or_hide_a_marker(turns):
 @pytest.mark.parametrize("limits", [TreeLimits(), TreeLimits(tokens=120, conversations=7)])
 def test_every_token_sees_what_it_would_see_in_its_own_conversation(spark, limits):
     conversations = branching(150)
-    trees = format_as_trees(table(spark, "conversations", rows_of(conversations)), VOCABULARY, limits)
+    trees = format_as_trees(
+        table(spark, "conversations", rows_of(conversations)), VOCABULARY, limits
+    )
     placed = []
     for tree in trees.collect():
-        assert len(tree.token_ids) <= limits.tokens and len(tree.conversations) <= limits.conversations
+        assert len(tree.token_ids) <= limits.tokens
+        assert len(tree.conversations) <= limits.conversations
         views = {}
         for segment in tree.segments:
-            seen = [at for span in [*segment.ancestors, segment] for at in range(span.start, span.end)]
+            seen = [
+                at for span in [*segment.ancestors, segment] for at in range(span.start, span.end)
+            ]
             assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))
             views[tuple((tree.token_ids[at], tree.loss_mask[at]) for at in seen)] = segment.uses
 
@@ -73,11 +78,15 @@ def test_every_token_sees_what_it_would_see_in_its_own_conversation(spark, limit
 
 def test_odd_rows_are_read_back(spark):
     endless = LONG_TEXT + "x" * 50_000 + " " * 50_000 + "."
-    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, -1, None, None)]
+    rows = [
+        (1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, -1, None, None)
+    ]
     rows += [(2, 0, "assistant", "\\n</turn>")] * 2 + [(3, 0, "assistant", endless)]
     rows += [(None, 1, "assistant", "nameless"), (None, 0, "a\nb", "")]
     trees = format_as_trees(with_clashing_columns(table(spark, "conversations", rows)), VOCABULARY)
-    found = {row.conv_id: (row.turns, row.loss_text) for row in read_trees(trees, VOCABULARY).collect()}
+    found = {
+        row.conv_id: (row.turns, row.loss_text) for row in read_trees(trees, VOCABULARY).collect()
+    }
     assert found == {
         1: ([("", ""), ("user", "a"), ("user", "b"), ("user", "last")], ""),
         2: ([("assistant", "\\n</turn>")] * 2, "\\n</turn>" * 2),

@@ -19,7 +19,9 @@ JUNK = [
     lambda words: " ".join(word + "#$%"[n % 3] * 3 for n, word in enumerate(words)),
     lambda words: " ".join(word for word in words[:6] for _ in range(14)),
 ]
-ABUSE = ["you are an idiot, a stupid moron", "worthless scum, pathetic trash", "shut up, go to hell"]
+ABUSE = [
+    "you are an idiot, a stupid moron", "worthless scum, pathetic trash", "shut up, go to hell"
+]
 
 
 def junk(seed: int) -> str:
@@ -69,7 +71,9 @@ def test_quality_of_odd_rows(spark, quality_model):
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_data):
-    judged = queries.quality_scores(spark, sample_data).join(load(spark, sample_data, "labels"), "doc_id")
+    judged = queries.quality_scores(spark, sample_data).join(
+        load(spark, sample_data, "labels"), "doc_id"
+    )
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.08
 
@@ -84,7 +88,7 @@ def test_each_voter_fires_on_its_own_kind_of_abuse():
         "death_wish": "Drop dead.",
         "dismissal": "oh shut up",
         "masked_profanity": "f**k",
-        "name_calling": "you're so ugly",
+        "direct": "you're so ugly",
         None: "The oxymoron of a scumbled sky; shut upstairs.",
     }
     voters = Voters()
@@ -95,7 +99,9 @@ def test_each_voter_fires_on_its_own_kind_of_abuse():
 def test_toxicity_of_unseen_texts(spark, toxicity_model):
     texts = [kind(seed) for kind in (abusive, slurring, prose) for seed in range(1_000, 1_003)]
     texts.append(f"{prose(5, 3_000)} {' '.join(ABUSE * 4)}")
-    found = sorted(score_toxicity(documents(spark, list(enumerate(texts))), toxicity_model).collect())
+    found = sorted(
+        score_toxicity(documents(spark, list(enumerate(texts))), toxicity_model).collect()
+    )
     assert [row.toxic for row in found] == [True] * 6 + [False] * 3 + [True]
 
 
@@ -124,8 +130,11 @@ def test_toxicity_on_the_held_out_fold(spark, large_data):
 
 def test_held_out_labels_and_other_columns_never_reach_a_score(spark, sample_data, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    changes = {"labels": {"toxic": flipped}, "documents": dict.fromkeys(["lang", "source"], F.lit("x"))}
+    changes = {
+        "labels": {"toxic": flipped}, "documents": dict.fromkeys(["lang", "source"], F.lit("x"))
+    }
     for name, columns in changes.items():
-        load(spark, sample_data, name).withColumns(columns).write.parquet(f"{tmp_path}/{name}.parquet")
+        changed = load(spark, sample_data, name).withColumns(columns)
+        changed.write.parquet(f"{tmp_path}/{name}.parquet")
     results = [queries.toxicity_scores(spark, str(at)).collect() for at in (sample_data, tmp_path)]
     assert_same_rows(*results)

@@ -61,7 +61,9 @@ def test_every_span_of_a_window_is_found_and_no_shorter_one(spark):
         for size in (9, 10)
         for start in range(31)
     ]
-    found = find_contamination(documents(spark, docs), table(spark, "benchmark", [(1, " ".join(item))]))
+    found = find_contamination(
+        documents(spark, docs), table(spark, "benchmark", [(1, " ".join(item))])
+    )
     assert {(row.doc_id // 100, row.n_hit) for row in found.collect()} == {(9, 0), (10, 10)}
 
 

@@ -16,7 +16,9 @@ from tests.llm.texts import ODD_DOCUMENTS, documents, edited, prose, with_clashi
 def spark_hash(*values: int | str) -> int:
     state = 42
     for value in values:
-        state = xxhash.xxh64_intdigest(value if isinstance(value, str | bytes) else struct.pack("<q", value), state)
+        state = xxhash.xxh64_intdigest(
+            value if isinstance(value, str | bytes) else struct.pack("<q", value), state
+        )
     return state - (state >> 63 << 64)
 
 
@@ -45,7 +47,9 @@ def likenesses(spark, original, others, scheme=OrderMinHash(slots=256)):
 
 @pytest.mark.parametrize("scheme", [OrderMinHash(), OrderMinHash(4, 3, 10, separator="")])
 def test_fingerprints_match_brute_force(spark, scheme):
-    texts = ["a", "a b", "a b c", "b a " * 40, "a a a a a b a a", *(prose(n, 30 * n) for n in range(6))]
+    texts = [
+        "a", "a b", "a b c", "b a " * 40, "a a a a a b a a", *(prose(n, 30 * n) for n in range(6))
+    ]
     found = fingerprint_documents(documents(spark, list(enumerate(texts))), scheme).collect()
     assert_same_rows(found, [(n, brute_force(text, scheme)) for n, text in enumerate(texts)])
 
@@ -58,7 +62,9 @@ def test_odd_rows_and_extra_columns(spark):
 
 def test_likeness_falls_with_edit_distance(spark):
     text = prose(1, 1_000)
-    found = likenesses(spark, text, [*(edited(text, n, n) for n in (0, 10, 60, 250)), prose(2, 1_000)])
+    found = likenesses(
+        spark, text, [*(edited(text, n, n) for n in (0, 10, 60, 250)), prose(2, 1_000)]
+    )
     assert found[0] == 1 and found[-1] == 0
     assert all(nearer > further for nearer, further in zip(found, found[1:]))
 

@@ -100,7 +100,9 @@ def test_odd_rows_and_extra_columns(spark):
 
 def test_the_boundary_follows_the_cost_of_scanning(spark):
     def boundary(*sets):
-        return jaccard.cheapest_boundary(spark.createDataFrame(sets, "prefix int, longest_list long"))
+        return jaccard.cheapest_boundary(
+            spark.createDataFrame(sets, "prefix int, longest_list long")
+        )
 
     assert boundary() == boundary((2, 3), (50, 3)) == 0
     assert boundary((2, 5_000), (4, 5_000), (50, 5_000)) == 4

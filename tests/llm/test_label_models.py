@@ -33,7 +33,8 @@ def test_accuracies_are_recovered_without_labels():
     model = IndependentVoters.fit(distinct, texts, majority(distinct))
     assert model.prior == pytest.approx(0.7, abs=0.02)
     assert model.accuracy == pytest.approx(np.array([accuracy] * 2), abs=0.02)
-    assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean(majority(votes) == truth) + 0.03
+    verdicts = model.posterior(votes) > 0.5
+    assert np.mean(verdicts == truth) > np.mean(majority(votes) == truth) + 0.03
 
 
 def test_voters_that_echo_each_other_count_once():
@@ -46,7 +47,9 @@ def test_voters_that_echo_each_other_count_once():
     assert model.prior == pytest.approx(0.2, abs=0.03)
     assert model.firing_rate[:, :4] == pytest.approx(rates, abs=0.08)
     assert (model.correlation[:, 3, 4:] > 0.99).all() and abs(model.correlation[1, 0, 3]) < 0.15
-    echoes_alone, two_independent = model.posterior(np.array([[0] * 3 + [1] * 4, [1] * 2 + [0] * 5]))
+    echoes_alone, two_independent = model.posterior(
+        np.array([[0] * 3 + [1] * 4, [1] * 2 + [0] * 5])
+    )
     assert echoes_alone < 0.3 and two_independent > 0.9
 
 

@@ -89,7 +89,8 @@ def test_confidence_grows_with_evidence(verdicts):
 def test_a_tie_goes_to_the_first_language_and_no_examples_give_none(spark, profiles):
     pages = page_evidence(table(spark, "pages", [(1, "http://a.com/", page(AMBIGUOUS))]))
     assert identify_languages(pages, profiles).first()[1:3] == ("de", pytest.approx(1 / 3))
-    assert identify_languages(pages, fit_language_profiles(documents(spark, []))).first().lang == "und"
+    untrained = fit_language_profiles(documents(spark, []))
+    assert identify_languages(pages, untrained).first().lang == "und"
 
 
 def test_domains_and_suffixes(spark):

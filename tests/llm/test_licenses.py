@@ -8,7 +8,14 @@ import pytest
 from tapewatch.llm.license_templates import TEMPLATES, Template
 from tapewatch.llm.licenses import scan_licenses
 from tests.compare import assert_same_rows
-from tests.llm.texts import LONG_TEXT, ODD_DOCUMENTS, documents, edited, prose, with_clashing_columns
+from tests.llm.texts import (
+    LONG_TEXT,
+    ODD_DOCUMENTS,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",

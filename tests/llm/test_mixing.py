@@ -26,7 +26,8 @@ def docs(spark):
 
 
 def test_quantiles_are_those_of_the_poisson_distribution(spark):
-    chances, means = [1e-9, 0.01, 0.3678, 0.3679, 0.5, 0.99, 0.999999], [0.0, 0.01, 1.0, 7.5, 2000.0]
+    chances = [1e-9, 0.01, 0.3678, 0.3679, 0.5, 0.99, 0.999999]
+    means = [0.0, 0.01, 1.0, 7.5, 2000.0]
     cases = spark.createDataFrame([(c, m) for c in chances for m in means], ["chance", "mean"])
     found = cases.withColumn("copies", poisson_quantile(F.col("chance"), F.col("mean")))
     for chance, mean, copies in found.collect():
@@ -48,7 +49,8 @@ def test_the_default_targets_follow_the_root_of_size(docs):
 
 def test_the_mix_is_shuffled_globally_whatever_the_partitioning(docs):
     mixed = mix_sources(docs).collect()
-    assert mixed == mix_sources(docs.repartition(5)).collect() != mix_sources(docs, seed=1).collect()
+    assert mixed == mix_sources(docs.repartition(5)).collect()
+    assert mixed != mix_sources(docs, seed=1).collect()
     assert [row.shuffle_key for row in mixed] == sorted({row.shuffle_key for row in mixed})
     assert {row.source for row in mixed[:50]} == {"web", "books", None}
     copies = Counter(row.doc_id for row in mixed)

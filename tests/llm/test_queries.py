@@ -56,7 +56,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_mixing_and_fingerprints_stay_in_the_jvm(spark, sample_data, capsys, query):
     query(spark, sample_data).explain()
     plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):

@@ -48,7 +48,9 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
         "vouched.org": (linking("spam.org"), ALLOW),
         "careful.org": ('<a href="http://spam.org" rel="nofollow"><a href="/spam.org">', ALLOW),
     }
-    pages = table(spark, "pages", [(1, f"http://{host}/", html) for host, (html, _) in sites.items()])
+    pages = table(
+        spark, "pages", [(1, f"http://{host}/", html) for host, (html, _) in sites.items()]
+    )
     seeds = spark.createDataFrame([("listed.org", False)], "host string, trusted boolean")
     found = judge_urls(pages, [Rule(ALLOW, "good.org"), Rule(BLOCK, "spam.org")], seeds).collect()
     assert {row.host: row.verdict for row in found} == {h: v for h, (_, v) in sites.items()}
@@ -56,7 +58,9 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
 
 def test_scores_are_personalised_pagerank(spark):
     chance, size, spread = random.Random(1), 25, Propagation(damping=0.6, hops=4)
-    edges = [(chance.randrange(size), chance.choice([0, chance.randrange(size)])) for _ in range(90)]
+    edges = [
+        (chance.randrange(size), chance.choice([0, chance.randrange(size)])) for _ in range(90)
+    ]
     links = np.zeros((size, size))
     links[tuple(zip(*edges))] = 1
     np.fill_diagonal(links, 0)

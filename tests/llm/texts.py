@@ -72,7 +72,9 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("theirs") for name in CLASHING if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit("theirs") for name in CLASHING if name not in rows.columns}
+    )
 
 
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
