@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_ROWS = 100_000
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -47,7 +49,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a narrow join side and, if it is small, spare the other side its shuffle."""
     rows = checkpointed(rows)
     return rows.hint("broadcast") if rows.count() <= max_rows else rows
