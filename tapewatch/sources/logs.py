@@ -83,7 +83,8 @@ class FolderLog:
         stamped = messages.coalesce(_MAX_WRITERS).withColumns(
             {"msg_offset": offset, "arrived_at": from_micros(F.lit(now()))}
         )
-        stored = append_once(stamped.select(*MESSAGE.fieldNames()), self.path, part)
+        laid_out = stamped.select(*MESSAGE.fieldNames())
+        stored = append_once(laid_out, self.path, part, keep_empty=False)
         self._last_offset = _greatest_offset(stored, self._last_offset)
 
     def publish(self, messages: DataFrame, part: str) -> None:

@@ -42,16 +42,20 @@ def read_output(spark: SparkSession, table: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
-def append_once(rows: DataFrame, table: str, part: str) -> DataFrame:
+def append_once(rows: DataFrame, table: str, part: str, keep_empty: bool = True) -> DataFrame:
     """Add ``rows`` to a table as its ``part``, and return that part as stored.
 
     The part appears by one rename. If it is already there, ``rows`` is not even computed, so a
-    replayed step repeats neither its rows nor its side effects.
+    replayed step repeats neither its rows nor its side effects. Without ``keep_empty``, a part that
+    turns out to have no rows is left out.
     """
     spark, target = rows.sparkSession, f"{table}/part={part}"
     if not files.exists(spark, target):
         draft = files.ScratchFolder(spark, table, "_draft-")
         rows.write.parquet(draft.path)
+        if not keep_empty and spark.read.schema(rows.schema).parquet(draft.path).isEmpty():
+            draft.discard()
+            return no_rows(spark, rows.schema)
         draft.publish_as(target)
     return spark.read.schema(rows.schema).parquet(target)
 

@@ -89,7 +89,7 @@ def start_rules(
     """Run all three rules over typed streams, and append each alert as soon as it is certain."""
 
     def handle(settled: Settled, batch: Batch) -> None:
-        append_once(_alerts(settled, rules), table, batch.part)
+        append_once(_alerts(settled, rules), table, batch.part, keep_empty=False)
 
     _start(job, _feeds(executions.drop("arrived_at"), quotes.drop("arrived_at")), handle, rules)
 
@@ -108,7 +108,7 @@ def start_detection(
         if settled.untimed_parts:
             executions, quotes = settled.untimed("executions"), settled.untimed("quotes")
             unreadable = rejects(executions, EXECUTION).unionByName(rejects(quotes, QUOTE))
-            append_once(unreadable.hint("rebalance"), quarantine, batch.part)
+            append_once(unreadable.hint("rebalance"), quarantine, batch.part, keep_empty=False)
         messages = _alerts(settled, rules).select(to_payload(ALERT.fields).alias("payload"))
         alert_log.append(messages.withColumn("msg_key", F.lit(None).cast(TEXT)), batch.part)
 
@@ -164,7 +164,7 @@ def start_quote_matches(
         due = settled.rows("executions", settled.start, settled.end).drop("is_new")
         recent = settled.rows("quotes", settled.start - rules.lookback, settled.end)
         matches = join_recent(due.union(settled.untimed("executions")), recent, rules, "left")
-        append_once(matches.select(*MATCH.fieldNames()), table, batch.part)
+        append_once(matches.select(*MATCH.fieldNames()), table, batch.part, keep_empty=False)
 
     feeds = _feeds(executions.drop("arrived_at"), quotes.drop("arrived_at"))
     when_settled(job, "matches", feeds, handle, period=SECOND, margin=rules.lookback)

@@ -82,7 +82,8 @@ def start_spike_escalation(
     def handle(settled: Settled, batch: Batch) -> None:
         rows = settled.rows("alerts", settled.start - before - after, settled.end)
         due = rows.where(is_spike & settled.holds(micros("event_time") + after))
-        append_once(_with_price_alerts(due, rows.where(is_price), before, after), table, batch.part)
+        escalated = _with_price_alerts(due, rows.where(is_price), before, after)
+        append_once(escalated, table, batch.part, keep_empty=False)
 
     needed = _placed(alerts).where(is_spike | is_price).drop("details", "arrived_at")
     feeds = {"alerts": Feed(needed, "event_time")}

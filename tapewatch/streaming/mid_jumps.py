@@ -59,7 +59,7 @@ def start_mid_jumps(job: StreamJob, quotes: DataFrame, table: str, limit: float
     def handle(settled: Settled, batch: Batch) -> None:
         closed = settled.rows("quotes", settled.start, settled.end).drop("is_new")
         mids = closed.unionByName(last_mids.received_by(batch))
-        append_once(jumps(mids, limit), table, batch.part)
+        append_once(jumps(mids, limit), table, batch.part, keep_empty=False)
         last = F.max(F.struct("quote_time", "msg_offset", "mid")).alias("last")
         newest = mids.groupBy("security_id").agg(last).select("security_id", "last.*")
         last_mids.hand_over(newest, batch)
