@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -32,6 +33,9 @@ WITH_JOINS = [
     "alert_routing_audit",
     "alert_review_sample",
     "execution_volume_forecast",
+    "co_spike_groups",
+    "read_and_commit_pages",
+    "trade_to_ledger_trace",
 ]
 
 
@@ -52,9 +56,17 @@ def operators(plan: str, name: str) -> int:
 
 
 @pytest.mark.parametrize("name", WITH_JOINS)
-def test_every_join_has_a_key(spark, sample_data, name):
-    plan = plan_of(QUERIES[name](spark, sample_data))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_every_join_has_a_key(spark, sample_data, monkeypatch, name):
+    frame, plans = type(spark.range(0)), []
+
+    def noting(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    # Work that is checkpointed or written on the way doesn't show in the result's plan.
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    plans.append(plan_of(QUERIES[name](spark, sample_data)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 def test_detection_takes_one_join_and_reads_only_what_it_needs(spark, sample_data):
@@ -91,7 +103,9 @@ def test_a_single_security_spreads_over_all_tasks(spark, job):
     executions = rows.withColumns(
         {"execution_id": F.lit("e"), "execution_price": price * 2, "execution_time": time}
     )
-    sizes = job(executions, quotes).groupBy(F.spark_partition_id()).count().collect()
+    # Counting whole rows keeps Spark from pruning the very work whose spread is measured.
+    tasks = job(executions, quotes).select(F.spark_partition_id().alias("task"), F.xxhash64("*"))
+    sizes = Counter(task for task, _ in tasks.collect()).items()
     assert len(sizes) == 8 and max(size for _, size in sizes) < 0.2 * sum(size for _, size in sizes)
 
 

@@ -66,7 +66,8 @@ class Run(NamedTuple):
         return lambda: read_output(self.spark, self.output, schema)
 
     def destinations(self, outcomes: str, ledger: str | None = None) -> triage.Destinations:
-        sender = OutageSender(load(self.spark, self.data_dir, "receiver_outages"))
+        outages = load(self.spark, self.data_dir, "receiver_outages")
+        sender = OutageSender.never_recording(outages) if ledger else OutageSender(outages)
         return triage.Destinations(sender, outcomes, self.table("quarantine"), ledger)
 
 
