@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.arrays import lists, matrix_rows, per_text, ranges, records
 from tapewatch.llm.corpus import row_key
-from tapewatch.llm.frames import stored
+from tapewatch.llm.frames import salted_join, stored
 from tapewatch.llm.words import ALPHANUMERIC, Words, grams
 
 WINDOW_WORDS = 10
@@ -129,7 +129,7 @@ def _document_marks(
 
 def _extension(side: str) -> Column:
     """For how many words on that side of a hit the document and the item go on alike."""
-    alike = F.zip_with(f"doc.{side}", f"item.{side}", lambda one, other: one == other)
+    alike = F.zip_with(side, f"item_{side}", lambda one, other: one == other)
     return F.array_position(F.array_append(alike, False), False) - 1
 
 
@@ -153,10 +153,10 @@ def _scan(
     items = stored(_item_marks(benchmark, window))
     sizes = [size for (size,) in items.select("window").distinct().collect()] or [window]
     scanned = stored(_document_marks(docs, sizes, _bitmap_test(items, bitmap_bits)))
+    marks = scanned.select("row_key", F.inline("marks"))
+    items = items.withColumnsRenamed({side: f"item_{side}" for side in ("before", "after")})
     hits = (
-        scanned.select("row_key", F.inline("marks"))
-        .alias("doc")
-        .join(items.alias("item"), ["fingerprint", "window"])
+        salted_join(marks, items, ["fingerprint", "window"], salt="row_key")
         .withColumn("start", F.col("start") - _extension("before"))
         .withColumn("end", F.col("end") + _extension("after"))
         .where(F.col("end") - F.col("start") >= F.col("window"))

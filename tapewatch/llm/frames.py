@@ -1,4 +1,4 @@
-"""Intermediate tables, and a join for keys of which one may hold most of the rows."""
+"""Intermediate tables, and joins for keys of which one may hold most of the rows."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,6 +11,7 @@ from tapewatch.sources.files import ScratchFolder
 from tapewatch.workspace import new_workspace, shared_folder
 
 HOT_KEYS = 2_000
+ROWS_PER_LANE = 100_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -55,3 +56,19 @@ def lookup(
     hot = F.broadcast(table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
     others = rows.join(hot, keys, "left_anti").join(table, keys, how)
     return rows.join(hot, keys).unionByName(others)
+
+
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """An inner join for ``others`` that may have many rows per key, and so can't be broadcast.
+
+    The ``rows`` of each of the heaviest keys are dealt into lanes by ``salt``, and the key's
+    ``others`` are copied to every lane. ``rows`` is read twice.
+    """
+    keys, lanes = list(keys), F.coalesce("lanes", F.lit(1))
+    needed = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes"))
+    hot = F.broadcast(stored(needed.where(lanes > 1).orderBy(F.desc("lanes")).limit(HOT_KEYS)))
+    dealt = rows.join(hot, keys, "left").withColumn("lane", F.pmod(F.xxhash64(salt), lanes))
+    copied = others.join(hot, keys, "left").withColumn(
+        "lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+    )
+    return dealt.join(copied, [*keys, "lane"]).drop("lane", "lanes")
