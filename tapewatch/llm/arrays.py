@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -68,10 +69,17 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, result: str) -> Column:
-    """A column of type ``result`` that ``compute`` works out for many whole texts at a time."""
+    """A column of type ``result`` that ``compute`` works out for many whole texts at a time.
+
+    Unless the session sets a size for Arrow batches, this sets a small one. Spark's default of 64
+    MB is held in several copies per task, all outside the heap.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or 4 * SLICE_BYTES)
 
     @F.arrow_udf(result)
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
-    return over_batch(text)
+    # Only so that Spark doesn't compute the column a second time for a filter on it.
+    return over_batch.asNondeterministic()(text)
