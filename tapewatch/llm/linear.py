@@ -73,12 +73,9 @@ def draw_sample(
 
 def with_target(sample: DataFrame, posterior: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Add the ``target`` that a label model gives each text's ``pattern`` of votes."""
-
-    @F.arrow_udf("double")
-    def target(patterns: pa.Array) -> pa.Array:
-        return pa.array(posterior(patterns.to_numpy()))
-
-    return sample.withColumn("target", target("pattern"))
+    patterns = sample.select("pattern").distinct().toArrow()
+    targets = patterns.append_column("target", [posterior(patterns["pattern"].to_numpy())])
+    return sample.join(F.broadcast(sample.sparkSession.createDataFrame(targets)), "pattern")
 
 
 @dataclass(frozen=True)
