@@ -39,11 +39,13 @@ LABELLERS = (
     Labeller("capitals", good=0.15, bad=0.5),
     Labeller("piled_marks", good=0.1, bad=0.3),
     Labeller("symbols", good=0.1, bad=0.3),
-    Labeller("letterless", good=0.15, bad=0.35),
+    Labeller("lone_marks", good=0.1, bad=0.3),
+    Labeller("numbers", good=0.2, bad=0.6, min_words=40),
     Labeller("stop_words", good=0.12, bad=0.03, min_words=40),
     Labeller("sentence_ends", good=0.02, bad=0.002, min_words=80),
     Labeller("stutter", good=0.08, bad=0.3, min_words=6),
     Labeller("top_word", good=0.15, bad=0.3, min_words=12),
+    Labeller("repeated_pairs", good=0.3, bad=0.5, min_words=12),
     Labeller("repeated_trigrams", good=0.3, bad=0.7, min_words=12),
     Labeller("vocabulary", good=3.0, bad=1.5, min_words=12),
 )
@@ -100,24 +102,29 @@ class Signals:
         def share(chosen: np.ndarray) -> np.ndarray:
             return np.bincount(self._rows[chosen], minlength=texts) / total
 
+        def repeated(size: int) -> np.ndarray:
+            rows, counts = self._frequencies(size)
+            return np.bincount(rows, counts - 1, texts) / total
+
         capitals = self._holds & (_LOWER | _UPPER) == _UPPER
         piled = (self._last & _MARK > 0) & (self._before_last & _MARK > 0)
-        symbols, letterless = self._holds & _SYMBOL > 0, self._holds & _LETTER == 0
+        symbols, lone_marks = self._holds & _SYMBOL > 0, self._holds & (_LETTER | _DIGIT) == 0
         word_rows, word_counts = self._frequencies(1)
-        trigram_rows, trigram_counts = self._frequencies(3)
         top = np.zeros(texts, int)
         np.maximum.at(top, word_rows, word_counts)
         return {
-            "plain_words": share(~(capitals | piled | symbols | letterless)),
+            "plain_words": share(~(capitals | piled | symbols | lone_marks)),
             "capitals": share(capitals),
             "piled_marks": share(piled),
             "symbols": share(symbols),
-            "letterless": share(letterless),
+            "lone_marks": share(lone_marks),
+            "numbers": share(self._holds & (_LETTER | _DIGIT) == _DIGIT),
             "stop_words": share(find(self._hashes, _STOP_HASHES)[0]),
             "sentence_ends": share(self._last == _STOP),
             "stutter": share(self._stutters),
             "top_word": top / total,
-            "repeated_trigrams": np.bincount(trigram_rows, trigram_counts - 1, texts) / total,
+            "repeated_pairs": repeated(2),
+            "repeated_trigrams": repeated(3),
             "vocabulary": np.bincount(word_rows, minlength=texts) / np.sqrt(total),
         }
 
