@@ -122,7 +122,8 @@ def _grow_trees(
             shared = tree.shared_turns(turns)
             new_turns = [encoded(turn) for turn in turns[shared:]]
             size = tree.size + sum(len(tokens) for _, tokens, _ in new_turns)
-            fits = size <= limits.tokens and len(tree.conversations) < limits.conversations
+            has_room = len(tree.conversations) < limits.conversations
+            fits = has_room and size <= max(limits.tokens, tree.size)
             if tree.conversations and not (shared and fits):
                 yield tree
                 opening = [(each.turn, each.tokens, each.loss) for each in tree.path[:shared]]
