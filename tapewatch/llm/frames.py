@@ -44,18 +44,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         folder.discard()
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` (inner or left) to a stored table that has one narrow row per key.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """An inner join with a stored table that has one narrow row for every frequent key of ``rows``.
 
     ``weight`` says how many rows a key has. The ``HOT_KEYS`` heaviest entries are broadcast and
     their rows never move, so no shuffled key holds more than one in ``HOT_KEYS`` of the rows.
     """
     keys = list(keys)
     hot = F.broadcast(table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
-    others = rows.join(hot, keys, "left_anti").join(table, keys, how)
-    return rows.join(hot, keys).unionByName(others)
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))
 
 
 def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:

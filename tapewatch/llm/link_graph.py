@@ -52,11 +52,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, spread: Propagation = Propagat
         degrees = store(flows.groupBy(keys).agg(F.count("*").alias("degree")))
         reached = wave = store(seeds.select(*keys, F.lit(1.0).alias("mass")).dropna().distinct())
         for _ in range(spread.hops):
-            senders = store(wave.join(degrees, keys))
-            if senders.isEmpty():
+            senders = store(degrees.join(wave, keys, "left"))
+            if senders.dropna().isEmpty():
                 break
             passed_on = F.sum(spread.damping * F.col("mass") / F.col("degree")).alias("mass")
-            sent = lookup(flows, senders, keys, "degree")
+            sent = lookup(flows, senders, keys, "degree").dropna()
             wave = store(sent.groupBy("trusted", F.col("receiver").alias("host")).agg(passed_on))
             reached = reached.unionByName(wave)
         totals = [

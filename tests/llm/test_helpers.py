@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,18 +46,31 @@ def test_slices_cover_a_batch_in_bounded_parts():
     assert max(len(part) for part in parts) <= 6
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_is_a_join_that_spreads_a_hot_key(spark, monkeypatch, how):
+def test_a_filter_does_not_compute_a_column_again(spark, capsys):
+    size = arrays.per_text(pc.binary_length, "text", "int").alias("size")
+    spark.range(3).selectExpr("string(id) AS text").select(size).where("size > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_lookup_is_a_join_that_spreads_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(frames, "HOT_KEYS", 2)
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 > 0, F.col("id") % 40).alias("key")
     rows = spark.range(0, 900, 1, 6).select("id", key)
     table = frames.stored(rows.where("key < 30").groupBy("key").count())
-    joined = frames.lookup(rows, table, ["key"], "count", how)
-    assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
+    joined = frames.lookup(rows, table, ["key"], "count")
+    assert_same_rows(joined.collect(), rows.join(table, "key").collect())
     tasks = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in tasks if row.key == 0}) == 6
 
 
+def test_a_salted_join_is_a_join(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_LANE", 20)
+    rows = spark.range(600).selectExpr("id", "if(id % 3 = 0, 0, id % 40) AS key")
+    others = spark.range(60).selectExpr("id AS other", "id % 30 AS key")
+    joined = frames.salted_join(rows, others, ["key"], "id")
+    assert_same_rows(joined.collect(), rows.join(others, "key").collect())
+
+
 def test_scratch_tables_go_and_stored_ones_stay(spark):
     before = set(files.names_in(spark, shared_folder(spark)))
     with frames.scratch_tables(spark) as store:
