@@ -20,10 +20,15 @@ _LONG_LIST = 16
 
 
 class BlockSize(NamedTuple):
-    """About how many sets, and how many shingles in all, one block holds at most."""
+    """About how many sets, and how many shingles in all, one block holds at most.
+
+    To spread its work, a group is still cut into up to ``spread_blocks`` of ``spread_sets`` each.
+    """
 
     sets: int = 1_000
     shingles: int = 250_000
+    spread_sets: int = 128
+    spread_blocks: int = 24
 
 
 def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -86,7 +91,9 @@ def in_blocks(members: DataFrame, limit: BlockSize, store: Store) -> DataFrame:
 
     def blocks_for(chosen: Column) -> Column:
         load = F.greatest(F.col("length") / limit.shingles, F.lit(1 / limit.sets))
-        return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1.0))).otherwise(0)))
+        needed = F.sum(F.when(chosen, F.least(load, F.lit(1.0))).otherwise(0))
+        spread = F.least(F.count_if(chosen) / limit.spread_sets, F.lit(limit.spread_blocks))
+        return F.ceil(F.greatest(needed, spread))
 
     members = members.select("group", "set_id", "active", "length", "earlier")
     active = F.col("active")
@@ -99,8 +106,8 @@ def in_blocks(members: DataFrame, limit: BlockSize, store: Store) -> DataFrame:
     block = F.when(active, F.pmod(lot, first_passive)).otherwise(
         first_passive + F.pmod(lot, F.col("blocks") - first_passive)
     )
-    placed = lookup(members, store(groups.where(first_passive > 0)), ["group"], "members")
-    return placed.withColumn("block", block)
+    placed = lookup(members, store(groups), ["group"], "members")
+    return placed.where(first_passive > 0).withColumn("block", block)
 
 
 def compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -110,8 +117,8 @@ def compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     counts once. Returns, per tile and linked ``set_id``, the smallest set it is connected with
     there (``root``) and how many documents have the sets that it ``links`` with.
     """
-    own = F.col("block")
-    partners = F.when(own < F.col("active_blocks"), F.col("blocks")).otherwise(F.col("active_blocks"))
+    own, active = F.col("block"), F.col("active_blocks")
+    partners = F.when(own < active, F.col("blocks")).otherwise(active)
     tiles = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         "group",
         F.least(own, "partner").alias("low"),
