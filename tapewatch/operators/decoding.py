@@ -31,9 +31,8 @@ def _with_members(rows: DataFrame, text: str, names: Sequence[str], suspect: str
     The same goes for a text that escapes a plain letter, since that may hide a field's name.
     """
     initials = F.concat_ws("", *[F.substring(f"_object.{name}", 1, 1) for name in names])
-    doubtful = initials.rlike(suspect) | F.col(text).contains("\\u00") & F.col(text).rlike(
-        r"\\u00[5-7]"
-    )
+    escapes_a_letter = F.col(text).contains("\\u00") & F.col(text).rlike(r"\\u00[5-7]")
+    doubtful = initials.rlike(suspect) | escapes_a_letter
     members = F.when(F.col("_object").isNotNull() & doubtful, raw_members(F.col(text)))
     return _with_computed_once(rows, _members=members)
 
