@@ -95,10 +95,11 @@ def _group_members(sets: DataFrame, rule: Similarity, store: Store) -> DataFrame
         .agg(
             F.min(F.when(F.col("active"), F.col("set_id"))).alias("hub"), F.count("*").alias("sets")
         )
-        .where(F.col("hub").isNotNull() & (F.col("sets") > 1))
+        .where(F.col("sets") > 1)
     )
     return (
         lookup(posted, store(keys), ["is_pair", "key"], "sets")
+        .where(F.col("hub").isNotNull())
         .groupBy("set_id", "length", "is_pair", "active")
         .agg(F.sort_array(F.collect_set(F.xxhash64("is_pair", "hub"))).alias("groups"))
         .select("*", F.posexplode("groups").alias("place", "group"))
@@ -122,9 +123,9 @@ def _class_links(members: DataFrame, sets: DataFrame, rule: Similarity, store: S
     Every group is compared with its first block. Members that this leaves in their group's largest
     class need no comparison with each other. The rest are then compared with the whole group.
     """
-    placed = tiles.in_blocks(
-        members.withColumn("earlier", F.slice("earlier", 1, 0)), rule.block, store
-    )
+    # Here more blocks don't mean more copies of a set, so they can be small.
+    fine = rule.block._replace(spread_sets=48, spread_blocks=1_000)
+    placed = tiles.in_blocks(members.withColumn("earlier", F.slice("earlier", 1, 0)), fine, store)
     first = store(tiles.compare(placed.withColumn("active_blocks", F.lit(1)), sets, rule.percent))
     unfinished = store(placed.where(F.col("active_blocks") > 1))
     if unfinished.isEmpty():
@@ -154,7 +155,8 @@ def _classified_sets(
     links = (_all_links if count_links else _class_links)(members, sets, rule, store)
 
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    classed = store(_with_classes(distinct.join(totals, "set_id", "left"), links))
+    classed = distinct.join(_with_classes(totals, links), "set_id", "left")
+    classed = store(classed.withColumn("component", F.coalesce("component", "set_id")))
     classes = classed.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("class_size")
     )
@@ -183,7 +185,9 @@ def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> Data
         sets, classes = _classified_sets(docs, rows, rule, True, store)
         by_set = stored(lookup(sets, store(classes), ["component"], "class_size"))
     other_copies = F.coalesce("copies", F.lit(1)) - 1
-    return lookup(rows, by_set, ["set_id"], "copies", "left").select(
+    wordless = F.col("size") == 0
+    classed = lookup(rows.where(~wordless), by_set, ["set_id"], "copies")
+    return classed.unionByName(rows.where(wordless), allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
