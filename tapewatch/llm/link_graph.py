@@ -4,6 +4,9 @@ Trust flows along links from trusted seeds: good hosts seldom link to bad ones.
 against links from blocked seeds: whoever links to a bad host is suspect (Gyöngyi, Garcia-Molina and
 Pedersen, "Combating web spam with TrustRank", 2004; Krishnan and Raj, "Web spam detection with
 anti-trust rank", 2006). Both run in the same passes.
+
+The links are shuffled once, into lists that stay on the executors. In each pass only the scores
+travel. A hub has many lists, which spreads it over all tasks.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.addresses import lower_ascii
 from tapewatch.llm.frames import lookup, scratch_tables, stored
+from tapewatch.workspace import cached
 
+_SENDER = ["trusted", "host"]
 _LINK = (
     r"(?i)<a\s(?![^<>]*nofollow)[^<>]*?(?<![\w-])href\s*=\s*"
     r"""["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -22,14 +27,20 @@ _LINK = (
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host passes on ``damping`` of what it gets, for at most ``hops`` links from a seed."""
+    """A host passes on ``damping`` of what it gets, for at most ``hops`` links from a seed.
+
+    A list holds about ``list_size`` links at most, which changes the cost and never the result.
+    """
 
     damping: float = 0.85
     hops: int = 20
+    list_size: int = 10_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.damping < 1:
             raise ValueError("damping must be at least 0 and below 1")
+        if self.list_size < 1:
+            raise ValueError("list_size must be at least 1")
 
 
 def linked_hosts(html: Column | str) -> Column:
@@ -37,6 +48,33 @@ def linked_hosts(html: Column | str) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(html, F.lit(_LINK)), lower_ascii))
 
 
+def _link_lists(flows: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The ``receivers`` in each ``lane`` of a sender, partitioned for a join on both."""
+    parts = int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        lookup(flows, degrees, _SENDER, "degree")
+        .select(*_SENDER, F.pmod(F.xxhash64("receiver"), "lanes").alias("lane"), "receiver")
+        .repartition(parts, *_SENDER, "lane")
+        .groupBy(*_SENDER, "lane")
+        .agg(F.collect_list("receiver").alias("receivers"))
+    )
+
+
+def _next_wave(wave: DataFrame, degrees: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
+    """The ``mass`` that arrives one link further on."""
+    shares = wave.join(degrees, _SENDER).select(
+        *_SENDER,
+        F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
+        (damping * F.col("mass") / F.col("degree")).alias("share"),
+    )
+    return (
+        lists.join(shares, [*_SENDER, "lane"])
+        .select("trusted", F.explode("receivers").alias("host"), "share")
+        .groupBy(_SENDER)
+        .agg(F.sum("share").alias("mass"))
+    )
+
+
 def propagate(edges: DataFrame, seeds: DataFrame, spread: Propagation = Propagation()) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` for the hosts that the seeds reach.
 
@@ -44,21 +82,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, spread: Propagation = Propagat
     count once; loops and rows with a null are ignored. Each seed starts with 1, so the scores are
     PageRank up to a factor, and a threshold on them means the same in a graph of any size.
     """
-    keys = ["trusted", "host"]
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, receiver)"
     with scratch_tables(edges.sparkSession) as store:
         links = edges.select("source", "target").where("source != target").distinct()
         flows = store(links).selectExpr(both_ways)
-        degrees = store(flows.groupBy(keys).agg(F.count("*").alias("degree")))
-        reached = wave = store(seeds.select(*keys, F.lit(1.0).alias("mass")).dropna().distinct())
-        for _ in range(spread.hops):
-            senders = store(degrees.join(wave, keys, "left"))
-            if senders.dropna().isEmpty():
-                break
-            passed_on = F.sum(spread.damping * F.col("mass") / F.col("degree")).alias("mass")
-            sent = lookup(flows, senders, keys, "degree").dropna()
-            wave = store(sent.groupBy("trusted", F.col("receiver").alias("host")).agg(passed_on))
-            reached = reached.unionByName(wave)
+        lanes = F.ceil(F.count("*") / spread.list_size).alias("lanes")
+        degrees = store(flows.groupBy(_SENDER).agg(F.count("*").alias("degree"), lanes))
+        reached = wave = store(seeds.select(*_SENDER, F.lit(1.0).alias("mass")).dropna().distinct())
+        with cached(_link_lists(flows, degrees)) as lists:
+            for _ in range(spread.hops):
+                wave = store(_next_wave(wave, degrees, lists, spread.damping))
+                if wave.isEmpty():
+                    break
+                reached = reached.unionByName(wave)
         totals = [
             F.sum(F.when(F.col("trusted") == trusted, F.col("mass")).otherwise(0.0)).alias(name)
             for name, trusted in [("trust", True), ("distrust", False)]

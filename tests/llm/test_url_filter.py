@@ -56,8 +56,10 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert {row.host: row.verdict for row in found} == {h: v for h, (_, v) in sites.items()}
 
 
-def test_scores_are_personalised_pagerank(spark):
-    chance, size, spread = random.Random(1), 25, Propagation(damping=0.6, hops=4)
+@pytest.mark.parametrize("list_size", [10_000, 2], ids=["whole lists", "split lists"])
+def test_scores_are_personalised_pagerank(spark, list_size):
+    chance, size = random.Random(1), 25
+    spread = Propagation(damping=0.6, hops=4, list_size=list_size)
     edges = [
         (chance.randrange(size), chance.choice([0, chance.randrange(size)])) for _ in range(90)
     ]
