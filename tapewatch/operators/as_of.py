@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import floor_div, micros
 from tapewatch.operators.ordered import (
     TIME_BLOCK,
+    block_totals,
     is_crowded,
     over_earlier,
     over_later,
     running,
     time_blocks,
 )
+from tapewatch.workspace import checkpointed
 
 
 class On(NamedTuple):
@@ -33,20 +35,19 @@ def as_of_join(probes: DataFrame, facts: DataFrame, on: On) -> DataFrame:
     """Add to every probe the facts of its key on either side of it, at any distance.
 
     ``previous`` is the last fact at or before the probe's time and ``next`` the first one after it,
-    each as a struct, or null. A side that the caller doesn't select is never computed.
+    each as a struct, or null. A side that the caller doesn't select is never sorted for.
+
+    The inputs are read twice: once for the size and the outermost facts of every block, and once
+    for the lookup. Thinning keeps those facts, so the first pass serves either plan.
     """
+    fact, blocks, order = F.col("_fact"), time_blocks(F.col("_at")), ["_at", "_is_probe"]
+    sides = {"previous": over_earlier(F.max, fact), "next": over_later(F.min, fact)}
+    totals = checkpointed(block_totals(_timeline(probes, facts, on), ["_key"], blocks, **sides))
 
     def look_up(timeline: DataFrame) -> DataFrame:
-        return running(
-            timeline,
-            keys=["_key"],
-            blocks=time_blocks(F.col("_at")),
-            order=["_at", "_is_probe"],
-            previous=over_earlier(F.max, F.col("_fact")),
-            next=over_later(F.min, F.col("_fact")),
-        )
+        return running(timeline, keys=["_key"], blocks=blocks, order=order, totals=totals, **sides)
 
-    return _answer(probes, facts, on, look_up, ["previous", "next"], count=1, how="left")
+    return _answer(probes, facts, on, totals, look_up, list(sides), count=1, how="left")
 
 
 def nearest_facts(probes: DataFrame, facts: DataFrame, on: On, count: int, reach: int) -> DataFrame:
@@ -77,22 +78,23 @@ def nearest_facts(probes: DataFrame, facts: DataFrame, on: On, count: int, reach
             .where(F.abs(micros(F.col("fact")[on.fact_order[0]]) - at) <= reach)
         )
 
-    return _answer(probes, facts, on, look_up, ["place", "fact"], count, how="inner")
+    totals = block_totals(_timeline(probes, facts, on), ["_key"], time_blocks(at))
+    return _answer(probes, facts, on, totals, look_up, ["place", "fact"], count, how="inner")
 
 
 def _answer(
     probes: DataFrame,
     facts: DataFrame,
     on: On,
+    totals: DataFrame,
     look_up: Callable[[DataFrame], DataFrame],
     answers: list[str],
     count: int,
     how: str,
 ) -> DataFrame:
-    facts = facts.where(F.col(on.key).isNotNull() & F.col(on.fact_order[0]).isNotNull())
-    timeline = _timeline(probes, facts, on)
-    if not is_crowded(timeline, ["_key"], time_blocks(F.col("_at"))):
-        return look_up(timeline).where("_is_probe").select(*probes.columns, *answers)
+    if not is_crowded(totals):
+        found = look_up(_timeline(probes, facts, on))
+        return found.where("_is_probe").select(*probes.columns, *answers)
 
     instant = [on.key, on.probe_time]
     thinned = _timeline(probes.select(instant).distinct(), _outermost(facts, on, count), on)
@@ -100,11 +102,16 @@ def _answer(
     return probes.join(found, instant, how).select(*probes.columns, *answers)
 
 
+def _findable(facts: DataFrame, on: On) -> DataFrame:
+    return facts.where(F.col(on.key).isNotNull() & F.col(on.fact_order[0]).isNotNull())
+
+
 def _outermost(facts: DataFrame, on: On, count: int) -> DataFrame:
     """The first and last facts of each instant; no probe can be nearest to those between them.
 
     Spark applies such a limit per group before the shuffle as well.
     """
+    facts = _findable(facts, on)
     same_instant = Window.partitionBy(on.key, on.fact_order[0])
     ranks = [
         F.row_number().over(same_instant.orderBy(*map(direction, on.fact_order)))
@@ -117,7 +124,7 @@ def _outermost(facts: DataFrame, on: On, count: int) -> DataFrame:
 def _timeline(probes: DataFrame, facts: DataFrame, on: On) -> DataFrame:
     """Probes and facts as one sequence per key, each fact packed into ``_fact``, order first."""
     content = [name for name in facts.columns if name not in (on.key, *on.fact_order)]
-    packed = facts.select(
+    packed = _findable(facts, on).select(
         F.col(on.key).alias("_key"),
         micros(on.fact_order[0]).alias("_at"),
         F.lit(False).alias("_is_probe"),

@@ -53,9 +53,17 @@ def offset_blocks(offset: str) -> list[Column]:
     return [F.shiftright(offset, 2 * OFFSET_BLOCK_BITS), F.shiftright(offset, OFFSET_BLOCK_BITS)]
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column]) -> bool:
+def block_totals(
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column], **folds: Fold
+) -> DataFrame:
+    """One row per key and block, with its size and the total of each fold."""
+    prepared, levels = _prepared(rows, blocks, folds)
+    return _totals(prepared, [*reversed(levels), *keys], folds)
+
+
+def is_crowded(totals: DataFrame) -> bool:
     """Whether a burst or a flood of copies makes some block too large for one task."""
-    (largest,) = rows.groupBy(*blocks, *keys).count().agg(F.max("count")).first()
+    (largest,) = totals.agg(F.max("_size")).first()
     return (largest or 0) > MAX_BLOCK_ROWS
 
 
@@ -65,28 +73,46 @@ def running(
     keys: Sequence[str] = (),
     blocks: Sequence[Column],
     order: Sequence[str],
+    totals: DataFrame | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, as a window partitioned by ``keys`` and sorted by ``order`` would.
 
     ``blocks`` go from coarse to fine, and none may decrease along ``order``. The input is read once
-    for the block totals and once for the scan, so checkpoint it first if it is costly.
+    for the scan and once for its ``block_totals``, unless the caller has those as ``totals``.
     """
+    prepared, levels = _prepared(rows, blocks, folds)
+    return _scan(prepared, list(keys), levels, list(order), folds, totals).drop(*levels)
+
+
+def _prepared(
+    rows: DataFrame, blocks: Sequence[Column], folds: dict[str, Fold]
+) -> tuple[DataFrame, list[str]]:
     levels = {f"_block_{depth}": block for depth, block in enumerate(blocks)}
-    prepared = rows.withColumns(levels | {name: fold.value for name, fold in folds.items()})
-    return _scan(prepared, list(keys), list(levels), list(order), folds).drop(*levels)
+    values = {name: fold.value for name, fold in folds.items()}
+    return rows.withColumns(levels | values), list(levels)
+
+
+def _totals(rows: DataFrame, group: list[str], folds: dict[str, Fold]) -> DataFrame:
+    folded = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
+    return rows.groupBy(*group).agg(F.count("*").alias("_size"), *folded)
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], levels: list[str], order: list[str], folds: dict[str, Fold]
+    rows: DataFrame,
+    keys: list[str],
+    levels: list[str],
+    order: list[str],
+    folds: dict[str, Fold],
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Scan each block behind one extra row that stands for all the blocks beyond it."""
     group = [*reversed(levels), *keys]
     scanned = rows.withColumn("_own", F.lit(True))
     if levels:
-        totals = rows.groupBy(*group).agg(*[f.aggregate(n).alias(n) for n, f in folds.items()])
+        totals = _totals(rows, group, folds) if totals is None else totals
         exclusive = {name: fold._replace(inclusive=False) for name, fold in folds.items()}
-        beyond = _scan(totals, keys, levels[:-1], levels[-1:], exclusive)
+        beyond = _scan(totals.drop("_size"), keys, levels[:-1], levels[-1:], exclusive)
         scanned = scanned.unionByName(
             beyond.withColumn("_own", F.lit(False)), allowMissingColumns=True
         )

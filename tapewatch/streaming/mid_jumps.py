@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.prices import is_usable_quote, mid
 from tapewatch.functions.times import SECOND, micros
-from tapewatch.operators.ordered import is_crowded, over_earlier, running, time_blocks
+from tapewatch.operators.ordered import block_totals, is_crowded, over_earlier, running, time_blocks
 from tapewatch.schemas import DOUBLE, LONG, QUOTE, TEXT, TIME, columns
 from tapewatch.sources.tables import append_once
 from tapewatch.streaming.backlog import into_table
@@ -30,7 +30,7 @@ _CROWD_BITS = 17
 def jumps(mids: DataFrame, limit: float) -> DataFrame:
     """The moves of more than ``limit`` between consecutive mids of one security and date."""
     blocks = time_blocks(micros("quote_time"))
-    if is_crowded(mids, ["security_id"], blocks):
+    if is_crowded(block_totals(mids, ["security_id"], blocks)):
         blocks.append(F.struct("quote_time", F.shiftright("msg_offset", _CROWD_BITS)))
     linked = running(
         mids,

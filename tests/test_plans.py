@@ -55,20 +55,31 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", WITH_JOINS)
-def test_every_join_has_a_key(spark, sample_data, monkeypatch, name):
-    frame, plans = type(spark.range(0)), []
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plans of work that is done on the way, which a result's own plan doesn't show."""
+    frame, noted = type(spark.range(0)), []
 
     def noting(action):
-        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+        return lambda rows: noted.append(plan_of(rows)) or action(rows)
 
-    # Work that is checkpointed or written on the way doesn't show in the result's plan.
     monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "collect", noting(frame.collect))
     monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return noted
+
+
+@pytest.mark.parametrize("name", WITH_JOINS)
+def test_every_join_has_a_key(spark, sample_data, plans, name):
     plans.append(plan_of(QUERIES[name](spark, sample_data)))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+def test_an_as_of_join_reads_each_of_its_two_tables_twice(spark, sample_data, plans):
+    plans.append(plan_of(QUERIES["prevailing_quote_match"](spark, sample_data)))
+    assert operators("".join(plans), "Scan parquet") == 4
+
+
 def test_detection_takes_one_join_and_reads_only_what_it_needs(spark, sample_data):
     plan = plan_of(detect(*load_market(spark, sample_data)))
     # One shuffle merges equal quotes, two feed the join, and one counts the windows.
