@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tapewatch.functions.times import from_micros, micros, now
 from tapewatch.schemas import MESSAGE
 from tapewatch.sources import files
-from tapewatch.sources.replay import offset_ranges
+from tapewatch.sources.replay import staged_ranges
 from tapewatch.sources.tables import append_once
 
 _MAX_WRITERS = 2**14
@@ -156,8 +156,9 @@ class KafkaLog:
         # what the task with the busiest key has to sort and send.
         waves = max(math.ceil(messages.count() / self.rows_per_wave), 1)
         lane = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
-        for wave in offset_ranges(messages, waves):
-            self.append(wave.repartition(lane).sortWithinPartitions("msg_offset"), part)
+        with staged_ranges(messages, waves) as stretches:
+            for wave in stretches:
+                self.append(wave.repartition(lane).sortWithinPartitions("msg_offset"), part)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

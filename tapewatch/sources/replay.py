@@ -1,11 +1,14 @@
 """Feed a stored log to a job in several deliveries, so that a long backfill proceeds in steps."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.sources.files import ScratchFolder, exists
 from tapewatch.sources.tables import append_once
+from tapewatch.workspace import shared_folder
 
 
 def offset_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -19,6 +22,26 @@ def offset_ranges(rows: DataFrame, count: int) -> list[DataFrame]:
     return [*stretches, rest]
 
 
+@contextmanager
+def staged_ranges(rows: DataFrame, count: int) -> Iterator[Iterable[DataFrame]]:
+    """Like ``offset_ranges``, for so many stretches that each can't read the whole log again.
+
+    The log is dealt into one folder per stretch, and these last until the block ends.
+    """
+    if count == 1:
+        yield [rows]
+        return
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark), "ranges-")
+    dealt = rows.repartitionByRange(count, "msg_offset").withColumn("range", F.spark_partition_id())
+    try:
+        dealt.write.partitionBy("range").parquet(folder.path)
+        paths = (f"{folder.path}/range={number}" for number in range(count))
+        yield (spark.read.schema(rows.schema).parquet(at) for at in paths if exists(spark, at))
+    finally:
+        folder.discard()
+
+
 def in_deliveries(rows: DataFrame, inbox: str, count: int) -> Iterator[int]:
     """Add the log to the folder ``inbox`` stretch by stretch, yielding after each delivery."""
     for number, stretch in enumerate(offset_ranges(rows, count)):

@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -83,6 +84,18 @@ def test_publishing_in_waves_keeps_each_key_in_order(spark, topic, tmp_path):
         assert ids == [n for n in range(100) if "AAB"[n % 3] == name]
 
 
+def test_more_waves_take_no_more_passes_over_the_source(spark, topic, tmp_path):
+    size, reads = 8 * topic.rows_per_wave, spark.sparkContext.accumulator(0)
+    offset = F.udf(lambda n: reads.add(1) or n, "long").asNondeterministic()("id")
+    messages = spark.range(size, numPartitions=2).select(
+        offset.alias("msg_offset"), F.lit("A").alias("msg_key"), F.expr("string(id) AS payload")
+    )
+    topic.publish(messages, "part")
+    records = [json.loads(line) for line in (tmp_path / "trades").read_text().splitlines()]
+    assert [int(value) for _, value in records] == list(range(size))
+    assert reads.value <= 3 * size
+
+
 @pytest.fixture
 def uneven_topic(spark):
     """Eight partitions over the same ten minutes, each in order. Partition p has 2**p messages."""
