@@ -41,11 +41,19 @@ def test_published_feeds_give_the_same_alerts_as_the_tables(spark, run, rows_in,
     streamed = logged_alerts(spark, FolderLog(str(tmp_path / "alerts"))).collect()
     assert_same_rows(streamed, read_history(spark, str(tmp_path / "history")).collect())
 
+    # A made-up alert without a security. The detected ones share their ids with other alerts, so
+    # whether any of them is kept depends on the order in which tasks wrote the log.
+    unnamed = [(None, '{"event_id": "NOQ-alone", "severity": "HIGH"}')]
+    messages = spark.createDataFrame(unnamed, "msg_key string, payload string")
+    FolderLog(str(tmp_path / "alerts")).append(messages, "unnamed")
     run(
         "triage --alerts out:alerts --dry-run --outcomes out:outcomes --ledger out:ledger",
         "--quarantine out:quarantine --job-folder out:triage --mode backlog",
     )
     assert 0 < rows_in("ledger") < rows_in("outcomes")
+    invalid = spark.read.parquet(str(tmp_path / "outcomes")).where("outcome = 'invalid'").collect()
+    assert "ALERT-NOQ-alone" in {row.alert_id for row in invalid}
+    assert rows_in("ledger") + len(invalid) == rows_in("outcomes")
 
 
 def test_ingested_alerts_feed_the_views(run, rows_in):
